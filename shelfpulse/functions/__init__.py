@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, so no row ever enters Python."""
+"""Column expressions. All are built-in Spark functions, so no row ever enters Python.
+
+The longer ones are written in Spark SQL and take column names: that is one call to the JVM, where a
+chain of ``Column`` methods makes dozens for every link.
+"""

@@ -1,6 +1,6 @@
 """Small general-purpose expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,13 +10,13 @@ def once(expression: Column) -> Column:
     """Evaluate a costly expression once per row, however many filters follow.
 
     Spark copies a projected expression into every filter on its result, but it does not move a
-    filter past a generator. Like any generator, this has to stand at the top of a ``select``.
+    filter past a generator. Like any generator, this cannot stand inside another expression.
     """
     return F.explode(F.array(expression))
 
 
 def leader(value: Column, score: str, tie: str) -> Column:
-    """Aggregate: ``value`` of the row with the greatest integer ``score``, then smallest ``tie``."""
+    """Aggregate: ``value`` of the row with the greatest integer ``score``, then least ``tie``."""
     # Complementing reverses the order like negating does, but cannot overflow.
     return F.min_by(value, F.struct(F.bitwise_not(score), tie))
 
@@ -26,14 +26,19 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
-def sum_if(condition: Column, value: Column | int) -> Column:
+def struct_of(columns: Mapping[str, Column]) -> Column:
+    """A struct with a field for each entry."""
+    return F.named_struct(*(part for name in columns for part in (F.lit(name), columns[name])))
+
+
+def sum_if(condition: str, value: str = "1") -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet a condition, 0 if none does."""
-    return F.sum(F.when(condition, value).otherwise(0))
+    return F.expr(f"sum(if({condition}, {value}, 0))")
 
 
-def count_each(column: str, values: Iterable[str], weight: Column | int = 1) -> list[Column]:
-    """Aggregates: for each value, the number of rows that have it, named after the value."""
-    return [sum_if(F.col(column) == value, weight).alias(value) for value in values]
+def count_each(column: str, words: Iterable[str], weight: str = "1") -> list[Column]:
+    """Aggregates: for each word, the number of rows that have it, named after the word."""
+    return [sum_if(f"{column} = '{word}'", weight).alias(word) for word in words]
 
 
 def or_zero(column: Column | str) -> Column:

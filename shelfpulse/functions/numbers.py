@@ -3,53 +3,53 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_FORM = r"\A[+-]?\d++\z"
-_DECIMAL_FORM = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INTEGER_FORM = r"r'\A[+-]?\d++\z'"
+_DECIMAL_FORM = r"r'\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z'"
 
 # No 64-bit integer has this many digits.
 _OVERFLOW_DIGITS = 20
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(column: str) -> Column:
     """A plain 64-bit integer: no spaces, point or exponent."""
-    return F.when(text.rlike(_INTEGER_FORM), text.try_cast("long"))
+    return F.expr(f"if({column} RLIKE {_INTEGER_FORM}, try_cast({column} AS bigint), NULL)")
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(column: str) -> Column:
     """A finite decimal number without outer spaces."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_FORM) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({column} AS double)"
+    is_finite = f"abs({number}) < double('infinity')"
+    return F.expr(f"if({column} RLIKE {_DECIMAL_FORM} AND {is_finite}, {number}, NULL)")
 
 
 class DecimalText:
-    """A decimal number in text, with optional sign, exponent and outer spaces.
+    """A decimal number in a text column, with optional sign, exponent and outer spaces.
 
     It is taken apart digit by digit, since a double would alter integers above 2^53.
     """
 
-    def __init__(self, text: Column):
-        self._text = F.trim(text)
-        mantissa = F.regexp_extract(self._text, r"[\d.]+", 0)
-        self._digits = F.regexp_replace(mantissa, r"\A[0.]+|\.", "")
-        decimals = F.length(F.regexp_extract(self._text, r"\.(\d*)", 1))
-        exponent = F.regexp_substr(self._text, F.lit(r"(?<=[eE]).+")).try_cast("double")
-        before_point = F.length(self._digits) - decimals + F.coalesce(exponent, F.lit(0))
-        self._whole_digits = F.least(F.greatest(before_point, F.lit(0)), F.lit(_OVERFLOW_DIGITS))
+    def __init__(self, column: str):
+        self._text = text = f"trim(string({column}))"
+        self._digits = rf"regexp_replace({text}, r'\A[-+0.]+|\.|[eE].*', '')"
+        decimals = rf"length(regexp_extract({text}, r'\.(\d*)'))"
+        exponent = f"coalesce(try_cast(regexp_substr({text}, '(?<=[eE]).+') AS double), 0)"
+        before_point = f"length({self._digits}) - {decimals} + {exponent}"
+        self._whole_digits = f"int(least(greatest({before_point}, 0), {_OVERFLOW_DIGITS}))"
 
     def truncated(self) -> Column:
         """The number truncated toward zero; null if there is none or it exceeds 64 bits."""
-        sign = F.when(self._text.startswith("-"), "-0").otherwise("0")
-        whole = F.concat(sign, F.rpad(self._digits, self._whole_digits.cast("int"), "0"))
-        return (
-            F.when(self._text.rlike(_INTEGER_FORM), self._text)
-            .when(self._text.rlike(_DECIMAL_FORM), whole)
-            .try_cast("long")
-        )
+        return F.expr(f"""try_cast(CASE
+            WHEN {self._text} RLIKE {_INTEGER_FORM} THEN {self._text}
+            WHEN {self._text} RLIKE {_DECIMAL_FORM} THEN concat(
+                if(startswith({self._text}, '-'), '-0', '0'),
+                rpad({self._digits}, {self._whole_digits}, '0')
+            )
+        END AS bigint)""")
 
     def is_fractional(self) -> Column:
         """Whether a valid number has a digit other than 0 after its point."""
-        return F.length(F.rtrim(self._digits, F.lit("0"))) > self._whole_digits
+        return F.expr(f"length(trim(TRAILING '0' FROM {self._digits})) > {self._whole_digits}")
 
     def is_negative(self) -> Column:
         """Whether a valid number is below zero, which ``-0.0`` is not."""
-        return self._text.startswith("-") & (self._digits != "")
+        return F.expr(f"startswith({self._text}, '-') AND {self._digits} != ''")

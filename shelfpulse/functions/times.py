@@ -19,30 +19,30 @@ _TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _DAY_FIRST_FORM = r"\A(\d\d?)/(\d\d?)/(\d\d)\t(\d\d:\d\d:\d\d)\tUTC\z"
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(column: str) -> Column:
     """A real time of exactly the form ``yyyy-MM-dd HH:mm:ss UTC``, else null."""
-    return F.when(text.rlike(rf"\A{_TIME_FORM} UTC\z"), leading_time(text))
+    return F.when(_matches(column, rf"\A{_TIME_FORM} UTC\z"), leading_time(column))
 
 
-def parse_window_time(text: Column) -> Column:
+def parse_window_time(column: str) -> Column:
     """A real time of exactly the form ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(rf"\A{_TIME_FORM}\z"), leading_time(text))
+    return F.when(_matches(column, rf"\A{_TIME_FORM}\z"), leading_time(column))
 
 
-def parse_day_first_time(text: Column) -> Column:
+def parse_day_first_time(column: str) -> Column:
     """A real time written ``d/M/yy<tab>HH:mm:ss<tab>UTC`` (years 2000 to 2099), else null."""
-    reordered = F.regexp_replace(text, _DAY_FIRST_FORM, "20$3-$2-$1 $4")
-    return F.when(text.rlike(_DAY_FIRST_FORM), leading_time(reordered))
+    year_first = f"regexp_replace({column}, r'{_DAY_FIRST_FORM}', '20$3-$2-$1 $4')"
+    return F.when(_matches(column, _DAY_FIRST_FORM), leading_time(year_first))
 
 
-def leading_time(text: Column) -> Column:
+def leading_time(column: str) -> Column:
     """The date and time at the start of an ISO text, whatever follows the seconds."""
-    return F.substring(text, 1, _TIME_LENGTH).try_cast("timestamp_ntz")
+    return F.expr(f"try_cast(left({column}, {_TIME_LENGTH}) AS timestamp_ntz)")
 
 
 def time_literal(value: date | datetime) -> Column:
     """A UTC constant. ``lit`` would read a naive datetime in the machine's time zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def time_text(time: Column) -> Column:
@@ -52,11 +52,11 @@ def time_text(time: Column) -> Column:
 
 def window_label() -> Column:
     """``HH:mm - HH:mm`` from the columns window_start and window_end. It holds no date."""
-    clocks = [
-        F.substring(F.substring_index(F.col(edge).cast("string"), " ", -1), 1, len("HH:mm"))
-        for edge in ("window_start", "window_end")
-    ]
-    return F.concat_ws(" - ", *clocks).alias("window_label")
+    return F.expr("""concat(
+        left(substring_index(string(window_start), ' ', -1), 5),
+        ' - ',
+        left(substring_index(string(window_end), ' ', -1), 5)
+    ) AS window_label""")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -74,18 +74,23 @@ def plus_hours(time: Column, hours: Column | int) -> Column:
     return time + F.make_dt_interval(hours=F.lit(hours).cast("int"))
 
 
+def midnight(time: Column) -> Column:
+    """The start of the day."""
+    return time.cast("date").cast("timestamp_ntz")
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the clock hour, named window_start. Rows without a time are left out."""
     return F.window(time, "1 hour").getField("start").alias("window_start")
 
 
-def hour_number(start: Column) -> Column:
-    """The start of a clock hour as hours since 1970, for counting and ranges."""
-    return F.floor(seconds_between(time_literal(_EPOCH), start) / HOUR_SECONDS)
+def hour_number(time: Column) -> Column:
+    """The clock hour as hours since 1970, for counting and ranges."""
+    return F.floor(seconds_between(time_literal(_EPOCH), time) / HOUR_SECONDS)
 
 
 def from_hour_number(number: Column) -> Column:
-    """The inverse of ``hour_number``."""
+    """The start of the hour with this ``hour_number``."""
     return plus_hours(time_literal(_EPOCH), number)
 
 
@@ -97,3 +102,7 @@ def to_instant(time: Column) -> Column:
 def from_instant(instant: Column) -> Column:
     """What a UTC clock shows at an instant."""
     return time_literal(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+
+
+def _matches(column: str, form: str) -> Column:
+    return F.rlike(column, F.lit(form))

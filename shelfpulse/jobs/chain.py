@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from shelfpulse.jobs.publish import publish_views
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.reports import leading_products
+from shelfpulse.sources.paths import Location
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.topics import Topic
 from shelfpulse.streaming.runs import UNTIL_DRAINED
@@ -12,11 +13,11 @@ from shelfpulse.streaming.snapshot import start_counting
 
 
 def run_chain(
-    files: object, topic: Topic, store: Store, catalog: DataFrame | None = None, n: int = TOP_N
+    files: Location, topic: Topic, store: Store, catalog: DataFrame | None = None, n: int = TOP_N
 ) -> DataFrame:
     """Publish the files' views, count the topic into the store, and rank what the store then holds.
 
-    Names come from ``catalog``, or else from the store. Unusable lines go to its ``rejected_lines``.
+    Names come from ``catalog``, or else from the store, which also keeps the unusable lines.
     """
     publish_views(files, topic, store.root / "rejected_lines")
     start_counting(topic, store, options=UNTIL_DRAINED).awaitTermination()

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from threading import Event
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.columns import or_zero
 from shelfpulse.operators import reports, series
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 from shelfpulse.scratch import cached
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.store import Store
-from shelfpulse.sources.versions import Version, VersionedFolder
+from shelfpulse.sources.versions import Version, VersionedFolder, VersionGone
 
 log = logging.getLogger(__name__)
 
@@ -34,20 +33,17 @@ REPORT_VIEWS = {
     "heatmap": "total_views",
     "detail": "view_count",
 }
-
-
-class SnapshotRetired(RuntimeError):
-    """The stream moved on so fast that a snapshot version was removed while it was being read."""
+_SCOPED_REPORTS = ("kpis", "ranking", "detail")
 
 
 class Dashboard:
     """Five reports in an output folder, always from one snapshot version and replaced together.
 
-    ``scope`` narrows the key figures, the ranking and the detail. The trend and the heatmap are about
-    change over time, so they always cover all windows.
+    ``scope`` narrows the key figures, the ranking and the detail. The trend and the heatmap are
+    about change over time, so they cover all windows, and are empty unless there are at least two.
     """
 
-    def __init__(self, store: Store, output: object, scope: Scope = ALL_WINDOWS, n: int = TOP_N):
+    def __init__(self, store: Store, output: Location, scope: Scope = ALL_WINDOWS, n: int = TOP_N):
         if n not in TOP_N_RANGE:
             raise ValueError(f"n must be from {TOP_N_RANGE[0]} to {TOP_N_RANGE[-1]}, not {n}")
         self._store = store
@@ -58,36 +54,34 @@ class Dashboard:
 
     def refresh(self, snapshot: Version | None = None) -> Version:
         """Write all reports from one snapshot version, by default the newest."""
-        versions = self._store.snapshot.versions
-        snapshot = snapshot or versions.latest()
+        snapshots = self._store.snapshot.versions
+        snapshot = snapshot or snapshots.latest()
         number = self._output.next_number()
         with self._output.draft(number) as folder:
-            try:
-                notes = self._write_reports(self._store.counts(snapshot), folder)
-            finally:
-                if snapshot and not versions.is_intact(snapshot):
-                    raise SnapshotRetired(f"snapshot version {snapshot.number} is gone")
+            with snapshots.reading(snapshot, self._store.counts) as counts:
+                notes = self._write_reports(counts, folder)
         notes["snapshot_version"] = snapshot and snapshot.number
         parts = {name: f"{folder}/{name}" for name in notes["schemas"]}
         log.info("wrote reports to %s", self._output.data / folder)
         return self._output.commit(Version(number, parts, notes=notes))
 
     def follow(self, stop: Event, every_seconds: float = REFRESH_SECONDS) -> Iterator[Version]:
-        """Look at the store at a steady pace and refresh whenever its snapshot has changed.
+        """Look at the store at a steady pace and refresh whenever its counts or names have changed.
 
         Yields each new version of the reports. After ``stop`` is set it looks one last time.
         """
-        shown = object()
+        shown = None
         while True:
             is_last_look, next_look = stop.is_set(), time.monotonic() + every_seconds
             snapshot = self._store.snapshot.versions.latest()
-            if snapshot != shown:
+            state = (snapshot, self._store.catalog.versions.latest())
+            if state != shown:
                 try:
                     yield self.refresh(snapshot)
-                except SnapshotRetired as error:
+                except VersionGone as error:
                     log.warning("%s; starting over from the newest", error)
                     continue
-                shown = snapshot
+                shown = state
             if is_last_look:
                 return
             stop.wait(max(next_look - time.monotonic(), 0))
@@ -95,22 +89,22 @@ class Dashboard:
     def read(self, report: str, version: Version | None = None) -> DataFrame:
         """A written report, or 'windows', the time axis to which the heatmap's cells belong."""
         version = version or self._latest()
-        columns = StructType.fromJson(version.notes["schemas"][report])
-        return self._spark.read.schema(columns).parquet(str(self._output.data / version.parts[report]))
+        reader = self._spark.read.schema(StructType.fromJson(version.notes["schemas"][report]))
+        return reader.parquet(str(self._output.data / version.parts[report]))
 
     def summary(self, version: Version | None = None) -> DataFrame:
         """A row per report, measured on its files: row_count, the views it covers, last_updated."""
         version = version or self._latest()
         measures = [
-            self.read(report, version).agg(
-                F.lit(report).alias("report"),
-                F.count("*").alias("row_count"),
-                or_zero(F.sum(views)).alias("views"),
-                F.lit(version.notes["last_updated"]).alias("last_updated"),
+            self.read(report, version).selectExpr(
+                f"'{report}' AS report",
+                "count(*) AS row_count",
+                f"coalesce(sum({views}), 0) AS views",
             )
             for report, views in REPORT_VIEWS.items()
         ]
-        return reduce(DataFrame.union, measures)
+        updated = F.lit(version.notes["last_updated"])
+        return reduce(DataFrame.union, measures).withColumn("last_updated", updated)
 
     def _latest(self) -> Version:
         version = self._output.latest()
@@ -120,36 +114,35 @@ class Dashboard:
 
     def _write_reports(self, counts: DataFrame, folder: str) -> dict:
         @inheritable_thread_target(self._spark)
-        def write(name: str) -> None:
-            tables[name].write.parquet(str(self._output.data / folder / name))
-
-        with cached(counts):
-            (updated,) = counts.agg(F.max("updated_at")).first()
-            tables = self._tables(counts, self._store.names())
+        def write(name: str, build: Callable[[], DataFrame]) -> dict:
+            scope = self._scope if name in _SCOPED_REPORTS else ALL_WINDOWS
+            table = build().withColumn("scope", F.lit(scope.caption))
+            table.write.parquet(str(self._output.data / folder / name))
+            return table.schema.jsonValue()
+
+        catalog = self._store.names()
+        with cached(reports.report_rows(counts, catalog)) as rows:
+            updated, has_history = rows.agg(
+                F.coalesce(F.max("updated_at"), F.lit(reports.NOTHING)),
+                F.min("window_start") < F.max("window_start"),
+            ).first()
+            recipes = self._recipes(rows, rows if has_history else rows.limit(0), catalog, updated)
             # The reports are independent, so their jobs share the cluster instead of taking turns.
-            with ThreadPoolExecutor(len(tables)) as pool:
-                list(pool.map(write, tables))
-        return {
-            "last_updated": reports.NOTHING if updated is None else updated,
-            "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
-        }
-
-    def _tables(self, counts: DataFrame, catalog: DataFrame | None) -> dict[str, DataFrame]:
-        chosen = self._scope.apply(counts)
-        within_scope = {
-            "kpis": reports.key_figures(chosen, catalog).select("*", reports.last_updated(counts)),
-            "ranking": reports.leading_products(chosen, catalog, self._n),
-            "detail": reports.report_rows(chosen, catalog),
-        }
-        over_time = {
-            "trend": series.top_name_series(counts, catalog, self._n),
-            "heatmap": series.window_heatmap(counts, catalog).where(series.has_several_windows(counts)),
-            "windows": series.window_axis(counts),
-        }
+            with ThreadPoolExecutor(len(recipes)) as pool:
+                schemas = dict(zip(recipes, pool.map(write, recipes, recipes.values())))
+        return {"last_updated": updated, "schemas": schemas}
+
+    def _recipes(
+        self, rows: DataFrame, history: DataFrame, catalog: DataFrame | None, updated: str
+    ) -> dict[str, Callable[[], DataFrame]]:
+        chosen, stamp, n = self._scope.apply(rows), F.lit(updated), self._n
         return {
-            name: table.withColumn("scope", F.lit(scope.caption))
-            for scope, tables in ((self._scope, within_scope), (ALL_WINDOWS, over_time))
-            for name, table in tables.items()
+            "kpis": lambda: reports.key_figures(chosen, catalog).withColumn("last_updated", stamp),
+            "ranking": lambda: reports.leading_products(chosen, catalog, n),
+            "detail": lambda: chosen,
+            "trend": lambda: series.ranked_series(rows, series.leading_names(history, catalog, n)),
+            "heatmap": lambda: series.window_heatmap(history),
+            "windows": lambda: series.window_axis(rows),
         }
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.operators.reports import DETAIL_COLUMNS, reading_order, report_rows
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 from shelfpulse.schemas import LONG, TEXT, schema
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.versions import Version, VersionedFolder
 
@@ -26,12 +26,12 @@ _CSV_OPTIONS = {
 class DetailExport:
     """An export folder. Each export replaces the one before it, all at once."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self._spark = spark
         self._versions = VersionedFolder(SharedPath(spark, location), keep=1)
 
     def write(self, store: Store, scope: Scope = ALL_WINDOWS) -> str:
-        """Export the report rows and return their folder. In name order its files are in reading order."""
+        """Export the report rows and return their folder, whose files sort in reading order."""
         rows = report_rows(scope.apply(store.counts()), store.names())
         records = rows.orderBy(reading_order()).select(DETAIL_COLUMNS).toDF(*_CAPTIONS)
         number = self._versions.next_number()

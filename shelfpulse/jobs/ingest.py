@@ -13,7 +13,7 @@ from shelfpulse.operators.views import logged_views
 from shelfpulse.schemas import LONG, SHOP_EVENT, TEXT, TIME, TOPIC_RECORD, extended, schema
 from shelfpulse.scratch import materialize
 from shelfpulse.sources.event_files import file_name, stream_lines
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 _LOADED_LINE = extended(
     SHOP_EVENT, event_time=TIME, file_name=TEXT, line_text=TEXT, reason=TEXT, outcome=TEXT
 )
-_VIEW = schema(event_date=DateType(), event_time=TIME, product_id=LONG, category_id=LONG, user_id=LONG)
+_VIEW = schema(
+    event_date=DateType(), event_time=TIME, product_id=LONG, category_id=LONG, user_id=LONG
+)
 _DAY_SKETCHES = schema(
     view_date=DateType(), views=LONG, product_sketch=BinaryType(), viewer_sketch=BinaryType()
 )
@@ -35,11 +37,11 @@ class EventTable:
     midway stays invisible.
     """
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self._root = SharedPath(spark, location)
         self._rows = self._root / "rows"
 
-    def load(self, files: object, damaged: bool = False) -> None:
+    def load(self, files: Location, damaged: bool = False) -> None:
         """Add the files in a folder that are new, repairing them first if they are ``damaged``."""
         accepted = F.col("reason").isNull()
         rows = typed_events(stream_lines(self._root.spark, files), damaged).select(
@@ -49,8 +51,13 @@ class EventTable:
             "reason",
             F.when(accepted, "accepted").otherwise("quarantined").alias("outcome"),
         )
-        writer = rows.writeStream.format("parquet").partitionBy("outcome").trigger(availableNow=True)
-        writer.start(str(self._rows), checkpointLocation=str(self._root / "progress")).awaitTermination()
+        (
+            rows.writeStream.format("parquet")
+            .partitionBy("outcome")
+            .trigger(availableNow=True)
+            .start(str(self._rows), checkpointLocation=str(self._root / "progress"))
+            .awaitTermination()
+        )
 
     def events(self) -> DataFrame:
         """The accepted events."""
@@ -72,7 +79,7 @@ class Cleaned(NamedTuple):
     rows_kept: int
 
 
-def view_table(spark: SparkSession, location: object) -> Table:
+def view_table(spark: SparkSession, location: Location) -> Table:
     """The table of usable views. ``read(days=[...])`` touches no other day's files."""
     return Table(SharedPath(spark, location), _VIEW, time_column="event_date")
 
@@ -82,17 +89,18 @@ def store_views(event_log: DataFrame, table: Table) -> Cleaned:
     read, kept, rows = Observation(), Observation(), F.count("*").alias("rows")
     needed = event_log.select("event_time", "event_type", "product_id", "category_id", "user_id")
     views = logged_views(needed.observe(read, rows)).observe(kept, rows)
+    dated = views.withColumn("event_date", F.col("event_time").cast("date"))
     # A log is in time order, so each task meets few days and the views need no shuffle.
-    table.replace_days(views.withColumn("event_date", F.col("event_time").cast("date")), gather=False)
+    table.replace_days(dated, gather=False)
     outcome = Cleaned(read.get["rows"], kept.get["rows"])
     log.info("read %d rows and kept %d views", *outcome)
     return outcome
 
 
-def message_quarantine(spark: SparkSession, location: object) -> Table:
+def message_quarantine(spark: SparkSession, location: Location) -> Table:
     """The table of faulty topic records: position, original bytes and reason."""
-    columns = extended(TOPIC_RECORD, reason=TEXT)
-    return Table(SharedPath(spark, location), columns, ["msg_partition", "msg_offset"], "received_at")
+    columns, key = extended(TOPIC_RECORD, reason=TEXT), ["msg_partition", "msg_offset"]
+    return Table(SharedPath(spark, location), columns, key, "received_at")
 
 
 def inspect_messages(records: DataFrame, quarantine: Table) -> DataFrame:
@@ -102,6 +110,6 @@ def inspect_messages(records: DataFrame, quarantine: Table) -> DataFrame:
     return daily_message_classes(tally)
 
 
-def sketch_table(spark: SparkSession, location: object) -> Table:
+def sketch_table(spark: SparkSession, location: Location) -> Table:
     """The table for ``sketches.daily_sketches``: one row of at most 256 KB per day."""
     return Table(SharedPath(spark, location), _DAY_SKETCHES, ["view_date"])

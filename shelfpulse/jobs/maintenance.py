@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.catalog import merge_updates
 from shelfpulse.operators.snapshots import fold_into_days, last_write_per_key, storable, sum_of_runs
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
@@ -19,7 +18,9 @@ def update_catalog(store: Store, updates: DataFrame) -> None:
     """Merge updates into the catalog, creating it if need be. Those without an id are set aside."""
     store.rejected_updates.upsert(updates.where(F.col("product_id").isNull()))
     current = store.names()
-    store.catalog.replace(merge_updates(store.catalog.read() if current is None else current, updates))
+    if current is None:
+        current = store.catalog.read(store.catalog.create())
+    store.catalog.replace(merge_updates(current, updates))
 
 
 def replace_with_batch(store: Store, rows: DataFrame, batch: Batch) -> None:
@@ -29,7 +30,7 @@ def replace_with_batch(store: Store, rows: DataFrame, batch: Batch) -> None:
 
 
 def replace_with_batches(store: Store, batches: DataFrame, last: int = 2) -> None:
-    """Hand over full results in order. Each supersedes the others, so only the ``last`` are written."""
+    """Hand over full results in order. Only the ``last`` few are worth writing."""
     newest = batches.select(BATCH_KEY).distinct().orderBy(*map(F.desc, BATCH_KEY)).limit(last)
     for run_id, batch_id in reversed(newest.collect()):
         rows = batches.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
@@ -41,6 +42,7 @@ def merge_batches(store: Store, batches: DataFrame) -> None:
 
     Rows without a product are set aside.
     """
+    store.create_snapshot()
     _refuse_folded_days(store, batches)
     store.rejected_counts.upsert(batches.where(F.col("product_id").isNull()).distinct())
     store.snapshot.upsert(stamped(last_write_per_key(batches), "streamed"))
@@ -69,13 +71,13 @@ def backfill(
             "product_id", F.col("product_id").cast("string")
         )
     )
+    store.create_snapshot()
     _refuse_folded_days(store, recounted)
     table = store.snapshot
     hours = materialize(recounted.select("window_start").distinct())
-    other_hours = table.read(table.compact(), table.days_of(hours)).join(
-        hours, "window_start", "left_anti"
-    )
-    table.replace_days(other_hours.unionByName(stamped(recounted, "recounted"), allowMissingColumns=True))
+    days = table.read(table.compact(), table.days_of(hours))
+    kept = days.join(hours, "window_start", "left_anti")
+    table.replace_days(kept.unionByName(stamped(recounted, "recounted"), allowMissingColumns=True))
 
 
 def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
@@ -83,26 +85,23 @@ def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
 
     ``hourly_days`` calendar days stay hourly. Days that are folded already are not touched again.
     """
-    store.create_snapshot()
+    if hourly_days < 1:
+        raise ValueError("At least the newest day has to stay hourly.")
+    done = store.folded_before() or date.min
     table = store.snapshot
     version = table.compact()
     days = [date.fromisoformat(day) for day in version.parts]
     if not days:
         return
     cut = max(days) - timedelta(days=hourly_days - 1)
-    due = [day for day in days if (_folded_before(store) or date.min) <= day < cut]
+    due = [day for day in days if done <= day < cut]
     if due:
         folded = stamped(fold_into_days(table.read(version, due)), "folded", grain="day")
         table.replace_days(folded, folded_before=cut.isoformat())
 
 
-def _folded_before(store: Store) -> date | None:
-    cut = store.create_snapshot().notes.get("folded_before")
-    return date.fromisoformat(cut) if cut else None
-
-
 def _refuse_folded_days(store: Store, hourly: DataFrame) -> None:
     """A daily row no longer says what each hour gave it, so an hour of it cannot be replaced."""
-    cut = _folded_before(store)
-    if cut and not hourly.where(F.col("window_start") < time_literal(cut)).isEmpty():
+    cut = store.folded_before()
+    if cut and not hourly.where(~store.is_hourly()).isEmpty():
         raise ValueError(f"Hours before {cut} are folded into days and cannot be written any more.")

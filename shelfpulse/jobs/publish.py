@@ -11,6 +11,7 @@ from shelfpulse.operators.messages import encode_messages
 from shelfpulse.schemas import PUBLISHED_MESSAGE
 from shelfpulse.scratch import cached
 from shelfpulse.sources.event_files import file_name, read_lines
+from shelfpulse.sources.paths import Location
 from shelfpulse.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ class Published(NamedTuple):
     lines_set_aside: int
 
 
-def publish_views(files: object, topic: Topic, rejects: object) -> Published:
+def publish_views(files: Location, topic: Topic, rejects: Location) -> Published:
     """Send one JSON message for each view with a product, a category and a user.
 
     Malformed lines and views with an unusable id are appended to the Parquet folder ``rejects`` as

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import sum_if
 from shelfpulse.functions.times import DAY_HOURS, from_hour_number
 from shelfpulse.operators.movement import numbered_hour_counts
 from shelfpulse.scratch import materialize
@@ -34,7 +35,7 @@ def backtest(views: DataFrame, test_hours: int = DAY_HOURS) -> DataFrame:
     carry_over = fit_carry_over(examples.join(usual, "product_id"))
 
     recent = _with_history(hourly.where(hour >= test_start - max(LAGS)))
-    prediction = _usual(0) + sum(weight * _surprise(lag) for lag, weight in carry_over.items())
+    carried = sum(weight * _surprise(lag) for lag, weight in carry_over.items())
     return (
         usual.withColumn("hour", F.explode(F.sequence(F.lit(test_start), F.lit(newest - 1))))
         .select("product_id", "hour", *_usual_columns())
@@ -44,26 +45,30 @@ def backtest(views: DataFrame, test_hours: int = DAY_HOURS) -> DataFrame:
             from_hour_number(hour).alias("window_start"),
             "product_id",
             F.col("views_0").alias("actual_views"),
-            F.greatest(prediction, F.lit(0.0)).alias("predicted_views"),
+            F.greatest(F.col("usual_0") + carried, F.lit(0.0)).alias("predicted_views"),
         )
     )
 
 
 def usual_views(hourly: DataFrame, hours: range) -> DataFrame:
     """product_id and rhythm, its expected views in each hour of the day, learned over ``hours``."""
-    hour_of_day = F.pmod("hour", F.lit(DAY_HOURS))
-    shop = dict(hourly.groupBy(hour_of_day).agg(F.sum("views")).collect())
+    clocks = range(DAY_HOURS)
+    hourly = hourly.withColumn("clock", F.pmod("hour", F.lit(DAY_HOURS)))
+    shop = dict(hourly.groupBy("clock").sum("views").collect())
     shop_views = max(sum(shop.values()), 1)
-    views = F.sum("views")
+    prior = F.lit([_RHYTHM_PRIOR_VIEWS * shop.get(clock, 0) / shop_views for clock in clocks])
+    days = F.lit([len(hours[(clock - hours.start) % DAY_HOURS :: DAY_HOURS]) for clock in clocks])
 
-    def expected(clock: int) -> Column:
-        own = F.sum(F.when(hour_of_day == clock, F.col("views")).otherwise(0))
-        prior = _RHYTHM_PRIOR_VIEWS * shop.get(clock, 0) / shop_views
-        occurrences = len(hours[(clock - hours.start) % DAY_HOURS :: DAY_HOURS])
-        return (own + prior) / (views + _RHYTHM_PRIOR_VIEWS) * views / max(occurrences, 1)
+    def expected(own: Column, clock: Column) -> Column:
+        share = (own + F.get(prior, clock)) / (F.col("views") + _RHYTHM_PRIOR_VIEWS)
+        return share * F.col("views") / F.greatest(F.get(days, clock), F.lit(1))
 
-    rhythm = F.array(*(expected(clock) for clock in range(DAY_HOURS)))
-    return hourly.groupBy("product_id").agg(rhythm.alias("rhythm"))
+    by_clock = F.array(*(sum_if(f"clock = {clock}", "views") for clock in clocks))
+    return (
+        hourly.groupBy("product_id")
+        .agg(F.sum("views").alias("views"), by_clock.alias("by_clock"))
+        .select("product_id", F.transform("by_clock", expected).alias("rhythm"))
+    )
 
 
 def fit_carry_over(examples: DataFrame) -> dict[int, float]:
@@ -86,27 +91,15 @@ def _with_history(hourly: DataFrame) -> DataFrame:
     return (
         hourly.withColumn("lag", F.explode(F.lit(list(lags))))
         .groupBy("product_id", (F.col("hour") + F.col("lag")).alias("hour"))
-        .agg(
-            *(
-                F.sum(F.when(F.col("lag") == lag, F.col("views")).otherwise(0)).alias(f"views_{lag}")
-                for lag in lags
-            )
-        )
+        .agg(*(sum_if(f"lag = {lag}", "views").alias(f"views_{lag}") for lag in lags))
     )
 
 
 def _usual_columns() -> list[Column]:
     return [
-        F.get("rhythm", F.pmod(F.col("hour") - lag, F.lit(DAY_HOURS)).cast("int")).alias(
-            f"usual_{lag}"
-        )
-        for lag in (0, *LAGS)
+        F.expr(f"rhythm[pmod(hour - {lag}, {DAY_HOURS})] AS usual_{lag}") for lag in (0, *LAGS)
     ]
 
 
-def _usual(lag: int) -> Column:
-    return F.col(f"usual_{lag}")
-
-
 def _surprise(lag: int) -> Column:
-    return F.col(f"views_{lag}") - _usual(lag)
+    return F.expr(f"views_{lag} - usual_{lag}")

@@ -11,7 +11,7 @@ from shelfpulse.scratch import materialize
 
 def daily_profiles(views: DataFrame, min_views: int) -> DataFrame:
     """product_id, views, peak_hour and profile, the shares of its views by UTC hour of the day."""
-    by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(DAY_HOURS)))
+    by_hour = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(DAY_HOURS)))
     return (
         views.withColumn("hour", F.hour("event_time"))
         .groupBy("product_id")
@@ -39,7 +39,7 @@ def rhythm_clusters(
         assigned = model.transform(points)
 
     # The model's centres date from before its last assignment, so the means are taken afresh.
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(DAY_HOURS)))
+    mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(DAY_HOURS)))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
     return assigned.join(F.broadcast(means), "cluster_id").select(

@@ -1,11 +1,11 @@
 """Products to suggest to each user, from the categories they browse and what others view there.
 
-Every category is a shelf, and so is the whole shop. On a shelf, a product scores the user's interest
-in the shelf times the product's share of the shelf's viewers; its best shelf counts.
+Every category is a shelf, and so is the whole shop. On a shelf, a product scores the user's
+interest in the shelf times the product's share of the shelf's viewers; its best shelf counts.
 
 A shelf is in the same order for everyone. A user who has seen s of its products therefore finds
-their best n unseen ones among the first s + n, so the exact top list takes work in proportion to the
-views instead of to users times products.
+their best n unseen ones among the first s + n, so the exact top list takes work in proportion to
+the views instead of to users times products.
 """
 
 from datetime import timedelta
@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import ratio
 from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ordered import with_position
@@ -80,10 +81,13 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 
 def _shelves(products: DataFrame) -> DataFrame:
     """shelf, position, product_id and share."""
-    shares = with_group_totals(
-        _on_both_shelves(products), "shelf", "product_id", sums={"total": "viewers"}
-    ).select("shelf", "product_id", (F.col("viewers") / F.col("total")).alias("share"))
-    return materialize(with_position(shares, best_first("share"), "position", within=["shelf"]))
+    lined_up = with_position(_on_both_shelves(products), ["shelf", *best_first("viewers")], "place")
+    placed = with_group_totals(
+        lined_up, "shelf", "product_id", sums={"total": "viewers"}, minima={"first": "place"}
+    )
+    position = (F.col("place") - F.col("first") + 1).alias("position")
+    share = ratio("viewers", "total").alias("share")
+    return materialize(placed.select("shelf", position, "product_id", share))
 
 
 def _interests(seen: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""What distorts the hourly counts: repeated rows, late arrivals, crawlers and reloaders."""
+"""What distorts the hourly counts: repeated and unusable rows, late arrivals and crawlers."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import leader, ratio
-from shelfpulse.functions.times import HOUR_SECONDS, hour_start, seconds_between
+from shelfpulse.functions.columns import leader, once, or_zero, ratio, struct_of, sum_if
+from shelfpulse.functions.times import HOUR_SECONDS, hour_start, parse_event_time, seconds_between
 from shelfpulse.operators.ordered import with_running
-from shelfpulse.operators.views import window_counts
+from shelfpulse.operators.views import VIEW, window_counts
 
 LATENESS_SECONDS = 600
 HEAVY_VIEWS = 20
@@ -50,22 +52,52 @@ def arrivals_with_front(views: DataFrame) -> DataFrame:
 
 def lateness_per_hour(views: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per hour of event time: views, those later than the limit, and those it could lose."""
-
-    def views_if(condition):
-        return F.sum(F.when(condition, F.col("views")).otherwise(0))
-
     return (
         arrivals_with_front(views)
         .groupBy("window_start")
         .agg(
             F.sum("views").alias("views"),
-            views_if(F.col("lag") > limit_seconds).alias("late_views"),
-            views_if(F.col("overdue") >= limit_seconds).alias("after_close"),
+            sum_if(f"lag > {limit_seconds}", "views").alias("late_views"),
+            sum_if(f"overdue >= {limit_seconds}", "views").alias("after_close"),
             F.max("lag").alias("max_lag_seconds"),
         )
     )
 
 
+def losses_per_limit(views: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """For each lateness limit in seconds, the number and share of views that it could lose."""
+    losses = {str(limit): or_zero(sum_if(f"overdue >= {limit}", "views")) for limit in limits}
+    return (
+        arrivals_with_front(views)
+        .agg(or_zero(F.sum("views")).alias("views"), struct_of(losses).alias("losses"))
+        .select("views", "losses.*")
+        .unpivot("views", None, "limit_seconds", "lost_views")
+        .select(F.col("limit_seconds").cast("long"), "views", "lost_views")
+        .withColumn("lost_share", ratio("lost_views", "views"))
+    )
+
+
+def near_views(log: DataFrame) -> DataFrame:
+    """Log rows that were meant as views but do not count, by reason and form of the bad value.
+
+    A time's form is its text with every digit as 9, which usually points to the exporter at fault.
+    """
+    kind, time = F.col("event_type"), F.col("event_time")
+    reason = (
+        F.when(kind != VIEW, "misspelt_type")
+        .when(F.col("product_id").isNull(), "no_product")
+        .when(parse_event_time("event_time").isNull(), "bad_time")
+    )
+    value = F.when(kind != VIEW, kind).when(F.col("product_id").isNotNull(), time)
+    return (
+        log.where(F.lower(F.trim(kind)) == VIEW)
+        .select(once(reason).alias("reason"), value.alias("value"))
+        .dropna(subset="reason")
+        .groupBy("reason", F.regexp_replace("value", r"\d", "9").alias("form"))
+        .agg(F.count("*").alias("lost_views"), F.min("value").alias("example"))
+    )
+
+
 def heavy_viewers(views: DataFrame, min_views: int = HEAVY_VIEWS) -> DataFrame:
     """Users with many views in an hour, and their part in the count of what they viewed most."""
     heavy = (

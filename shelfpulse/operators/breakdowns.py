@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import ratio
 from shelfpulse.functions.times import seconds_between, time_text
 from shelfpulse.operators.catalog import with_names
-from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ranking import best_first, top_per_group
 from shelfpulse.operators.views import window_counts, with_view_date
 from shelfpulse.scratch import materialize
@@ -22,8 +21,9 @@ def leaders_per_category(views: DataFrame, catalog: DataFrame | None, n: int = 3
     shelf = F.struct(*group).alias("shelf")
     totals = counts.groupBy(group).agg(F.sum("views").alias("total")).select(shelf, "total")
     leaders = top_per_group(counts, group, best_first("views"), n).select("*", shelf)
-    return with_names(leaders.join(totals, "shelf"), catalog).select(
-        *group, "rank", "product_id", "product_name", "views", ratio("views", "total").alias("share")
+    shares = leaders.join(totals, "shelf").withColumn("share", ratio("views", "total"))
+    return with_names(shares, catalog).select(
+        *group, "rank", "product_id", "product_name", "views", "share"
     )
 
 
@@ -62,7 +62,9 @@ def brand_shares(views: DataFrame) -> DataFrame:
         .groupBy("view_date", brand.alias("brand"))
         .agg(F.count("*").alias("views"), F.count_distinct("product_id").alias("products"))
     )
-    return with_group_totals(daily, "view_date", "brand", sums={"total": "views"}).select(
+    # One row per date, whatever the traffic.
+    totals = F.broadcast(daily.groupBy("view_date").agg(F.sum("views").alias("total")))
+    return daily.join(totals, "view_date").select(
         *daily.columns, ratio("views", "total").alias("share")
     )
 

@@ -1,9 +1,12 @@
 """Product names: looking them up, merging updates and checking coverage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
+from shelfpulse.scratch import materialize
 
 
 def with_names(rows: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -21,6 +24,18 @@ def with_names(rows: DataFrame, catalog: DataFrame | None) -> DataFrame:
     )
 
 
+def entries_for(catalog: DataFrame | None, names: Sequence[str]) -> DataFrame | None:
+    """The part of the catalog that decides which products go by one of ``names``.
+
+    That includes products whose id is among the names but which are called something else. Its size
+    is measured, so while it is small the counts are named where they lie, without a shuffle.
+    """
+    if catalog is None:
+        return None
+    by_name, by_id = (F.col(column).isin(list(names)) for column in ("product_name", "product_id"))
+    return materialize(catalog.where(by_name | by_id))
+
+
 def merge_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalog after the updates, with each product's last update_id and what happened to it.
 
@@ -38,7 +53,8 @@ def merge_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         catalog.select("product_id", "product_name", F.lit(True).alias("listed"))
         .join(latest, "product_id", "full")
-        .select("product_id", name.alias("product_name"), "update.update_id", action.alias("action"))
+        .withColumns({"product_name": name, "action": action})
+        .select("product_id", "product_name", "update.update_id", "action")
     )
 
 

@@ -3,8 +3,8 @@
 A crawler's session can hold most of the catalog, and its pairs would be that number squared. So
 sessions are treated by length:
 
-* A short session has at most ``SHORT_SESSION`` products. Each of its views meets fewer partners than
-  that, which keeps the work linear in the log.
+* A short session has at most ``SHORT_SESSION`` products. Each of its views meets fewer partners
+  than that, which keeps the work linear in the log.
 * A long session only proposes the pairs that could change the result. What it adds to the count of
   any proposed pair is then looked up.
 
@@ -12,8 +12,8 @@ Two facts limit the proposals. Put each product's long sessions in order, longes
 those up to a given one its *trail* there. Take a pair that shares only long sessions, and the last
 of these: all that the two share lies on both their trails.
 
-1. A pair needs ``min_shared`` sessions, so shorter trails propose nothing. This is the prefix filter
-   of set similarity joins; it means that the longest session of all is never paired.
+1. A pair needs ``min_shared`` sessions, so shorter trails propose nothing. This is the prefix
+   filter of set similarity joins; it means that the longest session of all is never paired.
 2. Products with the same trail share at least those sessions with anyone, so the most preferred few
    stand in for the rest. A handful of huge sessions have only a handful of trails between them.
 
@@ -49,9 +49,9 @@ def co_view_pairs(
 ) -> DataFrame:
     """product_id < other_product_id, shared_sessions and overlap (the Jaccard index).
 
-    A pair with ``min_shared`` sessions is missing only if each of the two is paired here with, or is
-    itself one of, ``stand_ins`` products that have all those sessions too and come before the other
-    one in ``preference``. That order may use product_id and sessions, a product's number of them.
+    A pair with ``min_shared`` sessions is missing only if each of the two is paired here with, or
+    is itself one of, ``stand_ins`` products that have all those sessions too and come before the
+    other in ``preference``. That order may use product_id and sessions, a product's number of them.
     """
     entries = materialize(views.select(_ENTRY).dropna().distinct())
     products = materialize(

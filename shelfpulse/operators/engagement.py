@@ -1,6 +1,6 @@
 """Who is behind the views and what follows from them: viewers, carts, purchases and visits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import ratio
@@ -59,7 +59,7 @@ def session_funnel(log: DataFrame) -> DataFrame:
     key, time = ["product_id", "user_session"], F.col("event_time")
     log = log.where(F.col("user_session").isNotNull())
 
-    def time_of(event_type: str):
+    def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, time)
 
     ends = (

@@ -8,7 +8,7 @@ tabs for spaces.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import count_each, once
+from shelfpulse.functions.columns import count_each, once, struct_of
 from shelfpulse.functions.numbers import parse_id, parse_price
 from shelfpulse.functions.times import parse_day_first_time, parse_event_time
 from shelfpulse.operators.views import VIEW
@@ -30,52 +30,55 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",][^,]*+)?+'
-_WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+_BARE_LINE = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 
-def looks_damaged(line: Column) -> Column:
-    """Whether a line is one quoted field from end to end."""
-    return line.rlike(rf"\A{_QUOTED}\r?\z")
+_RECORD = """CASE
+    WHEN NOT damaged THEN bare
+    WHEN bare LIKE '"%"' THEN replace(substring(bare, 2, length(bare) - 2), '""', '"')
+END"""
+
+_SHAPE = rf"""CASE
+    WHEN if(damaged, bare, line_text) = '' THEN 'empty'
+    WHEN record IS NULL THEN 'not_wrapped'
+    WHEN if(damaged, replace(csv.event_time, '\t'), csv.event_time) = 'event_time' THEN 'header'
+    WHEN csv.misfit IS NOT NULL OR record = '' THEN 'field_count'
+    WHEN contains(record, '"') AND record NOT RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN 'quoting'
+    ELSE 'record'
+END"""
+
+_LINE_CLASS = f"""CASE
+    WHEN shape = 'empty' THEN 'empty_lines'
+    WHEN shape = 'header' THEN 'header_lines'
+    WHEN shape != 'record' THEN 'malformed_lines'
+    WHEN event_type IS DISTINCT FROM '{VIEW}' THEN 'other_events'
+    WHEN {" OR ".join(f"ids.{name} IS NULL" for name in ID_FIELDS)} THEN 'unusable_views'
+    ELSE 'kept_views'
+END"""
 
 
 def damaged_files(lines: DataFrame) -> DataFrame:
     """The file_path of each file in which damaged lines outnumber those that could be sound."""
     line = F.col("line_text")
-    has_all_fields = F.regexp_count(line, F.lit(",")) >= len(SHOP_EVENT) - 1
-    vote = F.when(looks_damaged(line), 1).when(has_all_fields, -1)
+    is_one_quoted_field = line.rlike(rf"\A{_QUOTED}\r?\z")
+    has_all_commas = line.rlike(rf"\A(?:[^,]*+,){{{len(SHOP_EVENT) - 1}}}")
+    vote = F.when(is_one_quoted_field, 1).when(has_all_commas, -1)
     return lines.groupBy("file_path").agg(F.sum(vote).alias("lead")).where("lead > 0").drop("lead")
 
 
-def split_lines(lines: DataFrame, damaged: Column) -> DataFrame:
-    """Add the nine fields as text, null where empty, and the line's shape.
+def split_lines(lines: DataFrame, damaged: Column | bool = False) -> DataFrame:
+    """Add damaged, the line's shape, and the nine fields as text, null where empty.
 
     shape is 'empty', 'not_wrapped' (damaged files only), 'header', 'field_count', 'quoting' or
     'record'. Only the fields of a 'record' are to be trusted.
     """
-    line, text, fields = F.col("line_text"), F.col("record_text"), F.col("fields")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    is_wrapped = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
-    unwrapped = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    first_field = F.when(damaged, F.replace(fields.event_time, F.lit("\t"))).otherwise(
-        fields.event_time
-    )
-    shape = (
-        F.when(F.when(damaged, bare).otherwise(line) == "", "empty")
-        .when(text.isNull(), "not_wrapped")
-        .when(first_field == SHOP_EVENT.names[0], "header")
-        .when(fields.misfit.isNotNull() | (text == ""), "field_count")
-        .when(text.contains('"') & ~text.rlike(_WELL_QUOTED_RECORD), "quoting")
-        .otherwise("record")
-    )
     return (
-        lines.withColumn("record_text", bare)
-        .withColumn("record_text", F.when(~damaged, text).when(is_wrapped, unwrapped))
-        .select("*", once(F.from_csv(text, _RECORD_SCHEMA, _CSV_OPTIONS)).alias("fields"))
-        .select(
-            *lines.columns,
-            once(shape).alias("shape"),
-            *(fields[name].alias(name) for name in SHOP_EVENT.names),
-        )
+        lines.withColumns({"damaged": F.lit(damaged), "bare": F.expr(_BARE_LINE)})
+        .withColumn("record", F.expr(_RECORD))
+        .withColumn("csv", once(F.from_csv("record", _RECORD_SCHEMA, _CSV_OPTIONS)))
+        .withColumn("shape", once(F.expr(_SHAPE)))
+        .select(*lines.columns, "damaged", "shape", "csv.*")
+        .drop("misfit")
     )
 
 
@@ -85,32 +88,28 @@ def typed_events(lines: DataFrame, damaged: Column | bool = False) -> DataFrame:
     reason is null for an accepted line, else the line's faulty shape or ``bad_<field>``. An invalid
     time is null and no reason to reject the line.
     """
-    damaged = F.lit(damaged)
-    numbers = {name: parse_id(F.col(name)) for name in ID_FIELDS}
-    numbers["price"] = parse_price(F.col("price"))
-    time = F.when(damaged, parse_day_first_time(F.col("event_time"))).otherwise(
-        parse_event_time(F.col("event_time"))
+    numbers = {name: parse_id(name) for name in ID_FIELDS} | {"price": parse_price("price")}
+    day_first = F.when(F.col("damaged"), parse_day_first_time("event_time"))
+    parsed = {"event_time": day_first.otherwise(parse_event_time("event_time")), **numbers}
+    bad_numbers = " ".join(
+        f"WHEN {name} IS NOT NULL AND typed.{name} IS NULL THEN 'bad_{name}'" for name in numbers
     )
-    parsed = {"event_time": time, **numbers}
-    typed = F.col("typed")
-
-    reason = F.when(F.col("shape") != "record", F.col("shape"))
-    for name in numbers:
-        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), f"bad_{name}")
     return (
         split_lines(lines, damaged)
-        .where(~F.col("shape").isin("empty", "header"))
-        .select("*", once(_struct(parsed)).alias("typed"))
-        .withColumns({"reason": reason, **{name: typed[name] for name in parsed}})
-        .select(*lines.columns, *SHOP_EVENT.names, "reason")
+        .where("shape NOT IN ('empty', 'header')")
+        .withColumn("typed", once(struct_of(parsed)))
+        .select(
+            *lines.columns,
+            *(f"typed.{name}" if name in parsed else name for name in SHOP_EVENT.names),
+            F.expr(f"CASE WHEN shape != 'record' THEN shape {bad_numbers} END AS reason"),
+        )
     )
 
 
 def accepted_views(events: DataFrame) -> DataFrame:
     """The views with a product and a time among the result of ``typed_events``."""
-    return events.where(F.col("reason").isNull() & (F.col("event_type") == VIEW)).dropna(
-        subset=["event_time", "product_id"]
-    )
+    views = events.where(f"reason IS NULL AND event_type = '{VIEW}'")
+    return views.dropna(subset=["event_time", "product_id"])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -118,20 +117,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Time and price stay unchecked text, since the first is passed on and the second is not used.
     """
-    ids = {name: parse_id(F.col(name)) for name in ID_FIELDS}
-    product, category, user = (F.col("ids")[name] for name in ID_FIELDS)
-    line_class = (
-        F.when(F.col("shape") == "empty", "empty_lines")
-        .when(F.col("shape") == "header", "header_lines")
-        .when(F.col("shape") != "record", "malformed_lines")
-        .when(~F.col("event_type").eqNullSafe(VIEW), "other_events")
-        .when(product.isNull() | category.isNull() | user.isNull(), "unusable_views")
-        .otherwise("kept_views")
-    )
     return (
-        split_lines(lines, damaged=F.lit(False))
-        .select("*", once(_struct(ids)).alias("ids"))
-        .select(*lines.columns, "event_time", "event_type", "ids.*", line_class.alias("line_class"))
+        split_lines(lines)
+        .withColumn("ids", once(struct_of({name: parse_id(name) for name in ID_FIELDS})))
+        .withColumn("line_class", F.expr(_LINE_CLASS))
+        .select(*lines.columns, "event_time", "event_type", "ids.*", "line_class")
     )
 
 
@@ -142,7 +132,3 @@ def line_classes_per_file(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("line_count"), *count_each("line_class", LINE_CLASSES))
     )
-
-
-def _struct(columns: dict[str, Column]) -> Column:
-    return F.struct(*(column.alias(name) for name, column in columns.items()))

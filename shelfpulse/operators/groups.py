@@ -28,9 +28,10 @@ def with_group_totals(
     totals |= {name: (F.min, value) for name, value in (minima or {}).items()}
     salted = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by), F.lit(LANES)))
     whole_group = Window.partitionBy(group)
+    across_lanes = {name: combine(name).over(whole_group) for name, (combine, _) in totals.items()}
     lanes = (
         salted.groupBy(group, _LANE)
         .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({name: combine(name).over(whole_group) for name, (combine, _) in totals.items()})
+        .withColumns(across_lanes)
     )
     return salted.join(lanes, [group, _LANE]).select(*rows.columns, *totals)

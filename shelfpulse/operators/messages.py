@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfpulse.functions.columns import count_each, once
+from shelfpulse.functions.columns import count_each, once, or_zero
 from shelfpulse.functions.times import parse_event_time
 from shelfpulse.operators.views import VIEW
 from shelfpulse.schemas import CONSUMED_MESSAGE, PUBLISHED_MESSAGE
@@ -17,6 +17,18 @@ MISSING_TIME = "nan"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark ignores whatever follows a top-level value. As the first of two array elements, a message
+# parses only if it is whole and nothing trails it.
+_AS_FIRST_OF_TWO = "concat('[', try_validate_utf8(string(msg_value)), ',{}]')"
+
+_MESSAGE_CLASS = f"""CASE
+    WHEN event_type IS NULL THEN 'bad_json'
+    WHEN event_type != '{VIEW}' THEN 'not_view'
+    WHEN event_time IS NULL THEN 'bad_time'
+    WHEN product_id IS NULL THEN 'null_key'
+    ELSE 'counted'
+END"""
+
 
 def encode_messages(events: DataFrame) -> DataFrame:
     """One msg_value per event: a UTF-8 JSON object of two strings and three integers."""
@@ -29,40 +41,25 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     All four are null unless msg_value is exactly one JSON object. An invalid time alone is null.
     """
-    # Spark ignores whatever follows a top-level value. As the first of two array elements, the
-    # message parses only if it is whole and nothing trails it.
-    text = F.concat(F.lit("["), F.try_validate_utf8(F.col("msg_value").cast("string")), F.lit(",{}]"))
-    elements = F.from_json(text, ArrayType(CONSUMED_MESSAGE), _STRICT_JSON)
+    elements = F.from_json(F.expr(_AS_FIRST_OF_TWO), ArrayType(CONSUMED_MESSAGE), _STRICT_JSON)
     return (
-        records.select("*", once(elements).alias("message"))
-        .withColumn("message", F.when(F.size("message") == 2, F.get("message", 0)))
-        .select(
-            *records.columns,
-            once(parse_event_time(F.col("message.event_time"))).alias("event_time"),
-            "message.event_type",
-            "message.product_id",
-            "message.user_id",
-        )
+        records.withColumn("elements", once(elements))
+        .withColumn("message", F.expr("if(size(elements) = 2, elements[0], NULL)"))
+        .select(*records.columns, "message.*")
+        .withColumn("event_time", once(parse_event_time("event_time")))
     )
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
     """Decode the records and add message_class, the first of ``MESSAGE_CLASSES`` that fits."""
-    return decode_messages(records).withColumn(
-        "message_class",
-        F.when(F.col("event_type").isNull(), "bad_json")
-        .when(F.col("event_type") != VIEW, "not_view")
-        .when(F.col("event_time").isNull(), "bad_time")
-        .when(F.col("product_id").isNull(), "null_key")
-        .otherwise("counted"),
-    )
+    return decode_messages(records).withColumn("message_class", F.expr(_MESSAGE_CLASS))
 
 
 def message_views(records: DataFrame) -> DataFrame:
     """The decoded messages that count as views."""
     return (
         classify_messages(records)
-        .where(F.col("message_class") == "counted")
+        .where("message_class = 'counted'")
         .drop("msg_value", "event_type", "message_class")
     )
 
@@ -70,8 +67,8 @@ def message_views(records: DataFrame) -> DataFrame:
 def message_tally(records: DataFrame) -> DataFrame:
     """received_date, message_class and messages, with a row of its own for each faulty record.
 
-    That row holds the record itself in the column fault, so one pass over the topic yields both the
-    daily figures and the quarantine.
+    That row holds the record itself in the column fault, so one pass over the topic yields both
+    the daily figures and the quarantine.
     """
     fault = F.when(F.col("message_class").isin(*FAULTS), F.struct(*records.columns))
     return (
@@ -89,7 +86,7 @@ def daily_message_classes(tally: DataFrame) -> DataFrame:
     """Per date of arrival, the number of messages in all and in each class."""
     return tally.groupBy("received_date").agg(
         F.sum("messages").alias("messages"),
-        *count_each("message_class", MESSAGE_CLASSES, weight=F.col("messages")),
+        *count_each("message_class", MESSAGE_CLASSES, weight="messages"),
     )
 
 
@@ -98,3 +95,16 @@ def faulty_messages(tally: DataFrame) -> DataFrame:
     return tally.where(F.col("fault").isNotNull()).select(
         "fault.*", F.col("message_class").alias("reason")
     )
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per topic partition: its messages and bytes, and how many offsets within it are missing."""
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    return records.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
+        or_zero(F.sum(F.octet_length("msg_value"))).alias("bytes"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - F.count("*")).alias("missing_offsets"),
+        F.max("received_at").alias("last_received"),
+    )

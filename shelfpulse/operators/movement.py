@@ -4,7 +4,7 @@ All of these count per product and hour or day first. A product then has at most
 so a window over one product is small however popular it is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero, ratio
@@ -34,7 +34,8 @@ def rank_moves(views: DataFrame, n: int = TOP_N) -> DataFrame:
     key = ["view_date", "product_id"]
     leaders = materialize(top_per_group(daily, ["view_date"], best_first("views"), n))
     day_before = daily.withColumn("view_date", F.date_add("view_date", 1))
-    places = places_among(day_before.join(leaders, key, "left_semi"), day_before, "view_date", "views")
+    returning = day_before.join(leaders, key, "left_semi")
+    places = places_among(returning, day_before, "view_date", "views")
     previous = F.col("place")
     return leaders.join(places, key, "left").select(
         "view_date",
@@ -73,8 +74,8 @@ def trailing_leaders(views: DataFrame, hours: int = DAY_HOURS, n: int = TOP_N) -
     """At the end of every hour of the log, the ``n`` most viewed products of the past ``hours``.
 
     Counts are not copied into every period that holds them. A product's trailing total changes only
-    when an hour enters or leaves the period, and is level in between. Of the products that are level
-    over the very same stretch only the best ``n`` can lead, so only those are spelled out by hour.
+    when an hour enters or leaves the period, and is level in between. Of the products that are
+    level over the very same stretch only the best ``n`` can lead, so only those are spelled out.
     """
     hourly = materialize(numbered_hour_counts(views))
     hour, count = F.col("hour"), F.col("views")
@@ -104,9 +105,9 @@ def momentum(views: DataFrame, half_life_seconds: int = DAY_SECONDS) -> DataFram
     Age is measured from the newest view of all. The slope is a least-squares fit over every date of
     the log, days without a view counting as 0.
     """
-    midnight = F.date_add("view_date", 1).cast("timestamp_ntz")
+    day_end = F.date_add("view_date", 1).cast("timestamp_ntz")
 
-    def decay(since, until):
+    def decay(since: Column, until: Column) -> Column:
         return F.pow(F.lit(0.5), seconds_between(since, until) / half_life_seconds)
 
     # Weights are first taken at the end of each day and rescaled later, which saves a second scan.
@@ -115,7 +116,7 @@ def momentum(views: DataFrame, half_life_seconds: int = DAY_SECONDS) -> DataFram
         .groupBy("product_id", "view_date")
         .agg(
             F.count("*").alias("views"),
-            F.sum(decay(F.col("event_time"), midnight)).alias("weight"),
+            F.sum(decay(F.col("event_time"), day_end)).alias("weight"),
             F.max("event_time").alias("newest"),
         )
     )
@@ -130,7 +131,7 @@ def momentum(views: DataFrame, half_life_seconds: int = DAY_SECONDS) -> DataFram
         .groupBy("product_id")
         .agg(
             F.sum("views").alias("views"),
-            F.sum(F.col("weight") * decay(midnight, span["newest"])).alias("decayed_views"),
+            F.sum(F.col("weight") * decay(day_end, span["newest"])).alias("decayed_views"),
             ratio(F.sum(F.col("views") * from_middle), F.max(days * (days * days - 1) / 12)).alias(
                 "daily_slope"
             ),

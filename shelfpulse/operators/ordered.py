@@ -1,82 +1,84 @@
 """Positions, running totals and predecessors over rows too many for one task.
 
 A plain window would send a whole table, or a whole hot group, through one task. Here the rows are
-cut into ordered slices of even size; each slice is worked through on its own, and a table with one
-row per slice carries the totals across.
+cut into ordered slices of even size. Each slice is worked through on its own, and a table with one
+row per slice carries the totals across. There are at most as many slices as shuffle partitions, so
+that table can be ordered by one task and broadcast. The cuts come from a sample, which is why the
+slices are written down before two passes rely on them.
+
+``order`` always has to tell any two rows apart.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import or_zero
+from shelfpulse.functions.columns import or_zero, struct_of
 from shelfpulse.scratch import materialize
 
 _SLICE = "ordered_slice"
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 1 without gaps."""
+    # The ids have gaps between slices but none within one.
+    in_order = _slices(rows, order).sortWithinPartitions(*order)
+    sliced = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    shift = or_zero(F.sum(F.count("*")).over(_earlier_slices())) - F.min(name) + 1
+    return _with_carried(sliced, shift).select(
+        *rows.columns, (F.col(name) + F.col("carried")).alias(name)
+    )
+
+
 def with_running(
     rows: DataFrame,
     order: Sequence[Column | str],
     sums: Mapping[str, Column | str] | None = None,
     maxima: Mapping[str, Column | str] | None = None,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Add running sums and maxima, by name, up to and including each row.
-
-    They start afresh for every value of the ``within`` columns, which must not be null.
-    """
-    totals = {name: F.sum(value) for name, value in (sums or {}).items()}
-    totals |= {name: F.max(value) for name, value in (maxima or {}).items()}
-    sliced = _slices(rows, [*within, *order])
-    slice_key = [*within, _SLICE]
-
-    earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(slice_key)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(
-            *slice_key,
-            F.struct(
-                *(or_zero(F.sum(name).over(earlier)).alias(name) for name in sums or ()),
-                *(F.max(name).over(earlier).alias(name) for name in maxima or ()),
-            ).alias("carried"),
-        )
-    )
-
-    so_far = Window.partitionBy(slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("carried")
-    running = {name: before[name] + totals[name].over(so_far) for name in sums or ()}
-    running |= {name: F.greatest(before[name], totals[name].over(so_far)) for name in maxima or ()}
-    return sliced.join(carried, slice_key).select(
-        *rows.columns, *(column.alias(name) for name, column in running.items())
-    )
-
-
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows from 1 without gaps."""
-    return with_running(rows, order, sums={name: F.lit(1)}, within=within)
+    """Add running sums and maxima, by name, up to and including each row."""
+    earlier, carried = _earlier_slices(), F.col("carried")
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before, running = {}, {}
+    for name, value in (sums or {}).items():
+        before[name] = or_zero(F.sum(F.sum(value)).over(earlier))
+        running[name] = carried[name] + F.sum(value).over(so_far)
+    for name, value in (maxima or {}).items():
+        before[name] = F.max(F.max(value)).over(earlier)
+        running[name] = F.greatest(carried[name], F.max(value).over(so_far))
+    sliced = _slice_per_task(rows, order, struct_of(before))
+    return sliced.withColumns(running).select(*rows.columns, *running)
 
 
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add previous: a struct of the ``order`` columns of the row before, null for the first."""
-    sliced = _slices(rows, order)
     this = F.struct(*order)
-    carried = (
-        sliced.groupBy(_SLICE)
-        .agg(F.max(this).alias("last"))
-        .select(_SLICE, F.lag("last").over(Window.orderBy(_SLICE)).alias("carried"))
-    )
+    last_before_slice = F.lag(F.max(this)).over(Window.orderBy(_SLICE))
     in_slice = F.lag(this).over(Window.partitionBy(_SLICE).orderBy(*order))
-    # One row per slice, and there are at most as many slices as shuffle partitions.
-    return sliced.join(F.broadcast(carried), _SLICE).select(
+    return _slice_per_task(rows, order, last_before_slice).select(
         *rows.columns, F.coalesce(in_slice, "carried").alias("previous")
     )
 
 
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # The cuts come from a sample, so they are frozen before two passes rely on them.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _slice_per_task(
+    rows: DataFrame, order: Sequence[Column | str], across_slices: Column
+) -> DataFrame:
+    """Slices with carried, ready for a window. Hashing them would give some tasks several."""
+    seen = Observation()
+    sliced = materialize(_slices(rows, order).observe(seen, or_zero(F.max(_SLICE)).alias("last")))
+    return _with_carried(sliced, across_slices).repartitionById(seen.get["last"] + 1, _SLICE)
+
+
+def _earlier_slices() -> WindowSpec:
+    return Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_carried(sliced: DataFrame, across_slices: Column) -> DataFrame:
+    """Add carried: a window function over an aggregate of each slice."""
+    carried = sliced.groupBy(_SLICE).agg(across_slices.alias("carried"))
+    return sliced.join(F.broadcast(carried), _SLICE)

@@ -28,8 +28,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
-    For a filter straight on ``row_number`` Spark trims every group to ``n`` rows in each task before
-    the shuffle, so even a huge group arrives small.
+    For a filter straight on ``row_number`` Spark trims every group to ``n`` rows in each task
+    before the shuffle, so even a huge group arrives small.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return (
@@ -43,9 +43,10 @@ def places_among(few: DataFrame, everyone: DataFrame, group: str, score: str) ->
     """group, product_id and place: where a few products per group rank among all of its products.
 
     A place is one more than the number of products ahead. Those are counted in parallel, so no
-    group is sorted; the work is the size of ``everyone`` times the few per group.
+    group is sorted or even shuffled. ``group`` is an hour or a day, so ``few`` is bounded by the
+    calendar and can be broadcast.
     """
-    probes = few.select(group, "product_id", F.col(score).alias("own_score"))
+    probes = F.broadcast(few.select(group, "product_id", F.col(score).alias("own_score")))
     rivals = everyone.select(group, F.col("product_id").alias("rival"), score)
     ahead = (F.col(score) > F.col("own_score")) | (
         (F.col(score) == F.col("own_score")) & (F.col("rival") < F.col("product_id"))

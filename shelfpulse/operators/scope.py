@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import time_literal, window_label
+from shelfpulse.functions.times import midnight, time_literal, window_label
 
+_CAPTIONS = {"all": "all windows", "newest": "newest window", "newest-day": "newest day"}
 _LABEL = re.compile(r"\d\d:\d\d - \d\d:\d\d")
 
 
@@ -20,25 +21,28 @@ def utc_time(text: str) -> datetime:
 
 @dataclass(frozen=True)
 class Scope:
-    """'all', 'newest', one window's start, or a label like '08:00 - 09:00' that pools all days."""
+    """Which windows to show.
+
+    'all', the 'newest' one, those of the 'newest-day', the one that starts at an ISO time, or those
+    of any day with a label like '08:00 - 09:00'.
+    """
 
     choice: str = "all"
 
     def __post_init__(self):
-        if self.choice in ("all", "newest") or _LABEL.fullmatch(self.choice):
+        if self.choice in _CAPTIONS or _LABEL.fullmatch(self.choice):
             return
         try:
             utc_time(self.choice)
         except ValueError:
             raise ValueError(
-                f"A scope is 'all', 'newest', a time or 'HH:mm - HH:mm', not {self.choice!r}"
+                f"A scope is {', '.join(_CAPTIONS)}, a time or HH:mm - HH:mm, not {self.choice!r}"
             ) from None
 
     @property
     def caption(self) -> str:
         """How a report states this scope."""
-        captions = {"all": "all windows", "newest": "newest window"}
-        return captions.get(self.choice, f"window {self.choice}")
+        return _CAPTIONS.get(self.choice, f"window {self.choice}")
 
     def apply(self, counts: DataFrame) -> DataFrame:
         """The counts that lie within the scope."""
@@ -47,6 +51,8 @@ class Scope:
             return counts
         if self.choice == "newest":
             return counts.where(start == counts.agg(F.max(start)).scalar())
+        if self.choice == "newest-day":
+            return counts.where(start >= counts.agg(midnight(F.max(start))).scalar())
         if _LABEL.fullmatch(self.choice):
             return counts.where(window_label() == self.choice)
         return counts.where(start == time_literal(utc_time(self.choice)))
@@ -54,3 +60,4 @@ class Scope:
 
 ALL_WINDOWS = Scope("all")
 NEWEST_WINDOW = Scope("newest")
+NEWEST_DAY = Scope("newest-day")

@@ -1,20 +1,21 @@
 """Stored counts along the time axis: trend lines, heatmaps and hour-to-hour changes.
 
-Charts show names, so products with equal names merge here. The axis has one entry per clock hour;
-it grows with the calendar and not with the traffic.
+Charts show names, so products with equal names merge here; ``rows`` are counts that have their
+product_name already. The axis has one entry per clock hour, and so grows with the calendar and not
+with the traffic.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero, ratio
-from shelfpulse.functions.times import DAY_HOURS, plus_hours
-from shelfpulse.operators.catalog import with_names
-from shelfpulse.operators.ranking import TOP_N, best_first, top
+from shelfpulse.functions.times import DAY_HOURS, plus_hours, window_label
+from shelfpulse.operators.catalog import entries_for, with_names
+from shelfpulse.operators.ranking import TOP_N, best_first
 from shelfpulse.operators.reports import totals_per_name
+from shelfpulse.scratch import materialize
 
 
 def window_axis(counts: DataFrame) -> DataFrame:
@@ -27,69 +28,87 @@ def has_several_windows(counts: DataFrame) -> Column:
     return counts.agg(F.min("window_start") < F.max("window_start")).scalar()
 
 
-def top_name_series(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> DataFrame:
-    """The counts of the ``n`` most viewed names; nothing if there are fewer than two windows."""
+def leading_names(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> list[str]:
+    """The ``n`` most viewed names, best first."""
     order = best_first("total_views", "product_name")
-    chosen = top(totals_per_name(counts, catalog), order, n, "name_rank")
-    return (
-        with_names(counts, catalog)
-        .join(F.broadcast(chosen.where(has_several_windows(counts))), "product_name")
-        .select("name_rank", "product_name", "window_start", "product_id", "view_count")
+    return [row.product_name for row in totals_per_name(counts, catalog).orderBy(order).take(n)]
+
+
+def ranked_series(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with one of ``names``; name_rank is its place in that list, from 1."""
+    name_rank = F.array_position(_texts(names), F.col("product_name")).alias("name_rank")
+    return rows.where(F.col("product_name").isin(list(names))).select(
+        name_rank, "product_name", "window_start", "product_id", "view_count"
     )
 
 
+def top_name_series(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> DataFrame:
+    """The counts of the ``n`` most viewed names; nothing if there are fewer than two windows."""
+    names = leading_names(counts, catalog, n)
+    rows = with_names(counts, entries_for(catalog, names))
+    return ranked_series(rows, names).where(has_several_windows(counts))
+
+
 def chosen_name_series(
     counts: DataFrame, catalog: DataFrame | None, names: Sequence[str]
 ) -> DataFrame:
     """For each of ``names`` that occurs, its views in every window, 0 where it has none."""
-    sums = _name_window_sums(counts, catalog).where(F.col("product_name").isin(list(names)))
-    axis = window_axis(counts).agg(F.collect_list("window_start")).scalar()
+    name = F.col("product_name")
+    # All other names merge into null. That keeps their windows on the axis without a second scan.
+    chosen = F.when(name.isin(list(names)), name).alias("product_name")
+    entries = F.collect_list(F.when(name.isNotNull(), F.struct(name, "views")))
     return (
-        sums.groupBy("product_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("window_start", "views"))).alias("known"))
-        .withColumn("axis", axis)
-        .select("product_name", "known", F.explode("axis").alias("window_start"))
-        .select(
-            "product_name",
-            "window_start",
-            or_zero(F.try_element_at("known", "window_start")).alias("views"),
-        )
+        with_names(counts, entries_for(catalog, names))
+        .groupBy("window_start", chosen)
+        .agg(F.sum("view_count").alias("views"))
+        .groupBy("window_start")
+        .agg(F.map_from_entries(entries).alias("known"))
+        .withColumn("product_name", F.explode(F.array_distinct(_texts(names))))
+        .withColumn("views", F.try_element_at("known", name))
+        .withColumn("occurrences", F.count("views").over(Window.partitionBy(name)))
+        .where("occurrences > 0")
+        .select(name, "window_start", or_zero("views").alias("views"))
     )
 
 
-def hour_of_day_heatmap(
-    counts: DataFrame, catalog: DataFrame | None, day: date | Column | None = None
-) -> DataFrame:
-    """A row per name and columns h00 to h23, for one day or all days pooled."""
-    if day is not None:
-        counts = counts.where(F.col("window_start").cast("date") == day)
-    hour = F.col("hour")
-    cells = {
-        f"h{h:02d}": F.sum(F.when(hour == h, F.col("view_count")).otherwise(0))
-        for h in range(DAY_HOURS)
-    }
+def hour_of_day_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """A row per name and columns h00 to h23, all days pooled."""
+    cells = {hour: f"h{hour:02d}" for hour in range(DAY_HOURS)}
     per_product = (
         counts.withColumn("hour", F.hour("window_start"))
         .groupBy("product_id")
-        .agg(*(cell.alias(name) for name, cell in cells.items()))
-    )
-    return (
-        with_names(per_product, catalog)
-        .groupBy("product_name")
-        .agg(*(F.sum(name).alias(name) for name in cells))
+        .agg(*(F.expr(f"sum(if(hour = {h}, view_count, 0)) AS {cells[h]}") for h in cells))
     )
+    merged = with_names(per_product, catalog).groupBy("product_name").sum(*cells.values())
+    return merged.toDF("product_name", *cells.values())
+
+
+def label_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """A row per name and a column per window label that occurs, in time order, 0 for no views.
+
+    Labels have no date, so there are only as many as a day has windows, and days pool.
+    """
+    labelled = counts.withColumn("window_label", window_label())
+    first_seen = labelled.groupBy("window_label").agg(F.min("window_start").alias("first"))
+    labels = [label for _, label in sorted(first_seen.select("first", "window_label").collect())]
+    matrix = with_names(labelled, catalog).groupBy("product_name")
+    if not labels:
+        return matrix.count().drop("count")
+    return matrix.pivot("window_label", labels).sum("view_count").fillna(0)
 
 
-def window_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+def window_heatmap(rows: DataFrame) -> DataFrame:
     """A row per name: total_views, and cells with its views in each window of the axis."""
-    axis = window_axis(counts).select(
+    axis = window_axis(rows).select(
         "window_start",
         F.row_number().over(Window.orderBy("window_start")).alias("column"),
         F.count("*").over(Window.partitionBy()).cast("int").alias("width"),
     )
-    rows = (
-        _name_window_sums(counts, catalog)
-        .join(axis, "window_start")
+    # Every row of the result is as long as the axis, which bounds the broadcast and the lists.
+    sparse = (
+        rows.groupBy("product_name", "window_start")
+        .agg(F.sum("view_count").alias("views"))
+        .join(F.broadcast(axis), "window_start")
         .groupBy("product_name", "width")
         .agg(
             F.sum("views").alias("total_views"),
@@ -97,25 +116,21 @@ def window_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
         )
     )
     cells = _fill_gaps(F.col("known"), F.col("width"))
-    return rows.select("product_name", "total_views", cells.alias("cells"))
+    return sparse.select("product_name", "total_views", cells.alias("cells"))
 
 
 def hourly_changes(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Each product's gain or loss between two stored windows that are an hour apart."""
     start, count, zero = F.col("window_start"), F.col("view_count"), F.lit(0).cast("long")
-    axis = window_axis(counts)
-    comparable = axis.intersect(axis.select(plus_hours(start, 1)))
+    axis = materialize(window_axis(counts))
     # A count stands for its own hour and, as the previous count, for the next one.
+    roles = F.stack(F.lit(2), start, count, zero, plus_hours(start, 1), zero, count)
     paired = (
-        counts.select(
-            "product_id",
-            F.stack(F.lit(2), start, count, zero, plus_hours(start, 1), zero, count).alias(
-                "window_start", "view_count", "previous_count"
-            ),
-        )
+        counts.select("product_id", roles.alias("window_start", "view_count", "previous_count"))
+        .join(axis, "window_start", "left_semi")
+        .join(axis.select(plus_hours(start, 1).alias("window_start")), "window_start", "left_semi")
         .groupBy("window_start", "product_id")
         .agg(F.sum(count).alias("view_count"), F.sum("previous_count").alias("previous_count"))
-        .join(comparable, "window_start", "left_semi")
     )
     previous = F.col("previous_count")
     change = count - previous
@@ -132,12 +147,8 @@ def hourly_changes(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
     )
 
 
-def _name_window_sums(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    return (
-        with_names(counts, catalog)
-        .groupBy("product_name", "window_start")
-        .agg(F.sum("view_count").alias("views"))
-    )
+def _texts(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
 
 
 def _fill_gaps(known: Column, width: Column) -> Column:

@@ -73,21 +73,22 @@ def heavy_hitters(views: DataFrame, min_share: float = 0.01) -> DataFrame:
         with_view_date(views)
         .groupBy("view_date")
         .agg(leaders.alias("leaders"), F.count("*").alias("day_views"))
-        .select("view_date", F.inline("leaders").alias("product_id", "estimated_views"), "day_views")
+        .select("view_date", F.inline("leaders"), "day_views")
+        .toDF("view_date", "product_id", "estimated_views", "day_views")
         .where(F.col("estimated_views") >= F.col("day_views") * report_share)
     )
 
 
 def delay_quantiles(views: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per date of arrival: views, those delayed beyond the limit, and quantiles of the delay."""
-    delay = F.col("delay_ms")
-    quantiles = F.percentile_approx(delay, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    delay = milliseconds_between(F.col("event_time"), F.col("received_at"))
+    quantiles = F.percentile_approx("delay_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        views.withColumn("delay_ms", milliseconds_between(F.col("event_time"), F.col("received_at")))
+        views.withColumn("delay_ms", delay)
         .groupBy(F.col("received_at").cast("date").alias("received_date"))
         .agg(
             F.count("*").alias("views"),
-            F.count_if(delay > limit_seconds * 1000).alias("over_limit"),
+            F.count_if(F.col("delay_ms") > limit_seconds * 1000).alias("over_limit"),
             *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
-from shelfpulse.functions.times import DAY_HOURS, plus_hours
+from shelfpulse.functions.times import DAY_HOURS, midnight, plus_hours
 from shelfpulse.schemas import BATCH_KEY, COUNT_KEY
 from shelfpulse.scratch import materialize
 
@@ -125,9 +125,9 @@ def reconcile(stored: DataFrame, recounted: DataFrame) -> DataFrame:
 
 def fold_into_days(counts: DataFrame) -> DataFrame:
     """One row per date and product, from midnight to midnight, with the sum of its counts."""
-    midnight = F.col("window_start").cast("date").cast("timestamp_ntz")
+    start = F.col("window_start")
     return (
-        counts.groupBy(midnight.alias("window_start"), "product_id")
+        counts.groupBy(midnight(start).alias("window_start"), "product_id")
         .agg(F.sum("view_count").alias("view_count"))
-        .withColumn("window_end", plus_hours(F.col("window_start"), DAY_HOURS))
+        .withColumn("window_end", plus_hours(start, DAY_HOURS))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import once, or_zero
+from shelfpulse.functions.columns import once, or_zero, struct_of
 from shelfpulse.functions.numbers import DecimalText
 from shelfpulse.functions.times import parse_window_time
 
@@ -12,22 +12,22 @@ _EDGES = ("window_start", "window_end")
 
 def typed_counts(untyped: DataFrame) -> DataFrame:
     """The rows with two valid window times; view_count truncated toward zero, 0 if no number."""
-    edges = F.struct(*(parse_window_time(F.col(edge)).alias(edge) for edge in _EDGES))
-    count = or_zero(DecimalText(F.col("view_count").cast("string")).truncated())
+    edges = struct_of({edge: parse_window_time(edge) for edge in _EDGES})
+    count = or_zero(DecimalText("view_count").truncated())
     return (
-        untyped.select(once(edges).alias("edges"), "product_id", "view_count", "updated_at")
-        .select("edges.*", "product_id", count.alias("view_count"), "updated_at")
+        untyped.withColumns({"edges": once(edges), "view_count": count})
+        .select("edges.*", "product_id", "view_count", "updated_at")
         .dropna(subset=_EDGES)
     )
 
 
 def value_faults(untyped: DataFrame) -> DataFrame:
     """The rows that ``typed_counts`` drops or alters, or whose count is negative, with flags."""
-    start, end = (parse_window_time(F.col(edge)) for edge in _EDGES)
-    number = DecimalText(F.col("view_count"))
+    start, end = map(parse_window_time, _EDGES)
+    number = DecimalText("view_count")
     is_number = F.col("loaded").isNotNull()
     return (
-        untyped.select("*", once(number.truncated()).alias("loaded"))
+        untyped.withColumn("loaded", once(number.truncated()))
         .select(
             "window_start",
             "product_id",

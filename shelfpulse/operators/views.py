@@ -15,12 +15,12 @@ PURCHASE = "purchase"
 
 
 def product_events(log: DataFrame, *event_types: str) -> DataFrame:
-    """Log rows of exactly these types that have a product and a valid time, with the time typed."""
-    others = [name for name in log.columns if name != "event_time"]
+    """Log rows of exactly these types that have a product and a valid time, which is typed."""
     return (
-        log.where(F.col("event_type").isin(*event_types) & F.col("product_id").isNotNull())
-        .select(once(parse_event_time(F.col("event_time"))).alias("event_time"), *others)
-        .where(F.col("event_time").isNotNull())
+        log.where(F.col("event_type").isin(*event_types))
+        .where("product_id IS NOT NULL")
+        .withColumn("event_time", once(parse_event_time("event_time")))
+        .where("event_time IS NOT NULL")
     )
 
 

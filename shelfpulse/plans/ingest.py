@@ -7,7 +7,7 @@ from shelfpulse.jobs import ingest
 from shelfpulse.jobs.chain import run_chain
 from shelfpulse.jobs.publish import publish_views
 from shelfpulse.operators.event_lines import line_classes_per_file
-from shelfpulse.operators.messages import decode_messages
+from shelfpulse.operators.messages import decode_messages, partition_load
 from shelfpulse.plans import inputs
 from shelfpulse.schemas import CONSUMED_MESSAGE, PUBLISHED_MESSAGE
 from shelfpulse.scratch import scratch_path
@@ -69,3 +69,8 @@ def message_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per day of arrival, how many messages the view count loses and why; faulty ones are kept."""
     quarantine = ingest.message_quarantine(spark, scratch_path(spark, "faulty-messages"))
     return ingest.inspect_messages(inputs.records(spark, tables), quarantine)
+
+
+def topic_partition_load(spark: SparkSession, tables: str) -> DataFrame:
+    """How evenly the topic's partitions are filled, and whether any has stalled or lost records."""
+    return partition_load(inputs.records(spark, tables))

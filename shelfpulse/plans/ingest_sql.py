@@ -54,3 +54,14 @@ SELECT received_at::DATE AS received_date, count(*) AS messages,
        count(event_time) FILTER (event_type = 'view' AND product_id IS NULL) AS null_key,
        count(event_time) FILTER (event_type = 'view' AND product_id IS NOT NULL) AS counted
 FROM messages GROUP BY 1"""
+
+TOPIC_PARTITION_LOAD = """
+SELECT msg_partition, count(*) AS messages,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS bytes,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       coalesce(sum(step - 1), 0)::BIGINT AS missing_offsets, max(received_at) AS last_received
+FROM (
+    SELECT *, msg_offset - lag(msg_offset)
+              OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS step
+    FROM event_messages
+) GROUP BY msg_partition"""

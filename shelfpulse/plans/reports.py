@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfpulse.jobs.dashboard import Dashboard, load_report
 from shelfpulse.jobs.export import DetailExport
 from shelfpulse.operators import reports, series
-from shelfpulse.operators.scope import NEWEST_WINDOW, Scope
+from shelfpulse.operators.catalog import with_names
+from shelfpulse.operators.scope import NEWEST_DAY, NEWEST_WINDOW, Scope
 from shelfpulse.plans import inputs
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.store import Store
@@ -40,6 +41,12 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return dashboard.summary(dashboard.refresh())
 
 
+def dashboard_newest_window(spark: SparkSession, tables: str) -> DataFrame:
+    """The dashboard with the newest window selected: trend and heatmap still cover all windows."""
+    dashboard = Dashboard(Store(spark, tables), scratch_path(spark, "dashboard"), NEWEST_WINDOW)
+    return dashboard.summary(dashboard.refresh())
+
+
 def report_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the detail table as CSV for spreadsheets, and read the files back."""
     export = DetailExport(spark, scratch_path(spark, "export"))
@@ -134,7 +141,13 @@ def heatmap_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def heatmap_all_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The full matrix of names by dated window, with zeros filled in."""
-    return series.window_heatmap(*_counts_and_catalog(spark, tables))
+    return series.window_heatmap(with_names(*_counts_and_catalog(spark, tables)))
+
+
+def heatmap_newest_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest day's heatmap as it is drawn: a column per window so far, headed by its label."""
+    counts, catalog = _counts_and_catalog(spark, tables)
+    return series.label_heatmap(NEWEST_DAY.apply(counts), catalog)
 
 
 def _counts_and_catalog(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -99,20 +99,27 @@ WHERE name_rank <= 8 AND {_SEVERAL_WINDOWS}"""
 
 TREND_SERIES_TOP = f"WITH {REPORT} {_TREND}"
 
-DASHBOARD_REFRESH = f"""
-WITH {REPORT},
+_DASHBOARD_SUMMARY = f"""
+ranking AS (SELECT sum(view_count) AS n FROM chosen GROUP BY product_id ORDER BY n DESC LIMIT 8),
 measures(name, row_count, views) AS (
-    SELECT 'kpis', 1, sum(view_count) FROM report
-    UNION ALL SELECT 'ranking', count(*), sum(total_views) FROM totals WHERE rank <= 8
+    SELECT 'kpis', 1, sum(view_count) FROM chosen
+    UNION ALL SELECT 'ranking', count(*), sum(n) FROM ranking
     UNION ALL SELECT 'trend', count(*), sum(view_count) FROM ({_TREND})
     UNION ALL SELECT 'heatmap', count(DISTINCT product_name), sum(view_count)
               FROM report WHERE {_SEVERAL_WINDOWS}
-    UNION ALL SELECT 'detail', count(*), sum(view_count) FROM report
+    UNION ALL SELECT 'detail', count(*), sum(view_count) FROM chosen
 )
 SELECT name AS report, row_count, coalesce(views, 0)::BIGINT AS views,
        (SELECT coalesce(max(updated_at), '—') FROM stored) AS last_updated
 FROM measures"""
 
+DASHBOARD_REFRESH = f"WITH {REPORT}, chosen AS (SELECT * FROM report), {_DASHBOARD_SUMMARY}"
+
+DASHBOARD_NEWEST_WINDOW = f"""
+WITH {REPORT},
+chosen AS (SELECT * FROM report WHERE window_start = (SELECT max(window_start) FROM report)),
+{_DASHBOARD_SUMMARY}"""
+
 _GRID = """
 grid AS (
     SELECT product_name, window_start, coalesce(sum(view_count), 0)::BIGINT AS views

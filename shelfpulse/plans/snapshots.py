@@ -17,7 +17,7 @@ def snapshot_replace(spark: SparkSession, tables: str) -> DataFrame:
     """Store a stream's full results one after another, and read back the newest snapshot."""
     store = inputs.empty_store(spark)
     maintenance.replace_with_batches(store, inputs.batches(spark, tables))
-    written = leading_time(F.col("updated_at")).alias("updated_at")
+    written = leading_time("updated_at").alias("updated_at")
     return store.snapshot.read().select(*COUNT_COLUMNS, *BATCH_KEY, written)
 
 

@@ -12,18 +12,19 @@ from shelfpulse.functions.times import leading_time, time_literal
 from shelfpulse.jobs.dashboard import Dashboard
 from shelfpulse.plans import inputs
 from shelfpulse.schemas import COUNT_COLUMNS, COUNT_KEY
-from shelfpulse.scratch import materialize, scratch_path
+from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.topics import next_offsets
 from shelfpulse.sources.warehouse import read_table
 from shelfpulse.streaming import live_tables
-from shelfpulse.streaming.alerts import ViewAlerts
+from shelfpulse.streaming.alerts import ALERT_VIEWS, ViewAlerts
 from shelfpulse.streaming.folder_counts import FolderCounts
 from shelfpulse.streaming.leaderboard import Leaderboard
+from shelfpulse.streaming.live_tables import LiveTable
 from shelfpulse.streaming.progress import ProgressLog
 from shelfpulse.streaming.replay import replay_files, replay_in_periods, replay_records
-from shelfpulse.streaming.runs import UNTIL_DRAINED, StreamOptions, StreamRun
-from shelfpulse.streaming.snapshot import start_counting
+from shelfpulse.streaming.runs import UNTIL_DRAINED, StreamOptions
+from shelfpulse.streaming.snapshot import save_batch, start_counting
 
 # The moments in the recorded traffic at which the job is stopped, and at which it is deployed.
 STOPPED_AT = datetime(2024, 10, 30, 20, 30)
@@ -34,28 +35,29 @@ def stream_snapshot_store(spark: SparkSession, tables: str) -> DataFrame:
     """The main job: count the stream and replace the stored snapshot after every batch."""
     replay, store = replay_in_periods(inputs.records(spark, tables)), inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store))
-    return store.counts().withColumn("updated_at", leading_time(F.col("updated_at")))
+    return store.counts().withColumn("updated_at", leading_time("updated_at"))
 
 
-def stream_restart_resume(spark: SparkSession, tables: str, stop: datetime = STOPPED_AT) -> DataFrame:
+def stream_restart_resume(spark: SparkSession, tables: str, at: datetime = STOPPED_AT) -> DataFrame:
     """A restart drill: the main job goes down and comes back without losing or repeating a view.
 
-    It goes down at the worst moment, with a batch stored but not yet marked as done.
+    The store gets the first run's last batch a second time, as it does when a job goes down between
+    writing a batch and marking it as done.
     """
-    is_later = F.col("received_at") >= time_literal(stop)
+    is_later = F.col("received_at") >= time_literal(at)
     replay = replay_records(inputs.records(spark, tables), is_later.cast("int"))
     store = inputs.empty_store(spark)
 
     replay.deliver(up_to="delivery=0")
     start_counting(replay.topic, store, options=UNTIL_DRAINED).awaitTermination()
-    at_stop = materialize(store.counts().select(*COUNT_KEY, F.col("view_count").alias("before")))
-    done = StreamRun(store.snapshot, UNTIL_DRAINED, "complete").checkpoint / "commits"
-    for mark in done.names()[-1:]:
-        (done / mark).remove()
+    at_stop = store.counts()
+    if last_batch := store.snapshot.last_batch():
+        save_batch(store, "complete", at_stop, last_batch)
 
     replay.deliver()
     start_counting(replay.topic, store, options=UNTIL_DRAINED).awaitTermination()
-    final = store.counts().join(at_stop, COUNT_KEY, "left")
+    before = at_stop.select(*COUNT_KEY, F.col("view_count").alias("before"))
+    final = store.counts().join(before, COUNT_KEY, "left")
     return final.select(*COUNT_COLUMNS, or_zero("before").alias("views_at_stop"))
 
 
@@ -76,7 +78,7 @@ def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_late_drop_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert changed counts day by day, forgetting old hours and dropping views that come too late."""
+    """Upsert changed counts day by day, forgetting old hours and dropping their late views."""
     replay = replay_records(inputs.records(spark, tables), F.col("received_at").cast("date"))
     store = inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store, "update"))
@@ -126,56 +128,57 @@ def stream_live_report_refresh(spark: SparkSession, tables: str, batches: int =
 
 def stream_ranking_console(spark: SparkSession, tables: str) -> DataFrame:
     """Count views per hour and product, printing the head of the ranking after every batch."""
-    return _replayed(live_tables.ConsoleRanking(spark, scratch_path(spark, "ranking")), spark, tables)
+    return _replayed(spark, tables, live_tables.ConsoleRanking)
 
 
 def stream_named_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """A live top eight of every hour, with catalog names."""
-    board = Leaderboard(spark, scratch_path(spark, "board"), lambda: inputs.catalog(spark, tables))
-    return _replayed(board, spark, tables)
+    return _replayed(spark, tables, Leaderboard, catalog=lambda: inputs.catalog(spark, tables))
 
 
 def stream_dedup_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly counts in which a message that was sent twice counts once."""
-    return _replayed(live_tables.DistinctCounts(spark, scratch_path(spark, "counts")), spark, tables)
+    return _replayed(spark, tables, live_tables.DistinctCounts)
 
 
-def stream_view_alerts(spark: SparkSession, tables: str, threshold: int = 5) -> DataFrame:
+def stream_view_alerts(spark: SparkSession, tables: str, threshold: int = ALERT_VIEWS) -> DataFrame:
     """One alert as soon as a product reaches five views within a clock hour."""
-    return _replayed(ViewAlerts(spark, scratch_path(spark, "alerts"), threshold), spark, tables)
+    return _replayed(spark, tables, ViewAlerts, threshold=threshold)
 
 
 def stream_sliding_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each product's views over the last hour, every ten minutes."""
-    return _drained(live_tables.SlidingCounts(spark, scratch_path(spark, "counts")), spark, tables)
+    return _drained(spark, tables, live_tables.SlidingCounts)
 
 
 def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's views grouped into visits, since messages carry no session id."""
-    return _drained(live_tables.UserVisits(spark, scratch_path(spark, "visits")), spark, tables)
+    return _drained(spark, tables, live_tables.UserVisits)
 
 
 def stream_approx_viewers(spark: SparkSession, tables: str) -> DataFrame:
     """A live estimate of distinct viewers next to each hourly view count."""
-    return _drained(live_tables.ViewerEstimates(spark, scratch_path(spark, "viewers")), spark, tables)
+    return _drained(spark, tables, live_tables.ViewerEstimates)
 
 
 def stream_csv_folder(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly counts from CSV files as they land in one folder, first sound and then damaged ones."""
+    """Hourly counts from CSV files as they land in one folder, first sound, then damaged ones."""
     archives = (read_table(spark, tables, name) for name in ("export_lines", "damaged_lines"))
     replay, counts = replay_files(*archives), FolderCounts(spark, scratch_path(spark, "counts"))
     replay.play(counts.start(replay.inbox))
     return counts.read()
 
 
-def _replayed(live: live_tables.LiveTable, spark: SparkSession, tables: str) -> DataFrame:
+def _replayed(spark: SparkSession, tables: str, kind: type[LiveTable], **settings) -> DataFrame:
     """The result after the messages have arrived in several batches."""
+    live = kind(spark, scratch_path(spark, "live"), **settings)
     replay = replay_in_periods(inputs.records(spark, tables))
     replay.play(live.start(replay.topic))
     return live.read()
 
 
-def _drained(live: live_tables.LiveTable, spark: SparkSession, tables: str) -> DataFrame:
+def _drained(spark: SparkSession, tables: str, kind: type[LiveTable]) -> DataFrame:
     """The result after catching up with messages that were all waiting."""
+    live = kind(spark, scratch_path(spark, "live"))
     live.start(inputs.recorded_topic(spark, tables), UNTIL_DRAINED).awaitTermination()
     return live.read()

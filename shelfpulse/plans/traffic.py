@@ -5,15 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.operators import audits, breakdowns, engagement, movement, series
 from shelfpulse.operators.catalog import coverage
 from shelfpulse.operators.messages import message_views
+from shelfpulse.operators.ranking import top
+from shelfpulse.operators.reports import busiest_first
 from shelfpulse.operators.views import window_counts
 from shelfpulse.plans import inputs
 
+SHOP_ZONE = "America/New_York"
+
+# In seconds: zero, a minute, ten minutes, an hour, six hours, a day and three days.
+LIMITS_TO_COMPARE = (0, 60, 600, 3600, 21_600, 86_400, 259_200)
+
 
 def hourly_view_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Views per product and clock hour over the whole event log."""
     return window_counts(inputs.views(spark, tables))
 
 
+def busiest_product_hours(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
+    """The hundred highest hourly counts of the whole event log, ranked across all windows."""
+    return top(hourly_view_counts(spark, tables), busiest_first(), n)
+
+
+def lost_view_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Log rows that were meant as views but do not count, grouped by what is wrong with them."""
+    return audits.near_views(inputs.event_log(spark, tables))
+
+
 def repeated_event_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The hourly counts that repeated log rows inflate, and by how much."""
     return audits.inflated_counts(inputs.views(spark, tables))
@@ -24,13 +41,18 @@ def late_view_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audits.lateness_per_hour(message_views(inputs.records(spark, tables)))
 
 
+def lateness_limit_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """How many views each lateness limit from zero to three days could lose, to help choose one."""
+    return audits.losses_per_limit(message_views(inputs.records(spark, tables)), LIMITS_TO_COMPARE)
+
+
 def heavy_viewer_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Crawlers and reloaders, and how much of a product's hourly count is their doing."""
     return audits.heavy_viewers(inputs.views(spark, tables))
 
 
-def local_time_windows(spark: SparkSession, tables: str, zone: str = "America/New_York") -> DataFrame:
-    """Hourly traffic on a local clock, keeping both copies of an hour that a clock change repeats."""
+def local_time_windows(spark: SparkSession, tables: str, zone: str = SHOP_ZONE) -> DataFrame:
+    """Hourly traffic on a local clock, with both copies of an hour that a clock change repeats."""
     return breakdowns.local_hours(inputs.views(spark, tables), zone)
 
 

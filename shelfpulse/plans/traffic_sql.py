@@ -1,9 +1,28 @@
 """The results of ``plans.traffic`` in DuckDB SQL."""
 
-from shelfpulse.plans.inputs_sql import EVENTS, MESSAGES, REPORT, VIEWS
+from shelfpulse.plans.inputs_sql import EVENTS, MESSAGES, REPORT, VIEWS, valid_time
 
 HOURLY_VIEW_COUNTS = f"WITH {VIEWS} SELECT * FROM hourly"
 
+BUSIEST_PRODUCT_HOURS = f"""
+WITH {VIEWS}
+SELECT *, row_number() OVER (ORDER BY view_count DESC, window_start, product_id) AS rank
+FROM hourly QUALIFY rank <= 100"""
+
+LOST_VIEW_AUDIT = f"""
+SELECT reason, translate(value, '012345678', '999999999') AS form, count(*) AS lost_views,
+       min(value) AS example
+FROM (
+    SELECT 'misspelt_type' AS reason, event_type AS value FROM shop_events
+    WHERE event_type <> 'view' AND lower(trim(event_type, ' ')) = 'view'
+    UNION ALL
+    SELECT 'no_product', NULL FROM shop_events WHERE event_type = 'view' AND product_id IS NULL
+    UNION ALL
+    SELECT 'bad_time', event_time FROM shop_events
+    WHERE event_type = 'view' AND product_id IS NOT NULL
+      AND {valid_time("event_time", " UTC")} IS NULL
+) GROUP BY ALL"""
+
 REPEATED_EVENT_AUDIT = f"""
 WITH {VIEWS}
 SELECT window_start, product_id, sum(copies)::BIGINT AS view_count, count(*) AS distinct_views,
@@ -11,14 +30,25 @@ SELECT window_start, product_id, sum(copies)::BIGINT AS view_count, count(*) AS
 FROM (SELECT *, count(*) AS copies FROM views GROUP BY ALL)
 GROUP BY window_start, product_id HAVING max(copies) > 1"""
 
-LATE_VIEW_AUDIT = f"""
-WITH {MESSAGES},
+_FRONTS = f"""{MESSAGES},
 fronts AS (
     SELECT *, max(event_time) OVER (
         ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
     ) AS front
     FROM streamed
-)
+)"""
+
+LATENESS_LIMIT_LOSSES = f"""
+WITH {_FRONTS}
+SELECT *, lost_views / nullif(views, 0) AS lost_share FROM (
+    SELECT limit_seconds, (SELECT count(*) FROM fronts) AS views,
+           (SELECT count(*) FROM fronts WHERE front >= window_end + to_seconds(limit_seconds))
+           AS lost_views
+    FROM (SELECT unnest([0, 60, 600, 3600, 21600, 86400, 259200])::BIGINT AS limit_seconds)
+)"""
+
+LATE_VIEW_AUDIT = f"""
+WITH {_FRONTS}
 SELECT window_start, count(*) AS views,
        count(*) FILTER (front > event_time + INTERVAL 10 MINUTE) AS late_views,
        count(*) FILTER (front >= window_end + INTERVAL 10 MINUTE) AS after_close,

@@ -1,19 +1,33 @@
 """The Spark session of the command line. The library itself works with any session."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Hot join keys are split even where that costs one more shuffle.
 _DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# For a job started from a shell, where nobody has configured Spark.
+_SHELL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "ERROR",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(job_name: str) -> SparkSession:
     """A session for one job; whatever ``spark-submit`` was given takes precedence."""
-    spark = SparkSession.builder.appName(f"shelfpulse {job_name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shelfpulse {job_name}")
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if not is_submitted:
+        builder = builder.config(map=_SHELL_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in _DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this process's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,13 +1,13 @@
 """CSV event files, read line by line so that every line can be accounted for.
 
 Spark's CSV source drops empty lines and forgets the text of the ones it parses. The files are
-therefore split as text, and ``operators.event_lines`` applies the declared schema with ``from_csv``.
+therefore read as text, and ``operators.event_lines`` applies the declared schema with ``from_csv``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 
 # A stream takes up to this many files at a time and leaves the rest to its next batches.
 FILES_PER_BATCH = 50_000
@@ -15,18 +15,18 @@ FILES_PER_BATCH = 50_000
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, location: object) -> DataFrame:
+def read_lines(spark: SparkSession, location: Location) -> DataFrame:
     """file_path and line_text of a file, a folder tree or a wildcard pattern."""
     return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, location)))
 
 
-def stream_lines(spark: SparkSession, location: object) -> DataFrame:
+def stream_lines(spark: SparkSession, location: Location) -> DataFrame:
     """Like ``read_lines``, as a stream that reads each new file once."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
     return _as_lines(reader.text(_existing(spark, location)))
 
 
-def restore_files(archive: DataFrame, folder: object) -> None:
+def restore_files(archive: DataFrame, folder: Location) -> None:
     """Write a table of file_name, line_no and line_text back out as text files.
 
     Each file becomes a folder ``file_name=<name>``. A large one is written in several pieces at
@@ -55,7 +55,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 
-def _existing(spark: SparkSession, location: object) -> str:
+def _existing(spark: SparkSession, location: Location) -> str:
     if not SharedPath(spark, location).matches_anything():
         raise FileNotFoundError(f"There are no event files at {location}")
     return str(location)

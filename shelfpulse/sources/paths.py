@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
+from os import PathLike
 from typing import Any
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """The few file operations that bookkeeping needs. Rows only move through DataFrames."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self._location = str(location)
 
@@ -83,3 +84,6 @@ class SharedPath:
     def remove_on_exit(self) -> None:
         """Like ``remove``, put off until the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+
+Location = str | PathLike | SharedPath

@@ -1,14 +1,15 @@
 """The store: hourly counts that jobs write and reports read, and an optional product catalog."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
+from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.stored_values import typed_counts
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
 from shelfpulse.sources.versions import Version
 
@@ -22,7 +23,7 @@ class Store:
     of an older store. They are read as they are, taken over on the first write and never changed.
     """
 
-    def __init__(self, spark: SparkSession, location: object = None, keep: int = 2):
+    def __init__(self, spark: SparkSession, location: Location | None = None, keep: int = 2):
         location = location or os.environ.get(STORE_VARIABLE)
         if not location:
             raise ValueError(f"No store location was given and {STORE_VARIABLE} is not set.")
@@ -42,16 +43,15 @@ class Store:
 
     def create_snapshot(self) -> Version:
         """Create the snapshot table if it is missing; an existing one is kept."""
-        if not self.snapshot.versions.latest() and (dump := self._dump("view_snapshot")):
+        version = self.snapshot.versions.latest()
+        if not version and (dump := self._dump("view_snapshot")):
             return self.import_counts(dump)
-        return self.snapshot.create()
+        return version or self.snapshot.create()
 
     def import_counts(self, untyped: DataFrame) -> Version:
-        """Make the usable rows of an untyped snapshot the content, with their own stamps."""
-        history = typed_counts(untyped)
-        return self.snapshot.replace(
-            history.withColumns({"grain": F.lit("hour"), "origin": F.lit("stored")})
-        )
+        """Store the usable rows of an untyped snapshot in place of their days, stamps unchanged."""
+        labels = {"grain": F.lit("hour"), "origin": F.lit("stored")}
+        return self.snapshot.replace_days(typed_counts(untyped).withColumns(labels))
 
     def counts(self, version: Version | None = None) -> DataFrame:
         """The stored counts. A missing store gives no rows; an unreadable one raises an error."""
@@ -60,6 +60,16 @@ class Store:
             return typed_counts(dump)
         return self.snapshot.read(version).select(*schemas.COUNT_COLUMNS, "updated_at")
 
+    def folded_before(self) -> date | None:
+        """The date before which hourly rows have been folded into daily ones, if any have."""
+        cut = self.create_snapshot().notes.get("folded_before")
+        return date.fromisoformat(cut) if cut else None
+
+    def is_hourly(self) -> Column:
+        """Whether a row's window_start lies where the snapshot still has hourly rows."""
+        cut = self.folded_before()
+        return F.col("window_start") >= time_literal(cut) if cut else F.lit(True)
+
     def names(self) -> DataFrame | None:
         """The catalog's ids and names, or None if the store has no catalog."""
         version = self.catalog.versions.latest()

@@ -1,4 +1,8 @@
-"""A Parquet table whose writes take effect all at once."""
+"""A Parquet table whose writes take effect all at once.
+
+This is the only place that knows how tables lie on disk. A deployment with a transactional table
+format can put that behind the same five methods: create, read, replace, upsert and replace_days.
+"""
 
 import logging
 from collections.abc import Collection, Sequence
@@ -7,9 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfpulse.schemas import LONG
+from shelfpulse.schemas import LONG, extended
 from shelfpulse.sources.paths import SharedPath
 from shelfpulse.sources.versions import Version, VersionedFolder
 
@@ -21,6 +25,9 @@ MAX_PENDING_UPSERTS = 16
 _WRITTEN_IN = "written_in"
 _DAY = "day"
 
+# Whatever the session says, a table that has lost a file must not pass for a smaller table.
+_STRICT_READING = {"ignoreMissingFiles": "false", "ignoreCorruptFiles": "false"}
+
 
 class Batch(NamedTuple):
     """One micro-batch of one run of a stream."""
@@ -55,10 +62,9 @@ class Table:
         """Create the table, empty, unless it exists. Returns the current version."""
         return self.versions.latest() or self.versions.commit(Version(0))
 
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` is the last one that was written."""
-        latest = batch and self.versions.latest()
-        return bool(latest) and latest.notes.get("batch") == list(batch)
+    def last_batch(self) -> Batch | None:
+        """The batch that the latest write came from, if it came from one."""
+        return _batch_of(self.versions.latest())
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which the rows fall."""
@@ -74,8 +80,7 @@ class Table:
         if not version.changes:
             return self._scan(settled, self.schema)
 
-        numbered = StructType([*self.schema, StructField(_WRITTEN_IN, LONG)])
-        changes = self._scan(version.changes, numbered)
+        changes = self._scan(version.changes, extended(self.schema, **{_WRITTEN_IN: LONG}))
         if days is not None:
             changes = changes.where(self._day().isin(list(days)))
         newest = changes.drop(_WRITTEN_IN) if len(version.changes) == 1 else self._newest(changes)
@@ -90,18 +95,19 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Make ``rows`` the whole content. They are written as they lie, without a shuffle."""
-        if self.holds(batch):
-            return self.versions.latest()
-        return self._add(Version(self.versions.next_number()), rows, batch)
+        base = self.versions.latest()
+        if batch and batch == _batch_of(base):
+            return base
+        return self._add(Version(base.number if base else 0), rows, batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Insert ``rows``, which are unique by key, in place of any that have their keys."""
         base = self.create()
-        if self.holds(batch):
+        if batch and batch == _batch_of(base):
             return base
         if len(base.changes) >= MAX_PENDING_UPSERTS:
             base = self.compact()
-        return self._add(Version(base.number + 1, base.parts, base.changes, base.notes), rows, batch)
+        return self._add(base, rows, batch)
 
     def replace_days(self, rows: DataFrame, gather: bool = True, **notes: str) -> Version:
         """Replace every day that occurs in ``rows`` and leave the files of all others alone.
@@ -112,23 +118,22 @@ class Table:
 
     def compact(self) -> Version:
         """Fold the pending upserts into the days they touch."""
-        base = self.create()
+        base = self.versions.latest() or Version(0)
         if not base.changes:
             return base
         if self._time_column is None:
-            return self.replace(self.read(base))
+            return self._add(Version(base.number), self.read(base), _batch_of(base))
         days = self.days_of(self._scan(base.changes, self.schema))
         return self._write_days(base, self.read(base, days), gather=True, notes={})
 
-    def _add(self, version: Version, rows: DataFrame, batch: Batch | None) -> Version:
-        written = Observation()
-        rows = self._conform(rows).withColumn(_WRITTEN_IN, F.lit(version.number).cast(LONG))
-        with self.versions.draft(version.number) as folder:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(self._path(folder))
-        notes = {**version.notes, "batch": batch and list(batch), "rows": written.get["rows"]}
-        version = Version(version.number, version.parts, [*version.changes, folder], notes)
-        self.versions.commit(version)
-        source = f"batch {batch.batch_id}" if batch else f"version {version.number}"
+    def _add(self, base: Version, rows: DataFrame, batch: Batch | None) -> Version:
+        number, written = base.number + 1, Observation()
+        rows = self._conform(rows, f"bigint({number}) AS {_WRITTEN_IN}")
+        with self.versions.draft(number) as folder:
+            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(self._path(folder))
+        notes = {**base.notes, "batch": batch and list(batch), **written.get}
+        version = self.versions.commit(Version(number, base.parts, [*base.changes, folder], notes))
+        source = f"batch {batch.batch_id}" if batch else f"version {number}"
         log.info("%s: wrote %d rows to %s", source, notes["rows"], self.root)
         return version
 
@@ -152,24 +157,33 @@ class Table:
         values = [name for name in self.schema.names if name not in self._key]
         return (
             changes.groupBy(self._key)
-            .agg(F.max_by(F.struct(*values), _WRITTEN_IN).alias("newest"))
-            .select(*self._key, "newest.*")
+            .agg(*(F.expr(f"max_by({name}, {_WRITTEN_IN}) AS {name}") for name in values))
             .select(self.schema.names)
         )
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        missing = {c.name: F.lit(None).cast(c.dataType) for c in self.schema if c.name not in given}
-        return rows.withColumns(missing).to(self.schema)
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return rows.selectExpr(*_typed_or_null(self.schema, rows.columns), *extra)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.root.spark.range(0).select(nothing).limit(0)
-        return self.root.spark.read.schema(schema).parquet(*map(self._path, folders))
+            return self.root.spark.range(0).selectExpr(_typed_or_null(schema)).limit(0)
+        reader = self.root.spark.read.schema(schema).options(**_STRICT_READING)
+        return reader.parquet(*map(self._path, folders))
 
     def _path(self, folder: str) -> str:
         return str(self.versions.data / folder)
 
     def _day(self) -> Column:
-        return F.col(self._time_column).cast("date")
+        return F.expr(f"date({self._time_column})")
+
+
+def _batch_of(version: Version | None) -> Batch | None:
+    noted = version and version.notes.get("batch")
+    return Batch(*noted) if noted else None
+
+
+def _typed_or_null(schema: StructType, given: Collection[str] = ()) -> list[str]:
+    return [
+        f"CAST({c.name if c.name in given else 'NULL'} AS {c.dataType.simpleString()}) AS {c.name}"
+        for c in schema
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from shelfpulse.functions.times import from_instant
 from shelfpulse.schemas import TOPIC_RECORD
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -35,7 +35,7 @@ def next_offsets(records: DataFrame) -> dict[int, int]:
 class FolderTopic:
     """Records in Parquet files, in any depth of folders. ``options`` go to the file stream."""
 
-    def __init__(self, spark: SparkSession, location: object, **options: str):
+    def __init__(self, spark: SparkSession, location: Location, **options: str):
         self.spark = spark
         self._path = SharedPath(spark, location)
         self._options = {"recursiveFileLookup": "true", **options}

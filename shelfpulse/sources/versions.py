@@ -12,11 +12,13 @@ made them itself; ``leftovers`` lists what earlier runs left behind.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 from shelfpulse.sources.paths import SharedPath
 
 
@@ -34,6 +36,10 @@ class Version:
         return {*self.parts.values(), *self.changes}
 
 
+class VersionGone(RuntimeError):
+    """The writer moved on so fast that a version was removed while it was being read."""
+
+
 @dataclass
 class _OwnWork:
     """What this run has made under one root."""
@@ -65,9 +71,20 @@ class VersionedFolder:
         latest = self.latest()
         return latest.number + 1 if latest else 0
 
-    def is_intact(self, version: Version) -> bool:
-        """Whether all files of a version are still there. Its record is the first thing to go."""
-        return self._record(version).exists()
+    @contextmanager
+    def reading(
+        self, version: Version | None, scan: Callable[[Version | None], DataFrame]
+    ) -> Iterator[DataFrame]:
+        """``scan(version)`` for a block that sees all of that version or raises VersionGone."""
+        try:
+            rows = scan(version)
+            # A record goes before its files do, so if it is still there the scan has listed them
+            # all. From here on, Spark fails over any that it misses.
+            self._require(version)
+            yield rows
+        except Exception:
+            self._require(version)
+            raise
 
     @contextmanager
     def draft(self, number: int) -> Iterator[str]:
@@ -101,6 +118,10 @@ class VersionedFolder:
             str(self.data / name) for name in unused
         ]
 
+    def _require(self, version: Version | None) -> None:
+        if version and not self._record(version).exists():
+            raise VersionGone(f"version {version.number} in {self.data} is gone")
+
     def _retire(self, version: Version) -> None:
         self._record(version).remove()
         in_use = {folder for kept in self._own.versions for folder in kept.folders}

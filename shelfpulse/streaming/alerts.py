@@ -8,22 +8,25 @@ from shelfpulse.functions.times import hour_start
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.schemas import COUNT_KEY, TEXT, TIME, schema
 from shelfpulse.scratch import cached
+from shelfpulse.sources.paths import Location
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.streaming.live_tables import LiveTable
 
+ALERT_VIEWS = 5
+
 _ARRIVALS = schema(window_start=TIME, product_id=TEXT, arrivals=ArrayType(TIME))
 
 
 class ViewAlerts(LiveTable):
     """A row per hour and product that got ``threshold`` views, with when the last of them arrived.
 
-    A custom stateful operator would be handed every view of a bestseller in one task. Here each task
-    passes on only the earliest arrivals, and those are remembered in a second table.
+    A custom stateful operator would be handed every view of a bestseller in one task. Here each
+    task passes on only the earliest arrivals, and those are remembered in a second table.
     """
 
     columns = schema(window_start=TIME, product_id=TEXT, reached_at=TIME)
 
-    def __init__(self, spark: SparkSession, location: object, threshold: int = 5):
+    def __init__(self, spark: SparkSession, location: Location, threshold: int = ALERT_VIEWS):
         if threshold < 1:
             raise ValueError("The threshold has to be at least 1.")
         super().__init__(spark, location)
@@ -36,7 +39,7 @@ class ViewAlerts(LiveTable):
     def write(self, changed: DataFrame, batch: Batch) -> None:
         # The memory is written first and the alerts are read off that write, so a stop between the
         # two neither loses an alert nor counts a view twice.
-        if not self._memory.holds(batch):
+        if self._memory.last_batch() != batch:
             self._remember(changed, batch)
         reached = self._memory.last_written().where(F.size("arrivals") == self._threshold)
         self.table.upsert(reached.withColumn("reached_at", F.array_max("arrivals")), batch)
@@ -53,6 +56,7 @@ class ViewAlerts(LiveTable):
             merged = F.slice(F.sort_array(F.concat(known, "new")), 1, self._threshold)
             self._memory.upsert(
                 self._memory.read(days=self._memory.days_of(earliest))
+                .join(earliest, COUNT_KEY, "left_semi")
                 .join(earliest, COUNT_KEY, "right")
                 .where(F.size(known) < self._threshold)
                 .withColumn("arrivals", merged),

@@ -9,7 +9,7 @@ from shelfpulse.operators.views import window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TIME, schema
 from shelfpulse.scratch import cached
 from shelfpulse.sources.event_files import stream_lines
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
 
@@ -23,11 +23,11 @@ class FolderCounts:
     touches, exactly once.
     """
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.table = Table(SharedPath(spark, location), _COUNTS, COUNT_KEY, "window_start")
 
-    def start(self, folder: object, options: StreamOptions = UNTIL_STOPPED) -> StreamingQuery:
-        """Watch a folder. Files have to appear whole, and each is read once, also after a restart."""
+    def start(self, folder: Location, options: StreamOptions = UNTIL_STOPPED) -> StreamingQuery:
+        """Watch a folder. Files have to appear whole; each is read once, also after a restart."""
         lines = stream_lines(self.table.root.spark, folder)
         return StreamRun(self.table, options).start(lines, "update", self._add)
 
@@ -37,8 +37,8 @@ class FolderCounts:
 
     def _add(self, lines: DataFrame, batch: Batch) -> None:
         # A batch has at most event_files.FILES_PER_BATCH files, which bounds the broadcast.
-        damaged = F.broadcast(damaged_files(lines).withColumn("damaged", F.lit(True)))
-        events = typed_events(lines.join(damaged, "file_path", "left"), F.col("damaged").isNotNull())
+        marks = F.broadcast(damaged_files(lines).withColumn("mark", F.lit(True)))
+        events = typed_events(lines.join(marks, "file_path", "left"), F.col("mark").isNotNull())
         with cached(window_counts(accepted_views(events))) as new:
             stored = self.table.read(days=self.table.days_of(new)).join(new, COUNT_KEY, "left_semi")
             self.table.upsert(

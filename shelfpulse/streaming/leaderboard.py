@@ -9,6 +9,7 @@ from shelfpulse.operators.catalog import with_names
 from shelfpulse.operators.ranking import TOP_N, best_first, top_per_group
 from shelfpulse.operators.views import window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
+from shelfpulse.sources.paths import Location
 from shelfpulse.sources.table import Batch
 from shelfpulse.streaming.live_tables import LiveTable
 
@@ -32,7 +33,7 @@ class Leaderboard(LiveTable):
     def __init__(
         self,
         spark: SparkSession,
-        location: object,
+        location: Location,
         catalog: Callable[[], DataFrame | None] = lambda: None,
         n: int = TOP_N,
     ):

@@ -4,17 +4,16 @@ Each combines views inside its tasks before the shuffle and upserts only the row
 changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.operators.engagement import user_activity, visits
 from shelfpulse.operators.ordered import with_position
-from shelfpulse.operators.ranking import top
 from shelfpulse.operators.reports import busiest_first
 from shelfpulse.operators.views import window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
-from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.sources.topics import Topic
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
@@ -26,7 +25,7 @@ class LiveTable:
     columns = schema(window_start=TIME, window_end=TIME, product_id=TEXT, view_count=LONG)
     key = COUNT_KEY
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.table = Table(SharedPath(spark, location), self.columns, self.key, self.key[0])
 
     def start(self, topic: Topic, options: StreamOptions = UNTIL_STOPPED) -> StreamingQuery:
@@ -50,14 +49,23 @@ class LiveTable:
 class ConsoleRanking(LiveTable):
     """Hourly counts ranked across all windows, with the head printed after every batch."""
 
-    def __init__(self, spark: SparkSession, location: object, shown: int = 20):
+    def __init__(self, spark: SparkSession, location: Location, shown: int = 20):
         super().__init__(spark, location)
         self._shown = shown
+        self._head: list[Row] = []
 
     def write(self, changed: DataFrame, batch: Batch) -> None:
         super().write(changed, batch)
+        # Counts only grow, so the new head is among the old head and the rows that changed.
+        news = self.table.last_written() if self._head else self.table.read()
+        contenders = [*self._head, *news.orderBy(busiest_first()).take(self._shown)]
+        current = {(row.window_start, row.product_id): row for row in contenders}
+        ranked = sorted(current, key=lambda key: (-current[key].view_count, key))
+        self._head = [current[key] for key in ranked[: self._shown]]
+
         print(f"Ranking after batch {batch.batch_id}")
-        top(self.table.read(), busiest_first(), self._shown).show(self._shown, truncate=False)
+        for rank, (start, end, product, views) in enumerate(self._head, 1):
+            print(f"{rank:>4}  {start} to {end}  {views:>10} views  product {product}", flush=True)
 
     def read(self) -> DataFrame:
         return with_position(self.table.read(), busiest_first(), "rank")
@@ -105,9 +113,9 @@ class ViewerEstimates(LiveTable):
 class UserVisits(LiveTable):
     """Each user's views grouped into visits, open ones included.
 
-    Session windows would send all of a crawler's views through one task and cannot emit changes. The
-    stream keeps activity per half hour instead, and reading chains it into visits, which also lets a
-    late view join two of them.
+    Session windows would send all of a crawler's views through one task and cannot emit changes.
+    The stream keeps activity per half hour instead, and reading chains it into visits, which also
+    lets a late view join two of them.
     """
 
     columns = schema(

@@ -74,7 +74,7 @@ class ProgressLog(StreamingQueryListener):
     def read(self) -> DataFrame:
         """All entries, with the watermark that was in force in each batch."""
         entries = self._folder.spark.read.schema(_ENTRY).json(str(self._folder))
-        return entries.withColumn("watermark", leading_time(F.col("watermark")))
+        return entries.withColumn("watermark", leading_time("watermark"))
 
     def onQueryStarted(self, event) -> None:
         """Nothing is logged before the first batch."""
@@ -115,5 +115,5 @@ class ProgressLog(StreamingQueryListener):
         # A batch drops what the batch before it has already forgotten.
         if not self._last.get("watermark"):
             return 0
-        closed_until = datetime.fromisoformat(self._last["watermark"]).timestamp()
-        return sum(hour["count"] for hour in tally if (hour["item"] + 1) * HOUR_SECONDS <= closed_until)
+        first_open = datetime.fromisoformat(self._last["watermark"]).timestamp() // HOUR_SECONDS
+        return sum(hour["count"] for hour in tally if hour["item"] < first_open)

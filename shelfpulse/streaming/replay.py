@@ -1,11 +1,13 @@
 """Running a stream over recorded traffic, to rebuild its result or try it before it goes live."""
 
 from collections import deque
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.functions.times import milliseconds_between, time_literal
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.event_files import restore_files
 from shelfpulse.sources.paths import SharedPath
@@ -55,11 +57,12 @@ def replay_records(records: DataFrame, delivery: Column) -> Replay:
 
 def replay_in_periods(records: DataFrame, periods: int = 2) -> Replay:
     """Topic records in order of arrival, cut into periods of equal length."""
-    received = F.col("received_at")
-    span = records.agg(F.struct(F.min(received).alias("first"), F.max(received).alias("last")))
-    first, last = span.scalar()["first"], span.scalar()["last"]
-    elapsed = F.try_divide((received - first).cast("decimal(18,6)"), (last - first).cast("decimal(18,6)"))
-    period = F.least(F.floor(elapsed * periods).cast("int"), F.lit(periods - 1))
+    first, last = records.agg(F.min("received_at"), F.max("received_at")).first()
+    period = F.lit(0)
+    if first != last:
+        elapsed = milliseconds_between(time_literal(first), F.col("received_at"))
+        span = (last - first) / timedelta(milliseconds=1)
+        period = F.least(F.floor(elapsed * periods / span), F.lit(periods - 1))
     return replay_records(records, F.format_string("%06d", period))
 
 

@@ -68,7 +68,7 @@ class StreamRun:
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             batch = Batch(self.run_id, batch_id)
-            if self._table.holds(batch):
+            if self._table.last_batch() == batch:
                 # The stream stopped after this write. Its state only advances if the rows are read.
                 rows.write.format("noop").mode("append").save()
             else:

@@ -1,5 +1,7 @@
 """The main job: count views per product and hour from a topic into the store's snapshot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +32,8 @@ def start_counting(
         The whole result so far replaces the snapshot. Every view counts however late it is, so both
         the state and each write grow for as long as the stream runs.
     update
-        Only changed rows are upserted. An hour is forgotten, and its further views are dropped, once
-        a view ``lateness_seconds`` past its end has been seen. This one can run for ever.
+        Only changed rows are upserted. An hour is forgotten, and its further views are dropped,
+        once a view ``lateness_seconds`` past its end has been seen. This one can run for ever.
     append
         Like update, but each hour is written just once, when it is forgotten.
     """
@@ -46,18 +48,24 @@ def start_counting(
     counts = window_counts(views) if mode == "complete" else timely_counts(views, lateness_seconds)
     if progress:
         counts = progress.measure_results(counts)
+    return run.start(counts, mode, partial(save_batch, store, mode))
 
-    save = store.snapshot.replace if mode == "complete" else store.snapshot.upsert
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        lineage = {name: F.lit(value) for name, value in batch._asdict().items()}
-        save(stamped(rows, "streamed").withColumns(lineage), batch)
+def save_batch(store: Store, mode: str, counts: DataFrame, batch: Batch) -> None:
+    """Write what a batch of the counting stream gives. Writing it twice changes nothing.
 
-    return run.start(counts, mode, write)
+    Upserts pass over the days that have been folded into daily rows, which are closed for good.
+    """
+    lineage = {name: F.lit(value) for name, value in batch._asdict().items()}
+    rows = stamped(counts, "streamed").withColumns(lineage)
+    if mode == "complete":
+        store.snapshot.replace(rows, batch)
+    else:
+        store.snapshot.upsert(rows.where(store.is_hourly()), batch)
 
 
 def timely_counts(views: DataFrame, lateness_seconds: int) -> DataFrame:
-    """``window_counts`` behind a watermark, which only views can move."""
+    """``window_counts`` behind a watermark, which only views can move. It starts out at 1970."""
     instants = views.withColumn("event_time", to_instant(F.col("event_time")))
     counts = window_counts(instants.withWatermark("event_time", f"{lateness_seconds} seconds"))
     return counts.withColumns(

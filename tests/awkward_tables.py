@@ -131,7 +131,7 @@ def _snapshot(dice) -> list[tuple]:
     for hour in [-49, -48, -25, -24, -1, 0, 1, 3, 12, 25, 26, 27]:
         start = START + timedelta(hours=hour)
         for product in dice.sample([*map(str, PRODUCTS), "007", "x", ""], dice.choice([3, 40])):
-            end = dice.choice([str(start + timedelta(hours=1))] * 30 + ["NaT", "2024-03-09T01:00:00"])
+            end = dice.choice([str(start + timedelta(hours=1))] * 30 + ["NaT", START.isoformat()])
             written = f"{start + timedelta(minutes=dice.randrange(99)):%Y-%m-%dT%H:%M:%S}+00:00"
             rows.append((str(start), end, product, dice.choice(counts), written))
     return rows + [("2024-03-32 00:00:00", "2024-03-32 01:00:00", "1", "5", "2099")]
