@@ -28,7 +28,7 @@ from shelfpulse.session import build_session
 from shelfpulse.sources.paths import SharedPath
 from shelfpulse.sources.store import STORE_VARIABLE, Store
 from shelfpulse.sources.topics import EARLIEST, LATEST, StartPosition, open_topic
-from shelfpulse.sources.versions import VersionedFolder
+from shelfpulse.sources.versions import KEPT_VERSIONS, VersionedFolder
 from shelfpulse.streaming import live_tables
 from shelfpulse.streaming.alerts import ALERT_VIEWS, ViewAlerts
 from shelfpulse.streaming.folder_counts import FolderCounts
@@ -142,13 +142,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     _argument("--mode", "what each batch writes", choices=MODES, default="complete"),
     _argument("--lateness", "seconds that an hour stays open", type=int, default=LATENESS_SECONDS),
+    _argument("--keep", "snapshot versions kept for readers", type=int, default=KEPT_VERSIONS),
     _argument("--progress-log", "keep figures on every batch here", metavar="FOLDER"),
     _START,
     *_PACE,
 )
 def count(spark: SparkSession, args: Namespace) -> None:
     """Count a topic's views per product and hour into the store's snapshot."""
-    topic, store = open_topic(spark, args.topic), Store(spark, args.store)
+    topic, store = open_topic(spark, args.topic), Store(spark, args.store, args.keep)
     log = args.progress_log and ProgressLog(SharedPath(spark, args.progress_log), topic)
     query = start_counting(topic, store, args.mode, _stream_options(args), args.lateness, log)
     query.awaitTermination()

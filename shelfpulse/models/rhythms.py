@@ -30,14 +30,7 @@ def rhythm_clusters(
     views: DataFrame, clusters: int = 4, min_views: int = 20, seed: int = 7
 ) -> DataFrame:
     """Products with enough views, their k-means cluster and their distance from its mean."""
-    profiles = materialize(daily_profiles(views, min_views))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
-
+    assigned = _assign(materialize(daily_profiles(views, min_views)), clusters, seed)
     # The model's centres date from before its last assignment, so the means are taken afresh.
     mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(DAY_HOURS)))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
@@ -49,3 +42,14 @@ def rhythm_clusters(
         F.col("cluster_id").cast("long"),
         F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"),
     )
+
+
+def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # KMeans fails unless it finds k different starting points. So k is no more than there are
+    # different profiles, and each of them gets a step in which to be drawn.
+    k = profiles.select("profile").distinct().limit(clusters).count()
+    if k < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    kmeans = KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_id")
+    return kmeans.fit(points).transform(points)

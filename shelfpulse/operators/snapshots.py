@@ -5,11 +5,15 @@ once, so its rows may repeat. Tables with one row per batch grow with time and n
 only those go through a plain window.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
 from shelfpulse.functions.times import DAY_HOURS, midnight, plus_hours
+from shelfpulse.operators.series import window_axis
+from shelfpulse.operators.views import logged_between, logged_views, window_counts
 from shelfpulse.schemas import BATCH_KEY, COUNT_KEY
 from shelfpulse.scratch import materialize
 
@@ -99,10 +103,13 @@ def sum_of_runs(batches: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(stored: DataFrame, recounted: DataFrame) -> DataFrame:
-    """Stored against recounted views, product by product, for the hours that both sides have."""
-    recounted = materialize(recounted)
-    hours = materialize(stored.select("window_start").intersect(recounted.select("window_start")))
+def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Stored views against a recount of the log, by product, for the hours that both sides have."""
+    stored_hours = materialize(window_axis(stored))
+    first, last = stored_hours.agg(F.min("window_start"), F.max("window_start")).first()
+    overlap = logged_between(log, first, last and last + timedelta(hours=1))
+    recounted = materialize(window_counts(logged_views(overlap)))
+    hours = stored_hours.join(window_axis(recounted), "window_start", "left_semi")
 
     def side(counts: DataFrame, name: str) -> DataFrame:
         return counts.join(hours, "window_start", "left_semi").select(

@@ -7,7 +7,6 @@ from shelfpulse.functions.times import leading_time, time_text
 from shelfpulse.jobs import maintenance
 from shelfpulse.operators import snapshots
 from shelfpulse.operators.stored_values import value_faults
-from shelfpulse.operators.views import window_counts
 from shelfpulse.plans import inputs
 from shelfpulse.schemas import BATCH_KEY, COUNT_COLUMNS
 from shelfpulse.sources.warehouse import read_table
@@ -61,8 +60,7 @@ def snapshot_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Check the stored counts against a recount from the event log."""
-    recounted = window_counts(inputs.views(spark, tables))
-    return snapshots.reconcile(inputs.counts(spark, tables), recounted)
+    return snapshots.reconcile(inputs.counts(spark, tables), inputs.event_log(spark, tables))
 
 
 def snapshot_value_audit(spark: SparkSession, tables: str) -> DataFrame:

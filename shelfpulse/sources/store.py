@@ -11,7 +11,7 @@ from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.stored_values import typed_counts
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
-from shelfpulse.sources.versions import Version
+from shelfpulse.sources.versions import KEPT_VERSIONS, Version
 
 STORE_VARIABLE = "SHELFPULSE_STORE"
 
@@ -23,7 +23,9 @@ class Store:
     of an older store. They are read as they are, taken over on the first write and never changed.
     """
 
-    def __init__(self, spark: SparkSession, location: Location | None = None, keep: int = 2):
+    def __init__(
+        self, spark: SparkSession, location: Location | None = None, keep: int = KEPT_VERSIONS
+    ):
         location = location or os.environ.get(STORE_VARIABLE)
         if not location:
             raise ValueError(f"No store location was given and {STORE_VARIABLE} is not set.")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.schemas import LONG, extended
 from shelfpulse.sources.paths import SharedPath
-from shelfpulse.sources.versions import Version, VersionedFolder
+from shelfpulse.sources.versions import KEPT_VERSIONS, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         time_column: str | None = None,
-        keep: int = 2,
+        keep: int = KEPT_VERSIONS,
     ):
         self.root = root
         self.schema = schema
@@ -91,7 +91,8 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows of the latest ``upsert`` or ``replace``, unless they were compacted since."""
-        return self._scan(self.create().changes[-1:], self.schema)
+        version = self.create()
+        return self._scan(version.changes[-1:] if version.notes.get("rows") else [], self.schema)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Version:
         """Make ``rows`` the whole content. They are written as they lie, without a shuffle."""
@@ -132,7 +133,10 @@ class Table:
         with self.versions.draft(number) as folder:
             rows.observe(written, F.expr("count(*) AS rows")).write.parquet(self._path(folder))
         notes = {**base.notes, "batch": batch and list(batch), **written.get}
-        version = self.versions.commit(Version(number, base.parts, [*base.changes, folder], notes))
+        changes = [*base.changes, folder]
+        if not notes["rows"]:
+            self.versions.discard(changes.pop())
+        version = self.versions.commit(Version(number, base.parts, changes, notes))
         source = f"batch {batch.batch_id}" if batch else f"version {number}"
         log.info("%s: wrote %d rows to %s", source, notes["rows"], self.root)
         return version

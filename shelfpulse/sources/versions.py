@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.sources.paths import SharedPath
 
+KEPT_VERSIONS = 2
+
 
 @dataclass(frozen=True)
 class Version:
@@ -54,7 +56,7 @@ _OWN_WORK: dict[str, _OwnWork] = defaultdict(_OwnWork)
 class VersionedFolder:
     """A folder of versions. The newest ``keep`` stay, so that readers can finish with theirs."""
 
-    def __init__(self, root: SharedPath, keep: int = 2):
+    def __init__(self, root: SharedPath, keep: int = KEPT_VERSIONS):
         if keep < 1:
             raise ValueError("At least the newest version has to be kept.")
         self.data = root / "data"
@@ -90,12 +92,17 @@ class VersionedFolder:
     def draft(self, number: int) -> Iterator[str]:
         """The name of a new folder under ``data``. It is discarded if the block fails."""
         name = f"{number:010d}-{uuid4().hex[:8]}"
+        self._own.drafts.add(name)
         try:
             yield name
         except Exception:
-            (self.data / name).remove()
+            self.discard(name)
             raise
-        self._own.drafts.add(name)
+
+    def discard(self, draft: str) -> None:
+        """Remove a folder that ``draft`` gave to this run. Any other name raises a KeyError."""
+        self._own.drafts.remove(draft)
+        (self.data / draft).remove()
 
     def commit(self, version: Version) -> Version:
         """Make a version current. Fails if another writer has taken its number."""
@@ -133,8 +140,7 @@ class VersionedFolder:
             if draft in drafts_in_use:
                 (self.data / folder).remove()
             else:
-                (self.data / draft).remove()
-                self._own.drafts.remove(draft)
+                self.discard(draft)
 
     def _record(self, version: Version) -> SharedPath:
         return self._records / f"{version.number:010d}.json"

@@ -41,13 +41,18 @@ class Replay:
         try:
             query.processAllAvailable()
             while self.deliver():
-                # The first wait may be ended by a look at the inbox that began before the delivery.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                catch_up(query)
         finally:
             query.stop()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has processed everything that has landed by now."""
+    # The first wait may be ended by a look at the folder that began before the last delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def replay_records(records: DataFrame, delivery: Column) -> Replay:
     """Topic records, delivered in the order of ``delivery`` as text."""
     waiting = scratch_path(records.sparkSession, "recorded")

@@ -1,37 +1,99 @@
+import json
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfpulse.sources.store import Store
-from tests.support import session_settings
+from tests.awkward_tables import awkward_tables
+from tests.support import Inbox, session_settings, write_tables
+
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    # This zone is half an hour off and changes its clocks, so anything that relies on it shows.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Tests run thousands of tiny jobs, so starting up quickly matters more than peak speed.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A plain log of task metrics, for the shuffles fixture.
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.includeTaskMetricsAccumulators": "false",
+    "spark.eventLog.excludedPatterns": (
+        "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart,"
+        "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is half an hour off and changes its clocks, so anything that relies on it shows.
+def event_log_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("event-log")
+
+
+@pytest.fixture(scope="session")
+def spark(event_log_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("shelfpulse tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.memory", "6g")
+        .config(map=SETTINGS | {"spark.eventLog.dir": str(event_log_dir)})
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def shuffles(spark, event_log_dir):
+    """Tells, for each stage since the test began, how many shuffled rows each task read."""
+
+    def wait_for_the_log() -> None:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    def rows_per_task() -> list[list[int]]:
+        wait_for_the_log()
+        stages = defaultdict(list)
+        for event in map(json.loads, log):
+            if event["Event"] == "SparkListenerTaskEnd":
+                metrics = event["Task Metrics"]["Shuffle Read Metrics"]
+                stages[event["Stage ID"]].append(metrics["Total Records Read"])
+        return list(stages.values())
+
+    wait_for_the_log()
+    with next(event_log_dir.glob("local-*")).open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        yield rows_per_task
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request, data_dir, awkward) -> str:
+    """In turn, the sample tables and the awkward ones."""
+    return awkward if request.param == "awkward" else str(data_dir / "sf0.01")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")

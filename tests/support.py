@@ -3,19 +3,23 @@
 import json
 import math
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfpulse.operators.views import logged_views
-from shelfpulse.schemas import SHOP_EVENT, TOPIC_RECORD
+from shelfpulse.plans import inputs_sql
+from shelfpulse.schemas import SHOP_EVENT, TOPIC_RECORD, UNTYPED_SNAPSHOT
 from shelfpulse.sources.topics import FolderTopic
 from shelfpulse.sources.warehouse import TABLE_SCHEMAS, table_path
+from shelfpulse.streaming.replay import catch_up
 
 HEADER = ",".join(SHOP_EVENT.names)
 
@@ -41,6 +45,42 @@ def message(time, product_id, user_id=1, event_type="view") -> bytes:
     return json.dumps(fields | {"user_id": user_id}).encode()
 
 
+def csv_line(time, product_id, **fields) -> str:
+    """A line of a sound event file. Fields are written as they are given, without quoting."""
+    row = event(time, product_id, category_id=2, user_id=3, user_session="s") | fields
+    return ",".join("" if value is None else str(value) for value in row.values())
+
+
+def sound_file(path: Path, *lines: str) -> None:
+    path.write_text("".join(f"{line}\n" for line in (HEADER, *lines)))
+
+
+def damaged_file(path: Path, *records: str) -> None:
+    """A file as a spreadsheet leaves it: wrapped lines, tabs in the header, no final newline."""
+    lines = (text.replace('"', '""') for text in (HEADER.replace("_t", "_\tt"), *records))
+    path.write_bytes("\r\n".join(f'"{line}"' for line in lines).encode())
+
+
+def stored(time: str, product_id: str, views: int | str) -> tuple:
+    """A row of an untyped snapshot, written at the end of its hour."""
+    end = at(time) + timedelta(hours=1)
+    return str(at(time)), str(end), product_id, str(views), f"{end.isoformat()}+00:00"
+
+
+def fill(store, *counts: tuple) -> None:
+    """Put rows of window start, product and views into a store."""
+    untyped = [stored(*count) for count in counts]
+    store.import_counts(frame(store.root.spark, untyped, UNTYPED_SNAPSHOT))
+
+
+def counts_in(store) -> list[tuple]:
+    """What a store holds, in the form that ``fill`` takes."""
+    return [
+        (f"{start:%Y-%m-%d %H:%M}".removeprefix("2024-10-01 "), *rest)
+        for start, *rest in rows(store.counts(), "window_start", "product_id", "view_count")
+    ]
+
+
 def log_of(spark, events):
     return spark.createDataFrame(arrow_table(events, SHOP_EVENT))
 
@@ -83,6 +123,26 @@ class Inbox:
         pq.write_table(arrow_table(rows, TOPIC_RECORD), hidden)
         hidden.rename(self.folder / f"{self.sent:06d}.parquet")
 
+    def play(self, query, *batches: list) -> None:
+        """Give a running stream one batch after another, and stop it."""
+        try:
+            for values in batches:
+                self.send(*values)
+                catch_up(query)
+        finally:
+            query.stop()
+
+
+def crash_after(owner, method: str):
+    """Make a method raise an error right after it has done its work."""
+    work = getattr(owner, method)
+
+    def work_and_crash(*args, **kwargs):
+        work(*args, **kwargs)
+        raise ConnectionError("made-up crash")
+
+    return patch.object(owner, method, work_and_crash)
+
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each source table."""
@@ -92,6 +152,16 @@ def connect(tables: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def views_in(tables: str) -> pd.DataFrame:
+    """The views in the event log, as DuckDB finds them."""
+    return connect(tables).sql(f"WITH {inputs_sql.VIEWS} SELECT * FROM views").df()
+
+
+def streamed_views(tables: str) -> pd.DataFrame:
+    """The views among the recorded messages, as DuckDB finds them."""
+    return connect(tables).sql(f"WITH {inputs_sql.MESSAGES} SELECT * FROM streamed").df()
+
+
 def rows(result, *columns) -> list[tuple]:
     """The rows of a DataFrame, or some of its columns, as sorted tuples."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -7,7 +7,6 @@ import pytest
 
 from shelfpulse.plans import snapshots, snapshots_sql, streams, streams_sql
 from shelfpulse.plans.directory import all_queries
-from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
@@ -19,11 +18,6 @@ WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
 WITHOUT_SQL = [name for name, sql in STATEMENTS.items() if not sql]
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
