@@ -32,7 +32,7 @@ class DetailExport:
 
     def write(self, store: Store, scope: Scope = ALL_WINDOWS) -> str:
         """Export the report rows and return their folder, whose files sort in reading order."""
-        rows = report_rows(scope.apply(store.counts()), store.names())
+        rows = report_rows(store.counts(scope=scope), store.names())
         records = rows.orderBy(reading_order()).select(DETAIL_COLUMNS).toDF(*_CAPTIONS)
         number = self._versions.next_number()
         with self._versions.draft(number) as folder:

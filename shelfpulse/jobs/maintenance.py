@@ -90,7 +90,7 @@ def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
     done = store.folded_before() or date.min
     table = store.snapshot
     version = table.compact()
-    days = [date.fromisoformat(day) for day in version.parts]
+    days = table.days(version)
     if not days:
         return
     cut = max(days) - timedelta(days=hourly_days - 1)

@@ -32,6 +32,7 @@ def rhythm_clusters(
     """Products with enough views, their k-means cluster and their distance from its mean."""
     assigned = _assign(materialize(daily_profiles(views, min_views)), clusters, seed)
     # The model's centres date from before its last assignment, so the means are taken afresh.
+    # There is one per cluster, which bounds the broadcast.
     mean = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(DAY_HOURS)))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))

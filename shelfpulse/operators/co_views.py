@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.scratch import materialize
 
-SHORT_SESSION = 32
+# People stay below this, so the long sessions, which cost more per pair, are those of crawlers.
+SHORT_SESSION = 256
 
 # Trails are followed through this many sessions. Beyond that a product stands only for itself.
 _TRAIL_LENGTH = 16

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ class Scope:
         """How a report states this scope."""
         return _CAPTIONS.get(self.choice, f"window {self.choice}")
 
+    def days_among(self, days: list[date]) -> list[date] | None:
+        """Which of these sorted days the scope reaches into, or None if it may be any."""
+        if self.choice == "all" or _LABEL.fullmatch(self.choice):
+            return None
+        return days[-1:] if self.choice in _CAPTIONS else [utc_time(self.choice).date()]
+
     def apply(self, counts: DataFrame) -> DataFrame:
         """The counts that lie within the scope."""
         start = F.col("window_start")

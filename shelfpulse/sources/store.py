@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import schemas
 from shelfpulse.functions.times import time_literal
+from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 from shelfpulse.operators.stored_values import typed_counts
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
@@ -55,12 +56,17 @@ class Store:
         labels = {"grain": F.lit("hour"), "origin": F.lit("stored")}
         return self.snapshot.replace_days(typed_counts(untyped).withColumns(labels))
 
-    def counts(self, version: Version | None = None) -> DataFrame:
-        """The stored counts. A missing store gives no rows; an unreadable one raises an error."""
+    def counts(self, version: Version | None = None, scope: Scope = ALL_WINDOWS) -> DataFrame:
+        """The stored counts. A missing store gives no rows; an unreadable one raises an error.
+
+        Days that lie outside ``scope`` are not read.
+        """
         version = version or self.snapshot.versions.latest()
         if not version and (dump := self._dump("view_snapshot")):
-            return typed_counts(dump)
-        return self.snapshot.read(version).select(*schemas.COUNT_COLUMNS, "updated_at")
+            return scope.apply(typed_counts(dump))
+        days = version and scope.days_among(self.snapshot.days(version))
+        rows = self.snapshot.read(version, days)
+        return scope.apply(rows.select(*schemas.COUNT_COLUMNS, "updated_at"))
 
     def folded_before(self) -> date | None:
         """The date before which hourly rows have been folded into daily ones, if any have."""

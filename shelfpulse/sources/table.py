@@ -66,6 +66,10 @@ class Table:
         """The batch that the latest write came from, if it came from one."""
         return _batch_of(self.versions.latest())
 
+    def days(self, version: Version) -> list[date]:
+        """The days in which a version has rows. No data is read to find them."""
+        return sorted(map(date.fromisoformat, version.parts.keys() | _changed_days(version)))
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which the rows fall."""
         return sorted(day for (day,) in rows.select(self._day()).distinct().collect())
@@ -75,19 +79,21 @@ class Table:
     ) -> DataFrame:
         """The rows of a version (default: the newest), of all days or only the given ones."""
         version = version or self.versions.latest() or Version(0)
-        wanted = version.parts if days is None else {str(day) for day in days}
-        settled = [folder for day, folder in version.parts.items() if day in wanted]
+        settled = set(version.parts) if days is None else version.parts.keys() & map(str, days)
         if not version.changes:
-            return self._scan(settled, self.schema)
+            return self._scan_days(version, settled)
 
         changes = self._scan(version.changes, extended(self.schema, **{_WRITTEN_IN: LONG}))
         if days is not None:
             changes = changes.where(self._day().isin(list(days)))
-        newest = changes.drop(_WRITTEN_IN) if len(version.changes) == 1 else self._newest(changes)
-        if not settled:
-            return newest
-        untouched = self._scan(settled, self.schema).join(changes, self._key, "left_anti")
-        return newest.unionByName(untouched)
+        rows = changes.drop(_WRITTEN_IN) if len(version.changes) == 1 else self._newest(changes)
+        # Only the days that were changed need a join; the rest of the history is a plain scan.
+        if changed := settled & _changed_days(version):
+            kept = self._scan_days(version, changed).join(changes, self._key, "left_anti")
+            rows = rows.unionByName(kept)
+        if unchanged := settled - changed:
+            rows = rows.unionByName(self._scan_days(version, unchanged))
+        return rows
 
     def last_written(self) -> DataFrame:
         """The rows of the latest ``upsert`` or ``replace``, unless they were compacted since."""
@@ -124,15 +130,23 @@ class Table:
             return base
         if self._time_column is None:
             return self._add(Version(base.number), self.read(base), _batch_of(base))
-        days = self.days_of(self._scan(base.changes, self.schema))
+        days = [date.fromisoformat(day) for day in _changed_days(base)]
         return self._write_days(base, self.read(base, days), gather=True, notes={})
 
     def _add(self, base: Version, rows: DataFrame, batch: Batch | None) -> Version:
         number, written = base.number + 1, Observation()
-        rows = self._conform(rows, f"bigint({number}) AS {_WRITTEN_IN}")
+        days = F.collect_set(self._day()) if self._time_column else F.array()
+        rows = self._conform(rows, f"bigint({number}) AS {_WRITTEN_IN}").observe(
+            written, F.expr("count(*) AS rows"), days.cast("array<string>").alias("days")
+        )
         with self.versions.draft(number) as folder:
-            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(self._path(folder))
-        notes = {**base.notes, "batch": batch and list(batch), **written.get}
+            rows.write.parquet(self._path(folder))
+        seen = written.get
+        notes = base.notes | {
+            "batch": batch and list(batch),
+            "rows": seen["rows"],
+            "changed_days": sorted(_changed_days(base).union(seen["days"])),
+        }
         changes = [*base.changes, folder]
         if not notes["rows"]:
             self.versions.discard(changes.pop())
@@ -152,8 +166,8 @@ class Table:
             name.removeprefix(f"{_DAY}="): f"{folder}/{name}"
             for name in (self.versions.data / folder).names()
         }
-        version = Version(base.number + 1, {**base.parts, **written}, [], {**base.notes, **notes})
-        self.versions.commit(version)
+        notes = base.notes | notes | {"changed_days": []}
+        version = self.versions.commit(Version(base.number + 1, base.parts | written, [], notes))
         log.info("version %d: wrote %d days to %s", version.number, len(written), self.root)
         return version
 
@@ -168,6 +182,9 @@ class Table:
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*_typed_or_null(self.schema, rows.columns), *extra)
 
+    def _scan_days(self, version: Version, days: Collection[str]) -> DataFrame:
+        return self._scan([version.parts[day] for day in sorted(days)], self.schema)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.root.spark.range(0).selectExpr(_typed_or_null(schema)).limit(0)
@@ -186,6 +203,10 @@ def _batch_of(version: Version | None) -> Batch | None:
     return Batch(*noted) if noted else None
 
 
+def _changed_days(version: Version) -> set[str]:
+    return set(version.notes.get("changed_days", ()))
+
+
 def _typed_or_null(schema: StructType, given: Collection[str] = ()) -> list[str]:
     return [
         f"CAST({c.name if c.name in given else 'NULL'} AS {c.dataType.simpleString()}) AS {c.name}"

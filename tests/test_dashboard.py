@@ -42,8 +42,10 @@ def test_scopes(filled):
         "2024-10-01 09:00": 0,
     }
     for choice, views in expected.items():
-        chosen = Scope(choice).apply(filled.counts())
-        assert sum(row.view_count for row in chosen.collect()) == views
+        scope = Scope(choice)
+        for chosen in (scope.apply(filled.counts()), filled.counts(scope=scope)):
+            assert sum(row.view_count for row in chosen.collect()) == views
+    assert all("2024-10-02" in path for path in filled.counts(scope=Scope("newest")).inputFiles())
     with pytest.raises(ValueError, match="A scope is"):
         Scope("yesterday")
 

@@ -102,6 +102,14 @@ def test_upserts_behave_like_a_dictionary_through_compaction(spark, table):
     assert rows(table.read(days=[day]), "time", "name") == [k for k in keys if k[0].date() == day]
 
 
+def test_reading_an_upsert_shuffles_no_other_day(spark, like_a_cluster, table, named, shuffles):
+    history = [(at("2024-09-30 08:00"), str(name), 0) for name in range(100)]
+    table.replace_days(frame(spark, history, COLUMNS).union(named(a=1, b=1)), gather=False)
+    table.upsert(named(a=2))
+    assert sum(content(table).values()) == 3
+    assert sum(map(sum, shuffles())) == 3
+
+
 def test_superseded_versions_do_not_pile_up(table, named, tmp_path):
     for value in range(5):
         table.replace(named(a=value))
