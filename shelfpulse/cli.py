@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from threading import Event
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with suppress(KeyboardInterrupt):
             args.run(build_session(args.command), args)
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"shelfpulse {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -167,6 +168,7 @@ def count(spark: SparkSession, args: Namespace) -> None:
     _OUTPUT,
     _argument("--catalog", "leaderboard: the store with the names", metavar="STORE"),
     _argument("--threshold", "alerts: views within an hour", type=int, default=ALERT_VIEWS),
+    _argument("--lateness", "seconds after which late views are given up on", type=int),
     _TOP,
     _START,
     *_PACE,
@@ -184,8 +186,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         "viewers": [live_tables.ViewerEstimates],
         "visits": [live_tables.UserVisits],
     }[args.kind]
-    live = kind(spark, args.output, *settings)
-    live.start(open_topic(spark, args.topic), _stream_options(args)).awaitTermination()
+    live, topic = kind(spark, args.output, *settings), open_topic(spark, args.topic)
+    live.start(topic, _stream_options(args), args.lateness).awaitTermination()
     _present(live.read(), args)
 
 

@@ -126,11 +126,15 @@ def kafka_records(rows: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder."""
-    url = urlsplit(address)
+    """The topic at ``kafka://host:port[,host:port]/name``, or in a folder.
+
+    Either may be followed by ``?option=value&...`` for Spark's source, such as a limit per batch.
+    """
+    location, _, settings = address.partition("?")
+    url, options = urlsplit(location), dict(parse_qsl(settings))
     if url.scheme != "kafka":
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, location, **options)
     name = url.path.strip("/")
     if not url.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/name, not {address}")
-    return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)))
+    return KafkaTopic(spark, url.netloc, name, options)

@@ -1,4 +1,4 @@
-"""Streams that keep a table of their own current. In all of them late views count.
+"""Streams that keep a table of their own current.
 
 Each combines views inside its tasks before the shuffle and upserts only the rows that a batch
 changed.
@@ -16,6 +16,7 @@ from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.sources.topics import Topic
+from shelfpulse.streaming.lateness import with_lateness_limit
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
 
 
@@ -28,10 +29,19 @@ class LiveTable:
     def __init__(self, spark: SparkSession, location: Location):
         self.table = Table(SharedPath(spark, location), self.columns, self.key, self.key[0])
 
-    def start(self, topic: Topic, options: StreamOptions = UNTIL_STOPPED) -> StreamingQuery:
-        """Start the stream, or resume it from its saved progress."""
+    def start(
+        self,
+        topic: Topic,
+        options: StreamOptions = UNTIL_STOPPED,
+        lateness_seconds: int | None = None,
+    ) -> StreamingQuery:
+        """Start the stream, or resume it from its saved progress.
+
+        Without ``lateness_seconds`` every view counts however late it is, and the state only grows.
+        """
         run = StreamRun(self.table, options)
-        return run.start(self.compute(run.views(topic)), "update", self.write)
+        results = with_lateness_limit(run.views(topic), self.compute, lateness_seconds)
+        return run.start(results, "update", self.write)
 
     def compute(self, views: DataFrame) -> DataFrame:
         """The streaming result, from the stream of views."""

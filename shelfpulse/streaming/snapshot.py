@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.times import from_instant, to_instant
 from shelfpulse.operators.audits import LATENESS_SECONDS
 from shelfpulse.operators.views import window_counts
 from shelfpulse.sources.store import Store, stamped
 from shelfpulse.sources.table import Batch
 from shelfpulse.sources.topics import Topic
+from shelfpulse.streaming.lateness import with_lateness_limit
 from shelfpulse.streaming.progress import ProgressLog
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
 
@@ -45,7 +45,8 @@ def start_counting(
     views = run.views(topic)
     if progress:
         views = progress.measure_views(views)
-    counts = window_counts(views) if mode == "complete" else timely_counts(views, lateness_seconds)
+    limit = None if mode == "complete" else lateness_seconds
+    counts = with_lateness_limit(views, window_counts, limit)
     if progress:
         counts = progress.measure_results(counts)
     return run.start(counts, mode, partial(save_batch, store, mode))
@@ -62,12 +63,3 @@ def save_batch(store: Store, mode: str, counts: DataFrame, batch: Batch) -> None
         store.snapshot.replace(rows, batch)
     else:
         store.snapshot.upsert(rows.where(store.is_hourly()), batch)
-
-
-def timely_counts(views: DataFrame, lateness_seconds: int) -> DataFrame:
-    """``window_counts`` behind a watermark, which only views can move. It starts out at 1970."""
-    instants = views.withColumn("event_time", to_instant(F.col("event_time")))
-    counts = window_counts(instants.withWatermark("event_time", f"{lateness_seconds} seconds"))
-    return counts.withColumns(
-        {edge: from_instant(F.col(edge)) for edge in ("window_start", "window_end")}
-    )

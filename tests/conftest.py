@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shelfpulse.sources.store import Store
 from tests.awkward_tables import awkward_tables
-from tests.support import Inbox, session_settings, write_tables
+from tests.support import LIKE_A_CLUSTER, Inbox, session_settings, write_tables
 
 SETTINGS = {
     "spark.driver.memory": "6g",
@@ -101,10 +101,5 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan as if the data were large: nothing is broadcast and no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield

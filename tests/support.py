@@ -23,6 +23,12 @@ from shelfpulse.streaming.replay import catch_up
 
 HEADER = ",".join(SHOP_EVENT.names)
 
+# Plan as if the data were large: nothing is broadcast unasked and no partitions are merged.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     """A time; '08:30' alone is on 2024-10-01."""

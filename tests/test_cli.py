@@ -60,6 +60,13 @@ def test_watching_from_given_offsets(run, inbox):
     assert "later" in shown and "early" not in shown
 
 
+def test_a_folder_topic_takes_options(run, inbox):
+    for product in (1, 2):
+        inbox.send(message("08:00", product))
+    shown = run("watch ranking @/inbox?maxFilesPerTrigger=1 @/ranking --drain --lateness 600")
+    assert shown.count("Ranking after batch") == 2
+
+
 def test_maintenance_commands(run, store, tmp_path):
     hour = (at("08:00"), at("09:00"))
     write_tables(
@@ -86,6 +93,7 @@ def test_running_a_query_by_name(run, data_dir):
 
 def test_mistakes_are_reported_plainly(run):
     assert "no event files at" in run("publish @/nowhere @/topic @/rejects", status=1)
+    assert "Path does not exist" in run("count @/nowhere --drain", status=1)
     for line in ("dashboard @ --top 16", "export @ --scope soon", "count @ --start 7"):
         with pytest.raises(SystemExit, match="2"):
             run(line)

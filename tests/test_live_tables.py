@@ -48,6 +48,18 @@ def test_a_message_counts_once_however_late_its_copy_comes(spark, inbox, tmp_pat
     assert rows(counts.read(), "view_count") == [(1,), (3,)]
 
 
+@pytest.mark.parametrize("kind", [DistinctCounts, Leaderboard, UserVisits])
+def test_a_lateness_limit_lets_the_state_shrink(spark, inbox, tmp_path, kind):
+    limited, reread = (kind(spark, tmp_path / name) for name in ("limited", "reread"))
+    morning = [message("08:00", product) for product in range(20)]
+    query = limited.start(inbox.topic, lateness_seconds=600)
+    inbox.play(query, [*morning, message("20:00", 1)], [message("20:01", 1)])
+    reread.start(inbox.topic, UNTIL_DRAINED).awaitTermination()
+
+    assert rows(limited.read()) == rows(reread.read())
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 5
+
+
 def test_a_late_view_joins_two_visits(spark, inbox, tmp_path):
     visits = UserVisits(spark, tmp_path / "visits")
     inbox.send(message("08:00", 1), message("09:00", 1), message("09:30:01", 2))

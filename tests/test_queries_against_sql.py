@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from importlib import import_module
 
@@ -7,7 +8,7 @@ import pytest
 
 from shelfpulse.plans import snapshots, snapshots_sql, streams, streams_sql
 from shelfpulse.plans.directory import all_queries
-from tests.support import assert_matches_sql, write_tables
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, session_settings, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,27 +18,36 @@ STATEMENTS = {
 WITH_SQL = [name for name, sql in STATEMENTS.items() if sql]
 WITHOUT_SQL = [name for name, sql in STATEMENTS.items() if not sql]
 
+QUERIES_AT_ONCE = 5
+
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_dir, name):
-    tables = str(data_dir / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward, empty):
+    """The selected comparisons, under way side by side, since one leaves most cores idle."""
+    folders = {"sample": str(data_dir / "sf0.01"), "awkward": awkward, "empty": empty}
 
+    def compare(name: str, source: str) -> int:
+        session, tables = spark.newSession(), folders[source]
+        with session_settings(session, LIKE_A_CLUSTER if source == "awkward" else {}):
+            return assert_matches_sql(QUERIES[name](session, tables), tables, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, like_a_cluster, awkward, name):
-    result = QUERIES[name](spark, awkward)
-    assert assert_matches_sql(result, awkward, STATEMENTS[name]) > 0
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    selected = [item for item in request.session.items if item.function is test_against_sql]
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, STATEMENTS[name])
+def test_against_sql(request, comparisons, name, source):
+    row_count = comparisons[request.node].result()
+    if source == "awkward":
+        assert row_count > 0, f"the awkward tables give {name} nothing to do"
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
@@ -53,11 +63,10 @@ def test_other_queries_find_no_views_in_empty_tables(spark, empty, name):
     ],
     ids=["snapshot_replace", "stream_snapshot_store"],
 )
-def test_stamped_results(spark, data_dir, awkward, query, sql):
-    for tables in (str(data_dir / "sf0.01"), awkward):
-        started = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-        result = query(spark, tables)
-        assert_matches_sql(result.drop("updated_at"), tables, sql)
-        [(written,)] = result.select("updated_at").distinct().collect()
-        assert started <= written <= datetime.now(UTC).replace(tzinfo=None)
-        assert written.microsecond == 0
+def test_stamped_results(spark, tables, query, sql):
+    started = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    result = query(spark, tables)
+    assert_matches_sql(result.drop("updated_at"), tables, sql)
+    [(written,)] = result.select("updated_at").distinct().collect()
+    assert started <= written <= datetime.now(UTC).replace(tzinfo=None)
+    assert written.microsecond == 0
