@@ -52,11 +52,11 @@ def time_text(time: Column) -> Column:
 
 def window_label() -> Column:
     """``HH:mm - HH:mm`` from the columns window_start and window_end. It holds no date."""
-    return F.expr("""concat(
-        left(substring_index(string(window_start), ' ', -1), 5),
-        ' - ',
-        left(substring_index(string(window_end), ' ', -1), 5)
-    ) AS window_label""")
+    start, end = (
+        f"concat(lpad(hour({edge}), 2, '0'), ':', lpad(minute({edge}), 2, '0'))"
+        for edge in ("window_start", "window_end")
+    )
+    return F.expr(f"concat({start}, ' - ', {end}) AS window_label")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

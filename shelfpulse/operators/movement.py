@@ -51,7 +51,7 @@ def rank_moves(views: DataFrame, n: int = TOP_N) -> DataFrame:
 def bursts(views: DataFrame, min_views: int = 5, min_lift: int = 4) -> DataFrame:
     """Hours in which a product has ``min_lift`` times its hourly mean of the 24 hours before.
 
-    The first 24 hours of the log are not judged, because their history is incomplete.
+    The first 24 hours of the log are left out, because their history is incomplete.
     """
     hourly = materialize(numbered_hour_counts(views))
     day_before = Window.partitionBy("product_id").orderBy("hour").rangeBetween(-DAY_HOURS, -1)

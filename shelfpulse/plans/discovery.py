@@ -9,7 +9,6 @@ from shelfpulse.operators.messages import message_views
 from shelfpulse.plans import inputs
 from shelfpulse.scratch import scratch_path
 
-# Suggestions are learned without the newest views, so that those can show whether they were good.
 HELD_OUT_HOURS = 72
 
 
@@ -26,36 +25,55 @@ def approx_heavy_hitters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """How long views take to arrive, to judge whether a ten-minute lateness limit is enough."""
+    """How long views take to arrive, to tell whether a ten-minute lateness limit is enough."""
     return sketches.delay_quantiles(message_views(inputs.records(spark, tables)))
 
 
 def co_viewed_products(spark: SparkSession, tables: str) -> DataFrame:
-    """For each product, the eight others most often viewed in the same session."""
+    """For each product, the eight others most often viewed in the same session.
+
+    A partner needs two shared sessions. overlap is their part of the sessions with either product.
+    """
     return browsing.top_partners(inputs.views(spark, tables))
 
 
 def co_view_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Families of products that are browsed together, with each family's views."""
+    """Families of products that are browsed together, with each family's views.
+
+    Two products are linked if they share three sessions and a tenth of all theirs. A family is what
+    links connect, and goes by its smallest product id.
+    """
     return browsing.product_families(inputs.views(spark, tables))
 
 
 def browse_pagerank(spark: SparkSession, tables: str) -> DataFrame:
-    """Products ranked by where browsing leads, from the steps between consecutive views."""
+    """Products ranked by where browsing leads, from the steps between consecutive views.
+
+    score is PageRank after ten iterations with a damping of 0.85; the scores add up to 1.
+    """
     return browsing.browsing_rank(inputs.views(spark, tables))
 
 
 def forecast_next_hour_views(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's predicted and actual views in every hour of the log's last day."""
+    """Each product's predicted and actual views in every hour of the log's last day.
+
+    The model is fitted on the days before, so the rows show how well it would do live.
+    """
     return forecast.backtest(inputs.views(spark, tables))
 
 
 def daily_rhythm_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Products clustered by the time of day at which they are viewed, to time promotions."""
+    """Products clustered by the time of day at which they are viewed, to time promotions.
+
+    Products with twenty views take part. distance is how far one lies from its cluster's mean.
+    """
     return rhythms.rhythm_clusters(inputs.views(spark, tables))
 
 
 def recommend_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Eight products to suggest to each user, beyond the overall top eight."""
+    """Eight products to suggest to each user, beyond the overall top eight.
+
+    They are learned without the last three days, whose views can then show how good they were.
+    """
     training = suggestions.training_views(inputs.views(spark, tables), HELD_OUT_HOURS)
     return suggestions.suggest(training)

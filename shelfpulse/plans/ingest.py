@@ -16,7 +16,11 @@ from shelfpulse.sources.warehouse import read_table
 
 
 def publish_view_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish the views in the exported CSV files; returns each message as a consumer finds it."""
+    """Publish the views in the exported CSV files; returns each message as a consumer finds it.
+
+    A line is published if it has nine fields, the type 'view' and three integer ids. Its time is
+    passed on unchecked.
+    """
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     files = inputs.csv_files(spark, tables, "export_lines")
     publish_views(files, topic, rejects=scratch_path(spark, "rejected-lines"))
@@ -34,21 +38,31 @@ def files_to_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_event_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the exported CSV files into a typed table, quarantining lines that break the schema."""
+    """Load the exported CSV files into a typed table, quarantining lines that break the schema.
+
+    Events of every type are kept. An id or price that is no number rejects the line; an invalid
+    time only becomes null.
+    """
     table = ingest.EventTable(spark, scratch_path(spark, "events"))
     table.load(inputs.csv_files(spark, tables, "export_lines"))
     return table.events()
 
 
 def damaged_csv_repair(spark: SparkSession, tables: str) -> DataFrame:
-    """Recover typed events from files that a spreadsheet has wrapped in quotes and re-dated."""
+    """Recover typed events from files that a spreadsheet has wrapped in quotes and re-dated.
+
+    Lines are unwrapped, their times read day first, and then checked like those of sound files.
+    """
     table = ingest.EventTable(spark, scratch_path(spark, "events"))
     table.load(inputs.csv_files(spark, tables, "damaged_lines"), damaged=True)
     return table.events()
 
 
 def file_ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Account for every line of each exported file, down to the views that get published."""
+    """Account for every line of each exported file, down to the views that get published.
+
+    A line counts in the first class that fits, so the classes add up to line_count.
+    """
     return line_classes_per_file(read_table(spark, tables, "export_lines"))
 
 
@@ -60,13 +74,19 @@ def clean_view_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """Every topic record as a typed event; what cannot be read is null instead of an error."""
+    """Every topic record as a typed event; what cannot be read is null instead of an error.
+
+    Ids are text, so the number 7 and the string "7" are the same product and "07" is another.
+    """
     decoded = decode_messages(inputs.records(spark, tables))
     return decoded.select("msg_partition", "msg_offset", *CONSUMED_MESSAGE.names)
 
 
 def message_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day of arrival, how many messages the view count loses and why; faulty ones are kept."""
+    """Per day of arrival, how many messages the view count loses and why; faulty ones are kept.
+
+    A message counts in the first class that fits. bad_json includes messages without a type.
+    """
     quarantine = ingest.message_quarantine(spark, scratch_path(spark, "faulty-messages"))
     return ingest.inspect_messages(inputs.records(spark, tables), quarantine)
 

@@ -26,7 +26,10 @@ WATCHED_NAMES = (
 
 
 def report_load(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored snapshot as typed report rows with product names and window labels."""
+    """The stored snapshot as typed report rows with product names and window labels.
+
+    Rows with an invalid window are left out. A count is truncated, and is 0 if it is no number.
+    """
     return load_report(Store(spark, tables))
 
 
@@ -82,7 +85,10 @@ def kpis_per_window(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, tables: str) -> DataFrame:
-    """The eight most viewed products over all windows."""
+    """The eight most viewed products over all windows.
+
+    Products that share a name stay apart.
+    """
     leaders = reports.leading_products(*_counts_and_catalog(spark, tables))
     return leaders.select("rank", "product_id", "product_name", "total_views")
 
@@ -93,7 +99,10 @@ def top_share_by_name(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_products_per_window(spark: SparkSession, tables: str) -> DataFrame:
-    """The top eight products of every window, with their shares."""
+    """The top eight products of every window, with their shares.
+
+    A share is a part of the eight's views, not of the whole window's.
+    """
     return reports.leaders_per_window(*_counts_and_catalog(spark, tables))
 
 
@@ -123,7 +132,10 @@ def window_detail(spark: SparkSession, tables: str, scope: Scope = NEWEST_WINDOW
 
 
 def trend_series_top(spark: SparkSession, tables: str) -> DataFrame:
-    """The hourly series of the eight most viewed names, for the trend chart."""
+    """The hourly series of the eight most viewed names, for the trend chart.
+
+    Namesakes are added up to choose the names, but keep rows of their own. Gaps are not filled.
+    """
     return series.top_name_series(*_counts_and_catalog(spark, tables))
 
 
@@ -140,7 +152,10 @@ def heatmap_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def heatmap_all_windows(spark: SparkSession, tables: str) -> DataFrame:
-    """The full matrix of names by dated window, with zeros filled in."""
+    """The full matrix of names by dated window, with zeros filled in.
+
+    cells has one element per stored window, in time order.
+    """
     return series.window_heatmap(with_names(*_counts_and_catalog(spark, tables)))
 
 

@@ -13,7 +13,10 @@ from shelfpulse.sources.warehouse import read_table
 
 
 def snapshot_replace(spark: SparkSession, tables: str) -> DataFrame:
-    """Store a stream's full results one after another, and read back the newest snapshot."""
+    """Store a stream's full results one after another, and read back the newest snapshot.
+
+    Repeated rows are stored once, and rows without a product are left out.
+    """
     store = inputs.empty_store(spark)
     maintenance.replace_with_batches(store, inputs.batches(spark, tables))
     written = leading_time("updated_at").alias("updated_at")
@@ -21,7 +24,10 @@ def snapshot_replace(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge streamed results into the stored history, with the batch that won each key."""
+    """Merge streamed results into the stored history, with the batch that won each key.
+
+    The last write wins, even with a smaller count. Rows that no batch touched have no run or batch.
+    """
     store = inputs.store_with_history(spark, tables)
     maintenance.merge_batches(store, inputs.batches(spark, tables))
     as_text = {edge: time_text(F.col(edge)) for edge in ("window_start", "window_end")}
@@ -29,7 +35,10 @@ def snapshot_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the waiting name updates into the catalog; the last write wins."""
+    """Merge the waiting name updates into the catalog; the last write wins.
+
+    action says whether a product was 'inserted', 'replaced' or 'kept'.
+    """
     store = inputs.empty_store(spark)
     store.catalog.replace(inputs.catalog(spark, tables))
     maintenance.update_catalog(store, read_table(spark, tables, "catalog_updates"))
@@ -37,7 +46,10 @@ def catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_rollback_log(spark: SparkSession, tables: str) -> DataFrame:
-    """Which batches a store with a not-null key refuses, and what its readers see after each."""
+    """Which batches a store with a not-null key refuses, and what its readers see after each.
+
+    One row without a product gets a whole batch refused, and the batch before it stays visible.
+    """
     return snapshots.strict_write_log(inputs.batches(spark, tables))
 
 
@@ -47,29 +59,44 @@ def snapshot_version_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def restart_count_recovery(spark: SparkSession, tables: str) -> DataFrame:
-    """Restore the counts that were overwritten when a stream restarted from nothing."""
+    """Restore the counts that were overwritten when a stream restarted from nothing.
+
+    The final results of all runs are added up. surviving_views is what the last run alone had.
+    """
     return maintenance.recover_counts(inputs.empty_store(spark), inputs.batches(spark, tables))
 
 
 def snapshot_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Put recounted hours from the event log into the snapshot, leaving all others as they are."""
+    """Put recounted hours from the event log into the snapshot, leaving all others as they are.
+
+    A recounted hour loses all of its stored rows. origin is 'recounted' or 'stored'.
+    """
     store = inputs.store_with_history(spark, tables)
     maintenance.backfill(store, inputs.event_log(spark, tables))
     return store.snapshot.read().select(*COUNT_COLUMNS, "origin")
 
 
 def snapshot_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    """Check the stored counts against a recount from the event log."""
+    """Check the stored counts against a recount from the event log.
+
+    Only hours that both sides have are compared. difference is stored minus logged views.
+    """
     return snapshots.reconcile(inputs.counts(spark, tables), inputs.event_log(spark, tables))
 
 
 def snapshot_value_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored rows that loading would drop or silently alter."""
+    """The stored rows that loading would drop or silently alter.
+
+    The first three columns are the raw texts; loaded_count is what a report would make of them.
+    """
     return value_faults(read_table(spark, tables, "view_snapshot"))
 
 
 def snapshot_retention_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Keep the snapshot small by folding all but its last two days into daily rows."""
+    """Keep the snapshot small by folding all but its last two days into daily rows.
+
+    Every product keeps its total. grain is 'hour' or 'day'.
+    """
     store = inputs.store_with_history(spark, tables)
     maintenance.fold_old_hours(store)
     return store.snapshot.read().select(*COUNT_COLUMNS, "grain")

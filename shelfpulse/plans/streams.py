@@ -32,7 +32,10 @@ DEPLOYED_AT = datetime(2024, 10, 31, 12, 30)
 
 
 def stream_snapshot_store(spark: SparkSession, tables: str) -> DataFrame:
-    """The main job: count the stream and replace the stored snapshot after every batch."""
+    """The main job: count the stream and replace the stored snapshot after every batch.
+
+    Every view counts however late it is. updated_at is the UTC time of the last write.
+    """
     replay, store = replay_in_periods(inputs.records(spark, tables)), inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store))
     return store.counts().withColumn("updated_at", leading_time("updated_at"))
@@ -62,7 +65,10 @@ def stream_restart_resume(spark: SparkSession, tables: str, at: datetime = STOPP
 
 
 def stream_start_latest(spark: SparkSession, tables: str, at: datetime = DEPLOYED_AT) -> DataFrame:
-    """Count from where the topic ended at the time of deployment, ignoring its backlog."""
+    """Count from where the topic ended at the time of deployment, ignoring its backlog.
+
+    Offsets decide, so a view of an earlier hour still counts if it arrived after the start.
+    """
     backlog = inputs.records(spark, tables).where(F.col("received_at") < time_literal(at))
     options = StreamOptions(start=next_offsets(backlog), drain=True)
     store = inputs.empty_store(spark)
@@ -71,14 +77,20 @@ def stream_start_latest(spark: SparkSession, tables: str, at: datetime = DEPLOYE
 
 
 def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
-    """Append each hour's counts once, when the ten-minute lateness limit has passed."""
+    """Append each hour's counts once, when the ten-minute lateness limit has passed.
+
+    Hours that are still open when the messages run out give no rows.
+    """
     topic, store = inputs.recorded_topic(spark, tables), inputs.empty_store(spark)
     start_counting(topic, store, "append", UNTIL_DRAINED).awaitTermination()
     return store.counts().select(COUNT_COLUMNS)
 
 
 def stream_late_drop_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert changed counts day by day, forgetting old hours and dropping their late views."""
+    """Upsert changed counts day by day, forgetting old hours and dropping their late views.
+
+    Each date of arrival is one batch. A view is dropped if its hour was closed two batches before.
+    """
     replay = replay_records(inputs.records(spark, tables), F.col("received_at").cast("date"))
     store = inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store, "update"))
@@ -127,32 +139,50 @@ def stream_live_report_refresh(spark: SparkSession, tables: str, batches: int =
 
 
 def stream_ranking_console(spark: SparkSession, tables: str) -> DataFrame:
-    """Count views per hour and product, printing the head of the ranking after every batch."""
+    """Count views per hour and product, printing the head of the ranking after every batch.
+
+    The ranking runs across all hours; ties go to the earlier hour, then the smaller product id.
+    """
     return _replayed(spark, tables, live_tables.ConsoleRanking)
 
 
 def stream_named_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
-    """A live top eight of every hour, with catalog names."""
+    """A live top eight of every hour, with catalog names.
+
+    window_views counts all views of the hour, not only those of its leaders.
+    """
     return _replayed(spark, tables, Leaderboard, catalog=lambda: inputs.catalog(spark, tables))
 
 
 def stream_dedup_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly counts in which a message that was sent twice counts once."""
+    """Hourly counts in which a message that was sent twice counts once.
+
+    Messages are the same view if their time, product and user agree, however far apart they arrive.
+    """
     return _replayed(spark, tables, live_tables.DistinctCounts)
 
 
 def stream_view_alerts(spark: SparkSession, tables: str, threshold: int = ALERT_VIEWS) -> DataFrame:
-    """One alert as soon as a product reaches five views within a clock hour."""
+    """One alert as soon as a product reaches five views within a clock hour.
+
+    reached_at is when the view that met the threshold arrived at the topic.
+    """
     return _replayed(spark, tables, ViewAlerts, threshold=threshold)
 
 
 def stream_sliding_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's views over the last hour, every ten minutes."""
+    """Each product's views over the last hour, every ten minutes.
+
+    A view counts in six windows, so a burst across the full hour shows whole in one of them.
+    """
     return _drained(spark, tables, live_tables.SlidingCounts)
 
 
 def stream_user_visits(spark: SparkSession, tables: str) -> DataFrame:
-    """Each user's views grouped into visits, since messages carry no session id."""
+    """Each user's views grouped into visits, since messages carry no session id.
+
+    A pause of more than half an hour ends a visit. Visits that are still open are included.
+    """
     return _drained(spark, tables, live_tables.UserVisits)
 
 

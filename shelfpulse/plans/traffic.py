@@ -32,12 +32,19 @@ def lost_view_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_event_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """The hourly counts that repeated log rows inflate, and by how much."""
+    """The hourly counts that repeated log rows inflate, and by how much.
+
+    Rows are copies if all nine columns agree. max_copies is the size of the largest set of them.
+    """
     return audits.inflated_counts(inputs.views(spark, tables))
 
 
 def late_view_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per hour, how many views arrive out of order and how many a ten-minute limit could lose."""
+    """Per hour, how many views arrive out of order and how many a ten-minute limit could lose.
+
+    A view's lag is how far it is behind the newest view that arrived before it. after_close counts
+    those whose hour that newest view had already closed.
+    """
     return audits.lateness_per_hour(message_views(inputs.records(spark, tables)))
 
 
@@ -47,7 +54,10 @@ def lateness_limit_losses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def heavy_viewer_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Crawlers and reloaders, and how much of a product's hourly count is their doing."""
+    """Crawlers and reloaders, and how much of a product's hourly count is their doing.
+
+    A row is a user with at least twenty views in a clock hour, and the product they viewed most.
+    """
     return audits.heavy_viewers(inputs.views(spark, tables))
 
 
@@ -57,17 +67,26 @@ def local_time_windows(spark: SparkSession, tables: str, zone: str = SHOP_ZONE)
 
 
 def rising_falling_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Which products gain or lose views from one stored hour to the next."""
+    """Which products gain or lose views from one stored hour to the next.
+
+    A product without a row in one of the two hours counts as 0 there.
+    """
     return series.hourly_changes(inputs.counts(spark, tables), inputs.catalog(spark, tables))
 
 
 def daily_rank_moves(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily top eight with each product's move since the day before."""
+    """The daily top eight with each product's move since the day before.
+
+    previous_rank is the place among all products, and null for one that had no view that day.
+    """
     return movement.rank_moves(inputs.views(spark, tables))
 
 
 def hot_spots(spark: SparkSession, tables: str) -> DataFrame:
-    """The hours in which a product is viewed far more than over the day before."""
+    """The hours in which a product is viewed far more than over the day before.
+
+    That takes five views and a lift of four, lift being the count over the prior hourly mean.
+    """
     return movement.bursts(inputs.views(spark, tables))
 
 
@@ -77,7 +96,10 @@ def trailing_day_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def product_momentum(spark: SparkSession, tables: str) -> DataFrame:
-    """Recency-weighted views and daily slope, to tell current favourites from past ones."""
+    """Recency-weighted views and daily slope, to tell current favourites from past ones.
+
+    A view's weight halves with every day by which it is older than the newest view of all.
+    """
     return movement.momentum(inputs.views(spark, tables))
 
 
@@ -98,12 +120,18 @@ def category_leaders(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def category_tree_views(spark: SparkSession, tables: str) -> DataFrame:
-    """Views rolled up through the dotted category paths, from the leaves to the whole shop."""
+    """Views rolled up through the dotted category paths, from the leaves to the whole shop.
+
+    A view of 'a.b' counts for 'a.b', for 'a' and for the root, whose path is empty.
+    """
     return breakdowns.category_rollup(inputs.views(spark, tables))
 
 
 def brand_daily_share(spark: SparkSession, tables: str) -> DataFrame:
-    """Each brand's share of the day's views."""
+    """Each brand's share of the day's views.
+
+    Case and outer spaces are ignored. Views without a brand form one group, with brand null.
+    """
     return breakdowns.brand_shares(inputs.views(spark, tables))
 
 
@@ -118,5 +146,8 @@ def hourly_event_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def product_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """For each product, the sessions that go from a view to the cart to a purchase."""
+    """For each product, the sessions that go from a view to the cart to a purchase.
+
+    The steps have to come in that order; equal times count as in order.
+    """
     return engagement.session_funnel(inputs.event_log(spark, tables))

@@ -4,58 +4,25 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from shelfpulse.sources.store import Store
 from tests.awkward_tables import awkward_tables
+from tests.session import start_session
 from tests.support import LIKE_A_CLUSTER, Inbox, session_settings, write_tables
 
-SETTINGS = {
-    "spark.driver.memory": "6g",
-    "spark.sql.shuffle.partitions": "8",
-    # This zone is half an hour off and changes its clocks, so anything that relies on it shows.
-    "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    # Tests run thousands of tiny jobs, so starting up quickly matters more than peak speed.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # A plain log of task metrics, for the shuffles fixture.
-    "spark.eventLog.enabled": "true",
-    "spark.eventLog.compress": "false",
-    "spark.eventLog.rolling.enabled": "false",
-    "spark.eventLog.includeTaskMetricsAccumulators": "false",
-    "spark.eventLog.excludedPatterns": (
-        "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart,"
-        "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
-    ),
-}
-
-
-@pytest.fixture(scope="session")
-def event_log_dir(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("event-log")
-
 
 @pytest.fixture(scope="session")
-def spark(event_log_dir):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("shelfpulse tests")
-        .config(map=SETTINGS | {"spark.eventLog.dir": str(event_log_dir)})
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("event-log"))
 
 
 @pytest.fixture
-def shuffles(spark, event_log_dir):
+def shuffles(spark):
     """Tells, for each stage since the test began, how many shuffled rows each task read."""
+    context = spark.sparkContext
 
     def wait_for_the_log() -> None:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
 
     def rows_per_task() -> list[list[int]]:
         wait_for_the_log()
@@ -67,7 +34,8 @@ def shuffles(spark, event_log_dir):
         return list(stages.values())
 
     wait_for_the_log()
-    with next(event_log_dir.glob("local-*")).open("rb") as log:
+    folder = Path(context.getConf().get("spark.eventLog.dir"))
+    with (folder / f"{context.applicationId}.inprogress").open("rb") as log:
         log.seek(0, os.SEEK_END)
         yield rows_per_task
 

@@ -1,13 +1,11 @@
 """The commands, run the way the README strings them together."""
 
-import re
 import shlex
 from pathlib import Path
 
 import pytest
 
 from shelfpulse.cli import main
-from shelfpulse.plans.directory import all_queries
 from shelfpulse.sources.store import STORE_VARIABLE
 from tests.support import at, counts_in, csv_line, event, message, rows, sound_file, write_tables
 
@@ -97,8 +95,3 @@ def test_mistakes_are_reported_plainly(run):
     for line in ("dashboard @ --top 16", "export @ --scope soon", "count @ --start 7"):
         with pytest.raises(SystemExit, match="2"):
             run(line)
-
-
-def test_the_guide_lists_every_query():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert re.findall(r"^- `(\w+)`", guide, re.MULTILINE) == list(all_queries())

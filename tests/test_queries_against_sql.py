@@ -1,14 +1,22 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
 from shelfpulse.plans import snapshots, snapshots_sql, streams, streams_sql
 from shelfpulse.plans.directory import all_queries
-from tests.support import LIKE_A_CLUSTER, assert_matches_sql, session_settings, write_tables
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_matches_sql,
+    connect,
+    session_settings,
+    write_tables,
+)
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -70,3 +78,12 @@ def test_stamped_results(spark, tables, query, sql):
     [(written,)] = result.select("updated_at").distinct().collect()
     assert started <= written <= datetime.now(UTC).replace(tzinfo=None)
     assert written.microsecond == 0
+
+
+def test_the_guide_lists_every_query_with_its_columns(empty):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = dict(re.findall(r"^\| \*\*(\w+)\*\* \|.*\| (.*) \|$", guide, re.MULTILINE))
+    assert list(listed) == list(QUERIES)
+    database = connect(empty)
+    for name in WITH_SQL:
+        assert listed[name].split(", ") == database.sql(STATEMENTS[name]).columns
