@@ -21,6 +21,7 @@ from shelfpulse.jobs.chain import run_chain
 from shelfpulse.jobs.dashboard import REFRESH_SECONDS, TOP_N_RANGE, Dashboard, load_report
 from shelfpulse.jobs.export import DetailExport
 from shelfpulse.jobs.publish import publish_views
+from shelfpulse.jobs.reach import DailyReach
 from shelfpulse.operators.audits import LATENESS_SECONDS
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope, utc_time
@@ -43,6 +44,16 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _COMMANDS: dict[Command, Sequence[Argument]] = {}
 
+_LIVE_TABLES = {
+    "ranking": live_tables.ConsoleRanking,
+    "leaderboard": Leaderboard,
+    "alerts": ViewAlerts,
+    "sliding": live_tables.SlidingCounts,
+    "distinct": live_tables.DistinctCounts,
+    "viewers": live_tables.ViewerEstimates,
+    "visits": live_tables.UserVisits,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -103,6 +114,7 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+_KIND = _argument("kind", "which live table", choices=_LIVE_TABLES)
 _FILES = _argument("files", "CSV event files: a folder or a wildcard pattern")
 _TOPIC = _argument("topic", "kafka://host:port/name or a folder")
 _LOG = _argument("log", "the raw event log in Parquet")
@@ -152,18 +164,14 @@ def count(spark: SparkSession, args: Namespace) -> None:
     """Count a topic's views per product and hour into the store's snapshot."""
     topic, store = open_topic(spark, args.topic), Store(spark, args.store, args.keep)
     log = args.progress_log and ProgressLog(SharedPath(spark, args.progress_log), topic)
-    query = start_counting(topic, store, args.mode, _stream_options(args), args.lateness, log)
-    query.awaitTermination()
+    stream = start_counting(topic, store, args.mode, _stream_options(args), args.lateness, log)
+    stream.awaitTermination()
     if log:
-        log.close(query)
+        log.close(stream)
 
 
 @_command(
-    _argument(
-        "kind",
-        "what to keep current",
-        choices=("ranking", "leaderboard", "alerts", "sliding", "distinct", "viewers", "visits"),
-    ),
+    _KIND,
     _TOPIC,
     _OUTPUT,
     _argument("--catalog", "leaderboard: the store with the names", metavar="STORE"),
@@ -177,20 +185,23 @@ def count(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a topic. The ranking is also printed after every batch."""
     names = Store(spark, args.catalog).names if args.catalog else lambda: None
-    kind, *settings = {
-        "ranking": [live_tables.ConsoleRanking, args.rows],
-        "leaderboard": [Leaderboard, names, args.top],
-        "alerts": [ViewAlerts, args.threshold],
-        "sliding": [live_tables.SlidingCounts],
-        "distinct": [live_tables.DistinctCounts],
-        "viewers": [live_tables.ViewerEstimates],
-        "visits": [live_tables.UserVisits],
-    }[args.kind]
-    live, topic = kind(spark, args.output, *settings), open_topic(spark, args.topic)
-    live.start(topic, _stream_options(args), args.lateness).awaitTermination()
+    settings = {
+        "ranking": {"shown": args.rows},
+        "leaderboard": {"catalog": names, "n": args.top},
+        "alerts": {"threshold": args.threshold},
+    }
+    live = _LIVE_TABLES[args.kind](spark, args.output, **settings.get(args.kind, {}))
+    stream = live.start(open_topic(spark, args.topic), _stream_options(args), args.lateness)
+    stream.awaitTermination()
     _present(live.read(), args)
 
 
+@_command(_KIND, _OUTPUT, *_PRESENTATION)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show what a live table holds, whether or not its stream is running."""
+    _present(_LIVE_TABLES[args.kind](spark, args.output).read(), args)
+
+
 @_command(_FILES, _OUTPUT, *_PACE, *_PRESENTATION)
 def count_files(spark: SparkSession, args: Namespace) -> None:
     """Count hourly views from sound and damaged CSV files as they land in a folder."""
@@ -206,10 +217,10 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     _present(run_chain(args.files, topic, store, n=args.top), args)
 
 
-@_command(_STORE, *_PRESENTATION)
+@_command(_STORE, _SCOPE, *_PRESENTATION)
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the stored counts with product names and window labels."""
-    _present(load_report(Store(spark, args.store)), args)
+    _present(load_report(Store(spark, args.store), args.scope), args)
 
 
 @_command(
@@ -217,12 +228,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     _SCOPE,
     _TOP,
+    _argument("--trend", "names for the trend", nargs="+", default=(), metavar="NAME"),
     _argument("--follow", "keep refreshing as the store changes", action="store_true"),
     _argument("--every", "seconds between looks", type=float, default=REFRESH_SECONDS),
 )
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the key figures, ranking, trend, heatmap and detail tables."""
-    reports = Dashboard(Store(spark, args.store), args.output, args.scope, args.top)
+    reports = Dashboard(Store(spark, args.store), args.output, args.scope, args.top, args.trend)
     for version in reports.follow(Event(), args.every) if args.follow else [reports.refresh()]:
         reports.read("kpis", version).show(truncate=False)
         reports.read("ranking", version).orderBy("rank").show(truncate=False)
@@ -247,6 +259,14 @@ def clean_views(spark: SparkSession, args: Namespace) -> None:
     ingest.store_views(log, ingest.view_table(spark, args.output))
 
 
+@_command(_LOG, _OUTPUT, *_PRESENTATION)
+def reach(spark: SparkSession, args: Namespace) -> None:
+    """Sketch the log's days, and estimate distinct products and viewers for all stored days."""
+    days = DailyReach(spark, args.output)
+    days.add(_read(spark, args.log, schemas.SHOP_EVENT))
+    _present(days.estimates().orderBy("view_date", ascending=False), args)
+
+
 @_command(_argument("records", "topic records in Parquet"), _OUTPUT, *_PRESENTATION)
 def check_messages(spark: SparkSession, args: Namespace) -> None:
     """Show per day how many messages are lost and why, and keep the faulty ones."""

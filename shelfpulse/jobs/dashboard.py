@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from threading import Event
@@ -41,9 +41,17 @@ class Dashboard:
 
     ``scope`` narrows the key figures, the ranking and the detail. The trend and the heatmap are
     about change over time, so they cover all windows, and are empty unless there are at least two.
+    The trend follows ``trend_names``, or else the ``n`` most viewed names.
     """
 
-    def __init__(self, store: Store, output: Location, scope: Scope = ALL_WINDOWS, n: int = TOP_N):
+    def __init__(
+        self,
+        store: Store,
+        output: Location,
+        scope: Scope = ALL_WINDOWS,
+        n: int = TOP_N,
+        trend_names: Sequence[str] = (),
+    ):
         if n not in TOP_N_RANGE:
             raise ValueError(f"n must be from {TOP_N_RANGE[0]} to {TOP_N_RANGE[-1]}, not {n}")
         self._store = store
@@ -51,6 +59,7 @@ class Dashboard:
         self._output = VersionedFolder(SharedPath(self._spark, output))
         self._scope = scope
         self._n = n
+        self._trend_names = trend_names
 
     def refresh(self, snapshot: Version | None = None) -> Version:
         """Write all reports from one snapshot version, by default the newest."""
@@ -140,12 +149,15 @@ class Dashboard:
             "kpis": lambda: reports.key_figures(chosen, catalog).withColumn("last_updated", stamp),
             "ranking": lambda: reports.leading_products(chosen, catalog, n),
             "detail": lambda: chosen,
-            "trend": lambda: series.ranked_series(rows, series.leading_names(history, catalog, n)),
+            "trend": lambda: series.ranked_series(
+                history, self._trend_names or series.leading_names(history, catalog, n)
+            ),
             "heatmap": lambda: series.window_heatmap(history),
-            "windows": lambda: series.window_axis(rows),
+            "windows": lambda: series.numbered_axis(rows),
         }
 
 
-def load_report(store: Store) -> DataFrame:
+def load_report(store: Store, scope: Scope = ALL_WINDOWS) -> DataFrame:
     """The store's counts as named and labelled report rows, window by window, most viewed first."""
-    return reports.report_rows(store.counts(), store.names()).orderBy(reports.reading_order())
+    rows = reports.report_rows(store.counts(scope=scope), store.names())
+    return rows.orderBy(reports.reading_order())

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators.reports import DETAIL_COLUMNS, reading_order, report_rows
+from shelfpulse.jobs.dashboard import load_report
+from shelfpulse.operators.reports import DETAIL_COLUMNS
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 from shelfpulse.schemas import LONG, TEXT, schema
 from shelfpulse.sources.paths import Location, SharedPath
@@ -32,8 +33,7 @@ class DetailExport:
 
     def write(self, store: Store, scope: Scope = ALL_WINDOWS) -> str:
         """Export the report rows and return their folder, whose files sort in reading order."""
-        rows = report_rows(store.counts(scope=scope), store.names())
-        records = rows.orderBy(reading_order()).select(DETAIL_COLUMNS).toDF(*_CAPTIONS)
+        records = load_report(store, scope).select(DETAIL_COLUMNS).toDF(*_CAPTIONS)
         number = self._versions.next_number()
         with self._versions.draft(number) as folder:
             records.write.options(**_CSV_OPTIONS).csv(str(self._versions.data / folder))

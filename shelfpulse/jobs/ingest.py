@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType
+from pyspark.sql.types import DateType
 
 from shelfpulse.operators.event_lines import typed_events
 from shelfpulse.operators.messages import daily_message_classes, faulty_messages, message_tally
@@ -24,9 +24,6 @@ _LOADED_LINE = extended(
 _VIEW = schema(
     event_date=DateType(), event_time=TIME, product_id=LONG, category_id=LONG, user_id=LONG
 )
-_DAY_SKETCHES = schema(
-    view_date=DateType(), views=LONG, product_sketch=BinaryType(), viewer_sketch=BinaryType()
-)
 
 
 class EventTable:
@@ -108,8 +105,3 @@ def inspect_messages(records: DataFrame, quarantine: Table) -> DataFrame:
     tally = materialize(message_tally(records))
     quarantine.upsert(faulty_messages(tally))
     return daily_message_classes(tally)
-
-
-def sketch_table(spark: SparkSession, location: Location) -> Table:
-    """The table for ``sketches.daily_sketches``: one row of at most 256 KB per day."""
-    return Table(SharedPath(spark, location), _DAY_SKETCHES, ["view_date"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import leader, once, or_zero, ratio, struct_of, sum_if
 from shelfpulse.functions.times import HOUR_SECONDS, hour_start, parse_event_time, seconds_between
 from shelfpulse.operators.ordered import with_running
-from shelfpulse.operators.views import VIEW, window_counts
+from shelfpulse.operators.views import VIEW
 
 LATENESS_SECONDS = 600
 HEAVY_VIEWS = 20
@@ -113,12 +113,13 @@ def heavy_viewers(views: DataFrame, min_views: int = HEAVY_VIEWS) -> DataFrame:
         )
         .where(F.col("views") >= min_views)
     )
-    return heavy.join(window_counts(views), ["window_start", "product_id"]).select(
+    everyone = views.groupBy(hour_start("event_time"), "product_id").count()
+    return heavy.join(everyone, ["window_start", "product_id"]).select(
         "window_start",
         "user_id",
         "views",
         "products",
         F.col("product_id").alias("top_product_id"),
         "top_product_views",
-        ratio("top_product_views", "view_count").alias("share_of_product"),
+        ratio("top_product_views", "count").alias("share_of_product"),
     )

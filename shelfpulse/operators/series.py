@@ -23,6 +23,12 @@ def window_axis(counts: DataFrame) -> DataFrame:
     return counts.select("window_start").distinct()
 
 
+def numbered_axis(counts: DataFrame) -> DataFrame:
+    """The axis with position, each window's number in time order, from 1."""
+    in_time = Window.orderBy("window_start")
+    return window_axis(counts).withColumn("position", F.row_number().over(in_time))
+
+
 def has_several_windows(counts: DataFrame) -> Column:
     """Whether there is anything to draw over time, as a condition for any other DataFrame."""
     return counts.agg(F.min("window_start") < F.max("window_start")).scalar()
@@ -99,11 +105,8 @@ def label_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
 
 def window_heatmap(rows: DataFrame) -> DataFrame:
     """A row per name: total_views, and cells with its views in each window of the axis."""
-    axis = window_axis(rows).select(
-        "window_start",
-        F.row_number().over(Window.orderBy("window_start")).alias("column"),
-        F.count("*").over(Window.partitionBy()).cast("int").alias("width"),
-    )
+    width = F.max("position").over(Window.partitionBy())
+    axis = numbered_axis(rows).withColumn("width", width)
     # Every row of the result is as long as the axis, which bounds the broadcast and the lists.
     sparse = (
         rows.groupBy("product_name", "window_start")
@@ -112,7 +115,7 @@ def window_heatmap(rows: DataFrame) -> DataFrame:
         .groupBy("product_name", "width")
         .agg(
             F.sum("views").alias("total_views"),
-            F.sort_array(F.collect_list(F.struct("column", "views"))).alias("known"),
+            F.sort_array(F.collect_list(F.struct("position", "views"))).alias("known"),
         )
     )
     cells = _fill_gaps(F.col("known"), F.col("width"))
@@ -152,14 +155,14 @@ def _texts(values: Sequence[str]) -> Column:
 
 
 def _fill_gaps(known: Column, width: Column) -> Column:
-    """A dense array from sorted (column, views) entries, in time linear in its width."""
+    """A dense array from sorted (position, views) entries, in time linear in its width."""
 
     def zeros(n: Column) -> Column:
         return F.array_repeat(F.lit(0).cast("long"), n)
 
     def stretch_up_to(entry: Column, index: Column) -> Column:
-        gap = entry["column"] - or_zero(F.get(known, index - 1)["column"]) - 1
+        gap = entry["position"] - or_zero(F.get(known, index - 1)["position"]) - 1
         return F.concat(zeros(gap), F.array(entry["views"]))
 
-    rest = width - F.element_at(known, -1)["column"]
+    rest = width - F.element_at(known, -1)["position"]
     return F.concat(F.flatten(F.transform(known, stretch_up_to)), zeros(rest))

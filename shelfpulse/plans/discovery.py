@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.jobs.ingest import sketch_table
+from shelfpulse.jobs.reach import DailyReach
 from shelfpulse.models import forecast, rhythms, suggestions
 from shelfpulse.operators import browsing, sketches
 from shelfpulse.operators.messages import message_views
@@ -14,9 +14,9 @@ HELD_OUT_HOURS = 72
 
 def approx_daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct products and viewers per day and trailing week, from stored daily sketches."""
-    summaries = sketch_table(spark, scratch_path(spark, "daily-sketches"))
-    summaries.upsert(sketches.daily_sketches(inputs.views(spark, tables)))
-    return sketches.reach_estimates(summaries.read())
+    reach = DailyReach(spark, scratch_path(spark, "daily-sketches"))
+    reach.add(inputs.event_log(spark, tables))
+    return reach.estimates()
 
 
 def approx_heavy_hitters(spark: SparkSession, tables: str) -> DataFrame:

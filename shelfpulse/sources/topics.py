@@ -25,6 +25,9 @@ StartPosition = str | Mapping[int, int]
 # monotonically_increasing_id numbers the rows of a task below this value.
 _ROWS_PER_TASK = 1 << 33
 
+# Left alone, the connector gives each topic partition to one task, however much of a batch it has.
+_KAFKA_DEFAULTS = {"maxRecordsPerPartition": "1000000"}
+
 
 def next_offsets(records: DataFrame) -> dict[int, int]:
     """For each topic partition, the offset after its last record."""
@@ -90,7 +93,8 @@ class KafkaTopic:
     def source_options(self, start: StartPosition) -> dict[str, str]:
         """Options of the connector. Given offsets have to name every partition."""
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": offsets}
+        position = {"subscribe": self.name, "startingOffsets": offsets}
+        return _KAFKA_DEFAULTS | self._connection() | position
 
     def stream(self, start: StartPosition = EARLIEST) -> DataFrame:
         """The records from ``start`` on."""

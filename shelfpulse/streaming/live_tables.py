@@ -21,7 +21,10 @@ from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
 
 
 class LiveTable:
-    """Hourly view counts at a location. Subclasses change what is computed, written or read."""
+    """Hourly view counts at a location. Subclasses change what is computed, written or read.
+
+    ``columns`` and ``key`` describe the stored rows. The key starts with the time to file them by.
+    """
 
     columns = schema(window_start=TIME, window_end=TIME, product_id=TEXT, view_count=LONG)
     key = COUNT_KEY

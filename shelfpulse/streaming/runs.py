@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.operators.messages import message_views
 from shelfpulse.session import is_local
-from shelfpulse.sources.paths import SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.sources.topics import EARLIEST, StartPosition, Topic
 
@@ -49,12 +48,8 @@ class StreamRun:
     def __init__(self, table: Table, options: StreamOptions, name: str = "stream"):
         self._table = table
         self._options = options
-        self._folder = table.root / "progress" / name
-        self.run_id: int = self._remembered("run_id", lambda: time.time_ns() // 1_000_000)
-
-    @property
-    def checkpoint(self) -> SharedPath:
-        return self._folder / "checkpoint"
+        self._checkpoint = table.root / "progress" / name
+        self._run_id = self._remembered("run_id", lambda: time.time_ns() // 1_000_000)
 
     def views(self, topic: Topic) -> DataFrame:
         """The views in a topic. The start position counts only the first time."""
@@ -67,7 +62,7 @@ class StreamRun:
         """Call ``write`` for each batch that the table does not hold yet."""
 
         def handle(rows: DataFrame, batch_id: int) -> None:
-            batch = Batch(self.run_id, batch_id)
+            batch = Batch(self._run_id, batch_id)
             if self._table.last_batch() == batch:
                 # The stream stopped after this write. Its state only advances if the rows are read.
                 rows.write.format("noop").mode("append").save()
@@ -81,11 +76,12 @@ class StreamRun:
                 results.writeStream.outputMode(mode)
                 .foreachBatch(handle)
                 .trigger(**self._options.trigger)
-                .start(checkpointLocation=str(self.checkpoint))
+                .start(checkpointLocation=str(self._checkpoint))
             )
 
     def _remembered(self, name: str, decide: Callable[[], Any]) -> Any:
-        path = self._folder / f"{name}.json"
+        """A value decided on the first start. Whoever resets the checkpoint resets it too."""
+        path = self._checkpoint / f"{name}.json"
         if not path.exists():
             path.create_json(decide())
         return path.read_json()

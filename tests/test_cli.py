@@ -36,7 +36,8 @@ def test_from_files_to_dashboard_and_export(run, files, tmp_path):
     run("update-catalog @/tables/catalog_updates.parquet")
 
     assert run("report").count("mug") == 2
-    assert "newest window" in run("dashboard @/dashboard --scope newest --top 5")
+    assert run("report --scope newest").count("mug") == 1
+    assert "newest window" in run("dashboard @/dashboard --scope newest --top 5 --trend mug 2")
     [exported] = Path(run("export @/csv --scope '08:00 - 09:00'").strip()).glob("*.csv")
     assert exported.read_text().splitlines()[1:] == ["08:00 - 09:00,1,mug,1"]
     assert len(list(tmp_path.glob("log/*.json"))) == 1
@@ -56,6 +57,7 @@ def test_watching_from_given_offsets(run, inbox):
     inbox.send(*[message("08:00", "early")] * 2, *[message("08:00", "later")] * 2)
     shown = run("""watch alerts @/inbox @/alerts --drain --threshold 2 --start '{"0": 1}'""")
     assert "later" in shown and "early" not in shown
+    assert run("show alerts @/alerts") == shown
 
 
 def test_a_folder_topic_takes_options(run, inbox):
@@ -82,6 +84,7 @@ def test_maintenance_commands(run, store, tmp_path):
 
     run("clean-views @/tables/shop_events.parquet @/views")
     assert len(list(tmp_path.glob("views/data/*/day=*"))) == 2
+    assert "viewers_7d" in run("reach @/tables/shop_events.parquet @/reach")
     assert "bad_json" in run("check-messages @/tables/event_messages.parquet @/faulty")
 
 

@@ -66,7 +66,14 @@ def test_a_scope_narrows_three_reports_and_each_states_its_own(filled, tmp_path)
         ("3", 5, [0, 1, 0, 4], "all windows"),
         ("mug", 18, [8, 0, 10, 0], "all windows"),
     ]
-    assert dashboard.read("windows").count() == 4
+    windows = sorted({at(time) for time, _, _ in COUNTS})
+    assert rows(dashboard.read("windows"), "position", "window_start") == [*enumerate(windows, 1)]
+
+
+def test_the_trend_can_follow_chosen_names(filled, tmp_path):
+    dashboard = Dashboard(filled, tmp_path / "out", trend_names=["unknown", "3"])
+    trend = dashboard.read("trend", dashboard.refresh())
+    assert rows(trend, "product_name", "view_count") == [("3", 1), ("3", 4)]
 
 
 @pytest.mark.parametrize("n", [2, 16])

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.times import time_literal
+from shelfpulse.jobs.reach import DailyReach
 from shelfpulse.operators import sketches
 from shelfpulse.plans import discovery, streams
 from shelfpulse.streaming.live_tables import ViewerEstimates
-from tests.support import at, rows, streamed_views, views_in
+from tests.support import at, event, log_of, rows, streamed_views, views_in
 
 MANY = 400_000
 
@@ -46,6 +47,14 @@ def test_daily_and_weekly_reach(spark, tables):
         assert all(is_close(*pair, 0.05) for pair in zip(row[2:], exact, strict=True))
 
 
+def test_a_week_is_put_together_from_days_that_were_sketched_apart(spark, tmp_path):
+    reach = DailyReach(spark, tmp_path)
+    for day, users in [("01", [1, 2]), ("07", [9]), ("07", [2, 3]), ("08", [None])]:
+        reach.add(log_of(spark, [event(f"2024-10-{day} 08:00", 1, user_id=user) for user in users]))
+    estimates = rows(reach.estimates(), "view_date", "viewers", "viewers_7d")
+    assert [row[1:] for row in estimates] == [(2, 2), (2, 3), (0, 2)]
+
+
 def test_reach_on_busy_days_ignores_repeats_and_stays_small(busy_days):
     summaries = sketches.daily_sketches(busy_days)
     estimates = ("view_date", "products", "viewers", "products_7d", "viewers_7d")

@@ -91,6 +91,7 @@ def test_a_kafka_address_becomes_connector_options(spark):
         "subscribe": "clicks",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
+        "maxRecordsPerPartition": "1000000",
     }
     offsets = topic.source_options({0: 5, 1: 9})["startingOffsets"]
     assert json.loads(offsets) == {"clicks": {"0": 5, "1": 9}}

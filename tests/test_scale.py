@@ -3,16 +3,27 @@
 import random
 import re
 from datetime import timedelta
+from functools import partial
+from threading import Timer
 from unittest.mock import Mock
 
 import pytest
 
 from shelfpulse.operators.messages import message_views
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
-from shelfpulse.plans import inputs
+from shelfpulse.plans import discovery_sql, inputs, reports_sql
 from shelfpulse.plans.directory import all_queries
 from shelfpulse.scratch import materialize, scratch_path
-from tests.support import at, csv_line, event, message, session_settings, stored, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    csv_line,
+    event,
+    message,
+    session_settings,
+    stored,
+    write_tables,
+)
 
 QUERIES = all_queries()
 ROWS = 12_000
@@ -67,6 +78,28 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_path(cluster, "step")
 
 
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("product_totals", reports_sql.PRODUCT_TOTALS),
+        ("dashboard_refresh", reports_sql.DASHBOARD_REFRESH),
+        ("browse_pagerank", discovery_sql.BROWSE_PAGERANK),
+    ],
+    ids=["ranks", "reports", "iterations"],
+)
+def test_results_survive_the_loss_of_shuffle_files(spark, like_a_cluster, awkward, name, sql):
+    executor = spark.sparkContext._jsc.sc().env()
+    forget = partial(executor.mapOutputTracker().removeOutputsOnExecutor, executor.executorId())
+    losses = [Timer(seconds, forget) for seconds in (0.4, 0.8, 1.4)]
+    for loss in losses:
+        loss.start()
+    try:
+        assert_matches_sql(QUERIES[name](spark, awkward), awkward, sql)
+    finally:
+        for loss in losses:
+            loss.join()
+
+
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory) -> str:
     """Tables in which one value of every key column has a third of the rows."""
