@@ -290,7 +290,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 @_command(_BATCHES, _STORE, *_PRESENTATION)
 def recover(spark: SparkSession, args: Namespace) -> None:
-    """Make the snapshot the sum of several runs that each counted from nothing."""
+    """Store the sum of several runs of a stream that each counted from nothing."""
     batches = _read(spark, args.batches, schemas.SINK_BATCH)
     _present(maintenance.recover_counts(Store(spark, args.store), batches), args)
 

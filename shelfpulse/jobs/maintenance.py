@@ -42,16 +42,16 @@ def merge_batches(store: Store, batches: DataFrame) -> None:
 
     Rows without a product are set aside.
     """
-    store.create_snapshot()
-    _refuse_folded_days(store, batches)
+    _open_for(store, batches)
     store.rejected_counts.upsert(batches.where(F.col("product_id").isNull()).distinct())
     store.snapshot.upsert(stamped(last_write_per_key(batches), "streamed"))
 
 
 def recover_counts(store: Store, batches: DataFrame) -> DataFrame:
-    """Make the sum of all runs' final results the snapshot, and return what had been lost."""
+    """Put the sum of all runs' final results into the snapshot, and return what had been lost."""
     recovered = materialize(sum_of_runs(batches))
-    store.snapshot.replace(stamped(recovered, "recovered"))
+    _open_for(store, recovered)
+    store.snapshot.upsert(stamped(recovered, "recovered"))
     return recovered.drop("window_end")
 
 
@@ -66,13 +66,9 @@ def backfill(
     for bound in (since, until):
         if bound and (bound.minute or bound.second or bound.microsecond):
             raise ValueError(f"{bound} is not a full hour, and half an hour cannot be recounted.")
-    recounted = materialize(
-        window_counts(logged_views(logged_between(event_log, since, until))).withColumn(
-            "product_id", F.col("product_id").cast("string")
-        )
-    )
-    store.create_snapshot()
-    _refuse_folded_days(store, recounted)
+    counts = window_counts(logged_views(logged_between(event_log, since, until)))
+    recounted = materialize(counts.withColumn("product_id", F.col("product_id").cast("string")))
+    _open_for(store, recounted)
     table = store.snapshot
     hours = materialize(recounted.select("window_start").distinct())
     days = table.read(table.compact(), table.days_of(hours))
@@ -100,8 +96,10 @@ def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
         table.replace_days(folded, folded_before=cut.isoformat())
 
 
-def _refuse_folded_days(store: Store, hourly: DataFrame) -> None:
-    """A daily row no longer says what each hour gave it, so an hour of it cannot be replaced."""
+def _open_for(store: Store, hourly: DataFrame) -> None:
+    """Make sure that the snapshot exists and can take these hourly rows."""
+    store.create_snapshot()
+    # A daily row no longer says what each hour gave it, so an hour of it cannot be replaced.
     cut = store.folded_before()
     if cut and not hourly.where(~store.is_hourly()).isEmpty():
         raise ValueError(f"Hours before {cut} are folded into days and cannot be written any more.")

@@ -39,22 +39,23 @@ def entries_for(catalog: DataFrame | None, names: Sequence[str]) -> DataFrame |
 def merge_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalog after the updates, with each product's last update_id and what happened to it.
 
-    The greatest update_id wins, even with a null or empty name. Updates without a product are
-    ignored.
+    The greatest update_id wins, even with a null or empty name. That includes the one which
+    ``catalog`` has from an earlier merge, if any, so stale updates do no harm. Updates without a
+    product are ignored.
     """
     latest = (
         updates.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.max(F.struct("update_id", "product_name")).alias("update"))
     )
-    is_updated = F.col("update").isNotNull()
-    name = F.when(is_updated, F.col("update.product_name")).otherwise(F.col("product_name"))
-    action = F.when(~is_updated, "kept").when(F.col("listed"), "replaced").otherwise("inserted")
+    listed = catalog.select("product_id", F.struct("update_id", "product_name").alias("entry"))
+    update, entry = F.col("update"), F.col("entry")
+    applies = update["update_id"] == F.greatest(update["update_id"], entry["update_id"])
+    action = F.when(entry.isNull(), "inserted").when(applies, "replaced").otherwise("kept")
     return (
-        catalog.select("product_id", "product_name", F.lit(True).alias("listed"))
-        .join(latest, "product_id", "full")
-        .withColumns({"product_name": name, "action": action})
-        .select("product_id", "product_name", "update.update_id", "action")
+        listed.join(latest, "product_id", "full")
+        .withColumns({"winner": F.when(applies, update).otherwise(entry), "action": action})
+        .select("product_id", "winner.product_name", "winner.update_id", "action")
     )
 
 

@@ -22,7 +22,12 @@ from shelfpulse.streaming.folder_counts import FolderCounts
 from shelfpulse.streaming.leaderboard import Leaderboard
 from shelfpulse.streaming.live_tables import LiveTable
 from shelfpulse.streaming.progress import ProgressLog
-from shelfpulse.streaming.replay import replay_files, replay_in_periods, replay_records
+from shelfpulse.streaming.replay import (
+    replay_by_day,
+    replay_cut_at,
+    replay_files,
+    replay_in_periods,
+)
 from shelfpulse.streaming.runs import UNTIL_DRAINED, StreamOptions
 from shelfpulse.streaming.snapshot import save_batch, start_counting
 
@@ -47,11 +52,8 @@ def stream_restart_resume(spark: SparkSession, tables: str, at: datetime = STOPP
     The store gets the first run's last batch a second time, as it does when a job goes down between
     writing a batch and marking it as done.
     """
-    is_later = F.col("received_at") >= time_literal(at)
-    replay = replay_records(inputs.records(spark, tables), is_later.cast("int"))
-    store = inputs.empty_store(spark)
-
-    replay.deliver(up_to="delivery=0")
+    replay, store = replay_cut_at(inputs.records(spark, tables), [at]), inputs.empty_store(spark)
+    replay.deliver()
     start_counting(replay.topic, store, options=UNTIL_DRAINED).awaitTermination()
     at_stop = store.counts()
     if last_batch := store.snapshot.last_batch():
@@ -91,8 +93,7 @@ def stream_late_drop_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
     Each date of arrival is one batch. A view is dropped if its hour was closed two batches before.
     """
-    replay = replay_records(inputs.records(spark, tables), F.col("received_at").cast("date"))
-    store = inputs.empty_store(spark)
+    replay, store = replay_by_day(inputs.records(spark, tables)), inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store, "update"))
     return store.counts().select(COUNT_COLUMNS)
 

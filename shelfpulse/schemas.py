@@ -81,7 +81,7 @@ SINK_BATCH = schema(
 CATALOG = schema(product_id=TEXT, product_name=TEXT)
 CATALOG_UPDATE = schema(update_id=LONG, product_id=TEXT, product_name=TEXT)
 
-# update_id and action say what the latest merge did to the row.
+# update_id is the update that the name came from; action is what the latest merge did to the row.
 MERGED_CATALOG = extended(CATALOG, update_id=LONG, action=TEXT)
 
 COUNT_KEY = ["window_start", "product_id"]

@@ -79,10 +79,12 @@ class Store:
         return F.col("window_start") >= time_literal(cut) if cut else F.lit(True)
 
     def names(self) -> DataFrame | None:
-        """The catalog's ids and names, or None if the store has no catalog."""
-        version = self.catalog.versions.latest()
-        catalog = self.catalog.read(version) if version else self._dump("product_catalog")
-        return None if catalog is None else catalog.select(schemas.CATALOG.names)
+        """The catalog's product_id, product_name and update_id, or None if there is none."""
+        if version := self.catalog.versions.latest():
+            return self.catalog.read(version).drop("action")
+        if dump := self._dump("product_catalog"):
+            return dump.selectExpr(*schemas.CATALOG.names, "bigint(NULL) AS update_id")
+        return None
 
     def _dump(self, name: str) -> DataFrame | None:
         path = self.root / f"{name}.parquet"

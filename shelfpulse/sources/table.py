@@ -85,7 +85,7 @@ class Table:
 
         changes = self._scan(version.changes, extended(self.schema, **{_WRITTEN_IN: LONG}))
         if days is not None:
-            changes = changes.where(self._day().isin(list(days)))
+            changes = changes.where(self._day().isin([F.expr(f"DATE '{day}'") for day in days]))
         rows = changes.drop(_WRITTEN_IN) if len(version.changes) == 1 else self._newest(changes)
         # Only the days that were changed need a join; the rest of the history is a plain scan.
         if changed := settled & _changed_days(version):

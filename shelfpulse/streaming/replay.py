@@ -1,13 +1,14 @@
 """Running a stream over recorded traffic, to rebuild its result or try it before it goes live."""
 
 from collections import deque
-from datetime import timedelta
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.functions.times import milliseconds_between, time_literal
+from shelfpulse.functions.times import time_literal
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.event_files import restore_files
 from shelfpulse.sources.paths import SharedPath
@@ -17,9 +18,9 @@ from shelfpulse.sources.topics import FolderTopic
 class Replay:
     """Recorded input, all of it and unchanged, that lands in a folder one delivery at a time."""
 
-    def __init__(self, waiting: SharedPath):
+    def __init__(self, waiting: SharedPath, deliveries: Iterable[str]):
         self._waiting = waiting
-        self._deliveries = deque(waiting.names())
+        self._deliveries = deque(deliveries)
         self.inbox = scratch_path(waiting.spark, "inbox")
         self.inbox.make_folder()
 
@@ -28,19 +29,18 @@ class Replay:
         """The inbox as a topic."""
         return FolderTopic(self.inbox.spark, self.inbox)
 
-    def deliver(self, up_to: str | None = None) -> bool:
-        """Let the next delivery land, if one is left and its name does not come after ``up_to``."""
-        if not self._deliveries or (up_to and self._deliveries[0] > up_to):
-            return False
+    def deliver(self) -> None:
+        """Let the next delivery land. It may be empty."""
         name = self._deliveries.popleft()
-        (self._waiting / name).move_to(self.inbox / name)
-        return True
+        if (self._waiting / name).exists():
+            (self._waiting / name).move_to(self.inbox / name)
 
     def play(self, query: StreamingQuery) -> None:
         """Feed a running stream all remaining deliveries, a batch each, and then stop it."""
         try:
             query.processAllAvailable()
-            while self.deliver():
+            while self._deliveries:
+                self.deliver()
                 catch_up(query)
         finally:
             query.stop()
@@ -53,27 +53,37 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def replay_records(records: DataFrame, delivery: Column) -> Replay:
-    """Topic records, delivered in the order of ``delivery`` as text."""
-    waiting = scratch_path(records.sparkSession, "recorded")
-    records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-    return Replay(waiting)
+def replay_by_day(records: DataFrame) -> Replay:
+    """Topic records, one delivery per date of arrival."""
+    waiting = _lay_out(records, F.col("received_at").cast("date"))
+    return Replay(waiting, waiting.names())
+
+
+def replay_cut_at(records: DataFrame, cuts: Sequence[datetime]) -> Replay:
+    """Topic records in order of arrival, with a new delivery starting at each of some times."""
+    passed = [(F.col("received_at") >= time_literal(cut)).cast("int") for cut in cuts]
+    waiting = _lay_out(records, sum(passed, F.lit(0)))
+    return Replay(waiting, (f"delivery={number}" for number in range(len(cuts) + 1)))
 
 
 def replay_in_periods(records: DataFrame, periods: int = 2) -> Replay:
     """Topic records in order of arrival, cut into periods of equal length."""
     first, last = records.agg(F.min("received_at"), F.max("received_at")).first()
-    period = F.lit(0)
-    if first != last:
-        elapsed = milliseconds_between(time_literal(first), F.col("received_at"))
-        span = (last - first) / timedelta(milliseconds=1)
-        period = F.least(F.floor(elapsed * periods / span), F.lit(periods - 1))
-    return replay_records(records, F.format_string("%06d", period))
+    if first is None:
+        return replay_cut_at(records, [])
+    return replay_cut_at(records, [first + (last - first) * n / periods for n in range(1, periods)])
 
 
 def replay_files(*archives: DataFrame) -> Replay:
     """Archived CSV files, one delivery per archive."""
     waiting = scratch_path(archives[0].sparkSession, "recorded")
-    for number, archive in enumerate(archives):
-        restore_files(archive, waiting / f"{number:06d}")
-    return Replay(waiting)
+    names = [f"archive-{number}" for number in range(len(archives))]
+    for name, archive in zip(names, archives):
+        restore_files(archive, waiting / name)
+    return Replay(waiting, names)
+
+
+def _lay_out(records: DataFrame, delivery: Column) -> SharedPath:
+    waiting = scratch_path(records.sparkSession, "recorded")
+    records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+    return waiting

@@ -69,10 +69,16 @@ def test_catalog_updates_create_the_catalog_and_can_be_repeated(spark, store):
     assert store.names() is None
     for _ in range(2):
         maintenance.update_catalog(store, frame(spark, updates, CATALOG_UPDATE))
-        assert rows(store.names()) == [("1", None), ("2", "lamp")]
+        assert rows(store.names()) == [("1", None, 3), ("2", "lamp", 1)]
         assert rows(store.rejected_updates.read()) == [(4, None, "lost")]
 
 
+def test_a_stale_update_does_not_undo_a_newer_name(spark, store):
+    for update in [(5, "1", "new"), (6, "2", "other"), (4, "1", "old")]:
+        maintenance.update_catalog(store, frame(spark, [update], CATALOG_UPDATE))
+    assert rows(store.catalog.read()) == [("1", "new", 5, "kept"), ("2", "other", 6, "kept")]
+
+
 def test_merging_stamps_only_what_it_writes(spark, store):
     fill(store, ("08:00", "1", 9), ("08:00", "2", 9))
     batches = batches_of(
@@ -88,13 +94,14 @@ def test_merging_stamps_only_what_it_writes(spark, store):
     assert datetime.fromisoformat(stamps["2"]) < started <= datetime.fromisoformat(stamps["1"])
 
 
-def test_recovery_stores_the_sum_of_all_runs(spark, store):
+def test_recovery_stores_the_sum_of_all_runs_and_keeps_other_hours(spark, store):
     batches = batches_of(
         spark, (1, 0, "08:00", "1", 1), (1, 1, "08:00", "1", 4), (2, 0, "08:00", "1", 2)
     )
+    fill(store, ("07:00", "1", 9), ("08:00", "1", 2))
     losses = maintenance.recover_counts(store, batches)
     assert rows(losses, "surviving_views", "lost_views") == [(2, 4)]
-    assert counts_in(store) == [("08:00", "1", 6)]
+    assert counts_in(store) == [("07:00", "1", 9), ("08:00", "1", 6)]
 
 
 def test_a_backfill_replaces_whole_hours_within_its_bounds(spark, store):

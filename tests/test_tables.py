@@ -102,6 +102,12 @@ def test_upserts_behave_like_a_dictionary_through_compaction(spark, table):
     assert rows(table.read(days=[day]), "time", "name") == [k for k in keys if k[0].date() == day]
 
 
+def test_a_day_from_a_broken_clock_is_a_day_like_any_other(spark, table):
+    ancient = (at("0001-01-01 00:00"), "a", 1)
+    table.upsert(frame(spark, [ancient, (at("08:00"), "a", 2)], COLUMNS))
+    assert rows(table.read(table.compact(), days=[ancient[0].date()])) == [ancient]
+
+
 def test_reading_an_upsert_shuffles_no_other_day(spark, like_a_cluster, table, named, shuffles):
     history = [(at("2024-09-30 08:00"), str(name), 0) for name in range(100)]
     table.replace_days(frame(spark, history, COLUMNS).union(named(a=1, b=1)), gather=False)
