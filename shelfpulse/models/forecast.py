@@ -2,13 +2,15 @@
 
 A product is expected to get its usual views for that hour of the day. Part of any surprise in the
 hours just before, such as a promotion, carries over; how much is fitted by least squares.
+
+Hours are numbered since 1970 here. A product has at most one row per hour, however popular it is.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import sum_if
+from shelfpulse.functions.columns import or_zero, sum_if
 from shelfpulse.functions.times import DAY_HOURS, from_hour_number
 from shelfpulse.operators.movement import numbered_hour_counts
 from shelfpulse.scratch import materialize
@@ -19,35 +21,21 @@ LAGS = (1, 2)
 _RHYTHM_PRIOR_VIEWS = 100
 
 
+def running_hour(views: DataFrame) -> DataFrame:
+    """Every known product's views so far in the log's newest hour, and those expected in all."""
+    hourly, whole = _whole_hours(views)
+    predictions = _predict(hourly, whole, range(whole.stop, whole.stop + 1))
+    return predictions.withColumnRenamed("actual_views", "views_so_far")
+
+
 def backtest(views: DataFrame, test_hours: int = DAY_HOURS) -> DataFrame:
     """Actual and predicted views of every known product in the last ``test_hours`` whole hours.
 
     The model is fitted on the hours before them, and each prediction sees only earlier hours.
     """
-    hourly = materialize(numbered_hour_counts(views))
-    first, newest = (bound or 0 for bound in hourly.agg(F.min("hour"), F.max("hour")).first())
-    test_start = newest - test_hours
-    hour = F.col("hour")
-
-    training = hourly.where(hour < test_start)
-    usual = materialize(usual_views(training, range(first, test_start)))
-    examples = _with_history(training).where(hour.between(first + max(LAGS), test_start - 1))
-    carry_over = fit_carry_over(examples.join(usual, "product_id"))
-
-    recent = _with_history(hourly.where(hour >= test_start - max(LAGS)))
-    carried = sum(weight * _surprise(lag) for lag, weight in carry_over.items())
-    return (
-        usual.withColumn("hour", F.explode(F.sequence(F.lit(test_start), F.lit(newest - 1))))
-        .select("product_id", "hour", *_usual_columns())
-        .join(recent, ["product_id", "hour"], "left")
-        .fillna(0)
-        .select(
-            from_hour_number(hour).alias("window_start"),
-            "product_id",
-            F.col("views_0").alias("actual_views"),
-            F.greatest(F.col("usual_0") + carried, F.lit(0.0)).alias("predicted_views"),
-        )
-    )
+    hourly, whole = _whole_hours(views)
+    cut = whole.stop - test_hours
+    return _predict(hourly, range(whole.start, cut), range(cut, whole.stop))
 
 
 def usual_views(hourly: DataFrame, hours: range) -> DataFrame:
@@ -71,35 +59,67 @@ def usual_views(hourly: DataFrame, hours: range) -> DataFrame:
     )
 
 
-def fit_carry_over(examples: DataFrame) -> dict[int, float]:
+def fit_carry_over(hourly: DataFrame, usual: DataFrame, hours: range) -> dict[int, float]:
     """For each lag, the part of that hour's surprise that shows again now.
 
     Only hours that follow a view take part, so the empty hours of rarely viewed products are never
     spelled out. Spark sums the normal equations; what is left to solve has one row per lag.
     """
-    follows_a_view = sum(F.col(f"views_{lag}") for lag in LAGS) > 0
-    products = [F.sum(_surprise(row) * _surprise(lag)) for row in LAGS for lag in (0, *LAGS)]
-    sums = examples.select("*", *_usual_columns()).where(follows_a_view).agg(*products).first()
+    in_time = Window.partitionBy("product_id").orderBy("hour")
+    seen_from_next_hour = {
+        f"views_{lag}": or_zero(F.sum("views").over(in_time.rangeBetween(1 - lag, 1 - lag)))
+        for lag in (0, *LAGS)
+    }
+    sums = (
+        hourly.withColumns(seen_from_next_hour)
+        .withColumn("hour", F.col("hour") + 1)
+        .where(F.col("hour").between(hours.start + max(LAGS), hours.stop - 1))
+        .join(usual, "product_id")
+        .agg(*(F.sum(_surprise(row) * _surprise(lag)) for row in LAGS for lag in (0, *LAGS)))
+        .first()
+    )
     system = np.array([value or 0.0 for value in sums]).reshape(len(LAGS), -1)
     weights = np.linalg.lstsq(system[:, 1:], system[:, 0], rcond=None)[0]
     return dict(zip(LAGS, weights.tolist()))
 
 
-def _with_history(hourly: DataFrame) -> DataFrame:
-    """product_id, hour and views_<lag>, the views that many hours earlier, where any is above 0."""
-    lags = (0, *LAGS)
+def _whole_hours(views: DataFrame) -> tuple[DataFrame, range]:
+    """The hourly counts, and the hours of the log but for the newest, which is still running."""
+    hourly = materialize(numbered_hour_counts(views))
+    first, newest = hourly.agg(F.min("hour"), F.max("hour")).first()
+    return hourly, range(first or 0, newest or 0)
+
+
+def _predict(hourly: DataFrame, learn_from: range, wanted: range) -> DataFrame:
+    hour = F.col("hour")
+    training = hourly.where(hour < learn_from.stop)
+    usual = materialize(usual_views(training, learn_from))
+    carry_over = fit_carry_over(training, usual, learn_from)
+    carried = sum(weight * _surprise(lag) for lag, weight in carry_over.items())
+
+    # Products are joined as one row each, and only then spelled out by hour.
+    recent = (
+        hourly.where(hour >= wanted.start - max(LAGS))
+        .groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(hour, "views"))).alias("recent"))
+    )
+    earlier = {f"views_{n}": or_zero(F.try_element_at("recent", hour - n)) for n in (0, *LAGS)}
     return (
-        hourly.withColumn("lag", F.explode(F.lit(list(lags))))
-        .groupBy("product_id", (F.col("hour") + F.col("lag")).alias("hour"))
-        .agg(*(sum_if(f"lag = {lag}", "views").alias(f"views_{lag}") for lag in lags))
+        usual.join(recent, "product_id", "left")
+        .withColumn("hour", F.explode(F.sequence(F.lit(wanted.start), F.lit(wanted.stop - 1))))
+        .withColumns(earlier)
+        .select(
+            from_hour_number(hour).alias("window_start"),
+            "product_id",
+            F.col("views_0").alias("actual_views"),
+            F.greatest(F.expr(_usual(0)) + carried, F.lit(0.0)).alias("predicted_views"),
+        )
     )
 
 
-def _usual_columns() -> list[Column]:
-    return [
-        F.expr(f"rhythm[pmod(hour - {lag}, {DAY_HOURS})] AS usual_{lag}") for lag in (0, *LAGS)
-    ]
+def _usual(lag: int) -> str:
+    return f"rhythm[pmod(hour - {lag}, {DAY_HOURS})]"
 
 
 def _surprise(lag: int) -> Column:
-    return F.expr(f"views_{lag} - usual_{lag}")
+    return F.expr(f"views_{lag} - {_usual(lag)}")

@@ -62,6 +62,11 @@ def forecast_next_hour_views(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.backtest(inputs.views(spark, tables))
 
 
+def forecast_running_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """The forecast put to use: each product's expected views in the hour that is still running."""
+    return forecast.running_hour(inputs.views(spark, tables))
+
+
 def daily_rhythm_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Products clustered by the time of day at which they are viewed, to time promotions.
 

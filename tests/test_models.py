@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.times import time_literal
 from shelfpulse.models import forecast, rhythms, suggestions
 from shelfpulse.plans import discovery, inputs
+from tests.awkward_tables import PRODUCTS
 from tests.support import assert_same_rows, event, rows, views_in, views_of
 
 HOUR = timedelta(hours=1)
@@ -48,6 +49,14 @@ def test_a_prediction_ignores_its_own_and_later_hours(spark, data_dir):
     assert max(abs(a[2] - b[2]) for a, b in zip(with_surge, predictions)) > 0.01
 
 
+def test_the_running_hour_is_forecast_as_a_backtest_would_an_hour_later(spark, tables):
+    views = inputs.views(spark, tables)
+    an_hour_later = views_of(spark, [event(views_in(tables).event_time.max() + HOUR, 1)])
+    expected = rows(forecast.backtest(views.union(an_hour_later), test_hours=1))
+    assert expected
+    assert_same_rows(rows(discovery.forecast_running_hour(spark, tables)), expected)
+
+
 def test_rhythm_clusters_are_tighter_than_one_cluster(spark, tables):
     views = views_in(tables)
     by_hour = pd.crosstab(views.product_id, views.event_time.dt.hour)
@@ -97,6 +106,13 @@ def test_suggestions_are_new_to_the_user_and_beat_bestsellers(spark, tables):
         assert hits > baseline_hits
 
 
+def test_checking_only_the_heads_of_shelves_misses_nothing(spark, awkward):
+    views = inputs.views(spark, awkward)
+    every_candidate = suggestions.suggest(views, n=len(PRODUCTS))
+    best = suggestions.suggest(views, n=3)
+    assert_same_rows(rows(best), rows(every_candidate.where("rank <= 3")))
+
+
 def test_training_views_lie_before_the_held_out_hours(spark):
     log = [
         event("07:59:59", 1, user_id=1),
