@@ -12,7 +12,6 @@ from shelfpulse.functions.times import window_label
 from shelfpulse.operators.catalog import with_names
 from shelfpulse.operators.ordered import with_position, with_running
 from shelfpulse.operators.ranking import TOP_N, best_first, top, top_per_group
-from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 
 # Shown in place of a text that an empty report does not have.
 NOTHING = "—"
@@ -183,9 +182,7 @@ def window_list(counts: DataFrame) -> DataFrame:
     )
 
 
-def numbered_detail(
-    counts: DataFrame, catalog: DataFrame | None, scope: Scope = ALL_WINDOWS
-) -> DataFrame:
-    """The detail table of one window or all, its rows numbered in reading order."""
-    rows = report_rows(scope.apply(counts), catalog).select("window_start", *DETAIL_COLUMNS)
+def numbered_detail(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """The detail table, its rows numbered in reading order."""
+    rows = report_rows(counts, catalog).select("window_start", *DETAIL_COLUMNS)
     return with_position(rows, reading_order(), "row_no").select("row_no", *rows.columns)

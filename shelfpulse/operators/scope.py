@@ -1,6 +1,7 @@
 """The windows that a report covers."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -44,11 +45,11 @@ class Scope:
         """How a report states this scope."""
         return _CAPTIONS.get(self.choice, f"window {self.choice}")
 
-    def days_among(self, days: list[date]) -> list[date] | None:
-        """Which of these sorted days the scope reaches into, or None if it may be any."""
+    def day(self, find_newest_day: Callable[[], date | None]) -> date | None:
+        """The one day that holds the whole scope, or None if any day may hold some of it."""
         if self.choice == "all" or _LABEL.fullmatch(self.choice):
             return None
-        return days[-1:] if self.choice in _CAPTIONS else [utc_time(self.choice).date()]
+        return find_newest_day() if self.choice in _CAPTIONS else utc_time(self.choice).date()
 
     def apply(self, counts: DataFrame) -> DataFrame:
         """The counts that lie within the scope."""

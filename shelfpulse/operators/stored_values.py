@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import once, or_zero, struct_of
 from shelfpulse.functions.numbers import DecimalText
 from shelfpulse.functions.times import parse_window_time
+from shelfpulse.operators.scope import Scope
 
 _EDGES = ("window_start", "window_end")
 
@@ -21,6 +22,14 @@ def typed_counts(untyped: DataFrame) -> DataFrame:
     )
 
 
+def typed_counts_within(untyped: DataFrame, scope: Scope) -> DataFrame:
+    """The ``typed_counts`` of a scope. Other days are skipped by their text, during the scan."""
+    counts = typed_counts(untyped)
+    if day := scope.day(lambda: counts.agg(F.max("window_start").cast("date")).first()[0]):
+        counts = typed_counts(untyped.where(F.col("window_start").startswith(day.isoformat())))
+    return scope.apply(counts)
+
+
 def value_faults(untyped: DataFrame) -> DataFrame:
     """The rows that ``typed_counts`` drops or alters, or whose count is negative, with flags."""
     start, end = map(parse_window_time, _EDGES)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import once
@@ -41,24 +41,30 @@ def logged_between(log: DataFrame, since: datetime | None, until: datetime | Non
     return log
 
 
-def window_counts(views: DataFrame, width: str = "1 hour", slide: str | None = None) -> DataFrame:
+def window_counts(views: DataFrame, width: str = "1 hour") -> DataFrame:
     """window_start, window_end, product_id and view_count, for pairs that have a view.
 
     Each task counts before the shuffle, so a product with most of the traffic costs no more than
     any other.
     """
-    return (
-        views.groupBy(F.window("event_time", width, slide), "product_id")
-        .agg(F.count("*").alias("view_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "product_id",
-            "view_count",
-        )
-    )
+    return _per_window(views, F.window("event_time", width), F.count("*"))
+
+
+def sliding_sums(counts: DataFrame, width: str, step: str) -> DataFrame:
+    """``window_counts`` that are one ``step`` wide, added up to windows that slide by that step."""
+    return _per_window(counts, F.window("window_start", width, step), F.sum("view_count"))
 
 
 def with_view_date(views: DataFrame) -> DataFrame:
     """Add view_date, the UTC date of each view."""
     return views.withColumn("view_date", F.col("event_time").cast("date"))
+
+
+def _per_window(rows: DataFrame, window: Column, views: Column) -> DataFrame:
+    return (
+        rows.groupBy(window, "product_id")
+        .agg(views.alias("view_count"))
+        .selectExpr(
+            "window.start AS window_start", "window.end AS window_end", "product_id", "view_count"
+        )
+    )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators.stored_values import typed_counts
+from shelfpulse.operators.scope import ALL_WINDOWS, Scope
+from shelfpulse.operators.stored_values import typed_counts_within
 from shelfpulse.operators.views import logged_views
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.event_files import restore_files
@@ -29,8 +30,8 @@ def recorded_topic(spark: SparkSession, tables: str) -> FolderTopic:
     return FolderTopic(spark, table_path(tables, "event_messages"))
 
 
-def counts(spark: SparkSession, tables: str) -> DataFrame:
-    return typed_counts(read_table(spark, tables, "view_snapshot"))
+def counts(spark: SparkSession, tables: str, scope: Scope = ALL_WINDOWS) -> DataFrame:
+    return typed_counts_within(read_table(spark, tables, "view_snapshot"), scope)
 
 
 def catalog(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfpulse.jobs.dashboard import Dashboard, load_report
 from shelfpulse.jobs.export import DetailExport
 from shelfpulse.operators import reports, series
 from shelfpulse.operators.catalog import with_names
-from shelfpulse.operators.scope import NEWEST_DAY, NEWEST_WINDOW, Scope
+from shelfpulse.operators.scope import ALL_WINDOWS, NEWEST_DAY, NEWEST_WINDOW, Scope
 from shelfpulse.plans import inputs
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.store import Store
@@ -127,8 +127,8 @@ def window_options(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def window_detail(spark: SparkSession, tables: str, scope: Scope = NEWEST_WINDOW) -> DataFrame:
-    """The numbered detail table of one window, by default the newest."""
-    return reports.numbered_detail(*_counts_and_catalog(spark, tables), scope)
+    """The numbered detail table of a scope, by default the newest window."""
+    return reports.numbered_detail(*_counts_and_catalog(spark, tables, scope))
 
 
 def trend_series_top(spark: SparkSession, tables: str) -> DataFrame:
@@ -161,9 +161,10 @@ def heatmap_all_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def heatmap_newest_day(spark: SparkSession, tables: str) -> DataFrame:
     """The newest day's heatmap as it is drawn: a column per window so far, headed by its label."""
-    counts, catalog = _counts_and_catalog(spark, tables)
-    return series.label_heatmap(NEWEST_DAY.apply(counts), catalog)
+    return series.label_heatmap(*_counts_and_catalog(spark, tables, NEWEST_DAY))
 
 
-def _counts_and_catalog(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.counts(spark, tables), inputs.catalog(spark, tables)
+def _counts_and_catalog(
+    spark: SparkSession, tables: str, scope: Scope = ALL_WINDOWS
+) -> tuple[DataFrame, DataFrame]:
+    return inputs.counts(spark, tables, scope), inputs.catalog(spark, tables)

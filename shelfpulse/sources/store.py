@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfpulse import schemas
 from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
-from shelfpulse.operators.stored_values import typed_counts
+from shelfpulse.operators.stored_values import typed_counts, typed_counts_within
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
 from shelfpulse.sources.versions import KEPT_VERSIONS, Version
@@ -63,9 +63,10 @@ class Store:
         """
         version = version or self.snapshot.versions.latest()
         if not version and (dump := self._dump("view_snapshot")):
-            return scope.apply(typed_counts(dump))
-        days = version and scope.days_among(self.snapshot.days(version))
-        rows = self.snapshot.read(version, days)
+            return typed_counts_within(dump, scope)
+        version = version or Version(0)
+        day = scope.day(lambda: max(self.snapshot.days(version), default=None))
+        rows = self.snapshot.read(version, [day] if day else None)
         return scope.apply(rows.select(*schemas.COUNT_COLUMNS, "updated_at"))
 
     def folded_before(self) -> date | None:

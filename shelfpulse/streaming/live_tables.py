@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.operators.engagement import user_activity, visits
 from shelfpulse.operators.ordered import with_position
 from shelfpulse.operators.reports import busiest_first
-from shelfpulse.operators.views import window_counts
+from shelfpulse.operators.views import sliding_sums, window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
@@ -85,10 +85,19 @@ class ConsoleRanking(LiveTable):
 
 
 class SlidingCounts(LiveTable):
-    """Views over the past hour every ten minutes, so that no burst is cut in two by the clock."""
+    """Views over the past hour every ten minutes, so that no burst is cut in two by the clock.
+
+    Sliding windows in the stream would put every view into the state and into each write six times.
+    The stream keeps one count per ten minutes instead, and reading adds six of them up.
+    """
+
+    _WIDTH, _STEP = "1 hour", "10 minutes"
 
     def compute(self, views: DataFrame) -> DataFrame:
-        return window_counts(views, slide="10 minutes")
+        return window_counts(views, self._STEP)
+
+    def read(self) -> DataFrame:
+        return sliding_sums(self.table.read(), self._WIDTH, self._STEP)
 
 
 class DistinctCounts(LiveTable):

@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, all of them made up for the tests, and comparing results."""
 
 import json
 import math

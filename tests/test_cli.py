@@ -1,4 +1,4 @@
-"""The commands, run the way the README strings them together."""
+"""The commands, run the way the README strings them together, on input made up for them."""
 
 import shlex
 from pathlib import Path

@@ -1,4 +1,7 @@
-"""The main stream: lateness in each mode, restarts, start positions and the progress log."""
+"""The main stream: lateness in each mode, restarts, start positions and the progress log.
+
+All messages, the broken ones too, are made up for the tests.
+"""
 
 import logging
 

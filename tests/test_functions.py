@@ -1,4 +1,7 @@
-"""Strict parsing of times and numbers, and time arithmetic that ignores the session's zone."""
+"""Strict parsing of times and numbers, and time arithmetic that ignores the session's zone.
+
+The malformed values are made up for the tests.
+"""
 
 import random
 from datetime import UTC

@@ -1,4 +1,7 @@
-"""The streams that keep a table of their own, across batch boundaries and restarts."""
+"""The streams that keep a table of their own, across batch boundaries and restarts.
+
+All messages and files, the damaged ones too, are made up for the tests.
+"""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +11,13 @@ from shelfpulse.sources.table import Table
 from shelfpulse.streaming.alerts import ViewAlerts
 from shelfpulse.streaming.folder_counts import FolderCounts
 from shelfpulse.streaming.leaderboard import Leaderboard
-from shelfpulse.streaming.live_tables import ConsoleRanking, DistinctCounts, UserVisits
+from shelfpulse.streaming.live_tables import (
+    ConsoleRanking,
+    DistinctCounts,
+    SlidingCounts,
+    UserVisits,
+    ViewerEstimates,
+)
 from shelfpulse.streaming.runs import UNTIL_DRAINED
 from tests.support import at, crash_after, csv_line, damaged_file, frame, message, rows, sound_file
 
@@ -48,12 +57,14 @@ def test_a_message_counts_once_however_late_its_copy_comes(spark, inbox, tmp_pat
     assert rows(counts.read(), "view_count") == [(1,), (3,)]
 
 
-@pytest.mark.parametrize("kind", [DistinctCounts, Leaderboard, UserVisits])
+@pytest.mark.parametrize(
+    "kind", [DistinctCounts, Leaderboard, SlidingCounts, UserVisits, ViewerEstimates]
+)
 def test_a_lateness_limit_lets_the_state_shrink(spark, inbox, tmp_path, kind):
     limited, reread = (kind(spark, tmp_path / name) for name in ("limited", "reread"))
     morning = [message("08:00", product) for product in range(20)]
     query = limited.start(inbox.topic, lateness_seconds=600)
-    inbox.play(query, [*morning, message("20:00", 1)], [message("20:01", 1)])
+    inbox.play(query, [*morning, message("20:00", 1)], [message("20:01", 1, user_id=2)])
     reread.start(inbox.topic, UNTIL_DRAINED).awaitTermination()
 
     assert rows(limited.read()) == rows(reread.read())

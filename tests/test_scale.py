@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from shelfpulse.operators.messages import message_views
+from shelfpulse.operators.scope import NEWEST_WINDOW
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
 from shelfpulse.plans import discovery_sql, inputs, reports_sql
 from shelfpulse.plans.directory import all_queries
@@ -54,6 +55,11 @@ def test_each_message_and_line_is_parsed_once(spark, awkward, plan_of):
     assert plan_of(QUERIES["file_ingest_counts"](spark, awkward)).count("from_csv") == 1
 
 
+def test_a_scope_reaches_the_scan_of_a_dump(spark, awkward, plan_of):
+    plan = plan_of(inputs.counts(spark, awkward, NEWEST_WINDOW))
+    assert "StringStartsWith(window_start,2024-03-10)" in plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_products"](spark, awkward))
     assert "row_number(), 8, Partial" in plan_of(QUERIES["top_products_per_window"](spark, awkward))
