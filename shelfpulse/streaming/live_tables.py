@@ -1,7 +1,6 @@
 """Streams that keep a table of their own current.
 
-Each combines views inside its tasks before the shuffle and upserts only the rows that a batch
-changed.
+None sends all views of a hot key to one task, and each upserts only the rows that a batch changed.
 """
 
 from pyspark.sql import DataFrame, Row, SparkSession

@@ -57,6 +57,22 @@ def test_a_message_counts_once_however_late_its_copy_comes(spark, inbox, tmp_pat
     assert rows(counts.read(), "view_count") == [(1,), (3,)]
 
 
+def test_distinct_views_are_remembered_across_a_crash(spark, inbox, tmp_path):
+    def run() -> list[tuple]:
+        counts = DistinctCounts(spark, tmp_path / "counts")
+        counts.start(inbox.topic, UNTIL_DRAINED).awaitTermination()
+        return rows(counts.read(), "view_count")
+
+    first, second, third = (message("08:00", 1, user) for user in range(3))
+    inbox.send(first)
+    assert run() == [(1,)]
+    inbox.send(first, second, second)
+    with crash_after(Table, "upsert"), pytest.raises(StreamingQueryException):
+        run()
+    inbox.send(first, second, third)
+    assert run() == [(3,)]
+
+
 @pytest.mark.parametrize(
     "kind", [DistinctCounts, Leaderboard, SlidingCounts, UserVisits, ViewerEstimates]
 )

@@ -108,7 +108,7 @@ def test_results_survive_the_loss_of_shuffle_files(spark, like_a_cluster, awkwar
 
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory) -> str:
-    """Tables in which one value of every key column has a third of the rows."""
+    """Tables in which one value of every key, and one group of copies, has a third of the rows."""
     dice = random.Random(8)
 
     def hot(choices: int) -> int:
@@ -126,12 +126,12 @@ def lopsided(tmp_path_factory) -> str:
         return event(time(), hot(ROWS), kind, user_id=user, user_session=f"s{user}", **shelf)
 
     numbers = range(ROWS)
+    messages = [message(time(), hot(ROWS), hot(3000)) for _ in numbers]
+    messages += messages[:1] * (ROWS // 2)
     return write_tables(
         tmp_path_factory.mktemp("lopsided"),
         shop_events=[logged() for _ in numbers] + [logged() | {"event_type": "view"}] * (ROWS // 2),
-        event_messages=[
-            (n, hot(9), time(), message(time(), hot(ROWS), hot(3000))) for n in numbers
-        ],
+        event_messages=[(n, hot(9), time(), value) for n, value in enumerate(messages)],
         export_lines=[(f"{hot(99)}.csv", n, csv_line(time(), hot(ROWS))) for n in numbers],
         view_snapshot=[stored(str(hour()), str(n), hot(3)) for n in numbers],
         sink_batches=[(hot(3), -hot(9), *[hour()] * 2, str(n), 1) for n in numbers],
@@ -158,6 +158,7 @@ def lopsided(tmp_path_factory) -> str:
         "snapshot_reconcile",
         "snapshot_version_changes",
         "catalog_upsert",
+        "stream_dedup_counts",
         "stream_view_alerts",
         "stream_user_visits",
         "co_viewed_products",
