@@ -118,12 +118,19 @@ class VersionedFolder:
         kept = [self._read(name) for name in names[-self._keep :]]
         if not kept:
             return []
-        in_use = {_draft_of(folder) for version in kept for folder in version.folders}
+        in_use = {folder for version in kept for folder in version.folders}
+        drafts_in_use = {_draft_of(folder) for folder in in_use}
         being_written = f"{kept[-1].number + 1:010d}"
-        unused = [name for name in self.data.names() if name not in in_use and name < being_written]
-        return [str(self._records / name) for name in names[: -self._keep]] + [
-            str(self.data / name) for name in unused
-        ]
+        unused = [self._records / name for name in names[: -self._keep]]
+        for draft in self.data.names():
+            if draft in in_use or draft >= being_written:
+                continue
+            if draft in drafts_in_use:
+                parts = (f"{draft}/{part}" for part in (self.data / draft).names())
+                unused += [self.data / part for part in parts if part not in in_use]
+            else:
+                unused.append(self.data / draft)
+        return [str(path) for path in unused]
 
     def _require(self, version: Version | None) -> None:
         if version and not self._record(version).exists():

@@ -140,6 +140,21 @@ def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table, name
     ]
 
 
+def test_a_replaced_day_goes_without_its_neighbours(spark, table, named, tmp_path):
+    next_day = frame(spark, [(at("2024-10-02 08:00"), "b", 1)], COLUMNS)
+    replaced = table.replace_days(named(a=1).union(next_day)).parts["2024-10-01"]
+    inherited = shutil.copytree(tmp_path / "table", tmp_path / "inherited")
+    successor = table_at(spark, inherited)
+    for writer in (table, successor):
+        for value in (2, 3):
+            writer.replace_days(named(a=value))
+        assert content(writer) == {"a": 3, "b": 1}
+
+    assert not (table.versions.data / replaced).exists()
+    assert table.versions.leftovers() == []
+    assert successor.versions.leftovers()[1:] == [str(inherited / "data" / replaced)]
+
+
 def test_a_second_writer_cannot_take_the_same_version(table):
     table.create()
     with pytest.raises(FileExistsError):
