@@ -83,7 +83,6 @@ def _beside_spans(docs: DataFrame, width: int, max_anchor_bytes: int) -> DataFra
         raise ValueError("min_bytes must be positive")
     texts = docs.select(document_key(), "text").where(F.octet_length("text") >= width)
     schema = texts.select("key").schema.toDDL() + ", start bigint, anchor bigint, content binary"
-    span = F.expr("named_struct('start', start + first, 'end', start + last)")
     with workspace(docs.sparkSession) as save:
         stretches = save(
             texts.withColumn("owner", F.xxhash64("key"))
@@ -91,13 +90,8 @@ def _beside_spans(docs: DataFrame, width: int, max_anchor_bytes: int) -> DataFra
             .mapInArrow(partial(_stretch_batches, width=width), schema)
         )
         covered = save(_covered_ranges(stretches, width, max_anchor_bytes, save))
-        spans = saved(
-            stretches.select("key", "start", _digest("content").alias("stretch"))
-            .join(covered, "stretch")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-            .withColumn("spans", F.arrow_udf(_merged_spans, _SPANS)("spans"))
-        )
+        placed = stretches.withColumn("stretch", _digest("content")).join(covered, "stretch")
+        spans = saved(_spans_per(placed, "key", "start + first", "start + last"))
     rows = wrapped(docs, document_key()).join(spans, "key", "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -256,11 +250,19 @@ def _by_digest(stretches: DataFrame, width: int, save: Save) -> DataFrame:
     repeated = save(
         windows.groupBy("window").agg(F.sum("copies").alias("seen")).where(F.col("seen") > 1)
     )
-    return windows.join(repeated, "window", "left_semi").select(
-        "stretch", "first", (F.col("first") + width).alias("last")
+    found = windows.join(repeated, "window", "left_semi")
+    return _spans_per(found, "stretch", "first", f"first + {width}").select(
+        "stretch", F.inline("spans").alias("first", "last")
     )
 
 
+def _spans_per(ranges: DataFrame, owner: str, start: str, end: str) -> DataFrame:
+    """For each value of ``owner``, the maximal spans that its ranges cover."""
+    span = F.expr(f"named_struct('start', bigint({start}), 'end', bigint({end}))")
+    gathered = ranges.groupBy(owner).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return gathered.withColumn("spans", F.arrow_udf(_merged_spans, _SPANS)("spans"))
+
+
 def _digest(content: Column | str) -> Column:
     return F.unhex(F.sha2(content, 256))
 
