@@ -4,15 +4,15 @@ The rows of each source are shuffled by a seed and ranked. Row r of n gets a pla
 one common line, which spreads every source evenly over it. Any stretch of the line, and so every
 shard and every part of a shard, then holds each source in proportion.
 
-Only DataFrame functions are used. Both rankings are range-partitioned, so no source, however large,
-passes through one task.
+Only DataFrame functions are used. Both rankings are range-partitioned and the sources' sizes are
+joined in salted lanes, so no source, however large, passes through one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.documents import unwrapped, wrapped
-from shelfpulse.llm.steps import saved
+from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ordered import with_position
 
 
@@ -34,14 +34,12 @@ def with_shards(rows: DataFrame, shards: int, seed: int = 0, source: str = "sour
         F.col("doc_id"),
     )
     ranked = with_position(drawn, ["stratum", "draw", "doc_id"], "rank")
-    strata = saved(
-        ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-    )
-    total = strata.agg(F.sum("size")).first()[0] or 1
+    total = max(ranked.count(), 1)
+    sized = with_group_totals(ranked, "stratum", "rank", {"size": F.lit(1)}, {"first": "rank"})
     # Each source has a phase of its own; otherwise all the tiny ones would meet in the middle.
     phase = F.xxhash64(F.lit(seed), "stratum") / 2.0**64 + 0.5
     place = (F.col("rank") - F.col("first") + phase) / F.col("size")
-    placed = ranked.join(strata, "stratum").select("document", "rank", place.alias("place"))
+    placed = sized.select("document", "rank", place.alias("place"))
     lined_up = with_position(placed, ["place", "rank"], "position")
     cut = lined_up.withColumn("shard", F.expr(f"(position - 1) * {shards} div {total}"))
     slot = F.expr(f"position - 1 - (shard * {total} + {shards - 1}) div {shards}")
