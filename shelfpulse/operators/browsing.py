@@ -41,8 +41,9 @@ def product_families(
     """
     # A stand-in with fewer sessions overlaps at least as much, so every link that it replaces is
     # bridged by links through it and the families stay the same.
-    pairs = co_view_pairs(views, min_shared, 1, ["sessions", "product_id"], short_session)
-    links = pairs.where(F.col("overlap") >= min_overlap).select("product_id", "other_product_id")
+    rarest_first = ["sessions", "product_id"]
+    pairs = co_view_pairs(views, min_shared, 1, rarest_first, short_session, min_overlap)
+    links = pairs.select("product_id", "other_product_id")
     members = materialize(
         views.groupBy("product_id")
         .agg(F.count("*").alias("views"))

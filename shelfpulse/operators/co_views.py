@@ -12,10 +12,11 @@ Two facts limit the proposals. Put each product's long sessions in order, longes
 those up to a given one its *trail* there. Take a pair that shares only long sessions, and the last
 of these: all that the two share lies on both their trails.
 
-1. A pair needs ``min_shared`` sessions, so shorter trails propose nothing. This is the prefix
-   filter of set similarity joins; it means that the longest session of all is never paired.
+1. A pair needs ``min_shared`` sessions, and ``min_overlap`` of either product's sessions, so
+   shorter trails propose nothing. This is the prefix filter of set similarity joins; it means that
+   the longest session of all is never paired.
 2. Products with the same trail share at least those sessions with anyone, so the most preferred few
-   stand in for the rest. A handful of huge sessions have only a handful of trails between them.
+   stand in for the rest. Crawls of the same products have one trail, however many they are.
 
 No session and no partner is left out: the results equal those of counting every pair.
 """
@@ -25,15 +26,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.scratch import materialize
 
 # People stay below this, so the long sessions, which cost more per pair, are those of crawlers.
 SHORT_SESSION = 256
 
-# Trails are followed through this many sessions. Beyond that a product stands only for itself.
-_TRAIL_LENGTH = 16
-
 # A long session's products look for partners in blocks of about this size, a join key each.
 _BLOCK_SIZE = 256
 
@@ -47,28 +46,27 @@ def co_view_pairs(
     stand_ins: int,
     preference: Sequence[str],
     short_session: int = SHORT_SESSION,
+    min_overlap: float = 0.0,
 ) -> DataFrame:
     """product_id < other_product_id, shared_sessions and overlap (the Jaccard index).
 
-    A pair with ``min_shared`` sessions is missing only if each of the two is paired here with, or
-    is itself one of, ``stand_ins`` products that have all those sessions too and come before the
-    other in ``preference``. That order may use product_id and sessions, a product's number of them.
+    A pair with ``min_shared`` sessions and ``min_overlap`` is missing only if each of the two is
+    paired here with, or is itself one of, ``stand_ins`` products that have all those sessions too
+    and come before the other in ``preference``. That order may use product_id and sessions, a
+    product's number of them; with a ``min_overlap`` it has to start with sessions.
     """
     entries = materialize(views.select(_ENTRY).dropna().distinct())
+    sized = materialize(with_group_totals(entries, *_ENTRY, sums={"length": F.lit(1)}))
     products = materialize(
         entries.groupBy("product_id")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
     )
-    long_sessions = materialize(
-        entries.groupBy("user_session")
-        .agg(F.count("*").alias("length"))
-        .where(F.col("length") > short_session)
-    )
-    counts = _short_session_counts(entries.join(long_sessions, "user_session", "left_anti"))
-    if not long_sessions.isEmpty():
-        long = materialize(entries.join(long_sessions, "user_session").join(products, "product_id"))
-        proposed = _proposals(long, min_shared, stand_ins, preference)
+    is_long = F.col("length") > short_session
+    counts = _short_session_counts(sized.where(~is_long))
+    if not sized.where(is_long).isEmpty():
+        long = materialize(sized.where(is_long).join(products, "product_id"))
+        proposed = _proposals(long, min_shared, min_overlap, stand_ins, preference)
         counts = materialize(_add_up(counts.unionByName(proposed)))
         counts = counts.unionByName(_long_session_counts(counts, long, min_shared))
 
@@ -80,6 +78,7 @@ def co_view_pairs(
         .join(products, "product_id")
         .join(products.toDF("other_product_id", "other_sessions"), "other_product_id")
         .select(*_PAIR, shared, (shared / either).alias("overlap"))
+        .where(F.col("overlap") >= min_overlap)
     )
 
 
@@ -100,29 +99,37 @@ def _short_session_counts(entries: DataFrame) -> DataFrame:
 
 
 def _proposals(
-    long: DataFrame, min_shared: int, stand_ins: int, preference: Sequence[str]
+    long: DataFrame, min_shared: int, min_overlap: float, stand_ins: int, preference: Sequence[str]
 ) -> DataFrame:
     """A count of 0 for each pair that long sessions alone might qualify."""
-    longest_first = [F.desc("length"), F.asc("user_session")]
-    trail = F.collect_list("user_session").over(Window.partitionBy("product_id").orderBy("rank"))
-    trails = top_per_group(long, ["product_id"], longest_first, _TRAIL_LENGTH).select(
-        *_ENTRY, trail.alias("trail")
+    # A product is in a long session only among hundreds of others, so none has many of these rows.
+    so_far = (
+        Window.partitionBy("product_id")
+        .orderBy(F.desc("length"), "user_session")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    is_beyond_trail = F.col("trail").isNull()
+    # A trail of any length is known by 128 bits, which combine the hashes of its sessions.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "user_session")).over(so_far) for half in (0, 1))
+    depth = F.col("depth")
     seekers = materialize(
-        long.join(trails, _ENTRY, "left").where(is_beyond_trail | (F.size("trail") >= min_shared))
+        long.withColumns({"trail": F.array(*halves), "depth": F.count("*").over(so_far)}).where(
+            (depth >= min_shared) & (depth / F.col("sessions") >= min_overlap)
+        )
     )
-    alike = ["user_session", "trail", F.when(is_beyond_trail, F.col("product_id"))]
+    alike = ["user_session", "trail"]
     blocks = F.ceil(F.col("length") / _BLOCK_SIZE)
     offers = top_per_group(seekers, alike, preference, stand_ins).select(
         "user_session",
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         F.col("product_id").alias("offer"),
+        F.col("sessions").alias("offer_sessions"),
     )
+    sizes = ("sessions", "offer_sessions")
     return (
         seekers.withColumn("block", F.pmod(F.xxhash64("product_id"), blocks))
         .join(offers, ["user_session", "block"])
         .where(F.col("product_id") != F.col("offer"))
+        .where(F.least(*sizes) / F.greatest(*sizes) >= min_overlap)
         .select(
             F.least("product_id", "offer").alias("product_id"),
             F.greatest("product_id", "offer").alias("other_product_id"),
@@ -136,7 +143,8 @@ def _long_session_counts(pairs: DataFrame, long: DataFrame, min_shared: int) ->
 
     The sessions of the product that has fewer are looked up for the other.
     """
-    degrees = long.groupBy("product_id").agg(F.count("*").alias("degree"))
+    # Spark can split a bestseller's pairs only if the other side is no aggregate any more.
+    degrees = materialize(long.groupBy("product_id").agg(F.count("*").alias("degree")))
     is_rarer = F.col("degree") <= F.col("other_degree")
     one, other = (F.col(name) for name in _PAIR)
     entries = long.select(_ENTRY)

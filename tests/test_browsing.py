@@ -34,7 +34,13 @@ def separate_aisles(dice) -> list:
     return [dice.sample(dice.choice(aisles), dice.randint(2, 8)) for _ in range(60)]
 
 
-@pytest.mark.parametrize("shape", [crawlers_and_shoppers, many_long_sessions, separate_aisles])
+def daily_crawls(dice) -> list:
+    return [range(40)] * 20 + [range(30, 60)] * 18 + [[0, 1]] * 200 + [[0, *range(70, 76)]] * 3
+
+
+@pytest.mark.parametrize(
+    "shape", [crawlers_and_shoppers, many_long_sessions, separate_aisles, daily_crawls]
+)
 @pytest.mark.parametrize(
     ("operator", "sql"),
     [
@@ -49,9 +55,10 @@ def test_long_sessions_count_in_full(spark, tmp_path, shape, operator, sql):
     assert assert_matches_sql(result, tables, sql) > 0
 
 
-def test_crawlers_of_the_whole_catalog_do_not_square_it(spark):
+@pytest.mark.parametrize("crawls", [3, 17, 100])
+def test_crawlers_of_the_whole_catalog_do_not_square_it(spark, crawls):
     catalog, stand_ins = range(2000), 9
-    views = views_of(spark, events_of([catalog] * 3))
+    views = views_of(spark, events_of([catalog] * crawls))
     pairs = co_view_pairs(views, 2, stand_ins, ["product_id"])
     assert len(catalog) < pairs.count() <= len(catalog) * stand_ins
 
