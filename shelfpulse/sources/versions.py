@@ -11,18 +11,26 @@ There is one writer at a time and any number of readers. A run removes supersede
 made them itself; ``leftovers`` lists what earlier runs left behind.
 """
 
-from collections import defaultdict, deque
+import logging
+import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from shelfpulse.sources.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 KEPT_VERSIONS = 2
 
+# After this long a pin is taken to be that of a reader who died.
+PIN_SECONDS = 6 * 3600
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,7 +47,7 @@ class Version:
 
 
 class VersionGone(RuntimeError):
-    """The writer moved on so fast that a version was removed while it was being read."""
+    """A version was removed while it was being read, before the reader could pin it."""
 
 
 @dataclass
@@ -47,20 +55,21 @@ class _OwnWork:
     """What this run has made under one root."""
 
     drafts: set[str] = field(default_factory=set)
-    versions: deque[Version] = field(default_factory=deque)
+    versions: list[Version] = field(default_factory=list)
 
 
 _OWN_WORK: dict[str, _OwnWork] = defaultdict(_OwnWork)
 
 
 class VersionedFolder:
-    """A folder of versions. The newest ``keep`` stay, so that readers can finish with theirs."""
+    """A folder of versions. The newest ``keep`` stay, and any that a reader has pinned."""
 
     def __init__(self, root: SharedPath, keep: int = KEPT_VERSIONS):
         if keep < 1:
             raise ValueError("At least the newest version has to be kept.")
         self.data = root / "data"
         self._records = root / "versions"
+        self._pins = root / "pins"
         self._keep = keep
         self._own = _OWN_WORK[str(root)]
 
@@ -77,7 +86,11 @@ class VersionedFolder:
     def reading(
         self, version: Version | None, scan: Callable[[Version | None], DataFrame]
     ) -> Iterator[DataFrame]:
-        """``scan(version)`` for a block that sees all of that version or raises VersionGone."""
+        """``scan(version)`` for a block that sees all of that version or raises VersionGone.
+
+        The version is pinned meanwhile, so it stays however many others are written.
+        """
+        pin = version and self._pin(version)
         try:
             rows = scan(version)
             # A record goes before its files do, so if it is still there the scan has listed them
@@ -87,6 +100,9 @@ class VersionedFolder:
         except Exception:
             self._require(version)
             raise
+        finally:
+            if pin:
+                pin.remove()
 
     @contextmanager
     def draft(self, number: int) -> Iterator[str]:
@@ -108,8 +124,10 @@ class VersionedFolder:
         """Make a version current. Fails if another writer has taken its number."""
         self._record(version).create_json(asdict(version))
         self._own.versions.append(version)
-        while len(self._own.versions) > self._keep:
-            self._retire(self._own.versions.popleft())
+        for old in self._own.versions[: -self._keep]:
+            if not self._is_pinned(old):
+                self._own.versions.remove(old)
+                self._retire(old)
         return version
 
     def leftovers(self) -> list[str]:
@@ -132,6 +150,19 @@ class VersionedFolder:
                 unused.append(self.data / draft)
         return [str(path) for path in unused]
 
+    def _pin(self, version: Version) -> SharedPath | None:
+        pin = self._pins / f"{version.number}-{int(time.time()) + PIN_SECONDS}-{uuid4().hex}"
+        try:
+            pin.make_folder()
+        except (OSError, Py4JJavaError):
+            log.warning("cannot write to %s, so the version being read is not pinned", self._pins)
+            return None
+        return pin
+
+    def _is_pinned(self, version: Version) -> bool:
+        pins = (map(int, name.split("-")[:2]) for name in self._pins.names())
+        return any(number == version.number and until > time.time() for number, until in pins)
+
     def _require(self, version: Version | None) -> None:
         if version and not self._record(version).exists():
             raise VersionGone(f"version {version.number} in {self.data} is gone")

@@ -161,7 +161,18 @@ def test_a_second_writer_cannot_take_the_same_version(table):
         table.versions.commit(Version(0, notes={"by": "someone else"}))
 
 
-def test_a_reader_that_falls_behind_is_told_so(spark, table, named):
+def test_a_version_stays_while_it_is_read_and_goes_afterwards(table, named):
+    with table.versions.reading(table.replace(named(a=0)), table.read) as old:
+        for value in range(1, 6):
+            table.replace(named(a=value))
+        assert rows(old, "value") == [(0,)]
+        assert len(table.versions.data.names()) == 3
+    table.replace(named(a=6))
+    assert len(table.versions.data.names()) == 2
+
+
+def test_a_reader_that_outlasts_its_pin_is_told_so(spark, table, named, monkeypatch):
+    monkeypatch.setattr("shelfpulse.sources.versions.PIN_SECONDS", 0)
     first = table.replace(named(a=1))
     lenient = session_settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"})
     with lenient, pytest.raises(VersionGone), table.versions.reading(first, table.read) as old:
