@@ -17,9 +17,12 @@ MISSING_TIME = "nan"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark ignores whatever follows a top-level value. As the first of two array elements, a message
-# parses only if it is whole and nothing trails it.
-_AS_FIRST_OF_TWO = "concat('[', try_validate_utf8(string(msg_value)), ',{}]')"
+# Spark ignores whatever follows a top-level value, so a message is parsed as the first of two array
+# elements. The second holds the message's hash, which text that trails the message cannot imitate.
+_SEAL = "string(xxhash64(msg_value))"
+_TEXT = "try_validate_utf8(string(msg_value))"
+_SEALED = f"""concat('[', {_TEXT}, ',{{"user_id":"', {_SEAL}, '"}}]')"""
+_IF_WHOLE = f"if(size(elements) = 2 AND get(elements, 1).user_id = {_SEAL}, elements[0], NULL)"
 
 _MESSAGE_CLASS = f"""CASE
     WHEN event_type IS NULL THEN 'bad_json'
@@ -41,10 +44,10 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     All four are null unless msg_value is exactly one JSON object. An invalid time alone is null.
     """
-    elements = F.from_json(F.expr(_AS_FIRST_OF_TWO), ArrayType(CONSUMED_MESSAGE), _STRICT_JSON)
+    elements = F.from_json(F.expr(_SEALED), ArrayType(CONSUMED_MESSAGE), _STRICT_JSON)
     return (
         records.withColumn("elements", once(elements))
-        .withColumn("message", F.expr("if(size(elements) = 2, elements[0], NULL)"))
+        .withColumn("message", F.expr(_IF_WHOLE))
         .select(*records.columns, "message.*")
         .withColumn("event_time", once(parse_event_time("event_time")))
     )
