@@ -17,11 +17,15 @@ from pyspark.sql.types import StructType
 
 from shelfpulse import schemas
 from shelfpulse.jobs import ingest, maintenance
-from shelfpulse.jobs.chain import run_chain
-from shelfpulse.jobs.dashboard import REFRESH_SECONDS, TOP_N_RANGE, Dashboard, load_report
+from shelfpulse.jobs.chain import count_and_report, run_chain
+from shelfpulse.jobs.dashboard import Dashboard, load_report
 from shelfpulse.jobs.export import DetailExport
+from shelfpulse.jobs.price_history import store_price_history
 from shelfpulse.jobs.publish import publish_views
 from shelfpulse.jobs.reach import DailyReach
+from shelfpulse.jobs.reader_lists import LISTS, ReaderLists, reader_list
+from shelfpulse.jobs.report_set import REFRESH_SECONDS, TOP_N_RANGE
+from shelfpulse.operators import snapshots
 from shelfpulse.operators.audits import LATENESS_SECONDS
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope, utc_time
@@ -29,7 +33,7 @@ from shelfpulse.plans.directory import all_queries
 from shelfpulse.session import build_session
 from shelfpulse.sources.paths import SharedPath
 from shelfpulse.sources.store import STORE_VARIABLE, Store
-from shelfpulse.sources.topics import EARLIEST, LATEST, StartPosition, open_topic
+from shelfpulse.sources.topics import EARLIEST, LATEST, StartPosition, is_kafka, open_topic
 from shelfpulse.sources.versions import KEPT_VERSIONS, VersionedFolder
 from shelfpulse.streaming import live_tables
 from shelfpulse.streaming.alerts import ALERT_VIEWS, ViewAlerts
@@ -62,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfpulse").setLevel(logging.INFO)
     try:
         with suppress(KeyboardInterrupt):
-            args.run(build_session(args.command), args)
+            args.run(build_session(args.command, is_kafka(getattr(args, "topic", ""))), args)
     except (AnalysisException, OSError, ValueError) as error:
         print(f"shelfpulse {args.command}: {error}", file=sys.stderr)
         return 1
@@ -124,10 +128,11 @@ _STORE = _argument("--store", f"the store's folder (default: ${STORE_VARIABLE})"
 _TOP = _argument("--top", "3 to 15", type=int, choices=TOP_N_RANGE, default=TOP_N, metavar="N")
 _SCOPE = _argument(
     "--scope",
-    "all, newest, newest-day, a window's start, or a label like '08:00 - 09:00'",
+    "all, newest, newest-day, a date, an hour's start, or a label like '08:00 - 09:00'",
     type=Scope,
     default=ALL_WINDOWS,
 )
+_MODE = _argument("--mode", "what each batch writes", choices=MODES, default="add")
 _START = _argument(
     "--start",
     'where to begin the first time: earliest, latest, or offsets like {"0": 120, "1": 95}',
@@ -153,7 +158,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 @_command(
     _TOPIC,
     _STORE,
-    _argument("--mode", "what each batch writes", choices=MODES, default="complete"),
+    _MODE,
     _argument("--lateness", "seconds that an hour stays open", type=int, default=LATENESS_SECONDS),
     _argument("--keep", "snapshot versions kept for readers", type=int, default=KEPT_VERSIONS),
     _argument("--progress-log", "keep figures on every batch here", metavar="FOLDER"),
@@ -170,6 +175,15 @@ def count(spark: SparkSession, args: Namespace) -> None:
         log.close(stream)
 
 
+@_command(_TOPIC, _OUTPUT, _STORE, _TOP, _MODE, _START, *_PACE)
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Count a topic into the store and keep a reader's six lists current in an output folder."""
+    topic, store = open_topic(spark, args.topic), Store(spark, args.store)
+    lists = ReaderLists(store, args.output, args.top)
+    for version in count_and_report(topic, store, lists, args.mode, _stream_options(args)):
+        lists.read("ranking", version).show(truncate=False)
+
+
 @_command(
     _KIND,
     _TOPIC,
@@ -190,10 +204,10 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         "leaderboard": {"catalog": names, "n": args.top},
         "alerts": {"threshold": args.threshold},
     }
-    live = _LIVE_TABLES[args.kind](spark, args.output, **settings.get(args.kind, {}))
-    stream = live.start(open_topic(spark, args.topic), _stream_options(args), args.lateness)
+    table = _LIVE_TABLES[args.kind](spark, args.output, **settings.get(args.kind, {}))
+    stream = table.start(open_topic(spark, args.topic), _stream_options(args), args.lateness)
     stream.awaitTermination()
-    _present(live.read(), args)
+    _present(table.read(), args)
 
 
 @_command(_KIND, _OUTPUT, *_PRESENTATION)
@@ -217,10 +231,17 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     _present(run_chain(args.files, topic, store, n=args.top), args)
 
 
-@_command(_STORE, _SCOPE, *_PRESENTATION)
+@_command(
+    _argument("list", "which list", choices=LISTS, nargs="?"), _STORE, _SCOPE, _TOP, *_PRESENTATION
+)
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Show the stored counts with product names and window labels."""
-    _present(load_report(Store(spark, args.store), args.scope), args)
+    """Show the stored counts with product names and window labels, or one list made from them."""
+    store = Store(spark, args.store)
+    if args.list:
+        rows = reader_list(args.list, store.counts(scope=args.scope), store.names(), args.top)
+    else:
+        rows = load_report(store, args.scope)
+    _present(rows, args)
 
 
 @_command(
@@ -307,6 +328,33 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     maintenance.backfill(Store(spark, args.store), log, args.since, args.until)
 
 
+@_command(_LOG, _STORE, *_PRESENTATION)
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored counts with the event log, for the hours that both have."""
+    log = _read(spark, args.log, schemas.SHOP_EVENT)
+    _present(snapshots.reconcile(Store(spark, args.store).counts(), log), args)
+
+
+@_command(
+    _TOPIC,
+    _STORE,
+    _argument("--until", "when the stream paused, in UTC", type=utc_time, required=True),
+    _argument("--check-only", "find the differences but leave the counts", action="store_true"),
+    *_PRESENTATION,
+)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Recount a topic up to where its stream paused, and put the missed views into the store."""
+    job = maintenance.check_against_topic if args.check_only else maintenance.repair_from_topic
+    records = open_topic(spark, args.topic).records()
+    _present(job(Store(spark, args.store), records, args.until), args)
+
+
+@_command(_LOG, _OUTPUT, *_PRESENTATION)
+def price_history(spark: SparkSession, args: Namespace) -> None:
+    """Store each product's successive prices and categories, with the views under each."""
+    _present(store_price_history(_read(spark, args.log, schemas.SHOP_EVENT), args.output), args)
+
+
 @_command(_STORE, _argument("--hourly-days", "how many days stay hourly", type=int, default=2))
 def fold(spark: SparkSession, args: Namespace) -> None:
     """Fold the snapshot's old hourly rows into daily rows."""

@@ -13,6 +13,8 @@ HOUR_SECONDS = 3600
 DAY_HOURS = 24
 DAY_SECONDS = DAY_HOURS * HOUR_SECONDS
 
+WHOLE_DAY = "whole day"
+
 _EPOCH = datetime(1970, 1, 1)
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -51,12 +53,16 @@ def time_text(time: Column) -> Column:
 
 
 def window_label() -> Column:
-    """``HH:mm - HH:mm`` from the columns window_start and window_end. It holds no date."""
+    """``HH:mm - HH:mm`` from window_start and window_end, or ``WHOLE_DAY`` if grain is 'day'.
+
+    It holds no date.
+    """
     start, end = (
         f"concat(lpad(hour({edge}), 2, '0'), ':', lpad(minute({edge}), 2, '0'))"
         for edge in ("window_start", "window_end")
     )
-    return F.expr(f"concat({start}, ' - ', {end}) AS window_label")
+    label = f"if(grain = 'day', '{WHOLE_DAY}', concat({start}, ' - ', {end}))"
+    return F.expr(f"{label} AS window_label")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

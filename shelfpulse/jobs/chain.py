@@ -1,14 +1,20 @@
-"""The whole way from CSV event files to the most viewed products, in one call."""
+"""Several jobs in one call: from files to the top products, and from a topic to reports."""
+
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from shelfpulse.jobs.publish import publish_views
+from shelfpulse.jobs.report_set import ReportSet
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.reports import leading_products
 from shelfpulse.sources.paths import Location
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.topics import Topic
-from shelfpulse.streaming.runs import UNTIL_DRAINED
+from shelfpulse.sources.versions import Version
+from shelfpulse.streaming.runs import UNTIL_DRAINED, StreamOptions
 from shelfpulse.streaming.snapshot import start_counting
 
 
@@ -17,8 +23,29 @@ def run_chain(
 ) -> DataFrame:
     """Publish the files' views, count the topic into the store, and rank what the store then holds.
 
-    Names come from ``catalog``, or else from the store, which also keeps the unusable lines.
+    Names come from ``catalog``, or else from the store, which also keeps the unusable lines. Each
+    file counts once, however often the chain is run.
     """
     publish_views(files, topic, store.root / "rejected_lines")
     start_counting(topic, store, options=UNTIL_DRAINED).awaitTermination()
     return leading_products(store.counts(), store.names() if catalog is None else catalog, n)
+
+
+def count_and_report(
+    topic: Topic, store: Store, reports: ReportSet, mode: str, options: StreamOptions
+) -> Iterator[Version]:
+    """Count a topic into the store and keep its reports current, yielding each new version.
+
+    A stream that drains gets its reports once, at the end.
+    """
+    stream, ended = start_counting(topic, store, mode, options), Event()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(stream.awaitTermination)
+        running.add_done_callback(lambda _: ended.set())
+        try:
+            if options.drain:
+                running.result()
+            yield from reports.follow(ended)
+        finally:
+            stream.stop()
+        running.result()

@@ -1,29 +1,21 @@
 """The tables behind a dashboard: key figures, ranking, trend, heatmap and detail."""
 
-import logging
-import time
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from threading import Event
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shelfpulse.jobs.report_set import Recipes, ReportSet
 from shelfpulse.operators import reports, series
+from shelfpulse.operators.catalog import with_names
 from shelfpulse.operators.ranking import TOP_N
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
+from shelfpulse.schemas import COUNT_KEY
 from shelfpulse.scratch import cached
-from shelfpulse.sources.paths import Location, SharedPath
+from shelfpulse.sources.paths import Location
 from shelfpulse.sources.store import Store
-from shelfpulse.sources.versions import Version, VersionedFolder, VersionGone
-
-log = logging.getLogger(__name__)
-
-TOP_N_RANGE = range(3, 16)
-REFRESH_SECONDS = 5
+from shelfpulse.sources.versions import Version
 
 # Each report, and its column that adds up to the views it covers.
 REPORT_VIEWS = {
@@ -36,12 +28,13 @@ REPORT_VIEWS = {
 _SCOPED_REPORTS = ("kpis", "ranking", "detail")
 
 
-class Dashboard:
+class Dashboard(ReportSet):
     """Five reports in an output folder, always from one snapshot version and replaced together.
 
     ``scope`` narrows the key figures, the ranking and the detail. The trend and the heatmap are
     about change over time, so they cover all windows, and are empty unless there are at least two.
-    The trend follows ``trend_names``, or else the ``n`` most viewed names.
+    The trend follows ``trend_names``, or else the ``n`` most viewed names. A sixth table,
+    'windows', is the time axis to which the heatmap's cells belong.
     """
 
     def __init__(
@@ -52,55 +45,10 @@ class Dashboard:
         n: int = TOP_N,
         trend_names: Sequence[str] = (),
     ):
-        if n not in TOP_N_RANGE:
-            raise ValueError(f"n must be from {TOP_N_RANGE[0]} to {TOP_N_RANGE[-1]}, not {n}")
-        self._store = store
-        self._spark = store.root.spark
-        self._output = VersionedFolder(SharedPath(self._spark, output))
+        super().__init__(store, output, n)
         self._scope = scope
-        self._n = n
         self._trend_names = trend_names
 
-    def refresh(self, snapshot: Version | None = None) -> Version:
-        """Write all reports from one snapshot version, by default the newest."""
-        snapshots = self._store.snapshot.versions
-        snapshot = snapshot or snapshots.latest()
-        number = self._output.next_number()
-        with self._output.draft(number) as folder:
-            with snapshots.reading(snapshot, self._store.counts) as counts:
-                notes = self._write_reports(counts, folder)
-        notes["snapshot_version"] = snapshot and snapshot.number
-        parts = {name: f"{folder}/{name}" for name in notes["schemas"]}
-        log.info("wrote reports to %s", self._output.data / folder)
-        return self._output.commit(Version(number, parts, notes=notes))
-
-    def follow(self, stop: Event, every_seconds: float = REFRESH_SECONDS) -> Iterator[Version]:
-        """Look at the store at a steady pace and refresh whenever its counts or names have changed.
-
-        Yields each new version of the reports. After ``stop`` is set it looks one last time.
-        """
-        shown = None
-        while True:
-            is_last_look, next_look = stop.is_set(), time.monotonic() + every_seconds
-            snapshot = self._store.snapshot.versions.latest()
-            state = (snapshot, self._store.catalog.versions.latest())
-            if state != shown:
-                try:
-                    yield self.refresh(snapshot)
-                except VersionGone as error:
-                    log.warning("%s; starting over from the newest", error)
-                    continue
-                shown = state
-            if is_last_look:
-                return
-            stop.wait(max(next_look - time.monotonic(), 0))
-
-    def read(self, report: str, version: Version | None = None) -> DataFrame:
-        """A written report, or 'windows', the time axis to which the heatmap's cells belong."""
-        version = version or self._latest()
-        reader = self._spark.read.schema(StructType.fromJson(version.notes["schemas"][report]))
-        return reader.parquet(str(self._output.data / version.parts[report]))
-
     def summary(self, version: Version | None = None) -> DataFrame:
         """A row per report, measured on its files: row_count, the views it covers, last_updated."""
         version = version or self._latest()
@@ -115,42 +63,39 @@ class Dashboard:
         updated = F.lit(version.notes["last_updated"])
         return reduce(DataFrame.union, measures).withColumn("last_updated", updated)
 
-    def _latest(self) -> Version:
-        version = self._output.latest()
-        if not version:
-            raise FileNotFoundError("The reports have not been written yet.")
-        return version
+    def _order(self, report: str) -> Sequence[Column | str]:
+        return {
+            "kpis": ["scope"],
+            "ranking": ["rank"],
+            "detail": reports.reading_order(),
+            "trend": COUNT_KEY,
+            "heatmap": ["product_name"],
+            "windows": ["position"],
+        }[report]
 
     def _write_reports(self, counts: DataFrame, folder: str) -> dict:
-        @inheritable_thread_target(self._spark)
-        def write(name: str, build: Callable[[], DataFrame]) -> dict:
-            scope = self._scope if name in _SCOPED_REPORTS else ALL_WINDOWS
-            table = build().withColumn("scope", F.lit(scope.caption))
-            table.write.parquet(str(self._output.data / folder / name))
-            return table.schema.jsonValue()
-
-        catalog = self._store.names()
-        with cached(reports.report_rows(counts, catalog)) as rows:
+        with cached(with_names(counts, self._store.names())) as rows:
             updated, has_history = rows.agg(
                 F.coalesce(F.max("updated_at"), F.lit(reports.NOTHING)),
                 F.min("window_start") < F.max("window_start"),
             ).first()
-            recipes = self._recipes(rows, rows if has_history else rows.limit(0), catalog, updated)
-            # The reports are independent, so their jobs share the cluster instead of taking turns.
-            with ThreadPoolExecutor(len(recipes)) as pool:
-                schemas = dict(zip(recipes, pool.map(write, recipes, recipes.values())))
-        return {"last_updated": updated, "schemas": schemas}
+            recipes = self._recipes(rows, rows if has_history else rows.limit(0), updated)
+            captioned = {name: partial(self._with_caption, recipes, name) for name in recipes}
+            return {"last_updated": updated, "schemas": self._write_all(captioned, folder)}
+
+    def _with_caption(self, recipes: Recipes, name: str) -> DataFrame:
+        scope = self._scope if name in _SCOPED_REPORTS else ALL_WINDOWS
+        return recipes[name]().withColumn("scope", F.lit(scope.caption))
 
-    def _recipes(
-        self, rows: DataFrame, history: DataFrame, catalog: DataFrame | None, updated: str
-    ) -> dict[str, Callable[[], DataFrame]]:
+    def _recipes(self, rows: DataFrame, history: DataFrame, updated: str) -> Recipes:
+        """The rows have their names, so no report needs the catalog again."""
         chosen, stamp, n = self._scope.apply(rows), F.lit(updated), self._n
         return {
-            "kpis": lambda: reports.key_figures(chosen, catalog).withColumn("last_updated", stamp),
-            "ranking": lambda: reports.leading_products(chosen, catalog, n),
-            "detail": lambda: chosen,
+            "kpis": lambda: reports.key_figures(chosen, None).withColumn("last_updated", stamp),
+            "ranking": lambda: reports.leading_products(chosen, None, n),
+            "detail": lambda: reports.report_rows(chosen, None).orderBy(reports.reading_order()),
             "trend": lambda: series.ranked_series(
-                history, self._trend_names or series.leading_names(history, catalog, n)
+                history, self._trend_names or series.leading_names(history, None, n)
             ),
             "heatmap": lambda: series.window_heatmap(history),
             "windows": lambda: series.numbered_axis(rows),

@@ -25,10 +25,14 @@ _CSV_OPTIONS = {
 
 
 class DetailExport:
-    """An export folder. Each export replaces the one before it, all at once."""
+    """An export folder, whose subfolder ``current`` always holds the latest export and no other.
+
+    The export of an earlier run is not deleted; it goes back among the versions under ``data``.
+    """
 
     def __init__(self, spark: SparkSession, location: Location):
         self._spark = spark
+        self._current = SharedPath(spark, location) / "current"
         self._versions = VersionedFolder(SharedPath(spark, location), keep=1)
 
     def write(self, store: Store, scope: Scope = ALL_WINDOWS) -> str:
@@ -37,18 +41,26 @@ class DetailExport:
         number = self._versions.next_number()
         with self._versions.draft(number) as folder:
             records.write.options(**_CSV_OPTIONS).csv(str(self._versions.data / folder))
+        if self._current.exists():
+            self._current.move_to(self._home())
         self._versions.commit(Version(number, {"detail": folder}))
+        self._home().move_to(self._current)
         return self.folder()
 
     def folder(self) -> str:
         """The folder with the files of the current export."""
-        version = self._versions.latest()
-        if not version:
-            raise FileNotFoundError("Nothing has been exported yet.")
-        return str(self._versions.data / version.parts["detail"])
+        # An export that stopped just short of its last step still lies where it was written.
+        home = self._home()
+        return str(home if home.exists() else self._current)
 
     def read(self) -> DataFrame:
         """The records of the current export."""
         reader = self._spark.read.schema(_RECORD).options(**_CSV_OPTIONS, multiLine=True)
         # No exported value is null, so what Spark reads as null was empty text.
         return reader.csv(self.folder()).fillna("")
+
+    def _home(self) -> SharedPath:
+        version = self._versions.latest()
+        if not version:
+            raise FileNotFoundError("Nothing has been exported yet.")
+        return self._versions.data / version.parts["detail"]

@@ -1,12 +1,20 @@
 """Changing a store outside the stream. Each job takes effect as one new version or not at all."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.times import time_literal
 from shelfpulse.operators.catalog import merge_updates
-from shelfpulse.operators.snapshots import fold_into_days, last_write_per_key, storable, sum_of_runs
+from shelfpulse.operators.messages import message_views
+from shelfpulse.operators.snapshots import (
+    count_differences,
+    fold_into_days,
+    last_write_per_key,
+    storable,
+    sum_of_runs,
+)
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
 from shelfpulse.schemas import BATCH_KEY
 from shelfpulse.scratch import materialize
@@ -76,6 +84,32 @@ def backfill(
     table.replace_days(kept.unionByName(stamped(recounted, "recounted"), allowMissingColumns=True))
 
 
+def check_against_topic(store: Store, records: DataFrame, until: datetime | None) -> DataFrame:
+    """Recount the records received before ``until``, and store and return where the counts differ.
+
+    ``until`` has to be when the stream paused. None is for a stream that has read all ``records``.
+    """
+    if until:
+        records = records.where(F.col("received_at") < time_literal(until))
+    recounted = store.at_stored_grain(window_counts(message_views(records)))
+    found = store.differences.replace(count_differences(store.counts(), recounted))
+    return store.differences.read(found)
+
+
+def repair_from_topic(store: Store, records: DataFrame, until: datetime | None) -> DataFrame:
+    """``check_against_topic``, and then put in the views that the store lacks.
+
+    A count above its recount is reported but stays, since a topic forgets old messages. A stream in
+    add mode goes on from the repaired counts; the other modes overwrite them from their state.
+    """
+    differences = check_against_topic(store, records, until)
+    too_low = differences.where(F.col("stored_views") < F.col("recounted_views"))
+    if not too_low.isEmpty():
+        repaired = too_low.withColumnRenamed("recounted_views", "view_count")
+        store.snapshot.upsert(stamped(repaired, "recounted", F.col("grain")))
+    return differences
+
+
 def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
     """Fold hourly rows into daily ones, except on the newest stored date and the days just before.
 
@@ -89,7 +123,7 @@ def fold_old_hours(store: Store, hourly_days: int = 2) -> None:
     days = table.days(version)
     if not days:
         return
-    cut = max(days) - timedelta(days=hourly_days - 1)
+    cut = date.fromordinal(max(max(days).toordinal() - hourly_days + 1, 1))
     due = [day for day in days if done <= day < cut]
     if due:
         folded = stamped(fold_into_days(table.read(version, due)), "folded", grain="day")

@@ -1,17 +1,19 @@
 """Publishing the views in CSV event files to a topic."""
 
 import logging
+from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.event_lines import classify_lines
 from shelfpulse.operators.messages import encode_messages
 from shelfpulse.schemas import PUBLISHED_MESSAGE
 from shelfpulse.scratch import cached
-from shelfpulse.sources.event_files import file_name, read_lines
-from shelfpulse.sources.paths import Location
+from shelfpulse.sources.deliveries import append_once
+from shelfpulse.sources.event_files import file_name, stream_lines
+from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -27,29 +29,38 @@ class Published(NamedTuple):
 def publish_views(files: Location, topic: Topic, rejects: Location) -> Published:
     """Send one JSON message for each view with a product, a category and a user.
 
-    Malformed lines and views with an unusable id are appended to the Parquet folder ``rejects`` as
-    file_name, line_text and reason. Headers, empty lines and other events are passed over. Raises
-    FileNotFoundError if nothing is at ``files``.
+    Malformed lines and views with an unusable id are added to the Parquet folder ``rejects`` as
+    file_name, line_text and reason. Headers, empty lines and other events are passed over. That
+    folder also remembers which files went to which topic, so a second run, or one after a crash,
+    sends only what is missing. Raises FileNotFoundError if nothing is at ``files``.
     """
+    lines, folder = stream_lines(topic.spark, files), SharedPath(topic.spark, rejects)
+    progress = folder / "_progress" / sha256(topic.address.encode()).hexdigest()[:16]
+    outcomes = [Published(0, 0)]
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"{(progress / 'metadata').read_json()['id']}-{batch_id}"
+        outcomes.append(_publish(batch, topic, folder, label))
+
+    stream = lines.writeStream.foreachBatch(publish_batch).trigger(availableNow=True)
+    stream.start(checkpointLocation=str(progress)).awaitTermination()
+    outcome = Published(*map(sum, zip(*outcomes)))
+    log.info("published %d messages and set %d lines aside", *outcome)
+    return outcome
+
+
+def _publish(batch: DataFrame, topic: Topic, rejects: SharedPath, label: str) -> Published:
     line_class = F.col("line_class")
     is_kept = line_class == "kept_views"
     reject = F.struct(
         file_name(F.col("file_path")).alias("file_name"), "line_text", line_class.alias("reason")
     )
     lines = (
-        classify_lines(read_lines(topic.spark, files))
+        classify_lines(batch)
         .where(line_class.isin("kept_views", "malformed_lines", "unusable_views"))
         .select(*PUBLISHED_MESSAGE.names, line_class, F.when(~is_kept, reject).alias("reject"))
     )
-    sent, set_aside = Observation(), Observation()
     with cached(lines):
-        unusable = _counted(lines.where(~is_kept).select("reject.*"), set_aside)
-        unusable.write.mode("append").parquet(str(rejects))
-        topic.publish(_counted(encode_messages(lines.where(is_kept)), sent))
-    outcome = Published(sent.get["rows"], set_aside.get["rows"])
-    log.info("published %d messages and set %d lines aside", *outcome)
-    return outcome
-
-
-def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
-    return rows.observe(observation, F.count("*").alias("rows"))
+        append_once(lines.where(~is_kept).select("reject.*"), rejects, f"delivery={label}")
+        topic.publish(encode_messages(lines.where(is_kept)), label)
+        return Published(*lines.agg(F.count_if(is_kept), F.count_if(~is_kept)).first())

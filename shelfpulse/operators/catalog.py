@@ -13,8 +13,11 @@ def with_names(rows: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Add product_name; the id as text stands in if the name or the whole catalog is missing.
 
     The catalog grows with the shop, so it gets no broadcast hint: Spark broadcasts it only while it
-    is under the size limit. Callers aggregate first and name afterwards.
+    is under the size limit. Callers aggregate first and name afterwards. Rows that have their
+    product_name already keep it.
     """
+    if "product_name" in rows.columns:
+        return rows
     id_text = F.col("product_id").cast("string")
     if catalog is None:
         return rows.withColumn("product_name", id_text)
@@ -24,6 +27,19 @@ def with_names(rows: DataFrame, catalog: DataFrame | None) -> DataFrame:
     )
 
 
+def name_few(rows: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """``with_names`` for top lists, whose size is bounded by their length and the calendar.
+
+    A left join would shuffle a large catalog. Here the ids are broadcast to pick their entries
+    where they lie, and those, which are no more numerous, are broadcast back.
+    """
+    if catalog is None:
+        return with_names(rows, None)
+    ids = F.broadcast(rows.select(F.col("product_id").cast("string").alias("wanted_id")))
+    entries = catalog.join(ids, F.col("product_id") == F.col("wanted_id"), "left_semi")
+    return with_names(rows, F.broadcast(entries))
+
+
 def entries_for(catalog: DataFrame | None, names: Sequence[str]) -> DataFrame | None:
     """The part of the catalog that decides which products go by one of ``names``.
 

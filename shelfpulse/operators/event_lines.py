@@ -58,12 +58,22 @@ END"""
 
 
 def damaged_files(lines: DataFrame) -> DataFrame:
-    """The file_path of each file in which damaged lines outnumber those that could be sound."""
+    """whole_file and is_damaged, always true, for each file whose header is wrapped in quotes.
+
+    ``lines`` come from ``event_files.with_places``. Should a file lack its header, its first line
+    that has nine fields decides in the same way.
+    """
     line = F.col("line_text")
-    is_one_quoted_field = line.rlike(rf"\A{_QUOTED}\r?\z")
     has_all_commas = line.rlike(rf"\A(?:[^,]*+,){{{len(SHOP_EVENT) - 1}}}")
-    vote = F.when(is_one_quoted_field, 1).when(has_all_commas, -1)
-    return lines.groupBy("file_path").agg(F.sum(vote).alias("lead")).where("lead > 0").drop("lead")
+    return (
+        lines.where(has_all_commas)
+        .withColumn("is_wrapped", line.rlike(rf"\A{_QUOTED}\r?\z"))
+        .groupBy("whole_file", "is_wrapped", "place.piece", "place.block")
+        .agg(F.min("place.line").alias("line"))
+        .groupBy("whole_file")
+        .agg(F.min_by("is_wrapped", F.struct("piece", "block", "line")).alias("is_damaged"))
+        .where("is_damaged")
+    )
 
 
 def split_lines(lines: DataFrame, damaged: Column | bool = False) -> DataFrame:
@@ -106,10 +116,10 @@ def typed_events(lines: DataFrame, damaged: Column | bool = False) -> DataFrame:
     )
 
 
-def accepted_views(events: DataFrame) -> DataFrame:
-    """The views with a product and a time among the result of ``typed_events``."""
-    views = events.where(f"reason IS NULL AND event_type = '{VIEW}'")
-    return views.dropna(subset=["event_time", "product_id"])
+def is_accepted_view() -> Column:
+    """Whether a row of ``typed_events`` is a view with a product and a time."""
+    is_complete = F.col("event_time").isNotNull() & F.col("product_id").isNotNull()
+    return F.col("reason").isNull() & (F.col("event_type") == VIEW) & is_complete
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Key figures, rankings and lists over stored hourly counts.
 
-``counts`` has window_start, window_end, product_id, view_count and updated_at, one row per window
-and product. ``catalog`` may be None. Ties go to the smaller product_id as text.
+``counts`` has window_start, window_end, product_id, view_count, updated_at and grain, one row per
+window and product. ``catalog`` may be None, and is not used if the counts have their product_name
+already. Ties go to the smaller product_id as text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import leader, or_zero, ratio
 from shelfpulse.functions.times import window_label
-from shelfpulse.operators.catalog import with_names
+from shelfpulse.operators.catalog import name_few, with_names
 from shelfpulse.operators.ordered import with_position, with_running
 from shelfpulse.operators.ranking import TOP_N, best_first, top, top_per_group
+from shelfpulse.scratch import materialize
 
 # Shown in place of a text that an empty report does not have.
 NOTHING = "—"
@@ -45,7 +47,7 @@ def busiest_first() -> list[Column]:
 
 def totals_per_product(counts: DataFrame, *also_by: Column | str) -> DataFrame:
     """total_views and num_windows of each product."""
-    return counts.groupBy(*also_by, "product_id").agg(
+    return counts.groupBy(*also_by, *_product_columns(counts)).agg(
         F.sum("view_count").alias("total_views"), F.count("*").alias("num_windows")
     )
 
@@ -64,20 +66,20 @@ def key_figures(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
 
     Products and windows are totalled side by side, so the counts are read once.
     """
-    keys = ["product_id", "window_start"]
-    totals = counts.groupingSets([[key] for key in keys], *keys).agg(
+    product = _product_columns(counts)
+    totals = counts.groupingSets([product, ["window_start"]], *product, "window_start").agg(
         F.sum("view_count").alias("views")
     )
     is_product = F.col("product_id").isNotNull()
-    best = F.min(F.when(is_product, F.struct(F.bitwise_not("views"), "product_id", "views")))
+    best = F.min(F.when(is_product, F.struct(F.bitwise_not("views"), *product, "views")))
     figures = totals.agg(
         or_zero(F.sum(F.when(is_product, F.col("views")))).alias("total_views"),
         F.count("product_id").alias("num_products"),
         F.count("window_start").alias("num_windows"),
-        best["product_id"].alias("product_id"),
+        *(best[name].alias(name) for name in product),
         or_zero(best["views"]).alias("top_product_views"),
     )
-    return with_names(figures, catalog).select(
+    return name_few(figures if catalog is None else materialize(figures), catalog).select(
         "total_views",
         "num_products",
         "num_windows",
@@ -100,7 +102,7 @@ def key_figures_per_window(counts: DataFrame, catalog: DataFrame | None) -> Data
         leader(F.col("product_id"), "view_count", "product_id").alias("product_id"),
         F.max("view_count").alias("top_product_views"),
     )
-    return with_names(figures, catalog).select(
+    return name_few(materialize(figures), catalog).select(
         "window_start",
         "total_views",
         "num_products",
@@ -112,9 +114,10 @@ def key_figures_per_window(counts: DataFrame, catalog: DataFrame | None) -> Data
 
 def leading_products(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> DataFrame:
     """The ``n`` most viewed products. share is their part of these ``n``, as a pie shows it."""
-    leaders = top(totals_per_product(counts), best_first("total_views"), n)
+    # The last key breaks no tie. It makes naming need the same totals, so they are computed once.
+    leaders = top(totals_per_product(counts), [*best_first("total_views"), F.asc("num_windows")], n)
     share = ratio("total_views", F.sum("total_views").over(Window.partitionBy()))
-    return with_names(leaders.withColumn("share", share), catalog).select(
+    return name_few(leaders.withColumn("share", share), catalog).select(
         "rank", "product_id", "product_name", "total_views", "num_windows", "share"
     )
 
@@ -131,7 +134,7 @@ def leaders_per_window(counts: DataFrame, catalog: DataFrame | None, n: int = TO
     """The ``n`` most viewed products of every window, with their shares of those ``n``."""
     leaders = top_per_group(counts, ["window_start"], best_first("view_count"), n)
     share = ratio("view_count", F.sum("view_count").over(Window.partitionBy("window_start")))
-    return with_names(leaders.withColumn("share", share), catalog).select(
+    return name_few(leaders.withColumn("share", share), catalog).select(
         "window_start", "rank", "product_id", "product_name", "view_count", "share"
     )
 
@@ -140,7 +143,7 @@ def leaders_per_label(counts: DataFrame, catalog: DataFrame | None, n: int = TOP
     """The ``n`` most viewed products for each time of day, all days pooled."""
     totals = totals_per_product(counts, window_label())
     leaders = top_per_group(totals, ["window_label"], best_first("total_views"), n)
-    return with_names(leaders, catalog).select(
+    return name_few(leaders, catalog).select(
         "window_label", "rank", "product_id", "product_name", "total_views", "num_windows"
     )
 
@@ -169,9 +172,9 @@ def name_list(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
 
 
 def window_list(counts: DataFrame) -> DataFrame:
-    """The windows that a reader can select, numbered in time order, with their freshness."""
+    """The windows that a reader can select, numbered in time order, with views and freshness."""
     windows = counts.groupBy("window_start", window_label()).agg(
-        F.max("updated_at").alias("window_updated")
+        F.sum("view_count").alias("total_views"), F.max("updated_at").alias("window_updated")
     )
     # One row per clock hour whatever the traffic, so one task can number them.
     position = F.row_number().over(Window.orderBy("window_start", "window_label"))
@@ -186,3 +189,7 @@ def numbered_detail(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """The detail table, its rows numbered in reading order."""
     rows = report_rows(counts, catalog).select("window_start", *DETAIL_COLUMNS)
     return with_position(rows, reading_order(), "row_no").select("row_no", *rows.columns)
+
+
+def _product_columns(counts: DataFrame) -> list[str]:
+    return [name for name in ("product_id", "product_name") if name in counts.columns]

@@ -8,10 +8,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import midnight, time_literal, window_label
+from shelfpulse.functions.times import WHOLE_DAY, midnight, time_literal, window_label
 
 _CAPTIONS = {"all": "all windows", "newest": "newest window", "newest-day": "newest day"}
-_LABEL = re.compile(r"\d\d:\d\d - \d\d:\d\d")
+_LABEL = re.compile(rf"\d\d:\d\d - \d\d:\d\d|{WHOLE_DAY}")
+_DATE = re.compile(r"\d{4}-\d\d-\d\d")
+
+
+def hourly_only(counts: DataFrame) -> DataFrame:
+    """The stored counts without those that were folded into days."""
+    return counts.where(F.col("grain") == "hour")
 
 
 def utc_time(text: str) -> datetime:
@@ -24,8 +30,8 @@ def utc_time(text: str) -> datetime:
 class Scope:
     """Which windows to show.
 
-    'all', the 'newest' one, those of the 'newest-day', the one that starts at an ISO time, or those
-    of any day with a label like '08:00 - 09:00'.
+    'all', the 'newest' one, those of the 'newest-day' or of an ISO date, the hour that starts at an
+    ISO time, or those of any day with a label like '08:00 - 09:00'. An hour is never a folded day.
     """
 
     choice: str = "all"
@@ -37,7 +43,7 @@ class Scope:
             utc_time(self.choice)
         except ValueError:
             raise ValueError(
-                f"A scope is {', '.join(_CAPTIONS)}, a time or HH:mm - HH:mm, not {self.choice!r}"
+                f"A scope is {', '.join(_CAPTIONS)}, a date, a time or a label, not {self.choice!r}"
             ) from None
 
     @property
@@ -62,7 +68,10 @@ class Scope:
             return counts.where(start >= counts.agg(midnight(F.max(start))).scalar())
         if _LABEL.fullmatch(self.choice):
             return counts.where(window_label() == self.choice)
-        return counts.where(start == time_literal(utc_time(self.choice)))
+        chosen = time_literal(utc_time(self.choice))
+        if _DATE.fullmatch(self.choice):
+            return counts.where(midnight(start) == chosen)
+        return hourly_only(counts).where(start == chosen)
 
 
 ALL_WINDOWS = Scope("all")

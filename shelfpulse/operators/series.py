@@ -7,14 +7,16 @@ with the traffic.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import or_zero, ratio
+from shelfpulse.functions.columns import or_zero, ratio, sum_if
 from shelfpulse.functions.times import DAY_HOURS, plus_hours, window_label
 from shelfpulse.operators.catalog import entries_for, with_names
 from shelfpulse.operators.ranking import TOP_N, best_first
 from shelfpulse.operators.reports import totals_per_name
+from shelfpulse.operators.scope import hourly_only
+from shelfpulse.schemas import COUNT_KEY
 from shelfpulse.scratch import materialize
 
 
@@ -24,14 +26,9 @@ def window_axis(counts: DataFrame) -> DataFrame:
 
 
 def numbered_axis(counts: DataFrame) -> DataFrame:
-    """The axis with position, each window's number in time order, from 1."""
-    in_time = Window.orderBy("window_start")
-    return window_axis(counts).withColumn("position", F.row_number().over(in_time))
-
-
-def has_several_windows(counts: DataFrame) -> Column:
-    """Whether there is anything to draw over time, as a condition for any other DataFrame."""
-    return counts.agg(F.min("window_start") < F.max("window_start")).scalar()
+    """The axis with window_label and position, each window's number in time order, from 1."""
+    windows = counts.select("window_start", window_label()).distinct()
+    return windows.withColumn("position", F.dense_rank().over(Window.orderBy("window_start")))
 
 
 def leading_names(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> list[str]:
@@ -41,18 +38,23 @@ def leading_names(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N)
 
 
 def ranked_series(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows with one of ``names``; name_rank is its place in that list, from 1."""
+    """The rows with one of ``names``, in time order; name_rank is its place in them, from 1."""
     name_rank = F.array_position(_texts(names), F.col("product_name")).alias("name_rank")
-    return rows.where(F.col("product_name").isin(list(names))).select(
-        name_rank, "product_name", "window_start", "product_id", "view_count"
+    chosen = rows.where(F.col("product_name").isin(list(names))).select(
+        name_rank, "product_name", "window_start", "product_id", "view_count", window_label()
     )
+    # A sort reads its input twice, so the few chosen rows are gathered first.
+    return chosen.hint("rebalance", *COUNT_KEY).orderBy(COUNT_KEY)
 
 
 def top_name_series(counts: DataFrame, catalog: DataFrame | None, n: int = TOP_N) -> DataFrame:
     """The counts of the ``n`` most viewed names; nothing if there are fewer than two windows."""
-    names = leading_names(counts, catalog, n)
-    rows = with_names(counts, entries_for(catalog, names))
-    return ranked_series(rows, names).where(has_several_windows(counts))
+    span, is_long = Observation(), F.min("window_start") < F.max("window_start")
+    needed = counts.drop("window_end", "updated_at", "grain")
+    names = leading_names(needed.observe(span, is_long.alias("is_long")), catalog, n)
+    if names and not span.get["is_long"]:
+        names = []
+    return ranked_series(with_names(counts, entries_for(catalog, names)), names)
 
 
 def chosen_name_series(
@@ -78,10 +80,10 @@ def chosen_name_series(
 
 
 def hour_of_day_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    """A row per name and columns h00 to h23, all days pooled."""
-    cells = {hour: f"h{hour:02d}" for hour in range(DAY_HOURS)}
+    """A row per name and columns h00 to h23, all days pooled; folded_views have no hour left."""
+    cells = {hour: f"h{hour:02d}" for hour in range(DAY_HOURS)} | {-1: "folded_views"}
     per_product = (
-        counts.withColumn("hour", F.hour("window_start"))
+        counts.withColumn("hour", F.expr("if(grain = 'day', -1, hour(window_start))"))
         .groupBy("product_id")
         .agg(*(F.expr(f"sum(if(hour = {h}, view_count, 0)) AS {cells[h]}") for h in cells))
     )
@@ -89,6 +91,25 @@ def hour_of_day_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFra
     return merged.toDF("product_name", *cells.values())
 
 
+def grain_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """A row per name: its views, the folded ones, its windows by grain, and 24 hourly cells."""
+    is_day = F.col("grain") == "day"
+    hours = (f"grain = 'hour' AND hour(window_start) = {hour}" for hour in range(DAY_HOURS))
+    return (
+        with_names(counts, catalog)
+        .groupBy("product_name", "window_start", "grain")
+        .agg(F.sum("view_count").alias("views"))
+        .groupBy("product_name")
+        .agg(
+            F.sum("views").alias("total_views"),
+            sum_if("grain = 'day'", "views").alias("folded_views"),
+            F.count_if(is_day).alias("day_windows"),
+            F.count_if(~is_day).alias("hour_windows"),
+            F.array(*(sum_if(hour, "views") for hour in hours)).alias("cells"),
+        )
+    )
+
+
 def label_heatmap(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """A row per name and a column per window label that occurs, in time order, 0 for no views.
 
@@ -125,7 +146,8 @@ def window_heatmap(rows: DataFrame) -> DataFrame:
 def hourly_changes(counts: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Each product's gain or loss between two stored windows that are an hour apart."""
     start, count, zero = F.col("window_start"), F.col("view_count"), F.lit(0).cast("long")
-    axis = materialize(window_axis(counts))
+    counts = hourly_only(counts)
+    axis = F.broadcast(materialize(window_axis(counts)))
     # A count stands for its own hour and, as the previous count, for the next one.
     roles = F.stack(F.lit(2), start, count, zero, plus_hours(start, 1), zero, count)
     paired = (

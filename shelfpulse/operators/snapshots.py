@@ -2,7 +2,7 @@
 
 ``batches`` has the columns of ``schemas.SINK_BATCH``. A batch may have been handed over more than
 once, so its rows may repeat. Tables with one row per batch grow with time and not with the traffic;
-only those go through a plain window.
+only those go through a plain window or are broadcast, as are those with one row per hour.
 """
 
 from datetime import timedelta
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
 from shelfpulse.functions.times import DAY_HOURS, midnight, plus_hours
+from shelfpulse.operators.scope import hourly_only
 from shelfpulse.operators.series import window_axis
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
 from shelfpulse.schemas import BATCH_KEY, COUNT_KEY
@@ -70,7 +71,7 @@ def change_feed(batches: DataFrame) -> DataFrame:
     roles = F.stack(F.lit(2), this, nothing, count, F.col("next"), count, nothing)
     return (
         storable(batches)
-        .join(successors, BATCH_KEY)
+        .join(F.broadcast(successors), BATCH_KEY)
         .select(*COUNT_KEY, roles.alias("batch", "old_count", "new_count"))
         .where(F.col("batch").isNotNull())
         .groupBy("batch.run_id", "batch.batch_id", *COUNT_KEY)
@@ -105,6 +106,7 @@ def sum_of_runs(batches: DataFrame) -> DataFrame:
 
 def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:
     """Stored views against a recount of the log, by product, for the hours that both sides have."""
+    stored = hourly_only(stored)
     stored_hours = materialize(window_axis(stored))
     first, last = stored_hours.agg(F.min("window_start"), F.max("window_start")).first()
     overlap = logged_between(log, first, last and last + timedelta(hours=1))
@@ -112,7 +114,7 @@ def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:
     hours = stored_hours.join(window_axis(recounted), "window_start", "left_semi")
 
     def side(counts: DataFrame, name: str) -> DataFrame:
-        return counts.join(hours, "window_start", "left_semi").select(
+        return counts.join(F.broadcast(hours), "window_start", "left_semi").select(
             "window_start", F.col("product_id").cast("string"), F.col("view_count").alias(name)
         )
 
@@ -130,6 +132,15 @@ def reconcile(stored: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def count_differences(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """The windows and products whose stored_views and recounted_views differ; absent is 0."""
+    key = ["window_start", "window_end", "grain", "product_id"]
+    sides = {"stored_views": stored, "recounted_views": recounted}
+    one, other = (rows.select(*key, F.col("view_count").alias(n)) for n, rows in sides.items())
+    both = one.join(other, key, "full").fillna(0, list(sides))
+    return both.where(F.col("stored_views") != F.col("recounted_views"))
+
+
 def fold_into_days(counts: DataFrame) -> DataFrame:
     """One row per date and product, from midnight to midnight, with the sum of its counts."""
     start = F.col("window_start")

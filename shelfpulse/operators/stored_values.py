@@ -17,7 +17,7 @@ def typed_counts(untyped: DataFrame) -> DataFrame:
     count = or_zero(DecimalText("view_count").truncated())
     return (
         untyped.withColumns({"edges": once(edges), "view_count": count})
-        .select("edges.*", "product_id", "view_count", "updated_at")
+        .select("edges.*", "product_id", "view_count", "updated_at", F.lit("hour").alias("grain"))
         .dropna(subset=_EDGES)
     )
 

@@ -15,10 +15,11 @@ PURCHASE = "purchase"
 
 
 def product_events(log: DataFrame, *event_types: str) -> DataFrame:
-    """Log rows of exactly these types that have a product and a valid time, which is typed."""
+    """Log rows with a product and a valid time, which is typed; of exactly these types, if any."""
+    if event_types:
+        log = log.where(F.col("event_type").isin(*event_types))
     return (
-        log.where(F.col("event_type").isin(*event_types))
-        .where("product_id IS NOT NULL")
+        log.where("product_id IS NOT NULL")
         .withColumn("event_time", once(parse_event_time("event_time")))
         .where("event_time IS NOT NULL")
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
-from shelfpulse.operators.stored_values import typed_counts_within
 from shelfpulse.operators.views import logged_views
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.event_files import restore_files
@@ -31,13 +30,19 @@ def recorded_topic(spark: SparkSession, tables: str) -> FolderTopic:
 
 
 def counts(spark: SparkSession, tables: str, scope: Scope = ALL_WINDOWS) -> DataFrame:
-    return typed_counts_within(read_table(spark, tables, "view_snapshot"), scope)
+    """The counts of the store in a folder, be it a live one or the dump among the tables."""
+    return Store(spark, tables).counts(scope=scope)
 
 
 def catalog(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "product_catalog")
 
 
+def names(spark: SparkSession, tables: str) -> DataFrame | None:
+    """The catalog of the store in a folder, if it has one."""
+    return Store(spark, tables).names()
+
+
 def batches(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "sink_batches")
 
@@ -53,6 +58,11 @@ def empty_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def empty_store_with_names(spark: SparkSession, tables: str) -> Store:
+    """A new store that reads the catalog where it lies among the tables."""
+    return Store(spark, scratch_path(spark, "store"), catalog_location=tables)
+
+
 def store_with_history(spark: SparkSession, tables: str) -> Store:
     """A new store that has taken over the stored counts, and has no catalog."""
     store = empty_store(spark)

@@ -1,4 +1,8 @@
-"""What a reader of the dashboard sees, from the stored counts and the catalog."""
+"""What a reader of the dashboard sees, from the stored counts and the catalog.
+
+The folder may also be a live store. Where one has folded days, the queries that have no
+window_label to tell a day from an hour by, and yet show single windows, cover its hourly windows.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +13,7 @@ from shelfpulse.jobs.dashboard import Dashboard, load_report
 from shelfpulse.jobs.export import DetailExport
 from shelfpulse.operators import reports, series
 from shelfpulse.operators.catalog import with_names
-from shelfpulse.operators.scope import ALL_WINDOWS, NEWEST_DAY, NEWEST_WINDOW, Scope
+from shelfpulse.operators.scope import ALL_WINDOWS, NEWEST_DAY, NEWEST_WINDOW, Scope, hourly_only
 from shelfpulse.plans import inputs
 from shelfpulse.scratch import scratch_path
 from shelfpulse.sources.store import Store
@@ -35,7 +39,7 @@ def report_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_without_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Report rows from a store that has no catalog yet, so that products show by id."""
-    return load_report(inputs.store_with_history(spark, tables))
+    return load_report(Store(spark, tables, catalog_location=scratch_path(spark, "catalog")))
 
 
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +85,7 @@ def report_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 def kpis_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Key figures for every window, ready for whichever one a reader selects."""
-    return reports.key_figures_per_window(*_counts_and_catalog(spark, tables))
+    return reports.key_figures_per_window(*_hours_and_catalog(spark, tables))
 
 
 def top_products(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +107,7 @@ def top_products_per_window(spark: SparkSession, tables: str) -> DataFrame:
 
     A share is a part of the eight's views, not of the whole window's.
     """
-    return reports.leaders_per_window(*_counts_and_catalog(spark, tables))
+    return reports.leaders_per_window(*_hours_and_catalog(spark, tables))
 
 
 def top_products_per_label(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,7 +127,7 @@ def name_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_options(spark: SparkSession, tables: str) -> DataFrame:
     """The windows that a reader can select, in time order, with when they were last updated."""
-    return reports.window_list(inputs.counts(spark, tables))
+    return reports.window_list(inputs.counts(spark, tables)).drop("total_views")
 
 
 def window_detail(spark: SparkSession, tables: str, scope: Scope = NEWEST_WINDOW) -> DataFrame:
@@ -136,19 +140,19 @@ def trend_series_top(spark: SparkSession, tables: str) -> DataFrame:
 
     Namesakes are added up to choose the names, but keep rows of their own. Gaps are not filled.
     """
-    return series.top_name_series(*_counts_and_catalog(spark, tables))
+    return series.top_name_series(*_hours_and_catalog(spark, tables)).drop("window_label")
 
 
 def trend_series_chosen(
     spark: SparkSession, tables: str, names: Sequence[str] = WATCHED_NAMES
 ) -> DataFrame:
     """The hourly views of products that a reader picks by name, with gaps filled by 0."""
-    return series.chosen_name_series(*_counts_and_catalog(spark, tables), names)
+    return series.chosen_name_series(*_hours_and_catalog(spark, tables), names)
 
 
 def heatmap_hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
     """The heatmap of names by hour of the day, all days pooled."""
-    return series.hour_of_day_heatmap(*_counts_and_catalog(spark, tables))
+    return series.hour_of_day_heatmap(*_counts_and_catalog(spark, tables)).drop("folded_views")
 
 
 def heatmap_all_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,7 +160,7 @@ def heatmap_all_windows(spark: SparkSession, tables: str) -> DataFrame:
 
     cells has one element per stored window, in time order.
     """
-    return series.window_heatmap(with_names(*_counts_and_catalog(spark, tables)))
+    return series.window_heatmap(with_names(*_hours_and_catalog(spark, tables)))
 
 
 def heatmap_newest_day(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,5 +170,9 @@ def heatmap_newest_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def _counts_and_catalog(
     spark: SparkSession, tables: str, scope: Scope = ALL_WINDOWS
-) -> tuple[DataFrame, DataFrame]:
-    return inputs.counts(spark, tables, scope), inputs.catalog(spark, tables)
+) -> tuple[DataFrame, DataFrame | None]:
+    return inputs.counts(spark, tables, scope), inputs.names(spark, tables)
+
+
+def _hours_and_catalog(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame | None]:
+    return hourly_only(inputs.counts(spark, tables)), inputs.names(spark, tables)

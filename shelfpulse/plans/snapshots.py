@@ -76,12 +76,14 @@ def snapshot_backfill(spark: SparkSession, tables: str) -> DataFrame:
     return store.snapshot.read().select(*COUNT_COLUMNS, "origin")
 
 
-def snapshot_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+def snapshot_reconcile(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Check the stored counts against a recount from the event log.
 
     Only hours that both sides have are compared. difference is stored minus logged views.
+    ``store`` names a store that lies elsewhere than the log.
     """
-    return snapshots.reconcile(inputs.counts(spark, tables), inputs.event_log(spark, tables))
+    stored = inputs.counts(spark, store or tables)
+    return snapshots.reconcile(stored, inputs.event_log(spark, tables))
 
 
 def snapshot_value_audit(spark: SparkSession, tables: str) -> DataFrame:

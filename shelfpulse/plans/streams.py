@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
 from shelfpulse.functions.times import leading_time, time_literal
+from shelfpulse.jobs.chain import count_and_report
 from shelfpulse.jobs.dashboard import Dashboard
+from shelfpulse.jobs.maintenance import fold_old_hours, repair_from_topic
+from shelfpulse.jobs.reader_lists import ReaderLists
+from shelfpulse.operators.series import grain_heatmap
 from shelfpulse.plans import inputs
 from shelfpulse.schemas import COUNT_COLUMNS, COUNT_KEY
-from shelfpulse.scratch import scratch_path
-from shelfpulse.sources.store import Store
+from shelfpulse.scratch import materialize, scratch_path
 from shelfpulse.sources.topics import next_offsets
 from shelfpulse.sources.warehouse import read_table
 from shelfpulse.streaming import live_tables
@@ -35,6 +38,11 @@ from shelfpulse.streaming.snapshot import save_batch, start_counting
 STOPPED_AT = datetime(2024, 10, 30, 20, 30)
 DEPLOYED_AT = datetime(2024, 10, 31, 12, 30)
 
+# When the store is first folded; and when a stream that needs repair starts late, and pauses.
+FOLDED_AT = datetime(2024, 11, 5, 1)
+STARTED_LATE_AT = datetime(2024, 11, 2, 20, 20)
+PAUSED_AT = datetime(2024, 11, 2, 20, 40)
+
 
 def stream_snapshot_store(spark: SparkSession, tables: str) -> DataFrame:
     """The main job: count the stream and replace the stored snapshot after every batch.
@@ -117,8 +125,7 @@ def stream_live_report_refresh(spark: SparkSession, tables: str, batches: int =
     Returns a row per refresh and report, with the one snapshot version that it was made from.
     """
     replay = replay_in_periods(inputs.records(spark, tables), batches)
-    store = Store(spark, scratch_path(spark, "store"), keep=batches)
-    store.catalog.replace(inputs.catalog(spark, tables))
+    store = inputs.empty_store_with_names(spark, tables)
     dashboard = Dashboard(store, scratch_path(spark, "dashboard"))
     history = str(scratch_path(spark, "refreshes"))
 
@@ -144,7 +151,7 @@ def stream_ranking_console(spark: SparkSession, tables: str) -> DataFrame:
 
     The ranking runs across all hours; ties go to the earlier hour, then the smaller product id.
     """
-    return _replayed(spark, tables, live_tables.ConsoleRanking)
+    return _drained(spark, tables, live_tables.ConsoleRanking)
 
 
 def stream_named_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,6 +207,58 @@ def stream_csv_folder(spark: SparkSession, tables: str) -> DataFrame:
     return counts.read()
 
 
+def live_store_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the messages into a store, and give a reader's six lists from it, each in its order.
+
+    They are windows, names, ranking, shares, trend and detail. Columns that a list lacks are null.
+    """
+    store = inputs.empty_store_with_names(spark, tables)
+    lists = ReaderLists(store, scratch_path(spark, "lists"))
+    topic = inputs.recorded_topic(spark, tables)
+    *_, written = count_and_report(topic, store, lists, "complete", UNTIL_DRAINED)
+    return lists.combined(written)
+
+
+def folded_store_reports(spark: SparkSession, tables: str, at: datetime = FOLDED_AT) -> DataFrame:
+    """The heatmap of a live store whose old hours are folded into days after each of two runs.
+
+    Late views still count for folded days. Those are in folded_views and in none of the cells.
+    """
+    replay = replay_cut_at(inputs.records(spark, tables), [at])
+    store = inputs.empty_store_with_names(spark, tables)
+    for _ in range(2):
+        replay.deliver()
+        start_counting(replay.topic, store, "add", UNTIL_DRAINED).awaitTermination()
+        fold_old_hours(store)
+    return grain_heatmap(store.counts(), store.names())
+
+
+def live_store_repair(
+    spark: SparkSession, tables: str, start: datetime = STARTED_LATE_AT, pause: datetime = PAUSED_AT
+) -> DataFrame:
+    """A repair drill: a stream starts late, its store is repaired from the topic, and it goes on.
+
+    Gives each stored count before the repair, just after it and at the end.
+    """
+    records, store = inputs.records(spark, tables), inputs.empty_store(spark)
+    replay = replay_cut_at(records.where(F.col("received_at") >= time_literal(start)), [pause])
+
+    def count_next_delivery() -> None:
+        replay.deliver()
+        start_counting(replay.topic, store, "add", UNTIL_DRAINED).awaitTermination()
+
+    def stored_as(name: str) -> DataFrame:
+        return materialize(store.counts().select(*COUNT_KEY, F.col("view_count").alias(name)))
+
+    count_next_delivery()
+    before = stored_as("views_before")
+    repair_from_topic(store, records, pause)
+    repaired = stored_as("views_repaired")
+    count_next_delivery()
+    stages = store.counts().join(before, COUNT_KEY, "left").join(repaired, COUNT_KEY, "left")
+    return stages.select(*COUNT_KEY, "views_before", "views_repaired", "view_count").fillna(0)
+
+
 def _replayed(spark: SparkSession, tables: str, kind: type[LiveTable], **settings) -> DataFrame:
     """The result after the messages have arrived in several batches."""
     live = kind(spark, scratch_path(spark, "live"), **settings)

@@ -90,3 +90,68 @@ WITH {SOUND_LINES}, {REPAIRED_LINES}
            window_start + INTERVAL 1 HOUR AS window_end
     FROM (SELECT * FROM sound UNION ALL SELECT * FROM repaired)
 ) WHERE event_type = 'view' AND product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+_NAMED_VIEWS = f"""{MESSAGES},
+named AS (
+    SELECT window_start, product_id, coalesce(product_name, product_id) AS product_name
+    FROM streamed LEFT JOIN product_catalog USING (product_id)
+)"""
+
+LIVE_STORE_REPORTS = f"""
+WITH {_NAMED_VIEWS},
+stored AS (
+    SELECT *, count(*) AS views, strftime(window_start, '%H:%M - ')
+           || strftime(window_start + INTERVAL 1 HOUR, '%H:%M') AS window_label
+    FROM named GROUP BY ALL
+),
+names AS (SELECT product_name, count(*) AS views FROM named GROUP BY ALL),
+ranking AS (
+    SELECT product_id, product_name, count(*) AS views,
+           row_number() OVER (ORDER BY count(*) DESC, product_id) AS row_no
+    FROM named GROUP BY product_id, product_name QUALIFY row_no <= 8
+),
+lists AS (
+    SELECT 'windows' AS report, row_number() OVER (ORDER BY window_start) AS row_no,
+           window_start, window_label, sum(views) AS views
+    FROM stored GROUP BY window_start, window_label
+    UNION ALL BY NAME
+    SELECT 'names' AS report, row_number() OVER (ORDER BY product_name) AS row_no, * FROM names
+    UNION ALL BY NAME
+    SELECT 'ranking' AS report, * FROM ranking
+    UNION ALL BY NAME
+    SELECT 'shares' AS report, row_number() OVER (ORDER BY views DESC, product_name) AS row_no, *,
+           views / sum(views) OVER () AS share
+    FROM (SELECT product_name, sum(views) AS views FROM ranking GROUP BY ALL)
+    UNION ALL BY NAME
+    SELECT 'trend' AS report, row_number() OVER (ORDER BY window_start, product_id) AS row_no, *
+    FROM stored
+    WHERE product_name IN (SELECT product_name FROM names ORDER BY views DESC, product_name LIMIT 8)
+      AND (SELECT count(DISTINCT window_start) > 1 FROM stored)
+    UNION ALL BY NAME
+    SELECT 'detail' AS report, *,
+           row_number() OVER (ORDER BY window_start, views DESC, product_id) AS row_no
+    FROM stored
+)
+SELECT report, row_no, window_start, window_label, product_id, product_name,
+       views::BIGINT AS views, share
+FROM lists"""
+
+_HOUR_CELLS = ", ".join(
+    f"count(*) FILTER (NOT is_folded AND hour(window_start) = {hour})" for hour in range(24)
+)
+FOLDED_STORE_REPORTS = f"""
+WITH {_NAMED_VIEWS}
+SELECT product_name, count(*) AS total_views, count(*) FILTER (is_folded) AS folded_views,
+       count(DISTINCT window_start::DATE) FILTER (is_folded) AS day_windows,
+       count(DISTINCT window_start) FILTER (NOT is_folded) AS hour_windows,
+       [{_HOUR_CELLS}] AS cells
+FROM (SELECT *, window_start::DATE < max(window_start::DATE) OVER () - 1 AS is_folded FROM named)
+GROUP BY product_name"""
+
+LIVE_STORE_REPAIR = f"""
+WITH {MESSAGES}
+SELECT window_start, product_id,
+       count(*) FILTER (is_early AND received_at >= '2024-11-02 20:20:00') AS views_before,
+       count(*) FILTER (is_early) AS views_repaired, count(*) AS view_count
+FROM (SELECT *, received_at < '2024-11-02 20:40:00' AS is_early FROM streamed)
+GROUP BY window_start, product_id"""

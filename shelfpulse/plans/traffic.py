@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators import audits, breakdowns, engagement, movement, series
+from shelfpulse.jobs.price_history import store_price_history
+from shelfpulse.operators import audits, breakdowns, engagement, histories, movement, series
 from shelfpulse.operators.catalog import coverage
 from shelfpulse.operators.messages import message_views
 from shelfpulse.operators.ranking import top
 from shelfpulse.operators.reports import busiest_first
 from shelfpulse.operators.views import window_counts
 from shelfpulse.plans import inputs
+from shelfpulse.scratch import scratch_path
 
 SHOP_ZONE = "America/New_York"
 
@@ -71,7 +73,7 @@ def rising_falling_products(spark: SparkSession, tables: str) -> DataFrame:
 
     A product without a row in one of the two hours counts as 0 there.
     """
-    return series.hourly_changes(inputs.counts(spark, tables), inputs.catalog(spark, tables))
+    return series.hourly_changes(inputs.counts(spark, tables), inputs.names(spark, tables))
 
 
 def daily_rank_moves(spark: SparkSession, tables: str) -> DataFrame:
@@ -151,3 +153,21 @@ def product_funnel(spark: SparkSession, tables: str) -> DataFrame:
     The steps have to come in that order; equal times count as in order.
     """
     return engagement.session_funnel(inputs.event_log(spark, tables))
+
+
+def purchase_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases and revenue by the hour of the buyer's last view of the product, however long ago.
+
+    A product's purchases without such a view form one row with a null window_start.
+    """
+    return histories.credited_purchases(inputs.event_log(spark, tables))
+
+
+def product_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each product's successive prices and categories, with the views under each version."""
+    return store_price_history(inputs.event_log(spark, tables), scratch_path(spark, "prices"))
+
+
+def viewer_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each day's new viewers have a view on each later day."""
+    return histories.cohort_retention(inputs.views(spark, tables))

@@ -244,3 +244,55 @@ SELECT product_id, count(*) AS viewed_sessions, count(carted.since) AS carted_se
 FROM viewed LEFT JOIN carted USING (product_id, user_session)
             LEFT JOIN bought USING (product_id, user_session)
 GROUP BY product_id"""
+
+PURCHASE_ATTRIBUTION = f"""
+WITH {EVENTS},
+credited AS (
+    SELECT *, (
+        SELECT max(v.event_time) FROM logged v
+        WHERE v.event_type = 'view' AND v.user_id = p.user_id AND v.product_id = p.product_id
+          AND v.event_time <= p.event_time
+    ) AS viewed
+    FROM logged p WHERE event_type = 'purchase'
+)
+SELECT date_trunc('hour', viewed) AS window_start, product_id, count(*) AS purchases,
+       sum(if(isfinite(price) AND price > 0, price, 0)) AS revenue,
+       avg(epoch(event_time) - epoch(viewed)) AS mean_wait_seconds
+FROM credited GROUP BY 1, 2"""
+
+PRODUCT_PRICE_HISTORY = f"""
+WITH {EVENTS},
+holding AS (
+    SELECT product_id, event_time, price, category_id FROM logged
+    WHERE category_id IS NOT NULL AND isfinite(price) AND price >= 0
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, event_time ORDER BY price DESC, category_id DESC
+    ) = 1
+),
+changes AS (
+    SELECT * FROM holding WINDOW w AS (PARTITION BY product_id ORDER BY event_time)
+    QUALIFY lag(price) OVER w IS DISTINCT FROM price OR lag(category_id) OVER w != category_id
+),
+versions AS (
+    SELECT product_id, row_number() OVER w AS version_no, event_time AS valid_from,
+           lead(event_time) OVER w AS valid_to, price, category_id
+    FROM changes WINDOW w AS (PARTITION BY product_id ORDER BY event_time)
+)
+SELECT *, (
+    SELECT count(*) FROM logged v
+    WHERE v.event_type = 'view' AND v.product_id = versions.product_id
+      AND v.event_time >= valid_from AND (valid_to IS NULL OR v.event_time < valid_to)
+) AS views
+FROM versions"""
+
+VIEWER_RETENTION = f"""
+WITH {VIEWS},
+cohorts AS (
+    SELECT user_id, min(view_date) AS cohort_date,
+           count(*) OVER (PARTITION BY min(view_date)) AS cohort_users
+    FROM views WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT cohort_date, view_date, view_date - cohort_date AS days_later, cohort_users,
+       count(DISTINCT user_id) AS active_users, count(*) AS views,
+       count(DISTINCT user_id) / cohort_users AS retention
+FROM views JOIN cohorts USING (user_id) GROUP BY cohort_date, view_date, cohort_users"""

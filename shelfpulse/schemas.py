@@ -73,6 +73,16 @@ SNAPSHOT = schema(
     batch_id=LONG,
 )
 
+# Where the snapshot and a recount disagree.
+COUNT_DIFFERENCE = schema(
+    window_start=TIME,
+    window_end=TIME,
+    grain=TEXT,
+    product_id=TEXT,
+    stored_views=LONG,
+    recounted_views=LONG,
+)
+
 # A full result that one batch of a counting stream handed to its sink.
 SINK_BATCH = schema(
     run_id=LONG, batch_id=LONG, window_start=TIME, window_end=TIME, product_id=TEXT, view_count=LONG

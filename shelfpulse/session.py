@@ -2,6 +2,7 @@
 
 import os
 
+import pyspark
 from pyspark.sql import SparkSession
 
 # Hot join keys are split even where that costs one more shuffle.
@@ -15,13 +16,20 @@ _SHELL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
-def build_session(job_name: str) -> SparkSession:
+
+def shell_settings(uses_kafka: bool) -> dict[str, str]:
+    """How to start Spark from a shell, with the Kafka connector if the job talks to a broker."""
+    return _SHELL_SETTINGS | ({"spark.jars.packages": KAFKA_CONNECTOR} if uses_kafka else {})
+
+
+def build_session(job_name: str, uses_kafka: bool = False) -> SparkSession:
     """A session for one job; whatever ``spark-submit`` was given takes precedence."""
     builder = SparkSession.builder.appName(f"shelfpulse {job_name}")
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     if not is_submitted:
-        builder = builder.config(map=_SHELL_SETTINGS)
+        builder = builder.config(map=shell_settings(uses_kafka))
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in _DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, value))

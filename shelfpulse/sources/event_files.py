@@ -12,29 +12,41 @@ from shelfpulse.sources.paths import Location, SharedPath
 # A stream takes up to this many files at a time and leaves the rest to its next batches.
 FILES_PER_BATCH = 50_000
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-
-def read_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """file_path and line_text of a file, a folder tree or a wildcard pattern."""
-    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(_existing(spark, location)))
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def stream_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """Like ``read_lines``, as a stream that reads each new file once."""
+    """file_path, file_block_start and line_text of a file, a folder tree or a wildcard pattern.
+
+    The stream reads each new file once, however old its time stamp is.
+    """
+    if not SharedPath(spark, location).matches_anything():
+        raise FileNotFoundError(f"There are no event files at {location}")
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=FILES_PER_BATCH)
-    return _as_lines(reader.text(_existing(spark, location)))
+    return reader.text(str(location)).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
+    )
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add whole_file, which the pieces of a restored file share, and place, to order lines by."""
+    place = F.struct(
+        F.col("file_path").alias("piece"),
+        F.col("file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    whole_file = F.regexp_replace("file_path", r"(/file_name=[^/]+)/[^/]+\z", "$1")
+    return lines.withColumns({"whole_file": whole_file, "place": place})
 
 
 def restore_files(archive: DataFrame, folder: Location) -> None:
     """Write a table of file_name, line_no and line_text back out as text files.
 
     Each file becomes a folder ``file_name=<name>``. A large one is written in several pieces at
-    once, which is harmless because every line stands for itself.
+    once, whose names sort in the order of its lines.
     """
     (
-        archive.hint("rebalance", "file_name")
-        .sortWithinPartitions("file_name", "line_no")
+        archive.orderBy("file_name", "line_no")
         .select("file_name", "line_text")
         .write.partitionBy("file_name")
         .text(str(folder), lineSep="\n")
@@ -49,13 +61,3 @@ def file_name(path: Column) -> Column:
 
 def _unescape(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_path", F.col("value").alias("line_text"))
-
-
-def _existing(spark: SparkSession, location: Location) -> str:
-    if not SharedPath(spark, location).matches_anything():
-        raise FileNotFoundError(f"There are no event files at {location}")
-    return str(location)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import schemas
-from shelfpulse.functions.times import time_literal
+from shelfpulse.functions.times import DAY_HOURS, midnight, plus_hours, time_literal
 from shelfpulse.operators.scope import ALL_WINDOWS, Scope
 from shelfpulse.operators.stored_values import typed_counts, typed_counts_within
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Table
 from shelfpulse.sources.versions import KEPT_VERSIONS, Version
+from shelfpulse.sources.warehouse import read_table
 
 STORE_VARIABLE = "SHELFPULSE_STORE"
 
@@ -22,10 +23,15 @@ class Store:
 
     A location may instead hold the dumps ``view_snapshot.parquet`` and ``product_catalog.parquet``
     of an older store. They are read as they are, taken over on the first write and never changed.
+    ``catalog_location`` is for a catalog that is kept in another store.
     """
 
     def __init__(
-        self, spark: SparkSession, location: Location | None = None, keep: int = KEPT_VERSIONS
+        self,
+        spark: SparkSession,
+        location: Location | None = None,
+        keep: int = KEPT_VERSIONS,
+        catalog_location: Location | None = None,
     ):
         location = location or os.environ.get(STORE_VARIABLE)
         if not location:
@@ -36,7 +42,9 @@ class Store:
         self.snapshot = Table(
             self.root / "snapshot", schemas.SNAPSHOT, schemas.COUNT_KEY, "window_start", keep
         )
-        self.catalog = Table(self.root / "catalog", schemas.MERGED_CATALOG, keep=keep)
+        self._catalog_root = SharedPath(spark, catalog_location or location)
+        self.catalog = Table(self._catalog_root / "catalog", schemas.MERGED_CATALOG, keep=keep)
+        self.differences = Table(self.root / "differences", schemas.COUNT_DIFFERENCE)
         self.rejected_counts = Table(
             self.root / "rejected_counts", schemas.SINK_BATCH, [*schemas.BATCH_KEY, "window_start"]
         )
@@ -47,27 +55,28 @@ class Store:
     def create_snapshot(self) -> Version:
         """Create the snapshot table if it is missing; an existing one is kept."""
         version = self.snapshot.versions.latest()
-        if not version and (dump := self._dump("view_snapshot")):
+        if not version and (dump := _dump(self.root, "view_snapshot")):
             return self.import_counts(dump)
         return version or self.snapshot.create()
 
     def import_counts(self, untyped: DataFrame) -> Version:
         """Store the usable rows of an untyped snapshot in place of their days, stamps unchanged."""
-        labels = {"grain": F.lit("hour"), "origin": F.lit("stored")}
-        return self.snapshot.replace_days(typed_counts(untyped).withColumns(labels))
+        counts = typed_counts(untyped).withColumn("origin", F.lit("stored"))
+        return self.snapshot.replace_days(counts)
 
     def counts(self, version: Version | None = None, scope: Scope = ALL_WINDOWS) -> DataFrame:
         """The stored counts. A missing store gives no rows; an unreadable one raises an error.
 
-        Days that lie outside ``scope`` are not read.
+        grain says whether a row is of an 'hour' or a folded 'day'. Days that lie outside ``scope``
+        are not read.
         """
         version = version or self.snapshot.versions.latest()
-        if not version and (dump := self._dump("view_snapshot")):
+        if not version and (dump := _dump(self.root, "view_snapshot")):
             return typed_counts_within(dump, scope)
         version = version or Version(0)
         day = scope.day(lambda: max(self.snapshot.days(version), default=None))
         rows = self.snapshot.read(version, [day] if day else None)
-        return scope.apply(rows.select(*schemas.COUNT_COLUMNS, "updated_at"))
+        return scope.apply(rows.select(*schemas.COUNT_COLUMNS, "updated_at", "grain"))
 
     def folded_before(self) -> date | None:
         """The date before which hourly rows have been folded into daily ones, if any have."""
@@ -79,22 +88,36 @@ class Store:
         cut = self.folded_before()
         return F.col("window_start") >= time_literal(cut) if cut else F.lit(True)
 
+    def at_stored_grain(self, hourly: DataFrame) -> DataFrame:
+        """Hourly counts with grain, those of folded days added up as the snapshot has them."""
+        if not self.folded_before():
+            return hourly.withColumn("grain", F.lit("hour"))
+        start, is_hourly = F.col("window_start"), self.is_hourly()
+        return (
+            hourly.withColumn("window_start", F.when(is_hourly, start).otherwise(midnight(start)))
+            .groupBy(schemas.COUNT_KEY)
+            .agg(F.sum("view_count").alias("view_count"))
+            .withColumn("window_end", plus_hours(start, F.when(is_hourly, 1).otherwise(DAY_HOURS)))
+            .withColumn("grain", F.when(is_hourly, "hour").otherwise("day"))
+        )
+
     def names(self) -> DataFrame | None:
         """The catalog's product_id, product_name and update_id, or None if there is none."""
         if version := self.catalog.versions.latest():
             return self.catalog.read(version).drop("action")
-        if dump := self._dump("product_catalog"):
+        if dump := _dump(self._catalog_root, "product_catalog"):
             return dump.selectExpr(*schemas.CATALOG.names, "bigint(NULL) AS update_id")
         return None
 
-    def _dump(self, name: str) -> DataFrame | None:
-        path = self.root / f"{name}.parquet"
-        return self.root.spark.read.parquet(str(path)) if path.exists() else None
-
 
-def stamped(counts: DataFrame, origin: str, grain: str = "hour") -> DataFrame:
+def stamped(counts: DataFrame, origin: str, grain: Column | str = "hour") -> DataFrame:
     """Counts as snapshot rows, all with the same UTC time of writing in whole seconds."""
     now = datetime.now(UTC).isoformat(timespec="seconds")
     return counts.withColumns(
         {"updated_at": F.lit(now), "grain": F.lit(grain), "origin": F.lit(origin)}
     )
+
+
+def _dump(folder: SharedPath, name: str) -> DataFrame | None:
+    is_there = (folder / f"{name}.parquet").exists()
+    return read_table(folder.spark, str(folder), name) if is_there else None

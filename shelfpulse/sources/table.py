@@ -63,7 +63,7 @@ class Table:
         return self.versions.latest() or self.versions.commit(Version(0))
 
     def last_batch(self) -> Batch | None:
-        """The batch that the latest write came from, if it came from one."""
+        """The latest batch that was written, whatever other writes have followed it."""
         return _batch_of(self.versions.latest())
 
     def days(self, version: Version) -> list[date]:
@@ -143,7 +143,7 @@ class Table:
             rows.write.parquet(self._path(folder))
         seen = written.get
         notes = base.notes | {
-            "batch": batch and list(batch),
+            "batch": list(batch) if batch else base.notes.get("batch"),
             "rows": seen["rows"],
             "changed_days": sorted(_changed_days(base).union(seen["days"])),
         }

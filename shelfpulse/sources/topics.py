@@ -4,16 +4,21 @@ Both give records with the columns of ``schemas.TOPIC_RECORD``.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
 from shelfpulse.functions.times import from_instant
 from shelfpulse.schemas import TOPIC_RECORD
+from shelfpulse.sources.deliveries import append_once
 from shelfpulse.sources.paths import Location, SharedPath
 
 EARLIEST = "earliest"
@@ -25,6 +30,8 @@ StartPosition = str | Mapping[int, int]
 # monotonically_increasing_id numbers the rows of a task below this value.
 _ROWS_PER_TASK = 1 << 33
 
+_DELIVERY = re.compile(r"(?P<number>\d{9})-(?P<label>.+)")
+
 # Left alone, the connector gives each topic partition to one task, however much of a batch it has.
 _KAFKA_DEFAULTS = {"maxRecordsPerPartition": "1000000"}
 
@@ -40,6 +47,7 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, location: Location, **options: str):
         self.spark = spark
+        self.address = str(location)
         self._path = SharedPath(spark, location)
         self._options = {"recursiveFileLookup": "true", **options}
 
@@ -58,19 +66,24 @@ class FolderTopic:
         records = reader.parquet(str(self._path))
         if start == EARLIEST:
             return records
-        offsets = F.from_json(F.lit(json.dumps(dict(self.resolve(start)))), "map<string,long>")
-        first = F.try_element_at(offsets, F.col("msg_partition").cast("string"))
-        return records.where(first.isNull() | (F.col("msg_offset") >= first))
-
-    def publish(self, messages: DataFrame) -> None:
-        """Append the column msg_value. Every task writes its own topic partition."""
-        first = max(next_offsets(self.records()).values(), default=0) if self._path.exists() else 0
-        messages.select(
+        return records.where(_from_offsets(self.resolve(start)))
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Append the column msg_value, once per label. Every task writes its own topic partition.
+
+        Each delivery has a range of offsets to itself, above those of all before it.
+        """
+        deliveries = filter(None, map(_DELIVERY.fullmatch, self._path.names()))
+        earlier = {delivery["label"]: int(delivery["number"]) for delivery in deliveries}
+        number = earlier.get(label, max(earlier.values(), default=0) + 1)
+        first = number * _ROWS_PER_TASK
+        records = messages.select(
             (F.monotonically_increasing_id() % _ROWS_PER_TASK + first).alias("msg_offset"),
             F.spark_partition_id().cast("long").alias("msg_partition"),
             from_instant(F.current_timestamp()).alias("received_at"),
             "msg_value",
-        ).write.mode("append").parquet(str(self._path))
+        )
+        append_once(records, self._path, f"{number:09d}-{label}")
 
     def backlog(self, source: SourceProgress, records_read: int) -> int:
         """How many records a stream has yet to read. Only file footers are looked at."""
@@ -86,6 +99,15 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str]
 
+    @property
+    def address(self) -> str:
+        return f"kafka://{self.servers}/{self.name}"
+
+    def records(self) -> DataFrame:
+        """All records that the broker still has."""
+        reader = self.spark.read.format("kafka").options(**self.source_options(EARLIEST))
+        return kafka_records(reader.load())
+
     def resolve(self, start: StartPosition) -> StartPosition:
         """The connector saves the offsets that it starts from, so there is nothing to fix."""
         return start
@@ -101,8 +123,11 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.source_options(start))
         return kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the column msg_value, without a key so that no partition gets a hot product."""
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Send the column msg_value, without a key so that no partition gets a hot product.
+
+        The connector has no transactions, so a batch that is repeated after a crash is sent again.
+        """
         writer = messages.select(F.col("msg_value").alias("value")).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
@@ -129,6 +154,11 @@ def kafka_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def is_kafka(address: str) -> bool:
+    """Whether a topic's address names a broker rather than a folder."""
+    return urlsplit(address).scheme == "kafka"
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in a folder.
 
@@ -136,9 +166,23 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     """
     location, _, settings = address.partition("?")
     url, options = urlsplit(location), dict(parse_qsl(settings))
-    if url.scheme != "kafka":
+    if not is_kafka(location):
         return FolderTopic(spark, location, **options)
     name = url.path.strip("/")
     if not url.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/name, not {address}")
     return KafkaTopic(spark, url.netloc, name, options)
+
+
+def _from_offsets(firsts: Mapping[int, int]) -> Column:
+    """Plain comparisons, by which Parquet can skip the backlog, as a tree of little depth."""
+    # A position that was saved as JSON comes back with its partitions as text.
+    firsts = {int(number): first for number, first in firsts.items()}
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    terms = [(partition == number) & (offset >= first) for number, first in firsts.items()]
+    # Parquet cannot skip anything by NOT IN, so the other partitions are named as ranges.
+    edges = [-(2**63), *sorted(firsts), 2**63 - 1]
+    terms += [partition.between(a + 1, b - 1) for a, b in pairwise(edges) if b - a > 1]
+    while len(terms) > 1:
+        terms = [reduce(or_, pair) for pair in batched(terms, 2)]
+    return terms[0]

@@ -11,6 +11,7 @@ from shelfpulse.scratch import cached
 from shelfpulse.sources.paths import Location
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.streaming.live_tables import LiveTable
+from shelfpulse.streaming.sums import stored_counterparts
 
 ALERT_VIEWS = 5
 
@@ -25,6 +26,7 @@ class ViewAlerts(LiveTable):
     """
 
     columns = schema(window_start=TIME, product_id=TEXT, reached_at=TIME)
+    has_state = False
 
     def __init__(self, spark: SparkSession, location: Location, threshold: int = ALERT_VIEWS):
         if threshold < 1:
@@ -55,8 +57,7 @@ class ViewAlerts(LiveTable):
             known = F.coalesce("arrivals", F.array())
             merged = F.slice(F.sort_array(F.concat(known, "new")), 1, self._threshold)
             self._memory.upsert(
-                self._memory.read(days=self._memory.days_of(earliest))
-                .join(earliest, COUNT_KEY, "left_semi")
+                stored_counterparts(self._memory, earliest)
                 .join(earliest, COUNT_KEY, "right")
                 .where(F.size(known) < self._threshold)
                 .withColumn("arrivals", merged),

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.operators.event_lines import accepted_views, damaged_files, typed_events
-from shelfpulse.operators.views import window_counts
-from shelfpulse.schemas import COUNT_KEY, LONG, TIME, schema
+from shelfpulse.functions.times import from_hour_number, hour_number, plus_hours
+from shelfpulse.operators.event_lines import damaged_files, is_accepted_view, typed_events
+from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
 from shelfpulse.scratch import cached
-from shelfpulse.sources.event_files import stream_lines
+from shelfpulse.sources.deliveries import append_once, read_deliveries
+from shelfpulse.sources.event_files import file_name, stream_lines, with_places
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
+from shelfpulse.streaming.sums import plus_stored
 
 _COUNTS = schema(window_start=TIME, window_end=TIME, product_id=LONG, view_count=LONG)
+_REJECTED = schema(file_name=TEXT, line_text=TEXT, reason=TEXT, lines=LONG)
 
 
 class FolderCounts:
-    """Counts of the views in sound and damaged files alike, told apart by their content.
+    """Counts of the views in sound and damaged files alike, told apart by their headers.
 
     The table is the only state: each batch adds its views to the stored counts of the days that it
     touches, exactly once.
@@ -25,6 +28,7 @@ class FolderCounts:
 
     def __init__(self, spark: SparkSession, location: Location):
         self.table = Table(SharedPath(spark, location), _COUNTS, COUNT_KEY, "window_start")
+        self._rejected = self.table.root / "quarantine"
 
     def start(self, folder: Location, options: StreamOptions = UNTIL_STOPPED) -> StreamingQuery:
         """Watch a folder. Files have to appear whole; each is read once, also after a restart."""
@@ -35,15 +39,36 @@ class FolderCounts:
         """The counts so far."""
         return self.table.read()
 
+    def quarantine(self) -> DataFrame:
+        """file_name, line_text and reason of the rejected lines, and how many lines read so."""
+        return read_deliveries(self._rejected, _REJECTED)
+
     def _add(self, lines: DataFrame, batch: Batch) -> None:
+        lines, start = with_places(lines), from_hour_number(F.col("hour"))
         # A batch has at most event_files.FILES_PER_BATCH files, which bounds the broadcast.
-        marks = F.broadcast(damaged_files(lines).withColumn("mark", F.lit(True)))
-        events = typed_events(lines.join(marks, "file_path", "left"), F.col("mark").isNotNull())
-        with cached(window_counts(accepted_views(events))) as new:
-            stored = self.table.read(days=self.table.days_of(new)).join(new, COUNT_KEY, "left_semi")
-            self.table.upsert(
-                stored.unionByName(new)
-                .groupBy(*COUNT_KEY, "window_end")
-                .agg(F.sum("view_count").alias("view_count")),
-                batch,
+        marked = lines.drop("place").join(F.broadcast(damaged_files(lines)), "whole_file", "left")
+        with cached(_tally(typed_events(marked, F.col("is_damaged").isNotNull()))) as tally:
+            rejected = tally.where(F.col("reject").isNotNull()).select("reject.*", "lines")
+            append_once(rejected, self._rejected, f"{batch.run_id}-{batch.batch_id}")
+            new = tally.where(F.col("reject").isNull()).select(
+                start.alias("window_start"),
+                plus_hours(start, 1).alias("window_end"),
+                "product_id",
+                F.col("lines").alias("view_count"),
             )
+            self.table.upsert(plus_stored(self.table, new), batch)
+
+
+def _tally(events: DataFrame) -> DataFrame:
+    """Views by hour and product and rejected lines by their text, from one pass of parsing."""
+    is_rejected = F.col("reason").isNotNull()
+    reject = F.struct(file_name(F.col("file_path")).alias("file_name"), "line_text", "reason")
+    return (
+        events.where(is_rejected | is_accepted_view())
+        .groupBy(
+            hour_number(F.col("event_time")).alias("hour"),
+            "product_id",
+            F.when(is_rejected, reject).alias("reject"),
+        )
+        .agg(F.count("*").alias("lines"))
+    )

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.times import from_instant, to_instant
+from shelfpulse.functions.times import DAY_HOURS, from_instant, plus_hours, to_instant
+
+# Spark's watermark starts in 1970. Times are moved by whole days, so that year 1 lies after that.
+_SHIFT_HOURS = 720_000 * DAY_HOURS
 
 
 def with_lateness_limit(
@@ -13,12 +16,18 @@ def with_lateness_limit(
 ) -> DataFrame:
     """``compute(views)``, forgetting what lies more than ``seconds`` before the newest view.
 
-    With None nothing is ever forgotten. Otherwise views from before 1970 are late from the start.
+    With None nothing is ever forgotten.
     """
     if seconds is None:
         return compute(views)
-    instants = views.withColumn("event_time", to_instant(F.col("event_time")))
+    shifted = to_instant(plus_hours(F.col("event_time"), _SHIFT_HOURS))
+    instants = views.withColumn("event_time", shifted)
     result = compute(instants.withWatermark("event_time", f"{seconds} seconds"))
     return result.withColumns(
-        {name: from_instant(F.col(name)) for name, kind in result.dtypes if kind == "timestamp"}
+        {name: real_time(F.col(name)) for name, kind in result.dtypes if kind == "timestamp"}
     )
+
+
+def real_time(instant: Column) -> Column:
+    """The UTC time that an instant in a limited stream, such as its watermark, stands for."""
+    return plus_hours(from_instant(instant), -_SHIFT_HOURS)

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.catalog import with_names
+from shelfpulse.operators.catalog import name_few
 from shelfpulse.operators.ranking import TOP_N, best_first, top_per_group
 from shelfpulse.operators.views import window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
+from shelfpulse.scratch import cached
 from shelfpulse.sources.paths import Location
 from shelfpulse.sources.table import Batch
 from shelfpulse.streaming.live_tables import LiveTable
@@ -19,6 +20,7 @@ class Leaderboard(LiveTable):
 
     Counts only grow, so the new leaders are among the old ones and the products that the batch
     changed. The stream's state has every product's full count; the table holds only the leaders.
+    A batch ranks, names and writes only the hours in which it has a view.
     """
 
     columns = schema(
@@ -29,6 +31,7 @@ class Leaderboard(LiveTable):
         view_count=LONG,
         window_views=LONG,
     )
+    key = ["window_start", "rank"]
 
     def __init__(
         self,
@@ -48,15 +51,16 @@ class Leaderboard(LiveTable):
 
     def write(self, changed: DataFrame, batch: Batch) -> None:
         hour, order = ["window_start"], best_first("view_count")
-        risers = top_per_group(changed, hour, order, self._n + 1)
-        contenders = (
-            self.table.read()
-            .select(*COUNT_KEY, "view_count", "window_views")
-            .union(risers.select(*COUNT_KEY, "view_count", "view_count"))
-            .withColumn("window_views", F.max("window_views").over(Window.partitionBy(hour)))
-            .where(F.col("product_id").isNotNull())
-            .groupBy(*COUNT_KEY, "window_views")
-            .agg(F.max("view_count").alias("view_count"))
-        )
-        leaders = top_per_group(contenders, hour, order, self._n)
-        self.table.replace(with_names(leaders, self._catalog()), batch)
+        with cached(top_per_group(changed, hour, order, self._n + 1)) as risers:
+            contenders = (
+                self.table.read(days=self.table.days_of(risers))
+                .join(risers, hour, "left_semi")
+                .select(*COUNT_KEY, "view_count", "window_views")
+                .union(risers.select(*COUNT_KEY, "view_count", "view_count"))
+                .withColumn("window_views", F.max("window_views").over(Window.partitionBy(hour)))
+                .where(F.col("product_id").isNotNull())
+                .groupBy(*COUNT_KEY, "window_views")
+                .agg(F.max("view_count").alias("view_count"))
+            )
+            leaders = top_per_group(contenders, hour, order, self._n)
+            self.table.upsert(name_few(leaders, self._catalog()), batch)

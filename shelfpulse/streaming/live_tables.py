@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.functions.times import hour_start
 from shelfpulse.operators.engagement import user_activity, visits
 from shelfpulse.operators.ordered import with_position
 from shelfpulse.operators.reports import busiest_first
 from shelfpulse.operators.views import sliding_sums, window_counts
 from shelfpulse.schemas import COUNT_KEY, LONG, TEXT, TIME, schema
+from shelfpulse.scratch import cached
 from shelfpulse.sources.paths import Location, SharedPath
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.sources.topics import Topic
 from shelfpulse.streaming.lateness import with_lateness_limit
 from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
+from shelfpulse.streaming.sums import plus_stored
 
 
 class LiveTable:
     """Hourly view counts at a location. Subclasses change what is computed, written or read.
 
     ``columns`` and ``key`` describe the stored rows. The key starts with the time to file them by.
+    ``has_state`` is false for those that remember in tables, where a lateness limit does nothing.
     """
 
     columns = schema(window_start=TIME, window_end=TIME, product_id=TEXT, view_count=LONG)
     key = COUNT_KEY
+    has_state = True
 
     def __init__(self, spark: SparkSession, location: Location):
         self.table = Table(SharedPath(spark, location), self.columns, self.key, self.key[0])
@@ -41,6 +46,8 @@ class LiveTable:
 
         Without ``lateness_seconds`` every view counts however late it is, and the state only grows.
         """
+        if lateness_seconds is not None and not self.has_state:
+            raise ValueError("This live table keeps no stream state for a lateness limit to bound.")
         run = StreamRun(self.table, options)
         results = with_lateness_limit(run.views(topic), self.compute, lateness_seconds)
         return run.start(results, "update", self.write)
@@ -70,7 +77,10 @@ class ConsoleRanking(LiveTable):
         super().write(changed, batch)
         # Counts only grow, so the new head is among the old head and the rows that changed.
         news = self.table.last_written() if self._head else self.table.read()
-        contenders = [*self._head, *news.orderBy(busiest_first()).take(self._shown)]
+        # Times come as text, because the last hour of 9999 ends where Python's calendar does not.
+        as_text = {edge: F.col(edge).cast("string") for edge in ("window_start", "window_end")}
+        risers = news.orderBy(busiest_first()).limit(self._shown).withColumns(as_text)
+        contenders = [*self._head, *risers.collect()]
         current = {(row.window_start, row.product_id): row for row in contenders}
         ranked = sorted(current, key=lambda key: (-current[key].view_count, key))
         self._head = [current[key] for key in ranked[: self._shown]]
@@ -100,17 +110,33 @@ class SlidingCounts(LiveTable):
 
 
 class DistinctCounts(LiveTable):
-    """Hourly counts in which messages equal in time, product and user are one view."""
+    """Hourly counts in which messages equal in time, product and user are one view.
 
-    _LANES = 256
+    A stream would shuffle every copy before dropping any. Here copies merge within each task, and
+    the distinct views lie once in a second table, of which a batch reads only the days it touches.
+    """
+
+    has_state = False
+
+    _IDENTITY = ("event_time", "product_id", "user_id")
+
+    def __init__(self, spark: SparkSession, location: Location):
+        super().__init__(spark, location)
+        columns = schema(event_time=TIME, product_id=TEXT, user_id=TEXT, window_start=TIME)
+        self._seen = Table(self.table.root / "seen", columns, self._IDENTITY, "window_start")
 
     def compute(self, views: DataFrame) -> DataFrame:
-        identity = ["event_time", "product_id", "user_id"]
-        # A stream shuffles every copy before it drops any. A first pass over lanes spreads a flood
-        # of one message across tasks, and leaves at most one copy per lane to the second.
-        lane = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(self._LANES))
-        thinned = views.select(*identity, lane.alias("lane")).dropDuplicates()
-        return window_counts(thinned.dropDuplicates(identity))
+        return views.select(*self._IDENTITY, hour_start("event_time"))
+
+    def write(self, changed: DataFrame, batch: Batch) -> None:
+        # The counts are read off the write of the new views, so a stop between the two is harmless.
+        if self._seen.last_batch() != batch:
+            with cached(changed.distinct()) as views:
+                known = self._seen.read(days=self._seen.days_of(views))
+                is_same = [views[name].eqNullSafe(known[name]) for name in self._IDENTITY]
+                self._seen.upsert(views.join(known, is_same, "left_anti"), batch)
+        with cached(window_counts(self._seen.last_written())) as new:
+            self.table.upsert(plus_stored(self.table, new), batch)
 
 
 class ViewerEstimates(LiveTable):

@@ -1,7 +1,7 @@
 """A durable log of what each batch of the counting stream did."""
 
-import json
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Condition
 from uuid import uuid4
 
@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from shelfpulse.functions.times import HOUR_SECONDS, hour_number, leading_time
+from shelfpulse.functions.columns import or_zero
 from shelfpulse.schemas import LONG, TEXT, schema
+from shelfpulse.scratch import cached
 from shelfpulse.sources.paths import SharedPath
+from shelfpulse.sources.table import Batch
 from shelfpulse.sources.topics import Topic
+from shelfpulse.streaming.lateness import real_time
+from shelfpulse.streaming.runs import StreamRun
+from shelfpulse.streaming.sums import stored_counterparts
 
 _ENTRY = schema(
     batch_id=LONG,
@@ -28,23 +33,20 @@ _ENTRY = schema(
     duration_ms=LONG,
 )
 
-# Views are tallied by hour; the tally is exact while a batch spans at most this many hours.
-_HOURS_TALLIED = 10_000
-
 _FLUSH_SECONDS = 120
 
 
 class ProgressLog(StreamingQueryListener):
     """Writes one JSON file per batch of the stream that it is given to.
 
-    Spark's own figure for late data counts partly aggregated rows, not views. So each batch's views
-    are tallied by hour as they pass, and the hours that were already closed are added up here.
+    Spark's own figure for late data counts partly aggregated rows, not views. Here the dropped
+    views are those read less those by which the stream's counts have grown, which is exact.
     """
 
     def __init__(self, folder: SharedPath, topic: Topic):
         self._folder = folder
         self._topic = topic
-        self._views_metric, self._results_metric = uuid4().hex, uuid4().hex
+        self._views_metric = uuid4().hex
         self._ended: set[str] = set()
         self._news = Condition()
         self._failure: Exception | None = None
@@ -54,14 +56,24 @@ class ProgressLog(StreamingQueryListener):
         folder.spark.streams.addListener(self)
 
     def measure_views(self, views: DataFrame) -> DataFrame:
-        size = F.lit(_HOURS_TALLIED)
-        tally = F.call_function("approx_top_k", hour_number(F.col("event_time")), size, size)
-        return views.observe(
-            self._views_metric, F.count("*").alias("views"), F.to_json(tally).alias("hours")
-        )
-
-    def measure_results(self, results: DataFrame) -> DataFrame:
-        return results.observe(self._results_metric, F.count("*").alias("rows"))
+        return views.observe(self._views_metric, F.count("*").alias("views"))
+
+    @contextmanager
+    def measuring(
+        self, counts: DataFrame, batch: Batch, mode: str, run: StreamRun
+    ) -> Iterator[None]:
+        """Note a batch's counts before the block writes them, so that a replay finds the note."""
+        with cached(counts):
+            rows, views = counts.agg(F.count("*"), or_zero(F.sum("view_count"))).first()
+            note = {"rows": rows, "views": None if mode == "complete" else views}
+            if mode == "update":
+                earlier = stored_counterparts(run.table, counts)
+                note["views"] -= _total(earlier.where(F.col("run_id") == batch.run_id))
+            elif mode == "append":
+                note["state"] = str(run.checkpoint)
+            if not self._note(batch.batch_id).exists():
+                self._note(batch.batch_id).create_json(note)
+            yield
 
     def close(self, query: StreamingQuery) -> None:
         """Wait until every batch of a query that has ended is logged, then stop listening."""
@@ -72,9 +84,11 @@ class ProgressLog(StreamingQueryListener):
             raise RuntimeError(f"The progress log {self._folder} is incomplete") from self._failure
 
     def read(self) -> DataFrame:
-        """All entries, with the watermark that was in force in each batch."""
+        """All entries, with the watermark that was in force in each batch, if any was."""
         entries = self._folder.spark.read.schema(_ENTRY).json(str(self._folder))
-        return entries.withColumn("watermark", leading_time("watermark"))
+        instant = F.col("watermark").cast("timestamp")
+        watermark = F.when(F.unix_micros(instant) > 0, real_time(instant))
+        return entries.withColumn("watermark", watermark)
 
     def onQueryStarted(self, event) -> None:
         """Nothing is logged before the first batch."""
@@ -95,15 +109,26 @@ class ProgressLog(StreamingQueryListener):
             self._ended.add(str(event.runId))
             self._news.notify_all()
 
+    def _note(self, batch_id: int) -> SharedPath:
+        return self._folder / "_results" / f"{batch_id:010d}.json"
+
     def _entry(self, progress: StreamingQueryProgress) -> dict:
-        seen = progress.observedMetrics[self._views_metric]
+        views = progress.observedMetrics[self._views_metric].views
         so_far = self._last.get("messages_so_far", 0) + progress.numInputRows
+        note, held_back = self._note(progress.batchId).read_json(), 0
+        counted = views if note["views"] is None else note["views"]
+        if "state" in note:
+            # A stream that appends keeps the views of open hours to itself.
+            reader = self._folder.spark.read.option("batchId", progress.batchId)
+            held_back = _total(reader.load(note["state"], "statestore"), "value.count")
+            counted += held_back - self._last.get("views_held_back", 0)
         return {
             "batch_id": progress.batchId,
             "messages_read": progress.numInputRows,
-            "views_read": seen.views,
-            "late_views_dropped": self._late_views(json.loads(seen.hours)),
-            "rows_written": progress.observedMetrics[self._results_metric].rows,
+            "views_read": views,
+            "late_views_dropped": views - counted,
+            "views_held_back": held_back,
+            "rows_written": note["rows"],
             "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
             "messages_so_far": so_far,
             "backlog": self._topic.backlog(progress.sources[0], so_far),
@@ -111,9 +136,6 @@ class ProgressLog(StreamingQueryListener):
             "duration_ms": progress.batchDuration,
         }
 
-    def _late_views(self, tally: list[dict]) -> int:
-        # A batch drops what the batch before it has already forgotten.
-        if not self._last.get("watermark"):
-            return 0
-        first_open = datetime.fromisoformat(self._last["watermark"]).timestamp() // HOUR_SECONDS
-        return sum(hour["count"] for hour in tally if hour["item"] < first_open)
+
+def _total(rows: DataFrame, column: str = "view_count") -> int:
+    return rows.agg(or_zero(F.sum(column))).first()[0]

@@ -14,6 +14,8 @@ from shelfpulse.session import is_local
 from shelfpulse.sources.table import Batch, Table
 from shelfpulse.sources.topics import EARLIEST, StartPosition, Topic
 
+_PROGRESS = "progress"
+
 # State lives on executor disks instead of their heaps, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,9 +48,9 @@ class StreamRun:
     """A stream into a table. Its progress lies in the table's folder, so a restart continues."""
 
     def __init__(self, table: Table, options: StreamOptions, name: str = "stream"):
-        self._table = table
+        self.table = table
         self._options = options
-        self._checkpoint = table.root / "progress" / name
+        self.checkpoint = table.root / _PROGRESS / name
         self._run_id = self._remembered("run_id", lambda: time.time_ns() // 1_000_000)
 
     def views(self, topic: Topic) -> DataFrame:
@@ -63,30 +65,35 @@ class StreamRun:
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             batch = Batch(self._run_id, batch_id)
-            if self._table.last_batch() == batch:
+            if self.table.last_batch() == batch:
                 # The stream stopped after this write. Its state only advances if the rows are read.
                 rows.write.format("noop").mode("append").save()
             else:
                 write(rows, batch)
 
-        self._table.create()
+        self.table.create()
         spark = results.sparkSession
         with _unless_set(spark, _stream_settings(spark, mode)):
             return (
                 results.writeStream.outputMode(mode)
                 .foreachBatch(handle)
                 .trigger(**self._options.trigger)
-                .start(checkpointLocation=str(self._checkpoint))
+                .start(checkpointLocation=str(self.checkpoint))
             )
 
     def _remembered(self, name: str, decide: Callable[[], Any]) -> Any:
         """A value decided on the first start. Whoever resets the checkpoint resets it too."""
-        path = self._checkpoint / f"{name}.json"
+        path = self.checkpoint / f"{name}.json"
         if not path.exists():
             path.create_json(decide())
         return path.read_json()
 
 
+def streams_into(table: Table) -> list[str]:
+    """The names of the streams that have saved progress in a table's folder."""
+    return (table.root / _PROGRESS).names()
+
+
 def _stream_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     # Only a stream that appends has anything to write when just its watermark has moved.
     idle_batches = str(mode == "append").lower()

@@ -1,6 +1,6 @@
 """The main job: count views per product and hour from a topic into the store's snapshot."""
 
-from functools import partial
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.operators.audits import LATENESS_SECONDS
 from shelfpulse.operators.views import window_counts
+from shelfpulse.scratch import cached
 from shelfpulse.sources.store import Store, stamped
 from shelfpulse.sources.table import Batch
-from shelfpulse.sources.topics import Topic
+from shelfpulse.sources.topics import EARLIEST, Topic
 from shelfpulse.streaming.lateness import with_lateness_limit
 from shelfpulse.streaming.progress import ProgressLog
-from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun
+from shelfpulse.streaming.runs import UNTIL_STOPPED, StreamOptions, StreamRun, streams_into
+from shelfpulse.streaming.sums import plus_stored
 
-MODES = ("complete", "update", "append")
+MODES = ("add", "complete", "update", "append")
 
 
 def start_counting(
@@ -28,38 +30,58 @@ def start_counting(
 ) -> StreamingQuery:
     """Start the counting stream, or resume it. ``mode`` says what each batch writes.
 
+    add
+        The batch's views are added to the stored counts, daily ones included. Every view counts
+        however late it is. The store is the only state, so this one can run for ever, and the store
+        may be folded or repaired between runs.
     complete
         The whole result so far replaces the snapshot. Every view counts however late it is, so both
         the state and each write grow for as long as the stream runs.
     update
         Only changed rows are upserted. An hour is forgotten, and its further views are dropped,
-        once a view ``lateness_seconds`` past its end has been seen. This one can run for ever.
+        once a view ``lateness_seconds`` past its end has been seen. This one can run for ever too.
     append
         Like update, but each hour is written just once, when it is forgotten.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+    others = streams_into(store.snapshot)
+    if mode == "add" and options.start == EARLIEST and others and mode not in others:
+        raise ValueError(
+            f"This store was counted in {others[0]} mode, so adding the whole topic would count "
+            "its views twice. Keep that mode, or name a start position."
+        )
     store.create_snapshot()
     run = StreamRun(store.snapshot, options, name=mode)
 
-    views = run.views(topic)
+    results = run.views(topic)
     if progress:
-        views = progress.measure_views(views)
-    limit = None if mode == "complete" else lateness_seconds
-    counts = with_lateness_limit(views, window_counts, limit)
-    if progress:
-        counts = progress.measure_results(counts)
-    return run.start(counts, mode, partial(save_batch, store, mode))
+        results = progress.measure_views(results)
+    if mode != "add":
+        limit = None if mode == "complete" else lateness_seconds
+        results = with_lateness_limit(results, window_counts, limit)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        counts = window_counts(rows) if mode == "add" else rows
+        with progress.measuring(counts, batch, mode, run) if progress else nullcontext():
+            save_batch(store, mode, counts, batch)
+
+    return run.start(results, "update" if mode == "add" else mode, write)
 
 
 def save_batch(store: Store, mode: str, counts: DataFrame, batch: Batch) -> None:
-    """Write what a batch of the counting stream gives. Writing it twice changes nothing.
+    """Write the hourly counts that a batch of the stream gives. Writing them twice changes nothing.
 
-    Upserts pass over the days that have been folded into daily rows, which are closed for good.
+    The modes with a lateness limit pass over the days that have been folded into daily rows.
     """
-    lineage = {name: F.lit(value) for name, value in batch._asdict().items()}
+    table, lineage = store.snapshot, {name: F.lit(value) for name, value in batch._asdict().items()}
+    if mode == "add":
+        with cached(store.at_stored_grain(counts)) as new:
+            sums = stamped(plus_stored(table, new), "streamed", F.col("grain"))
+            table.upsert(sums.withColumns(lineage), batch)
+        return
     rows = stamped(counts, "streamed").withColumns(lineage)
     if mode == "complete":
-        store.snapshot.replace(rows, batch)
+        table.replace(rows, batch)
     else:
-        store.snapshot.upsert(rows.where(store.is_hourly()), batch)
+        table.upsert(rows.where(store.is_hourly()), batch)
