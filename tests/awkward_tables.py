@@ -95,6 +95,9 @@ def _records(dice) -> list[tuple]:
     for offset, moment in enumerate(["2024-10-30 20:30", "2024-10-31 12:29", "2024-10-31 12:30"]):
         records.append((1000 + offset, 0, at(moment), message(START, 1)))
         records.append((offset, 8, at(moment) + timedelta(days=1), message(moment, 2)))
+    for offset, moment in enumerate(["2024-11-02 20:20", "2024-11-02 20:40", "2024-11-05 01:00"]):
+        records.append((offset, 5, at(moment), message(START, 1)))
+        records.append((offset, 6, at(moment), message(moment, 1)))
     return records
 
 

@@ -2,10 +2,12 @@
 
 import shlex
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from shelfpulse.cli import main
+from shelfpulse.session import shell_settings
 from shelfpulse.sources.store import STORE_VARIABLE
 from tests.support import at, counts_in, csv_line, event, message, rows, sound_file, write_tables
 
@@ -98,3 +100,28 @@ def test_mistakes_are_reported_plainly(run):
     for line in ("dashboard @ --top 16", "export @ --scope soon", "count @ --start 7"):
         with pytest.raises(SystemExit, match="2"):
             run(line)
+
+
+def test_a_live_deployment_can_be_rerun_and_repaired(run, inbox, store, tmp_path):
+    inbox.send(message("08:00", "missed"), message("08:00", "seen"), message("09:00", "seen"))
+    shown = run("""live @/inbox @/lists --drain --top 3 --start '{"0": 1}'""")
+    assert "seen" in shown and "missed" not in shown
+    assert run("live @/inbox @/lists --drain --top 3") == shown
+    assert "09:00 - 10:00" in run("report windows")
+
+    assert "missed" in run("repair @/inbox --until 2024-10-02 --check-only")
+    assert "missed" not in run("report names")
+    run("repair @/inbox --until 2024-10-02")
+    assert counts_in(store) == [("08:00", "missed", 1), ("08:00", "seen", 1), ("09:00", "seen", 1)]
+
+    write_tables(tmp_path / "tables", shop_events=[event("09:00", 1, price=2.5, category_id=1)])
+    assert "only_stored" in run("reconcile @/tables/shop_events.parquet")
+    assert "2.5" in run("price-history @/tables/shop_events.parquet @/prices")
+
+
+@pytest.mark.parametrize("topic", ["kafka://broker:9092/clicks", "@/folder"])
+def test_only_a_broker_address_asks_for_the_connector(run, topic):
+    with patch("shelfpulse.cli.build_session", side_effect=OSError("no session")) as build:
+        run(f"count {topic}", status=1)
+    packages = shell_settings(build.call_args.args[1]).get("spark.jars.packages", "")
+    assert ("spark-sql-kafka" in packages) == topic.startswith("kafka")

@@ -4,16 +4,24 @@ All messages, the broken ones too, are made up for the tests.
 """
 
 import logging
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfpulse.jobs.maintenance import fold_old_hours
+from shelfpulse.jobs.maintenance import fold_old_hours, repair_from_topic
 from shelfpulse.plans import inputs, streams
+from shelfpulse.streaming import live_tables
+from shelfpulse.streaming.alerts import ViewAlerts
+from shelfpulse.streaming.leaderboard import Leaderboard
 from shelfpulse.streaming.progress import ProgressLog
 from shelfpulse.streaming.runs import UNTIL_DRAINED, StreamOptions
-from shelfpulse.streaming.snapshot import start_counting
-from tests.support import counts_in, crash_after, fill, message, rows, streamed_views
+from shelfpulse.streaming.snapshot import MODES, start_counting
+from tests.support import at, counts_in, crash_after, fill, message, rows, streamed_views
+
+# Views at both ends of the calendar and just before the epoch, and one with text after its object.
+EXTREME_TIMES = ["0001-01-01 01:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
+EXTREMES = [*(message(time, 1) for time in EXTREME_TIMES), message("08:00", 1) + b",{}] junk"]
 
 
 def drain(inbox, store, mode="complete", options=UNTIL_DRAINED):
@@ -72,7 +80,9 @@ def test_updates_leave_folded_days_alone(inbox, store):
     assert [views for _, _, views in counts_in(store)] == [5, 1, 1]
 
 
-@pytest.mark.parametrize(("mode", "write"), [("complete", "replace"), ("update", "upsert")])
+@pytest.mark.parametrize(
+    ("mode", "write"), [("complete", "replace"), ("update", "upsert"), ("add", "upsert")]
+)
 def test_a_crash_between_writing_and_committing_loses_nothing(inbox, store, mode, write):
     inbox.send(message("08:00", 1), message("08:10", 1))
     with crash_after(store.snapshot, write), pytest.raises(StreamingQueryException):
@@ -132,3 +142,76 @@ def test_the_progress_log_accounts_for_all_recorded_messages(spark, data_dir):
         assert 0 < entry.rows_written <= entry.views_read - entry.late_views_dropped
         assert entry.duration_ms > 0
     assert messages == 0
+
+
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_late_views_in_any_number_of_hours_are_logged_exactly(inbox, store, mode):
+    dropped = 20_000
+    fill(store, ("05:00", "2", 70))
+    late = [message(at("00:00") - timedelta(hours=hours), 1) for hours in range(dropped)]
+    timely = [message("05:20", 1), message("05:20", 2), message("07:00", 1)]
+    log = ProgressLog(store.root / "log", inbox.topic)
+    query = start_counting(inbox.topic, store, mode, progress=log)
+    inbox.play(query, [message("05:00", 1)], [message("05:10", 1)], late + timely)
+    log.close(query)
+
+    entries = rows(log.read(), "late_views_dropped", "views_read", "watermark")
+    assert [entry for entry in entries if entry[0]] == [(dropped, dropped + 3, at("05:00"))]
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_no_mode_loses_a_view_for_its_date(inbox, store, mode):
+    inbox.send(*EXTREMES)
+    drain(inbox, store, mode)
+    closed = EXTREME_TIMES[:-1] if mode == "append" else EXTREME_TIMES
+    stored = store.counts().selectExpr("string(window_start)", "view_count")
+    assert rows(stored) == [(f"{time[:13]}:00:00", 1) for time in closed]
+
+
+@pytest.mark.parametrize(
+    ("kind", "row_count"),
+    [
+        (live_tables.ConsoleRanking, 3),
+        (live_tables.DistinctCounts, 3),
+        (live_tables.SlidingCounts, 18),
+        (live_tables.UserVisits, 3),
+        (live_tables.ViewerEstimates, 3),
+        (Leaderboard, 3),
+        (ViewAlerts, 3),
+    ],
+)
+def test_no_date_stops_a_live_table(spark, inbox, tmp_path, kind, row_count):
+    inbox.send(*EXTREMES * 5)
+    live = kind(spark, tmp_path / "live")
+    live.start(inbox.topic, UNTIL_DRAINED, 600 if kind.has_state else None).awaitTermination()
+    assert live.read().count() == row_count
+
+
+def test_adding_does_not_recount_what_another_mode_has_stored(inbox, store):
+    drain(inbox, store, "complete")
+    with pytest.raises(ValueError, match="twice"):
+        drain(inbox, store, "add")
+
+
+def test_a_repair_of_hours_and_folded_days_outlasts_a_crash_and_the_stream(inbox, store):
+    newest = "2024-10-03 08:00"
+    fill(store, ("2024-09-01 08:00", "9", 4))
+    inbox.send(message("08:00", 1), message(newest, 2), received="10:00")
+    drain(inbox, store, "add", StreamOptions("latest", drain=True))
+    inbox.send(message("15:00", 1), message(newest, 3), received="11:00")
+    with crash_after(store.snapshot, "upsert"), pytest.raises(StreamingQueryException):
+        drain(inbox, store, "add")
+    fold_old_hours(store)
+    inbox.send(message("16:00", 1), message(newest, 2), received="12:00")
+
+    found = repair_from_topic(store, inbox.topic.records(), until=at("12:00"))
+    assert rows(found, "product_id", "grain", "stored_views", "recounted_views") == [
+        ("1", "day", 1, 2),
+        ("2", "hour", 0, 1),
+        ("9", "day", 4, 0),
+    ]
+    repaired = store.snapshot.create()
+    repair_from_topic(store, inbox.topic.records(), until=at("12:00"))
+    assert store.snapshot.create() == repaired
+    drain(inbox, store, "add")
+    assert counts_in(store)[1:] == [("00:00", "1", 3), (newest, "2", 2), (newest, "3", 1)]

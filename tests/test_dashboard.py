@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from threading import Event
+from unittest.mock import patch
 
 import pytest
 
@@ -158,7 +159,34 @@ def test_every_exported_file_opens_in_a_spreadsheet(spark, like_a_cluster, store
 
 def test_an_export_replaces_the_one_before(spark, filled, tmp_path):
     export = DetailExport(spark, tmp_path / "export")
-    first = export.write(filled)
+    first = list(Path(export.write(filled)).glob("*.csv"))
     export.write(filled, Scope("newest"))
     assert rows(export.read()) == [("08:00 - 09:00", "3", "3", 4)]
-    assert not Path(first).exists()
+    assert first and not any(any(tmp_path.rglob(path.name)) for path in first)
+
+
+def test_separate_runs_export_to_one_stable_path(spark, filled, tmp_path):
+    for scope, row_count in (("all", 5), ("newest", 1), ("newest-day", 2)):
+        # Forgetting what it has made turns this process into a new run.
+        with patch.dict("shelfpulse.sources.versions._OWN_WORK", clear=True):
+            export = DetailExport(spark, tmp_path / "export")
+            assert export.write(filled, Scope(scope)) == str(tmp_path / "export" / "current")
+            assert export.read().count() == row_count
+
+
+def test_trend_and_detail_read_back_in_order(like_a_cluster, filled, tmp_path):
+    dashboard = Dashboard(filled, tmp_path / "out")
+    dashboard.refresh()
+    for report in ("trend", "detail"):
+        assert [row.view_count for row in dashboard.read(report).collect()] == [6, 2, 1, 10, 4]
+
+
+def test_a_refresh_finishes_from_its_version_while_five_others_are_written(filled, tmp_path):
+    def write_versions_first() -> None:
+        for _ in range(5):
+            filled.snapshot.replace(filled.counts().limit(1))
+
+    dashboard = Dashboard(filled, tmp_path / "out")
+    with patch.object(filled, "names", write_versions_first):
+        summary = dashboard.summary(dashboard.refresh())
+    assert rows(summary, "views") == [(23,)] * 5

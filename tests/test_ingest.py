@@ -2,15 +2,27 @@
 
 import gzip
 import json
+import os
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfpulse.jobs.chain import run_chain
 from shelfpulse.jobs.ingest import EventTable, store_views, view_table
 from shelfpulse.jobs.publish import publish_views
 from shelfpulse.sources.topics import FolderTopic
-from tests.support import HEADER, at, csv_line, damaged_file, event, log_of, rows, sound_file
+from tests.support import (
+    HEADER,
+    at,
+    crash_after,
+    csv_line,
+    damaged_file,
+    event,
+    log_of,
+    rows,
+    sound_file,
+)
 
 
 @pytest.fixture
@@ -86,7 +98,7 @@ def test_publishing_reports_what_it_sent_and_set_aside(spark, files, tmp_path):
     sent = [json.loads(value) for (value,) in rows(topic.records(), "msg_value")]
     assert [message["product_id"] for message in sent] == [1, 2]
     assert sent[1]["event_time"] == "soon"
-    assert rows(spark.read.parquet(rejects)) == [
+    assert rows(spark.read.parquet(rejects).drop("delivery")) == [
         ("a.csv", unusable, "unusable_views"),
         ("a.csv", "junk", "malformed_lines"),
     ]
@@ -121,3 +133,17 @@ def test_cleaned_views_are_stored_and_replaced_by_day(spark, tmp_path):
     one_day = table.read(days=[date(2024, 10, 2)])
     assert rows(one_day, "product_id") == [(3,)]
     assert all("2024-10-02" in path for path in one_day.inputFiles())
+
+
+def test_the_chain_counts_each_file_once_across_crashes_and_reruns(spark, files, store, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "topic")
+    sound_file(files / "first.csv", csv_line("08:00", 1), "junk")
+    with crash_after(FolderTopic, "publish"), pytest.raises(StreamingQueryException):
+        run_chain(files, topic, store)
+    for _ in range(2):
+        assert rows(run_chain(files, topic, store), "total_views") == [(1,)]
+
+    sound_file(files / "ancient.csv", csv_line("09:00", 1))
+    os.utime(files / "ancient.csv", (1e9, 1e9))
+    assert rows(run_chain(files, topic, store), "total_views") == [(2,)]
+    assert spark.read.parquet(str(store.root / "rejected_lines")).count() == 1

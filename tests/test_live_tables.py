@@ -6,7 +6,8 @@ All messages and files, the damaged ones too, are made up for the tests.
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfpulse.schemas import CATALOG
+from shelfpulse.schemas import CATALOG, FILE_LINE
+from shelfpulse.sources.event_files import restore_files
 from shelfpulse.sources.table import Table
 from shelfpulse.streaming.alerts import ViewAlerts
 from shelfpulse.streaming.folder_counts import FolderCounts
@@ -19,7 +20,17 @@ from shelfpulse.streaming.live_tables import (
     ViewerEstimates,
 )
 from shelfpulse.streaming.runs import UNTIL_DRAINED
-from tests.support import at, crash_after, csv_line, damaged_file, frame, message, rows, sound_file
+from tests.support import (
+    HEADER,
+    at,
+    crash_after,
+    csv_line,
+    damaged_file,
+    frame,
+    message,
+    rows,
+    sound_file,
+)
 
 
 def test_the_ranking_is_printed_whole_after_every_batch(spark, inbox, tmp_path, capsys):
@@ -73,9 +84,32 @@ def test_distinct_views_are_remembered_across_a_crash(spark, inbox, tmp_path):
     assert run() == [(3,)]
 
 
-@pytest.mark.parametrize(
-    "kind", [DistinctCounts, Leaderboard, SlidingCounts, UserVisits, ViewerEstimates]
-)
+def test_each_distinct_view_is_kept_once(spark, inbox, tmp_path):
+    views = [message("08:00", product) for product in range(10)]
+    query = DistinctCounts(spark, tmp_path / "counts").start(inbox.topic)
+    inbox.play(query, views[:6] * 3, views)
+    assert not query.lastProgress.stateOperators
+    assert spark.read.parquet(f"{tmp_path}/counts/seen/data/*").count() == 10
+
+
+def test_the_leaderboard_writes_only_the_hours_that_changed(spark, inbox, tmp_path):
+    board = Leaderboard(spark, tmp_path / "board", n=2)
+    first = [message("08:00", 1), message("09:00", 1)]
+    inbox.play(board.start(inbox.topic), first, [message("09:00", 2)] * 2)
+    assert rows(board.table.last_written(), "window_start", "rank", "product_id") == [
+        (at("09:00"), 1, "2"),
+        (at("09:00"), 2, "1"),
+    ]
+    assert board.read().count() == 3
+
+
+@pytest.mark.parametrize("kind", [DistinctCounts, ViewAlerts])
+def test_a_lateness_limit_is_refused_where_it_would_do_nothing(spark, inbox, tmp_path, kind):
+    with pytest.raises(ValueError, match="lateness"):
+        kind(spark, tmp_path / "live").start(inbox.topic, lateness_seconds=600)
+
+
+@pytest.mark.parametrize("kind", [Leaderboard, SlidingCounts, UserVisits, ViewerEstimates])
 def test_a_lateness_limit_lets_the_state_shrink(spark, inbox, tmp_path, kind):
     limited, reread = (kind(spark, tmp_path / name) for name in ("limited", "reread"))
     morning = [message("08:00", product) for product in range(20)]
@@ -138,3 +172,24 @@ def test_files_are_told_apart_by_content_and_read_once(spark, tmp_path):
 
     damaged_file(files / "sound.csv", day_first, day_first, csv_line("08:00", 1))
     assert run() == [(at("08:00"), 1, 3)]
+
+
+def test_the_header_decides_for_all_pieces_of_a_file(spark, like_a_cluster, tmp_path):
+    wrapped, sound = '"1/10/24\t08:05:00\tUTC,view,1,2,,,,3,s"\r', csv_line("09:00", 2)
+    files = {
+        "cut.csv": [f'"{HEADER.replace("_t", "_\tt")}"\r', *[wrapped[:-3]] * 200, sound, wrapped],
+        "sound.csv": [HEADER, *[wrapped] * 200, sound],
+    }
+    archive = [(name, *line) for name in files for line in enumerate(files[name], 1)]
+    restore_files(frame(spark, archive[::-1], FILE_LINE), tmp_path / "files")
+    counts = FolderCounts(spark, tmp_path / "counts")
+    assert counts.quarantine().isEmpty()
+    counts.start(tmp_path / "files", UNTIL_DRAINED).awaitTermination()
+
+    assert len(list(tmp_path.glob("files/file_name=cut.csv/part-*"))) > 2
+    assert rows(counts.read(), "product_id", "view_count") == [(1, 1), (2, 1)]
+    assert rows(counts.quarantine(), "file_name", "reason", "lines") == [
+        ("cut.csv", "not_wrapped", 1),
+        ("cut.csv", "not_wrapped", 200),
+        ("sound.csv", "field_count", 200),
+    ]

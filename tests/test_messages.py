@@ -33,6 +33,8 @@ def test_decoding_never_fails(spark):
         whole[:-1]: NOTHING,
         whole + b"}": NOTHING,
         whole + b"," + whole: NOTHING,
+        whole + b",{}] junk": NOTHING,
+        whole + b',{"user_id":"0"}]': NOTHING,
         b"[" + whole + b"]": NOTHING,
         whole.replace(b'"', b"'"): NOTHING,
         whole.replace(b"view", b"\xff"): NOTHING,
@@ -75,9 +77,10 @@ def test_faulty_messages_are_kept_once_with_their_bytes(spark, tmp_path):
 def test_a_folder_topic_gives_later_messages_later_offsets(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"))
     assert isinstance(topic, FolderTopic)
-    topic.publish(records_of(spark, [b"early"] * 7).repartition(3))
+    topic.publish(records_of(spark, [b"early"] * 7).repartition(3), "early")
     ends = topic.resolve("latest")
-    topic.publish(records_of(spark, [b"late"] * 5).repartition(2))
+    topic.publish(records_of(spark, [b"late"] * 5).repartition(2), "late")
+    topic.publish(records_of(spark, [b"again"]), "early")
 
     records = rows(topic.records(), "msg_partition", "msg_offset", "msg_value")
     assert len({record[:2] for record in records}) == 12

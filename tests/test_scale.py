@@ -15,7 +15,10 @@ from shelfpulse.operators.views import logged_between, logged_views, window_coun
 from shelfpulse.plans import discovery_sql, inputs, reports_sql
 from shelfpulse.plans.directory import all_queries
 from shelfpulse.scratch import materialize, scratch_path
+from shelfpulse.streaming.runs import StreamOptions
+from shelfpulse.streaming.snapshot import start_counting
 from tests.support import (
+    LIKE_A_CLUSTER,
     assert_matches_sql,
     at,
     csv_line,
@@ -29,6 +32,15 @@ from tests.support import (
 QUERIES = all_queries()
 ROWS = 12_000
 
+# Spark's limits for splitting skewed joins, scaled down to these tables.
+SKEW_IN_MINIATURE = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -69,6 +81,28 @@ def test_a_large_catalog_is_not_broadcast(spark, like_a_cluster, awkward, plan_o
     assert "Broadcast" not in plan_of(QUERIES["report_load"](spark, awkward))
 
 
+@pytest.mark.parametrize("name", ["top_products", "report_kpis", "top_products_per_window"])
+def test_naming_a_few_rows_shuffles_no_catalog(spark, like_a_cluster, awkward, plan_of, name):
+    result = QUERIES[name](spark, awkward)
+    result.collect()
+    final = plan_of(result).partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in final and "ShuffledHashJoin" not in final
+    assert final.count("Generate") <= 1, "the stored counts are parsed twice"
+
+
+def test_a_store_without_catalog_is_read_in_place(spark, awkward):
+    [source] = QUERIES["report_without_catalog"](spark, awkward).inputFiles()
+    assert source.endswith(f"{awkward}/view_snapshot.parquet")
+
+
+def test_a_start_position_reaches_the_scan(inbox, store):
+    inbox.send(*[message("08:00", 1)] * 50)
+    inbox.send(message("08:00", 2))
+    query = start_counting(inbox.topic, store, options=StreamOptions({0: 50}, drain=True))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+
+
 def test_intermediate_results_go_to_the_clusters_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -164,11 +198,13 @@ def lopsided(tmp_path_factory) -> str:
         "co_viewed_products",
         "browse_pagerank",
         "recommend_products",
+        "purchase_attribution",
+        "product_price_history",
+        "viewer_retention",
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, lopsided, shuffles, name):
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", **unmerged}):
+    with session_settings(spark, LIKE_A_CLUSTER | SKEW_IN_MINIATURE):
         QUERIES[name](spark, lopsided).write.format("noop").mode("overwrite").save()
     large = [tasks for tasks in shuffles() if sum(tasks) > ROWS / 4]
     assert large
