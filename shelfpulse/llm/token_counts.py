@@ -34,11 +34,15 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 class Merges(NamedTuple):
-    """A vocabulary: the symbol of each byte, and by rank each pair and what it becomes."""
+    """A vocabulary: the symbol of each byte, and by rank each pair and what it becomes.
+
+    ``is_seam`` says, at 256 times one byte plus the next, that no merge ever joins the two.
+    """
 
     byte_symbols: np.ndarray
     pairs: pd.Index
     results: np.ndarray
+    is_seam: np.ndarray
     added_tokens: list[bytes]
 
 
@@ -66,11 +70,14 @@ def load_merges(tokenizer_file: str | Path) -> Merges:
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     stand_ins = iter(range(0x100, 0x200))
     spelled = [chr(byte if byte in visible else next(stand_ins)) for byte in range(256)]
+    byte_of, is_seam = {sign: byte for byte, sign in enumerate(spelled)}, np.ones(256 * 256, bool)
+    is_seam[[byte_of[left[-1]] * 256 + byte_of[right[0]] for left, right in rules]] = False
     added = [token["content"].encode() for token in spec["added_tokens"]]
     return Merges(
         byte_symbols=np.array([ids[character] for character in spelled], np.int64),
         pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in rules], np.int64),
         results=np.array([ids[left + right] for left, right in rules], np.int64),
+        is_seam=is_seam,
         added_tokens=sorted(added, key=len, reverse=True),
     )
 
@@ -84,7 +91,7 @@ def count_tokens(texts: Ragged, merges: Merges) -> np.ndarray:
         begins[start + 1 : end] = False
     starts = np.flatnonzero(begins)
     numbers, distinct = encode(Ragged(texts.values, np.append(starts, len(begins))).to_arrow())
-    counts = _surviving_symbols(Ragged.from_arrow(distinct), merges)[numbers]
+    counts = _tokens_in(Ragged.from_arrow(distinct), merges)[numbers]
     counts[np.searchsorted(starts, added_starts)] = 1
     return Ragged(counts, np.searchsorted(starts, texts.offsets)).sums(counts)
 
@@ -106,9 +113,19 @@ def _is_plain_byte_level(spec: dict) -> bool:
     )
 
 
-def _surviving_symbols(pre_tokens: Ragged, merges: Merges) -> np.ndarray:
-    counts, unfinished = pre_tokens.lengths, np.arange(pre_tokens.size)
-    sequences = Ragged(merges.byte_symbols[pre_tokens.values], pre_tokens.offsets)
+def _tokens_in(pre_tokens: Ragged, merges: Merges) -> np.ndarray:
+    """A sequence takes a step per rank that it uses, so huge ones are first cut at their seams."""
+    data, begins = pre_tokens.values, np.zeros(len(pre_tokens.values) + 1, bool)
+    begins[1:-1] = merges.is_seam[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    begins[pre_tokens.offsets] = True
+    pieces = Ragged(data, np.flatnonzero(begins))
+    counts = _surviving_symbols(pieces, merges)
+    return Ragged(counts, np.searchsorted(pieces.offsets, pre_tokens.offsets)).sums(counts)
+
+
+def _surviving_symbols(pieces: Ragged, merges: Merges) -> np.ndarray:
+    counts, unfinished = pieces.lengths, np.arange(pieces.size)
+    sequences = Ragged(merges.byte_symbols[pieces.values], pieces.offsets)
     while len(unfinished):
         symbols, lengths = sequences.values, sequences.lengths
         ranks = merges.pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
