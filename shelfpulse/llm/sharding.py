@@ -8,7 +8,7 @@ Only DataFrame functions are used. Both rankings are range-partitioned and the s
 joined in salted lanes, so no source, however large, passes through one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.documents import unwrapped, wrapped
@@ -21,7 +21,7 @@ def with_shards(rows: DataFrame, shards: int, seed: int = 0, source: str = "sour
 
     The shards' numbers of rows are at most one apart. The result depends on doc_id, ``source`` and
     the seed, but not on how the input is ordered or partitioned. Null is a source and an id like
-    any other. Rows with the same source and id each get a slot, in no particular order.
+    any other. Rows that share source and id are ordered by a hash, and each gets a slot.
 
     All columns travel through two sorts, so leave long texts out or use ``write_shards``.
     """
@@ -31,9 +31,9 @@ def with_shards(rows: DataFrame, shards: int, seed: int = 0, source: str = "sour
         rows,
         F.struct(source).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        F.col("doc_id"),
+        _content().alias("content"),
     )
-    ranked = with_position(drawn, ["stratum", "draw", "doc_id"], "rank")
+    ranked = with_position(drawn, ["stratum", "draw", "content"], "rank")
     total = max(ranked.count(), 1)
     sized = with_group_totals(ranked, "stratum", "rank", {"size": F.lit(1)}, {"first": "rank"})
     # Each source has a phase of its own; otherwise all the tiny ones would meet in the middle.
@@ -54,7 +54,7 @@ def write_shards(
     A shard's files, in the order of their names, hold its rows by slot. Slots are worked out on
     keys alone, so whole rows are only moved to meet their slot and to reach their file.
     """
-    key = F.struct("doc_id", F.xxhash64(F.to_json(F.struct("*"))).alias("content")).alias("key")
+    key = F.struct("doc_id", _content().alias("content")).alias("key")
     slots = with_shards(docs.select(key, "doc_id", F.col(source).alias("source")), shards, seed)
     placed = wrapped(docs, key).dropDuplicates(["key"]).join(slots, "key")
     (
@@ -63,3 +63,7 @@ def write_shards(
         .write.partitionBy("shard")
         .parquet(str(path))
     )
+
+
+def _content() -> Column:
+    return F.xxhash64(F.to_json(F.struct("*")))
