@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 table passes through every stage, and ids may be null or shared.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shelfpulse.llm.repeated_passages import without_repeated_passages
 from shelfpulse.llm.simhash import without_near_duplicates
 from shelfpulse.llm.steps import saved, workspace
 from shelfpulse.llm.token_counts import with_token_counts
+from shelfpulse.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             else:
                 docs = saved(result) if stage is form_batches else save(result)
     return docs
+
+
+def main() -> None:
+    """Run the stages from a shell or ``spark-submit``."""
+    parser = ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a new table for each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
