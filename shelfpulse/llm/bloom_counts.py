@@ -23,7 +23,7 @@ from shelfpulse.llm.steps import saved
 from shelfpulse.llm.texts import GOLDEN, scramble
 
 BITS_PER_ENTRY = 10
-TALLIES = "block bigint, keys binary, counts binary"
+TALLIES = "block int, keys binary, counts binary"
 
 _BITS_SET = 5
 _TALLY_KEYS = 1 << 22
@@ -35,10 +35,13 @@ class BloomCounts:
     def __init__(self, tallies: DataFrame, blocks: int, bits_per_entry: int = BITS_PER_ENTRY):
         """Build it from the rows that ``tally`` made for the same number of blocks."""
         self.blocks = blocks
+        # Hashing would give some tasks several times as many blocks as others.
+        tasks = min(blocks, int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        by_block = tallies.repartitionById(tasks, "block").groupBy("block")
         self.table = saved(
-            tallies.groupBy("block").applyInArrow(
+            by_block.applyInArrow(
                 lambda rows: _build_block(rows, bits_per_entry),
-                "block bigint, size bigint, words binary",
+                "block int, size bigint, words binary",
             )
         )
         self.size_bytes = 8 * (self.table.agg(F.sum("size")).first()[0] or 0)
@@ -83,7 +86,7 @@ def deal(sorted_keys: np.ndarray, blocks: int) -> tuple[np.ndarray, Ragged]:
     """The blocks that some keys fall into, and the keys of each."""
     block = _scaled(sorted_keys, blocks)
     offsets = run_offsets(block)
-    return block[offsets[:-1]], Ragged(sorted_keys, offsets)
+    return block[offsets[:-1]].astype(np.int32), Ragged(sorted_keys, offsets)
 
 
 def read_counts(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -105,7 +105,7 @@ class LanguageModel:
             size = texts.agg(F.sum(or_zero(F.octet_length("text")) + 1)).first()[0] or 0
             asker = F.pmod(F.xxhash64("key"), F.lit(size // CHUNK_BYTES + 1))
             askers = texts.withColumn("asker", asker).groupBy("asker")
-            questions = askers.applyInArrow(ask, "asker bigint, block bigint, keys binary")
+            questions = askers.applyInArrow(ask, "asker bigint, block int, keys binary")
             answers = save(self.counts.answer(questions)).groupBy("asker")
             schema = texts.select("key").schema.add("score", "double")
             return saved(askers.cogroup(answers).applyInArrow(score, schema))
