@@ -90,7 +90,10 @@ def deal(sorted_keys: np.ndarray, blocks: int) -> tuple[np.ndarray, Ragged]:
 
 
 def read_counts(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimate counts: the middle of the range of counts that each key's level stands for."""
+    """Estimate counts: the mean, under Zipf's law, of those that each key's level stands for.
+
+    The middle of the range would be too high, and probabilities would add up to more than 1.
+    """
     block = _scaled(keys, len(offsets) - 1)
     firsts, sizes = offsets[block], np.diff(offsets).astype(np.uint64)[block]
     counts, climbing = np.zeros(len(keys)), np.arange(len(keys))
@@ -99,7 +102,7 @@ def read_counts(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.
         climbing = climbing[words[firsts[climbing] + word] & bits == bits]
         if not len(climbing):
             break
-        counts[climbing] = (3 * 2**level - 1) / 2
+        counts[climbing] = max(1, np.log(4) * 2**level - 0.5)
     return counts
 
 

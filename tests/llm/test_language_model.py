@@ -36,8 +36,8 @@ def trigram_score(text: str, counts: Counter, mass: float) -> float:
     """The model's formula over exact counts, quantised the same way."""
 
     def quantised(gram: list[str]) -> float:
-        count = counts[tuple(gram)]
-        return (3 * 2 ** (count.bit_length() - 1) - 1) / 2 if count else 0
+        level = counts[tuple(gram)].bit_length()
+        return level if level < 2 else math.log(2) * 2**level - 0.5
 
     padded, total, smoothing = [" start"] * 2 + tokens_of(text), 0, Smoothing()
     for at in range(2, len(padded)):
@@ -96,9 +96,11 @@ def test_counts_are_never_read_too_low_and_seldom_too_high(spark):
     bloom = BloomCounts(spark.createDataFrame(tallies), blocks=7)
     content = bloom.broadcast().value
 
-    found, quantised = read_counts(*content, keys), (3 * 2 ** np.floor(np.log2(counts)) - 1) / 2
-    assert (found >= quantised).all()
-    assert (found > quantised).mean() < 0.03
+    found = read_counts(*content, keys)
+    excess = np.floor(np.log2(found)) - np.floor(np.log2(counts))
+    assert (excess >= 0).all()
+    assert (excess > 0).mean() < 0.03
+    assert found.sum() == pytest.approx(counts.sum(), rel=0.06)
     assert (read_counts(*content, absent) > 0).mean() < 0.03
     assert bloom.size_bytes < 3 * len(keys)
 
