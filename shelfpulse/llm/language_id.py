@@ -77,7 +77,7 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     rows = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select(
         F.col("lang").cast("string"),
         "text",
-        (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"),
+        (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"),
     )
     size = F.octet_length("text")
     languages = saved(
