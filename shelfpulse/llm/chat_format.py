@@ -34,7 +34,7 @@ def format_chats(
     loss_spans gives start (from 0) and length, in code points, of each text of ``loss_role`` within
     formatted. Segment n holds the turns from ``n * segment_turns`` on. Nearly every conversation is
     therefore one row, while an endless one becomes many, each complete in itself, that are built by
-    different tasks.
+    different tasks. That bounds a task's memory as long as turn numbers seldom repeat.
 
     A null text or role is empty. Rows with a null conv_id form one conversation, and those with a
     null turn form a null segment, which comes first. Rows with the same turn all stay, ordered by
