@@ -39,7 +39,8 @@ def start_counting(
         the state and each write grow for as long as the stream runs.
     update
         Only changed rows are upserted. An hour is forgotten, and its further views are dropped,
-        once a view ``lateness_seconds`` past its end has been seen. This one can run for ever too.
+        once a view ``lateness_seconds`` past its end has been seen. Views of folded days are
+        dropped as well.
     append
         Like update, but each hour is written just once, when it is forgotten.
     """
@@ -63,6 +64,8 @@ def start_counting(
 
     def write(rows: DataFrame, batch: Batch) -> None:
         counts = window_counts(rows) if mode == "add" else rows
+        if mode in ("update", "append"):
+            counts = counts.where(store.is_hourly())
         with progress.measuring(counts, batch, mode, run) if progress else nullcontext():
             save_batch(store, mode, counts, batch)
 
@@ -70,10 +73,7 @@ def start_counting(
 
 
 def save_batch(store: Store, mode: str, counts: DataFrame, batch: Batch) -> None:
-    """Write the hourly counts that a batch of the stream gives. Writing them twice changes nothing.
-
-    The modes with a lateness limit pass over the days that have been folded into daily rows.
-    """
+    """Write the hourly counts that a batch of the stream gives. Doing so twice changes nothing."""
     table, lineage = store.snapshot, {name: F.lit(value) for name, value in batch._asdict().items()}
     if mode == "add":
         with cached(store.at_stored_grain(counts)) as new:
@@ -84,4 +84,4 @@ def save_batch(store: Store, mode: str, counts: DataFrame, batch: Batch) -> None
     if mode == "complete":
         table.replace(rows, batch)
     else:
-        table.upsert(rows.where(store.is_hourly()), batch)
+        table.upsert(rows, batch)
