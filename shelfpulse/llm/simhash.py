@@ -60,8 +60,15 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``with_near_duplicates``: one with its least id."""
     leaders = _groups(docs, shingle_words, max_distance).where(F.col("key") == F.col("leader"))
-    rows = wrapped(docs, document_key()).dropDuplicates(["key"])
-    return rows.join(leaders.select("key"), "key").select("document.*")
+    # One aggregation both meets the leaders and merges repeated rows, so texts are shuffled once.
+    return (
+        wrapped(docs, document_key())
+        .unionByName(leaders.select("key", F.lit(True).alias("leads")), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.any_value("document", True).alias("document"), F.bool_or("leads").alias("leads"))
+        .where("leads")
+        .select("document.*")
+    )
 
 
 def covering_masks(max_distance: int, within: int = -1) -> list[int]:
