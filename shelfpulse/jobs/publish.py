@@ -37,6 +37,7 @@ def publish_views(files: Location, topic: Topic, rejects: Location) -> Published
     lines, folder = stream_lines(topic.spark, files), SharedPath(topic.spark, rejects)
     progress = folder / "_progress" / sha256(topic.address.encode()).hexdigest()[:16]
     outcomes = [Published(0, 0)]
+    topic.create()
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"{(progress / 'metadata').read_json()['id']}-{batch_id}"

@@ -51,7 +51,7 @@ def stream_snapshot_store(spark: SparkSession, tables: str) -> DataFrame:
     """
     replay, store = replay_in_periods(inputs.records(spark, tables)), inputs.empty_store(spark)
     replay.play(start_counting(replay.topic, store))
-    return store.counts().withColumn("updated_at", leading_time("updated_at"))
+    return store.counts().select(*COUNT_COLUMNS, leading_time("updated_at").alias("updated_at"))
 
 
 def stream_restart_resume(spark: SparkSession, tables: str, at: datetime = STOPPED_AT) -> DataFrame:

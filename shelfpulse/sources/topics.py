@@ -51,6 +51,10 @@ class FolderTopic:
         self._path = SharedPath(spark, location)
         self._options = {"recursiveFileLookup": "true", **options}
 
+    def create(self) -> None:
+        """Make the folder, so that consumers can start before there is a message."""
+        self._path.make_folder()
+
     def records(self) -> DataFrame:
         """All records that are there now."""
         reader = self.spark.read.schema(TOPIC_RECORD).options(**self._options)
@@ -103,6 +107,9 @@ class KafkaTopic:
     def address(self) -> str:
         return f"kafka://{self.servers}/{self.name}"
 
+    def create(self) -> None:
+        """Topics are the broker's to create."""
+
     def records(self) -> DataFrame:
         """All records that the broker still has."""
         reader = self.spark.read.format("kafka").options(**self.source_options(EARLIEST))
