@@ -25,6 +25,10 @@ from shelfpulse.llm.texts import GOLDEN, scramble
 BITS_PER_ENTRY = 10
 TALLIES = "block int, keys binary, counts binary"
 
+# The count that each level stands for: the mean of its range under Zipf's law. The middle of the
+# range would be too high, and probabilities would add up to more than 1.
+LEVEL_COUNTS = np.concatenate([[0, 1], np.log(2) * 2.0 ** np.arange(2, 65) - 0.5])
+
 _BITS_SET = 5
 _TALLY_KEYS = 1 << 22
 
@@ -47,7 +51,7 @@ class BloomCounts:
         self.size_bytes = 8 * (self.table.agg(F.sum("size")).first()[0] or 0)
 
     def broadcast(self) -> Broadcast:
-        """Send the filter to all workers, as the first arguments of ``read_counts``.
+        """Send the filter to all workers, as the first arguments of ``read_levels``.
 
         The caller checks ``size_bytes`` first.
         """
@@ -61,12 +65,12 @@ class BloomCounts:
         return self.table.sparkSession.sparkContext.broadcast((words, offsets))
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """Send keys to the filter instead: asker, block and keys become asker, keys and counts."""
+        """Send keys to the filter instead: in rows of asker, block and keys they become levels."""
         return (
             questions.unionByName(self.table.drop("size"), allowMissingColumns=True)
             .repartition("block")
             .sortWithinPartitions("block", F.col("words").isNull())
-            .mapInArrow(_answers, "asker bigint, keys binary, counts binary")
+            .mapInArrow(_answers, "asker bigint, block int, levels binary")
         )
 
 
@@ -89,21 +93,18 @@ def deal(sorted_keys: np.ndarray, blocks: int) -> tuple[np.ndarray, Ragged]:
     return block[offsets[:-1]].astype(np.int32), Ragged(sorted_keys, offsets)
 
 
-def read_counts(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimate counts: the mean, under Zipf's law, of those that each key's level stands for.
-
-    The middle of the range would be too high, and probabilities would add up to more than 1.
-    """
+def read_levels(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many probes in a row find each key: its index in ``LEVEL_COUNTS``."""
     block = _scaled(keys, len(offsets) - 1)
     firsts, sizes = offsets[block], np.diff(offsets).astype(np.uint64)[block]
-    counts, climbing = np.zeros(len(keys)), np.arange(len(keys))
+    levels, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(64):
         word, bits = _entry(keys[climbing], level, sizes[climbing])
         climbing = climbing[words[firsts[climbing] + word] & bits == bits]
         if not len(climbing):
             break
-        counts[climbing] = max(1, np.log(4) * 2**level - 0.5)
-    return counts
+        levels[climbing] = level + 1
+    return levels
 
 
 def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -154,8 +155,8 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows["block"][0].as_py() != loaded:
                 loaded = rows["block"][0].as_py()
                 words = np.frombuffer(rows["words"][0].as_py() or bytes(8), np.uint64)
-                read = partial(read_counts, words, np.array([0, len(words)]))
+                read = partial(read_levels, words, np.array([0, len(words)]))
             asked = rows.filter(rows["keys"].is_valid())
             keys = Ragged.from_arrow(asked["keys"], np.uint64)
-            counts = Ragged(read(keys.values), keys.offsets).to_arrow()
-            yield asked.select(["asker", "keys"]).append_column("counts", counts)
+            levels = Ragged(read(keys.values), keys.offsets).to_arrow()
+            yield asked.select(["asker", "block"]).append_column("levels", levels)

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.columns import or_zero
 from shelfpulse.llm.bloom_counts import (
     BITS_PER_ENTRY,
+    LEVEL_COUNTS,
     TALLIES,
     BloomCounts,
     deal,
-    read_counts,
+    read_levels,
     tally,
 )
 from shelfpulse.llm.documents import document_key, with_results
-from shelfpulse.llm.ragged import Ragged
+from shelfpulse.llm.ragged import Ragged, begins_run
 from shelfpulse.llm.steps import saved, workspace
 from shelfpulse.llm.texts import CHUNK_BYTES, GOLDEN, scramble, text_chunks, text_function
 from shelfpulse.llm.vocabulary import PSEUDO_COUNT, Vocabulary, tokenize
@@ -34,6 +35,9 @@ MAX_BROADCAST_BYTES = 1 << 27
 
 _NGRAMS_PER_BLOCK = 1 << 21
 
+# Gives the level of each key.
+_Probe = Callable[[np.ndarray], np.ndarray]
+
 
 class Smoothing(NamedTuple):
     """A context seen c times gets the weight ``max_weight * c / (c + half_count)``."""
@@ -78,25 +82,28 @@ class LanguageModel:
             return with_results(docs, self._scores_by_shuffle(docs))
         scorer, shared = self._scorer, self.counts.broadcast()
         score = text_function(
-            lambda texts: scorer.scores(texts, partial(read_counts, *shared.value)), "double"
+            lambda texts: scorer.scores(texts, partial(read_levels, *shared.value)), "double"
         )
         return docs.withColumn("score", score("text"))
 
     def _scores_by_shuffle(self, docs: DataFrame) -> DataFrame:
         scorer, blocks = self._scorer, self.counts.blocks
 
+        def needed_keys(rows: pa.Table) -> np.ndarray:
+            keys = np.sort(_all_keys(tokenize(rows["text"].combine_chunks()), scorer.order))
+            return keys[begins_run(keys)]
+
         def ask(rows: pa.Table) -> pa.Table:
-            keys = _all_keys(tokenize(rows["text"].combine_chunks()), scorer.order)
-            block, dealt = deal(np.unique(keys), blocks)
+            block, dealt = deal(needed_keys(rows), blocks)
             asker = np.full(len(block), rows["asker"][0].as_py())
             return pa.table({"asker": asker, "block": block, "keys": dealt.to_arrow()})
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            keys = Ragged.from_arrow(answers["keys"], np.uint64).values
-            order = np.argsort(keys)
-            keys, counts = keys[order], Ragged.from_arrow(answers["counts"], float).values[order]
+            # Blocks are ranges of keys, so in their order the answers line up with the keys.
+            keys = needed_keys(rows)
+            levels = Ragged.from_arrow(answers.sort_by("block")["levels"]).values
             scores = scorer.scores(
-                rows["text"].combine_chunks(), lambda wanted: counts[np.searchsorted(keys, wanted)]
+                rows["text"].combine_chunks(), lambda wanted: levels[np.searchsorted(keys, wanted)]
             )
             return rows.select(["key"]).append_column("score", scores)
 
@@ -116,12 +123,12 @@ class _Scorer(NamedTuple):
     unigram_mass: float
     smoothing: Smoothing
 
-    def scores(self, texts: pa.Array, count: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    def scores(self, texts: pa.Array, probe: _Probe) -> pa.Array:
         tokens = tokenize(texts)
-        counts = (_once_per_key(count, keys) for keys in _ngram_keys(tokens, self.order))
+        counts = (_counts(probe, keys) for keys in _ngram_keys(tokens, self.order))
         seen = next(counts)
         chance = (seen + PSEUDO_COUNT) / self.unigram_mass
-        for longer, openings in zip(counts, count(_opening_keys(self.order))):
+        for longer, openings in zip(counts, _counts(probe, _opening_keys(self.order))):
             context = _before(seen, tokens, openings)
             # An n-gram is no more frequent than its two parts, which undoes many false positives.
             seen = np.minimum(longer, np.minimum(context, seen))
@@ -130,10 +137,10 @@ class _Scorer(NamedTuple):
         return pa.array(tokens.sums(np.log10(np.minimum(chance, 1))))
 
 
-def _once_per_key(count: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Asking in sorted order also goes through the filter block by block."""
+def _counts(probe: _Probe, keys: np.ndarray) -> np.ndarray:
+    """Each key is asked for once, and in order, which goes through the filter block by block."""
     distinct, numbers = np.unique(keys, return_inverse=True)
-    return count(distinct)[numbers]
+    return LEVEL_COUNTS[probe(distinct)][numbers]
 
 
 def _opening_keys(order: int) -> np.ndarray:

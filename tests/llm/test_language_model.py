@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfpulse.llm.bloom_counts import BloomCounts, read_counts, tally
+from shelfpulse.llm.bloom_counts import LEVEL_COUNTS, BloomCounts, read_levels, tally
 from shelfpulse.llm.language_model import LanguageModel, Smoothing
 from tests.llm.corpus import ascii_lower, assert_extras_survive, documents, odd_rows, words_of
 from tests.support import assert_same_rows, rows
@@ -96,12 +96,12 @@ def test_counts_are_never_read_too_low_and_seldom_too_high(spark):
     bloom = BloomCounts(spark.createDataFrame(tallies), blocks=7)
     content = bloom.broadcast().value
 
-    found = read_counts(*content, keys)
+    found = LEVEL_COUNTS[read_levels(*content, keys)]
     excess = np.floor(np.log2(found)) - np.floor(np.log2(counts))
     assert (excess >= 0).all()
     assert (excess > 0).mean() < 0.03
     assert found.sum() == pytest.approx(counts.sum(), rel=0.06)
-    assert (read_counts(*content, absent) > 0).mean() < 0.03
+    assert (read_levels(*content, absent) > 0).mean() < 0.03
     assert bloom.size_bytes < 3 * len(keys)
 
 
