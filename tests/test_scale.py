@@ -19,6 +19,7 @@ from shelfpulse.streaming.runs import StreamOptions
 from shelfpulse.streaming.snapshot import start_counting
 from tests.support import (
     LIKE_A_CLUSTER,
+    SKEW_IN_MINIATURE,
     assert_matches_sql,
     at,
     csv_line,
@@ -32,15 +33,6 @@ from tests.support import (
 QUERIES = all_queries()
 ROWS = 12_000
 
-# Spark's limits for splitting skewed joins, scaled down to these tables.
-SKEW_IN_MINIATURE = {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
-
 
 @pytest.fixture
 def plan_of(capsys):
