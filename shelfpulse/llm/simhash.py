@@ -20,6 +20,7 @@ from shelfpulse.llm.ragged import Ragged, offsets_of, spread
 from shelfpulse.llm.steps import saved, workspace
 from shelfpulse.llm.texts import range_hashes, split_words, text_function
 from shelfpulse.operators.graphs import component_roots
+from shelfpulse.operators.groups import with_group_totals
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -126,10 +127,15 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     with workspace(docs.sparkSession) as save:
         prints = save(docs.select(document_key(), fingerprint).distinct())
         roots = component_roots(spanning_links(prints, max_distance)).toDF("fingerprint", "root")
-        root = F.coalesce("root", "fingerprint")
-        grouped = save(prints.join(roots, "fingerprint", "left").withColumn("root", root))
-        leaders = save(grouped.groupBy("root").agg(F.min_by("key", ids_first).alias("leader")))
-        return saved(grouped.join(leaders, "root").drop("root"))
+        # Plain joins would bring all copies of a text together, so both steps are salted by key.
+        either = prints.unionByName(roots, allowMissingColumns=True)
+        grouped = save(
+            with_group_totals(either, "fingerprint", "key", minima={"least": "root"})
+            .where(F.col("key").isNotNull())
+            .select("key", "fingerprint", F.coalesce("least", "fingerprint").alias("root"))
+        )
+        led = with_group_totals(grouped, "root", "key", minima={"first": ids_first})
+        return saved(led.select("key", "fingerprint", F.col("first.key").alias("leader")))
 
 
 def _filed(rows: DataFrame, masks: Column) -> DataFrame:
