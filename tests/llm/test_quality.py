@@ -3,9 +3,14 @@
 import random
 from collections import Counter
 
+import duckdb
+
 from shelfpulse.llm.line_frequency import LineLimits, with_boilerplate
+from shelfpulse.llm.queries import quality_verdicts
+from shelfpulse.llm.queries_sql import QUALITY_VERDICTS
 from shelfpulse.llm.text_signals import with_text_signals
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose, words_of
+from tests.support import assert_same_rows, rows
 
 
 def plain_signals(text: str | None) -> tuple:
@@ -66,3 +71,11 @@ def test_frequent_lines_go_host_by_host(spark):
     for row in (row for row in found if not row.boilerplate_lines):
         words = len(words_of(row.text))
         assert (row.words_left, row.depleted, row.clean_text) == (words, not words, row.text or "")
+
+
+def test_verdicts_on_the_sample_equal_the_sql(spark, data_dir):
+    database = duckdb.connect()
+    database.read_parquet(str(data_dir / "sf0.01" / "documents.parquet")).create_view("documents")
+    result, expected = quality_verdicts(spark, data_dir / "sf0.01"), database.sql(QUALITY_VERDICTS)
+    assert result.columns == expected.columns
+    assert_same_rows(rows(result), expected.fetchall())
