@@ -30,7 +30,8 @@ TALLIES = "block int, keys binary, counts binary"
 LEVEL_COUNTS = np.concatenate([[0, 1], np.log(2) * 2.0 ** np.arange(2, 65) - 0.5])
 
 _BITS_SET = 5
-_TALLY_KEYS = 1 << 22
+_POOLED_KEYS = 1 << 22
+_PORTION_KEYS = 1 << 18
 
 
 class BloomCounts:
@@ -76,8 +77,7 @@ class BloomCounts:
 
 def tally(key_arrays: Iterable[np.ndarray], blocks: int) -> Iterator[pa.RecordBatch]:
     """Count keys, millions at a time, into rows of ``TALLIES``. A frequent key shrinks to one."""
-    for keys in _pooled(key_arrays):
-        keys.sort()
+    for keys in _sorted_portions(key_arrays):
         runs = run_offsets(keys)
         block, dealt = deal(keys[runs[:-1]], blocks)
         counts = Ragged(np.diff(runs).astype(np.uint32), dealt.offsets)
@@ -107,15 +107,17 @@ def read_levels(words: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.
     return levels
 
 
-def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    pool = []
-    for array in arrays:
-        pool.append(array)
-        if sum(map(len, pool)) >= _TALLY_KEYS:
-            full, pool = np.concatenate(pool), []
-            yield full
-    if pool:
-        yield np.concatenate(pool)
+def _sorted_portions(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Sort many keys at once, so that equal ones meet, and hand them on in small portions."""
+    arrays = iter(arrays)
+    for first in arrays:
+        pool = [first]
+        while sum(map(len, pool)) < _POOLED_KEYS and (more := next(arrays, None)) is not None:
+            pool.append(more)
+        keys = np.concatenate(pool)
+        pool.clear()
+        keys.sort()
+        yield from np.array_split(keys, len(keys) // _PORTION_KEYS + 1)
 
 
 def _scaled(keys: np.ndarray, limit: int | np.ndarray) -> np.ndarray:

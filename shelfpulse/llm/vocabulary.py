@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import or_zero
 from shelfpulse.llm.documents import document_key, with_results
-from shelfpulse.llm.ragged import Ragged, encode, find, lists, offsets_of, records
+from shelfpulse.llm.ragged import Ragged, encode, find, lists, offsets_of, records, run_offsets
 from shelfpulse.llm.steps import saved
 from shelfpulse.llm.texts import split_words, string_hashes, text_chunks, text_function
 
@@ -106,8 +106,9 @@ class Vocabulary:
 def _token_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch["text"]
     tokens = np.concatenate([tokenize(texts[rows]).values for rows in text_chunks(texts)])
-    distinct, counts = np.unique(tokens, return_counts=True)
-    return pa.record_batch({"token": distinct.view(np.int64), "count": counts})
+    tokens.sort()
+    runs = run_offsets(tokens)
+    return pa.record_batch({"token": tokens[runs[:-1]].view(np.int64), "count": np.diff(runs)})
 
 
 def _frequent_part(texts: pa.Array, frequent: Broadcast) -> pa.Array:
