@@ -12,15 +12,19 @@ more is added, which makes the escape reversible and leaves all other text alone
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import struct_of
+from shelfpulse.llm.steps import saved
+from shelfpulse.operators.groups import with_group_totals
+from shelfpulse.operators.ordered import with_running
 
 SEGMENT_TURNS = 512
 BEGIN, FINISH = "<s>", "</s>"
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
 
+_OPENING_BYTES = 64
 _CONTROL_TAIL = r"(?=\\*+(?:\||/?s>|/?INST\]))"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
@@ -29,29 +33,34 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_chats(
     turns: DataFrame, loss_role: str = "assistant", segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
-    """Turn rows of conv_id, turn, role and text into conv_id, segment, formatted and loss_spans.
+    """Format rows of conv_id, turn, role and text: one row for each segment of a conversation.
 
-    loss_spans gives start (from 0) and length, in code points, of each text of ``loss_role`` within
-    formatted. Segment n holds the turns from ``n * segment_turns`` on. Nearly every conversation is
-    therefore one row, while an endless one becomes many, each complete in itself, that are built by
-    different tasks. That bounds a task's memory as long as turn numbers seldom repeat.
+    The columns are conv_id; segment, from 0; the conversation's n_segments; formatted; and
+    loss_spans, the start (from 0) and length, in code points, of each text of ``loss_role`` within
+    formatted. A segment holds ``segment_turns`` turns, the last one the rest. Nearly every
+    conversation is therefore one row, while an endless one becomes many, each complete in itself,
+    that are built by different tasks. Turn numbers only give the order, so no gaps or repeats among
+    them can make a segment larger.
 
     A null text or role is empty. Rows with a null conv_id form one conversation, and those with a
-    null turn form a null segment, which comes first. Rows with the same turn all stay, ordered by
-    role and text. Other columns are ignored.
+    null turn come first. Rows with the same turn all stay, ordered by role and text. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be positive")
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    segments = turns.groupBy("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"))
-    pieces = _pieces(_merged(F.sort_array(F.collect_list(turn))))
-    written = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, piece.tail))
-    return segments.agg(pieces.alias("pieces")).select(
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # Being a struct, conversation matches itself even if the id is null.
+    rows = turns.select(
         "conv_id",
-        "segment",
-        F.concat(F.lit(BEGIN), F.array_join(written, ""), F.lit(FINISH)).alias("formatted"),
-        _loss_spans(F.col("pieces"), loss_role).alias("loss_spans"),
+        F.struct("conv_id").alias("conversation"),
+        F.struct("turn", *filled).alias("turn"),
     )
+    long = saved(rows.groupBy("conversation").count().where(F.col("count") > segment_turns))
+    if long.isEmpty():
+        return _formatted(_whole(rows), loss_role)
+    whole = _whole(rows.join(long, "conversation", "left_anti"))
+    cut = _cut(rows.join(long, "conversation", "left_semi"), segment_turns)
+    return _formatted(whole.unionByName(cut), loss_role)
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -87,6 +96,56 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\{_CONTROL_TAIL}", "$1")
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    """Each conversation as one segment."""
+    only = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}
+    return rows.groupBy("conv_id").agg(F.collect_list("turn").alias("turns")).withColumns(only)
+
+
+def _cut(rows: DataFrame, size: int) -> DataFrame:
+    """Segments of ``size`` turns. Copies of a row travel as one until they reach their segment."""
+    opening = F.substring(F.col("turn.text").cast("binary"), 1, _OPENING_BYTES).alias("opening")
+    placed = rows.withColumn("place", F.struct("conv_id", "turn.turn", "turn.role", opening))
+    by_text = Window.partitionBy("place").orderBy("turn.text")
+    numbers = F.expr(f"sequence((beyond - count) div {size}, (beyond - 1) div {size})")
+    copies = F.expr(
+        f"least(beyond, (segment + 1) * {size}) - greatest(beyond - count, segment * {size})"
+    )
+    runs = F.collect_list(struct_of({"turn": F.col("turn"), "copies": copies.cast("int")}))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.turn, run.copies)))
+    return (
+        placed.groupBy("conv_id", "place", "turn")
+        .count()
+        .join(_offsets(placed), "place")
+        .withColumn("beyond", F.col("offset") + F.sum("count").over(by_text))
+        .withColumn("segment", F.explode(numbers))
+        .groupBy("conv_id", "segment", F.expr(f"(total - 1) div {size} + 1").alias("n_segments"))
+        .agg(turns.alias("turns"))
+    )
+
+
+def _offsets(placed: DataFrame) -> DataFrame:
+    """For each place, its conversation's rows before it and in total. No whole text is sorted."""
+    counts = saved(placed.groupBy("conversation", "place").count())
+    running = with_running(counts, ["place"], {"so_far": "count"})
+    before = F.col("so_far") - F.col("count")
+    totals = with_group_totals(
+        running, "conversation", "so_far", {"total": "count"}, {"first": before}
+    )
+    return saved(totals.select("place", "total", (before - F.col("first")).alias("offset")))
+
+
+def _formatted(segments: DataFrame, loss_role: str) -> DataFrame:
+    written = F.transform("pieces", lambda piece: F.concat(piece.head, piece.body, piece.tail))
+    return segments.withColumn("pieces", _pieces(_merged(F.sort_array("turns")))).select(
+        "conv_id",
+        "segment",
+        "n_segments",
+        F.concat(F.lit(BEGIN), F.array_join(written, ""), F.lit(FINISH)).alias("formatted"),
+        _loss_spans(F.col("pieces"), loss_role).alias("loss_spans"),
+    )
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into messages: a role and the texts of its adjacent turns."""
 

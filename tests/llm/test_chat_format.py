@@ -3,12 +3,13 @@
 import random
 import re
 from hashlib import sha256
-from itertools import groupby
+from itertools import batched, groupby
+from math import ceil
 
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.chat_audit import chat_digests
-from shelfpulse.llm.chat_format import format_chats
+from shelfpulse.llm.chat_format import format_chats, read_turns
 from shelfpulse.schemas import LONG, TEXT, schema
 from tests.support import frame, in_order, rows
 
@@ -62,5 +63,33 @@ def test_everything_reads_back_from_segments(spark):
         assert re.findall(r"</?s>|\[/?INST\]", row.formatted) == ["<s>", "</s>"]
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numbers = [None, -3, 0, 511, 512, 1_700_000_000]
+    chats = format_chats(frame(spark, [(1, turn, "user", str(turn)) for turn in numbers], TURN))
+    merged = "<|more|>".join(map(str, numbers))
+    assert rows(chats, "formatted") == [(f"<s><|role|>user<|text|>{merged}<|end|></s>",)]
+
+
+def test_rows_with_one_turn_number_are_cut_into_segments_too(spark):
+    opening = "é" * 100
+    conversations = {
+        None: [(None, "user", f"{opening}{number % 23}") for number in range(70)],
+        1: [(0, "user", "Hi"), *[(1, "assistant", "again")] * 50, (2, "user", "Bye")],
+        2: [(0, "user", "zé😀a"[number % 4] * number) for number in range(17)],
+        3: [(0, "user", "just fits")] * 16,
+    }
+    turns = [(conv_id, *turn) for conv_id, own in conversations.items() for turn in own]
+    expected = {
+        (conv_id, segment): (list(portion), ceil(len(own) / 16))
+        for conv_id, own in conversations.items()
+        for segment, portion in enumerate(batched((turn[1:] for turn in in_order(own)), 16))
+    }
+    chats = format_chats(frame(spark, turns, TURN), segment_turns=16)
+    found = chats.withColumn("turns", read_turns("formatted")).collect()
+
+    assert len(found) == len(expected)
+    assert {(row.conv_id, row.segment): (row.turns, row.n_segments) for row in found} == expected
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(format_chats(frame(spark, [], TURN))).isEmpty()
