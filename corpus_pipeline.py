@@ -37,11 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 400 bytes or more, and count n_chars anew.
+    """Cut out all repeats of 400 bytes or more, or of over 50 words, and count n_chars anew.
 
     A document that consists of them goes. Null and empty texts stay.
     """
-    return without_repeated_passages(docs, min_bytes=400).withColumn(
+    return without_repeated_passages(docs, min_bytes=400, min_words=51).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
 

@@ -12,11 +12,15 @@ corpus, but that array is far too large to shuffle. Prefix-free parsing gets aro
    of its windows, and compares neighbours byte by byte.
 
 Anchors and phrase hashes only steer; if they collide there is more work, but no other result.
+
+Runs of a number of words can be sought as well. They share the first step, and go through the
+other two as codes of one size per word.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,7 @@ from shelfpulse.llm.prefix_free import Parse, parse, sort_suffixes
 from shelfpulse.llm.ragged import Ragged, begins_run, find, lists, offsets_of, records, spread
 from shelfpulse.llm.steps import Save, saved, workspace
 from shelfpulse.llm.texts import chunks, range_hashes, rolling_hashes, text_chunks, text_function
+from shelfpulse.llm.word_codes import CODE_BYTES, coded_regions, coded_width, decoded_ranges
 
 MIN_BYTES = 400
 MAX_ANCHOR_BYTES = 1 << 20
@@ -40,11 +45,30 @@ _ANCHOR_BYTES = 64
 _STRETCH_WINDOWS = 4096
 _PARSE_BYTES = 1 << 19
 _SORT_BYTES = 1 << 17
+_STRETCH = "coded boolean, start bigint, anchor bigint, content binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+class _Windows(NamedTuple):
+    """Strings of ``width`` bytes that start at every ``step``-th byte."""
+
+    width: int
+    step: int = 1
+
+    def counts(self, lengths: np.ndarray) -> np.ndarray:
+        return (lengths - self.width) // self.step + 1
+
+    def starts(self, lefts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where they start within ranges that are each a window long at least."""
+        counts = self.counts(lengths)
+        return np.repeat(lefts, counts) + self.step * spread(np.zeros_like(counts), counts)
+
+
 def with_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_anchor_bytes: int = MAX_ANCHOR_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add repeated_spans and kept_bytes, the text's UTF-8 bytes outside those spans.
 
@@ -52,48 +76,76 @@ def with_repeated_passages(
     be it in the same text and overlapping. The spans are the maximal runs of such bytes, in order,
     from start up to but without end. Every occurrence counts, the first one too.
 
-    Null is the empty text, and a text shorter than ``min_bytes`` has no spans. Repeated rows are
+    With ``min_words``, a run of that many whole words counts too, however few bytes it has, if the
+    same words with the same white space between them stand anywhere else.
+
+    Null is the empty text, and a text too short for a passage has no spans. Repeated rows are
     copies of each other. Ids may be null or shared. Memory grows with the longest text only.
 
     An anchor with more than ``max_anchor_bytes`` of distinct stretches, as at the edge of a passage
     in countless documents, is not sorted by one task. Its windows are compared by SHA-256 across
     the cluster instead.
     """
-    rows, spans = _beside_spans(docs, min_bytes, max_anchor_bytes), F.col("spans")
+    rows, spans = _beside_spans(docs, min_bytes, min_words, max_anchor_bytes), F.col("spans")
     kept = text_function(_kept_bytes, "binary")("document.text", spans)
     return unwrapped(rows, {"repeated_spans": spans, "kept_bytes": kept})
 
 
-def without_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut the spans of ``with_repeated_passages`` out of text, and drop rows that lose all of it.
 
     A character that a span cuts in two goes whole. Null and empty texts stay as they are.
     """
     text, is_cut = F.col("document.text"), F.size("spans") > 0
     kept = text_function(_kept_text, "string")(F.when(is_cut, text), "spans")
-    rows = _beside_spans(docs, min_bytes, MAX_ANCHOR_BYTES).withColumn("kept", once(kept))
+    rows = _beside_spans(docs, min_bytes, min_words, MAX_ANCHOR_BYTES)
     return unwrapped(
-        rows.where(~is_cut | (F.col("kept") != "")),
+        rows.withColumn("kept", once(kept)).where(~is_cut | (F.col("kept") != "")),
         {"text": F.when(is_cut, F.col("kept")).otherwise(text)},
     )
 
 
-def _beside_spans(docs: DataFrame, width: int, max_anchor_bytes: int) -> DataFrame:
-    if width < 1:
-        raise ValueError("min_bytes must be positive")
-    texts = docs.select(document_key(), "text").where(F.octet_length("text") >= width)
-    schema = texts.select("key").schema.toDDL() + ", start bigint, anchor bigint, content binary"
+def _beside_spans(
+    docs: DataFrame, width: int, min_words: int | None, max_anchor_bytes: int
+) -> DataFrame:
+    if width < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be positive")
+    shortest = min(width, 2 * min_words - 1) if min_words else width
+    texts = docs.select(document_key(), "text").where(F.octet_length("text") >= shortest)
+    schema = f"{texts.select('key').schema.toDDL()}, {_STRETCH}"
     with workspace(docs.sparkSession) as save:
         stretches = save(
             texts.withColumn("owner", F.xxhash64("key"))
             .join(_recurring_phrases(texts, width, save), "owner", "left")
-            .mapInArrow(partial(_stretch_batches, width=width), schema)
+            .mapInArrow(partial(_stretch_batches, width=width, min_words=min_words), schema)
         )
-        covered = save(_covered_ranges(stretches, width, max_anchor_bytes, save))
-        placed = stretches.withColumn("stretch", _digest("content")).join(covered, "stretch")
-        spans = saved(_spans_per(placed, "key", "start + first", "start + last"))
-    rows = wrapped(docs, document_key()).join(spans, "key", "left")
-    return rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+        search = partial(_repeated_spans, max_anchor_bytes=max_anchor_bytes, save=save)
+        found = search(stretches.where("NOT coded"), _Windows(width))
+        if min_words:
+            runs = search(stretches.where("coded"), _word_windows(min_words))
+            found = found.join(runs.withColumnRenamed("spans", "runs"), "key", "full")
+        rows = wrapped(docs, document_key()).join(saved(found), "key", "left")
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    if min_words:
+        text = F.when(F.col("runs").isNotNull(), F.col("document.text"))
+        spans = once(text_function(_spans_with_runs, _SPANS)(text, spans, "runs"))
+    return rows.withColumn("spans", spans)
+
+
+def _word_windows(words: int) -> _Windows:
+    return _Windows(coded_width(words), CODE_BYTES)
+
+
+def _repeated_spans(
+    stretches: DataFrame, sought: _Windows, max_anchor_bytes: int, save: Save
+) -> DataFrame:
+    """key and spans of the texts that have a repeated window."""
+    with workspace(stretches.sparkSession) as save_briefly:
+        covered = save(_covered_ranges(stretches, sought, max_anchor_bytes, save_briefly))
+    placed = stretches.withColumn("stretch", _digest("content")).join(covered, "stretch")
+    return _spans_per(placed, "key", "start + first", "start + last")
 
 
 def _recurring_phrases(texts: DataFrame, width: int, save: Save) -> DataFrame:
@@ -126,25 +178,37 @@ def _phrase_hashes(column: pa.Array, width: int) -> pa.Array:
     return lists(hashes.view(np.int64), offsets_of(telling)[phrases.offsets])
 
 
-def _stretch_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _stretch_batches(
+    batches: Iterator[pa.RecordBatch], width: int, min_words: int | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_chunks(batch["text"], _PARSE_BYTES):
-            texts = Ragged.from_arrow(batch["text"][rows])
+            keys, texts = batch["key"][rows], Ragged.from_arrow(batch["text"][rows])
             regions = _open_regions(texts, batch["recurring"][rows].flatten().to_numpy(), width)
-            starts, ends, anchors = _stretches(texts, *regions, width)
-            owners = texts.owners_at(starts)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][rows].take(owners),
-                    "start": starts - texts.offsets[owners],
-                    "anchor": anchors.view(np.int64),
-                    "content": texts.cut(starts, ends).to_arrow(),
-                }
-            )
+            yield _stretch_batch(keys, texts, regions, _Windows(width), coded=False)
+            if min_words:
+                codes, *regions = coded_regions(texts, *regions, min_words)
+                yield _stretch_batch(keys, codes, regions, _word_windows(min_words), coded=True)
+
+
+def _stretch_batch(
+    keys: pa.Array, texts: Ragged, regions: Sequence[np.ndarray], sought: _Windows, coded: bool
+) -> pa.RecordBatch:
+    starts, ends, anchors = _stretches(texts, *regions, sought)
+    owners = texts.owners_at(starts)
+    return pa.record_batch(
+        {
+            "key": keys.take(owners),
+            "coded": np.full(len(starts), coded),
+            "start": starts - texts.offsets[owners],
+            "anchor": anchors.view(np.int64),
+            "content": texts.cut(starts, ends).to_arrow(),
+        }
+    )
 
 
 def _open_regions(texts: Ragged, recurring: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The maximal ranges, a window long at least, that hold no whole phrase that is unique."""
+    """The maximal ranges that hold no whole phrase that is unique. Every repeat lies in one."""
     phrases = parse(texts)
     owners = texts.owners_at(phrases.starts)
     # Only a phrase with a trigger at both ends is cut the same way wherever its bytes occur.
@@ -154,22 +218,22 @@ def _open_regions(texts: Ragged, recurring: np.ndarray, width: int) -> tuple[np.
     recurs, _ = find(np.sort(recurring), range_hashes(texts.values, starts, ends).view(np.int64))
     lefts = np.sort(np.concatenate([texts.offsets[:-1], starts[~recurs] + 1]))
     rights = np.sort(np.concatenate([ends[~recurs] - 1, texts.offsets[1:]]))
-    wide = rights - lefts >= width
-    return lefts[wide], rights[wide]
+    return lefts, rights
 
 
 def _stretches(
-    texts: Ragged, lefts: np.ndarray, rights: np.ndarray, width: int
+    texts: Ragged, lefts: np.ndarray, rights: np.ndarray, sought: _Windows
 ) -> tuple[np.ndarray, ...]:
     """Starts, ends and anchors of stretches that hold each window of the regions exactly once."""
-    regions, substring = texts.cut(lefts, rights), min(_ANCHOR_BYTES, (width + 1) // 2)
-    counts = regions.lengths - width + 1
+    wide, substring = rights - lefts >= sought.width, min(_ANCHOR_BYTES, (sought.width + 1) // 2)
+    regions = texts.cut(lefts[wide], rights[wide])
     hashes = rolling_hashes(regions.values, substring)
-    anchors = _sliding_minima(hashes, width - substring + 1)[spread(regions.offsets[:-1], counts)]
+    minima = _sliding_minima(hashes, sought.width - substring + 1)
+    anchors = minima[sought.starts(regions.offsets[:-1], regions.lengths)]
+    counts = sought.counts(regions.lengths)
     is_cut = begins_run(anchors) | (spread(np.zeros_like(counts), counts) % _STRETCH_WINDOWS == 0)
-    cuts = np.flatnonzero(is_cut)
-    starts = spread(lefts, counts)[cuts]
-    return starts, starts + np.diff(cuts, append=len(anchors)) + width - 1, anchors[cuts]
+    starts = sought.starts(lefts[wide], regions.lengths)
+    return starts[is_cut], starts[np.roll(is_cut, -1)] + sought.width, anchors[is_cut]
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -182,7 +246,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _covered_ranges(
-    stretches: DataFrame, width: int, max_anchor_bytes: int, save: Save
+    stretches: DataFrame, sought: _Windows, max_anchor_bytes: int, save: Save
 ) -> DataFrame:
     """stretch, first and last: the ranges of each distinct stretch under repeated windows."""
     distinct = save(stretches.groupBy("anchor", "content").agg(F.count("*").alias("copies")))
@@ -196,23 +260,25 @@ def _covered_ranges(
         .groupBy("anchor")
         .agg(F.collect_list(F.struct("content", "copies")).alias("stretches"))
         .mapInArrow(
-            partial(_sorted_batches, width=width), "stretch binary, first bigint, last bigint"
+            partial(_sorted_batches, sought=sought), "stretch binary, first bigint, last bigint"
         )
     )
     if crowded.isEmpty():
         return covered
-    return covered.union(_by_digest(distinct.join(crowded, "anchor", "left_semi"), width, save))
+    return covered.union(_by_digest(distinct.join(crowded, "anchor", "left_semi"), sought, save))
 
 
-def _sorted_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sorted_batches(
+    batches: Iterator[pa.RecordBatch], sought: _Windows
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = batch["stretches"]
         ends = Ragged.from_arrow(groups.values.field("content")).offsets[groups.offsets.to_numpy()]
         for rows in chunks(np.diff(ends), _SORT_BYTES):
             content, copies = groups[rows].flatten().flatten()
             stretches = Ragged.from_arrow(content)
-            windows = _repeated_windows(stretches, copies.to_numpy(), width)
-            owners, firsts, lasts = _merged(stretches.owners_at(windows), windows, windows + width)
+            found = _repeated_windows(stretches, copies.to_numpy(), sought)
+            owners, firsts, lasts = _merged(stretches.owners_at(found), found, found + sought.width)
             digests = [hashlib.sha256(item).digest() for item in content.take(owners).to_pylist()]
             yield pa.record_batch(
                 {
@@ -223,9 +289,9 @@ def _sorted_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             )
 
 
-def _repeated_windows(stretches: Ragged, copies: np.ndarray, width: int) -> np.ndarray:
+def _repeated_windows(stretches: Ragged, copies: np.ndarray, sought: _Windows) -> np.ndarray:
     """Where the windows start that have a copy or equal a neighbour in suffix order."""
-    windows = spread(stretches.offsets[:-1], stretches.lengths - width + 1)
+    windows, width = sought.starts(stretches.offsets[:-1], stretches.lengths), sought.width
     order = sort_suffixes(stretches, windows)
     earlier, later = order[:-1], order[1:]
     step = min(width, 32)
@@ -239,19 +305,20 @@ def _repeated_windows(stretches: Ragged, copies: np.ndarray, width: int) -> np.n
     return windows[repeats[windows]]
 
 
-def _by_digest(stretches: DataFrame, width: int, save: Save) -> DataFrame:
-    firsts = F.sequence(F.lit(0), F.octet_length("content") - width)
+def _by_digest(stretches: DataFrame, sought: _Windows, save: Save) -> DataFrame:
+    width, step = sought
+    firsts = F.sequence(F.lit(0), F.octet_length("content") - width, F.lit(step))
     digests = F.transform(firsts, lambda first: _digest(F.substring("content", first + 1, width)))
     windows = (
         stretches.withColumn("stretch", _digest("content"))
         .repartition("stretch")
-        .select("stretch", "copies", F.posexplode(digests).alias("first", "window"))
+        .select("stretch", "copies", F.posexplode(digests).alias("number", "window"))
     )
     repeated = save(
         windows.groupBy("window").agg(F.sum("copies").alias("seen")).where(F.col("seen") > 1)
     )
     found = windows.join(repeated, "window", "left_semi")
-    return _spans_per(found, "stretch", "first", f"first + {width}").select(
+    return _spans_per(found, "stretch", f"number * {step}", f"number * {step} + {width}").select(
         "stretch", F.inline("spans").alias("first", "last")
     )
 
@@ -275,10 +342,27 @@ def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
 
 
 def _merged_spans(spans: pa.Array) -> pa.Array:
+    return _span_lists(len(spans), *_ranges_of(spans))
+
+
+def _spans_with_runs(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:
+    """The union of spans of the texts and spans of their word codes."""
+    coded = _ranges_of(runs)
+    decoded = coded[0], *decoded_ranges(Ragged.from_arrow(texts), *coded)
+    owners, *edges = map(np.concatenate, zip(_ranges_of(spans), decoded))
+    # Sorting starts and ends each on their own undoes nesting, but covers the same bytes.
+    starts, ends = (edge[np.lexsort((edge, owners))] for edge in edges)
+    return _span_lists(len(spans), np.sort(owners), starts, ends)
+
+
+def _ranges_of(spans: pa.Array) -> tuple[np.ndarray, ...]:
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    owners = np.repeat(np.arange(len(spans)), spans.value_lengths())
-    owners, starts, ends = _merged(owners, starts, ends)
-    return lists(records(start=starts, end=ends), np.searchsorted(owners, range(len(spans) + 1)))
+    return np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0)), starts, ends
+
+
+def _span_lists(size: int, *ranges: np.ndarray) -> pa.Array:
+    owners, starts, ends = _merged(*ranges)
+    return lists(records(start=starts, end=ends), np.searchsorted(owners, range(size + 1)))
 
 
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
