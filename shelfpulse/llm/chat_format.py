@@ -21,6 +21,7 @@ from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ordered import with_running
 
 SEGMENT_TURNS = 512
+MAX_BROADCAST_IDS = 10_000
 BEGIN, FINISH = "<s>", "</s>"
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
 
@@ -58,9 +59,8 @@ def format_chats(
     long = saved(rows.groupBy("conversation").count().where(F.col("count") > segment_turns))
     if long.isEmpty():
         return _formatted(_whole(rows), loss_role)
-    whole = _whole(rows.join(long, "conversation", "left_anti"))
-    cut = _cut(rows.join(long, "conversation", "left_semi"), segment_turns)
-    return _formatted(whole.unionByName(cut), loss_role)
+    of_short, of_long = _separated(rows, long)
+    return _formatted(_whole(of_short).unionByName(_cut(of_long, segment_turns)), loss_role)
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -96,6 +96,24 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\{_CONTROL_TAIL}", "$1")
 
 
+def _separated(rows: DataFrame, long: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside and inside the ``long`` conversations.
+
+    The longest are picked out where their rows lie. Only those beyond ``MAX_BROADCAST_IDS`` may
+    need a shuffled join, and none of them can have enough of all rows to burden a task.
+    """
+
+    def split(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.join(ids, "conversation", "anti"), rows.join(ids, "conversation", "semi")
+
+    longest = F.broadcast(saved(long.orderBy(F.desc("count")).limit(MAX_BROADCAST_IDS)))
+    outside, inside = split(rows, longest)
+    if long.count() <= MAX_BROADCAST_IDS:
+        return outside, inside
+    outside, also_inside = split(outside, long)
+    return outside, inside.union(also_inside)
+
+
 def _whole(rows: DataFrame) -> DataFrame:
     """Each conversation as one segment."""
     only = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}

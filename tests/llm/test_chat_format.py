@@ -6,6 +6,7 @@ from hashlib import sha256
 from itertools import batched, groupby
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.chat_audit import chat_digests
@@ -70,7 +71,9 @@ def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
     assert rows(chats, "formatted") == [(f"<s><|role|>user<|text|>{merged}<|end|></s>",)]
 
 
-def test_rows_with_one_turn_number_are_cut_into_segments_too(spark):
+@pytest.mark.parametrize("broadcast_ids", [1, 10])
+def test_rows_with_one_turn_number_are_cut_into_segments_too(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("shelfpulse.llm.chat_format.MAX_BROADCAST_IDS", broadcast_ids)
     opening = "é" * 100
     conversations = {
         None: [(None, "user", f"{opening}{number % 23}") for number in range(70)],

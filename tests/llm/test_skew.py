@@ -1,8 +1,11 @@
-"""No task receives a hot source, line, passage or group of copies. The corpus is made up."""
+"""No task receives a hot source, line, passage, chat or group of copies. All are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfpulse.llm import queries
+from shelfpulse.llm.chat_audit import chat_digests
+from shelfpulse.llm.chat_format import format_chats
 from shelfpulse.llm.repeated_passages import with_repeated_passages
 from tests.llm.corpus import prose, write_corpus
 from tests.support import LIKE_A_CLUSTER, SKEW_IN_MINIATURE, session_settings
@@ -41,6 +44,24 @@ def passages_in_miniature(spark, tables: str):
 def test_no_task_receives_a_hot_group_whole(spark, lopsided, shuffles, query):
     with session_settings(spark, LIKE_A_CLUSTER | SKEW_IN_MINIATURE):
         assert len(query(spark, lopsided).collect()) == ROWS
-    large = [tasks for tasks in shuffles() if sum(tasks) > ROWS / 4]
+    assert_balanced(shuffles())
+
+
+@pytest.mark.parametrize("hot_text", ["string(id)", "'again'"])
+def test_no_task_receives_a_hot_conversation_without_turn_numbers(spark, shuffles, hot_text):
+    is_hot = F.col("id") % 3 == 0
+    turns = spark.range(ROWS, numPartitions=16).select(
+        F.when(is_hot, -1).otherwise(F.floor(F.col("id") / 3)).alias("conv_id"),
+        F.when(~is_hot, F.col("id")).alias("turn"),
+        F.lit("user").alias("role"),
+        F.when(is_hot, F.expr(hot_text)).otherwise("Hi").alias("text"),
+    )
+    with session_settings(spark, LIKE_A_CLUSTER | SKEW_IN_MINIATURE):
+        assert sum(row.n_turns for row in chat_digests(format_chats(turns)).collect()) == ROWS
+    assert_balanced(shuffles())
+
+
+def assert_balanced(stages: list[list[int]]) -> None:
+    large = [tasks for tasks in stages if sum(tasks) > ROWS / 4]
     assert large
     assert [tasks for tasks in large if max(tasks) >= 0.2 * sum(tasks)] == []
