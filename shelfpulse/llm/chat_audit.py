@@ -9,14 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfpulse.llm.chat_format import read_loss_text, read_turns
 
-_FIGURES = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
-    " formatted_chars bigint"
-)
 _ROWS_PER_BATCH = 4096
 
 
@@ -25,20 +20,29 @@ def chat_digests(chats: DataFrame) -> DataFrame:
 
     n_turns and turns_sha256 cover role, line feed, text and line feed of each turn. loss_chars and
     loss_sha256 cover the unescaped text under the mask. formatted_chars is the length of all
-    segments. A digest cannot be put together from parts, so the segments of a conversation are fed
-    to it one after the other; they are never held at once.
+    segments. A conversation of one segment is digested where it lies. A digest cannot be put
+    together from parts, so the segments of a longer one are fed to it one after the other; they are
+    never held at once.
     """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = chats.withColumn("turns", read_turns("formatted")).select(
         "conv_id",
         "segment",
-        F.size("turns").alias("n_turns"),
+        "n_segments",
+        F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(lines, "").cast("binary").alias("transcript"),
         read_loss_text("formatted", "loss_spans").alias("loss"),
-        F.length("formatted").alias("formatted_chars"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
-    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_FIGURES)])
-    arrow_schema = to_arrow_schema(schema)
+    short = parts.where("n_segments = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    arrow_schema = to_arrow_schema(short.schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -46,8 +50,9 @@ def chat_digests(chats: DataFrame) -> DataFrame:
         for portion in batched(digests, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(portion), arrow_schema)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return in_order.mapInArrow(digest, schema)
+    long = parts.where("n_segments > 1").repartition("conv_id")
+    in_order = long.sortWithinPartitions("conv_id", "segment")
+    return short.union(in_order.mapInArrow(digest, short.schema))
 
 
 def _digest(conv_id: object, segments: Iterator[dict]) -> dict:
