@@ -94,15 +94,16 @@ def with_repeated_passages(
 def without_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
 ) -> DataFrame:
-    """Cut the spans of ``with_repeated_passages`` out of text, and drop rows that lose all of it.
+    """Cut the spans of ``with_repeated_passages`` out of text. A row left without a word goes.
 
-    A character that a span cuts in two goes whole. Null and empty texts stay as they are.
+    A character that a span cuts in two goes whole. Texts without a span, be they null, empty or
+    blank, stay as they are.
     """
     text, is_cut = F.col("document.text"), F.size("spans") > 0
     kept = text_function(_kept_text, "string")(F.when(is_cut, text), "spans")
     rows = _beside_spans(docs, min_bytes, min_words, MAX_ANCHOR_BYTES)
     return unwrapped(
-        rows.withColumn("kept", once(kept)).where(~is_cut | (F.col("kept") != "")),
+        rows.withColumn("kept", once(kept)).where(~is_cut | F.col("kept").rlike(r"\S")),
         {"text": F.when(is_cut, F.col("kept")).otherwise(text)},
     )
 

@@ -75,6 +75,7 @@ def test_spans_equal_brute_force(spark, min_bytes, min_words, max_anchor_bytes):
 def test_the_pipeline_cuts_over_fifty_words_however_short_they_are(spark):
     fifty, more = (" ".join(random.Random(size).choices("abcdefgh", k=size)) for size in (50, 51))
     texts = [f"A {fifty} B", f"C {fifty} D", f"E {more} F", f"G\n{more}", more, None, ""]
+    texts.append(f" {more}\n")
     kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [*enumerate(texts)]), "")
     expected = [(0, texts[0]), (1, texts[1]), (2, "E  F"), (3, "G\n"), (5, None), (6, "")]
     assert rows(kept, "doc_id", "text") == expected
