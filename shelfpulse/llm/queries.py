@@ -118,13 +118,23 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    return with_repeated_passages(read_corpus_table(spark, sf_dir)).select(
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    A repeat of over 50 words often has fewer bytes and so is not removed. n_repeated counts the
+    bytes in repeats of either kind, and has_repeats tells whether there are any.
+    """
+    docs = with_repeated_passages(read_corpus_table(spark, sf_dir), min_words=51, cut_words=False)
+    repeated = F.aggregate(
+        "repeated_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start
+    )
+    return docs.select(
         "doc_id",
         _text_bytes().alias("n_bytes"),
         (_text_bytes() - F.octet_length("kept_bytes")).alias("n_removed"),
-        F.size("repeated_spans").cast("bigint").alias("n_spans"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
+        (F.size("repeated_spans") > 0).alias("has_repeats"),
     )
 
 

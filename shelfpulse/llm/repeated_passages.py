@@ -69,6 +69,7 @@ def with_repeated_passages(
     min_bytes: int = MIN_BYTES,
     max_anchor_bytes: int = MAX_ANCHOR_BYTES,
     min_words: int | None = None,
+    cut_words: bool = True,
 ) -> DataFrame:
     """Add repeated_spans and kept_bytes, the text's UTF-8 bytes outside those spans.
 
@@ -77,7 +78,9 @@ def with_repeated_passages(
     from start up to but without end. Every occurrence counts, the first one too.
 
     With ``min_words``, a run of that many whole words counts too, however few bytes it has, if the
-    same words with the same white space between them stand anywhere else.
+    same words with the same white space between them stand anywhere else. Turn ``cut_words`` off to
+    have such runs in repeated_spans without losing them. That adds removed_spans, the spans by
+    ``min_bytes`` alone, and kept_bytes lacks only those.
 
     Null is the empty text, and a text too short for a passage has no spans. Repeated rows are
     copies of each other. Ids may be null or shared. Memory grows with the longest text only.
@@ -86,9 +89,11 @@ def with_repeated_passages(
     in countless documents, is not sorted by one task. Its windows are compared by SHA-256 across
     the cluster instead.
     """
-    rows, spans = _beside_spans(docs, min_bytes, min_words, max_anchor_bytes), F.col("spans")
-    kept = text_function(_kept_bytes, "binary")("document.text", spans)
-    return unwrapped(rows, {"repeated_spans": spans, "kept_bytes": kept})
+    rows = _beside_spans(docs, min_bytes, min_words, max_anchor_bytes)
+    removed = F.col("spans" if cut_words else "byte_spans")
+    kept = text_function(_kept_bytes, "binary")("document.text", removed)
+    results = {"repeated_spans": F.col("spans"), "kept_bytes": kept}
+    return unwrapped(rows, results if cut_words else results | {"removed_spans": removed})
 
 
 def without_repeated_passages(
@@ -129,6 +134,7 @@ def _beside_spans(
             found = found.join(runs.withColumnRenamed("spans", "runs"), "key", "full")
         rows = wrapped(docs, document_key()).join(saved(found), "key", "left")
     spans = F.coalesce("spans", F.array().cast(_SPANS))
+    rows = rows.withColumn("byte_spans", spans)
     if min_words:
         text = F.when(F.col("runs").isNotNull(), F.col("document.text"))
         spans = once(text_function(_spans_with_runs, _SPANS)(text, spans, "runs"))

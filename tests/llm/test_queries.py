@@ -12,6 +12,7 @@ from shelfpulse.llm import queries
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose, write_corpus
 from tests.llm.test_quality import plain_signals
 from tests.llm.test_repeated_passages import repeated_spans
+from tests.llm.test_repeated_words import plain_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import rows
 
@@ -73,12 +74,15 @@ def test_the_model_learns_from_all_but_the_held_out_documents(results):
 
 def test_digests_and_counts_agree_with_plain_python(results, sample):
     spans = repeated_spans([doc["text"] for doc in sample.values()], 400)
+    with_words = plain_spans([doc["text"] for doc in sample.values()], 400, 51)
     for row in results[queries.repeated_passage_removal]:
         text = sample[row.doc_id]["text"]
         kept, size = bytearray(text.encode()), len(text.encode())
         for start, end in reversed(spans[text]):
             del kept[start:end]
-        assert row[1:] == (size, size - len(kept), len(spans[text]), sha256(kept).hexdigest())
+        removal = size, size - len(kept), len(spans[text]), sha256(kept).hexdigest()
+        repeated = sum(end - start for start, end in with_words[text])
+        assert row[1:] == (*removal, repeated, repeated > 0)
     for row in results[queries.near_duplicate_groups]:
         assert row.fingerprint == f"{plain_fingerprint(sample[row.doc_id]['text']):016x}"
     for row in results[queries.quality_verdicts]:

@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 import corpus_pipeline
+from shelfpulse.llm.queries import repeated_passage_removal
 from shelfpulse.llm.repeated_passages import with_repeated_passages
-from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose
+from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose, write_corpus
 from tests.support import rows
 
 
@@ -79,3 +81,28 @@ def test_the_pipeline_cuts_over_fifty_words_however_short_they_are(spark):
     kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [*enumerate(texts)]), "")
     expected = [(0, texts[0]), (1, texts[1]), (2, "E  F"), (3, "G\n"), (5, None), (6, "")]
     assert rows(kept, "doc_id", "text") == expected
+
+
+def test_the_query_reports_over_fifty_words_but_removes_by_bytes(spark, tmp_path):
+    fifty, more = (" ".join(random.Random(size).choices("abcdefgh", k=size)) for size in (50, 51))
+    word, passage = "x" * 400, prose(1, 100, "ijklmnop")
+    # A text, what is kept of it, the number of cuts and the bytes in repeats of either kind.
+    cases = [
+        (f"A {fifty} B", f"A {fifty} B", 0, 0),
+        (f"C {fifty} D", f"C {fifty} D", 0, 0),
+        (f"É {more} F", f"É {more} F", 0, len(more)),
+        (more, more, 0, len(more)),
+        (f"{more} G{word}H", f"{more} GH", 1, len(more) + len(word)),
+        (word, "", 1, len(word)),
+        (f"I{passage}J", "IJ", 1, len(passage)),
+        (passage, "", 1, len(passage)),
+        ("", "", 0, 0),
+        (None, "", 0, 0),
+    ]
+    tables = write_corpus(tmp_path, [(n, case[0]) for n, case in enumerate(cases)], [])
+    found = sorted(repeated_passage_removal(spark, tables).collect())
+
+    for row, (text, kept, cuts, repeated) in zip(found, cases, strict=True):
+        size, rest = len((text or "").encode()), kept.encode()
+        assert row[1:5] == (size, size - len(rest), cuts, sha256(rest).hexdigest())
+        assert (row.n_repeated, row.has_repeats) == (repeated, repeated > 0)
