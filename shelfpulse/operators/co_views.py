co_viewed_products: count pairs in tasks of a bounded size

Symptom: co_viewed_products spills to disk on large logs while it counts the sessions that two products share.
Evidence: On 0.05 GB, 1.5 million session entries become 8.9 million shuffled pairs, held in the hash tables of only 12 tasks, 84 MB in the largest. The number of tasks did not follow the number of pairs.
Fix: Learn the number of entries and pairs while the earlier steps are written, and give their shuffles a partition per half million rows. Tasks still combine a hot pair before the shuffle. co_view_groups shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 908 -> 853 s, shuffle 4.87 -> 4.98 GB, spill 0.17 -> 0.00 GB, read 2.08 -> 2.13 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 724 -> 201 MB; at 6 GB of input CPU 3488 -> 3470 s, shuffle 30.40 -> 32.64 GB, spill 2.85 -> 0.00 GB, read 12.86 -> 13.10 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1074 -> 520 MB; with hot keys, at 1 GB of input CPU 845 -> 805 s, shuffle 4.54 -> 4.64 GB, spill 0.09 -> 0.00 GB, read 2.03 -> 2.08 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 690 -> 201 MB.

@@ -23,11 +23,13 @@ No session and no partner is left out: the results equal those of counting every
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import or_zero
 from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.partitions import partitions_for
 from shelfpulse.scratch import materialize
 
 # People stay below this, so the long sessions, which cost more per pair, are those of crawlers.
@@ -55,33 +57,45 @@ def co_view_pairs(
     and come before the other in ``preference``. That order may use product_id and sessions, a
     product's number of them; with a ``min_overlap`` it has to start with sessions.
     """
-    entries = materialize(views.select(_ENTRY).dropna().distinct())
-    sized = materialize(with_group_totals(entries, *_ENTRY, sums={"length": F.lit(1)}))
+    spark, is_long = views.sparkSession, F.col("length") > short_session
+    entries, entry_count = _materialize_and_sum(views.select(_ENTRY).dropna().distinct(), F.lit(1))
+    with partitions_for(spark, entry_count):
+        sized, pair_ends = _materialize_and_sum(
+            with_group_totals(entries, *_ENTRY, sums={"length": F.lit(1)}),
+            F.when(~is_long, F.col("length") - 1),
+        )
     products = materialize(
         entries.groupBy("product_id")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
     )
-    is_long = F.col("length") > short_session
-    counts = _short_session_counts(sized.where(~is_long))
-    if not sized.where(is_long).isEmpty():
-        long = materialize(sized.where(is_long).join(products, "product_id"))
-        proposed = _proposals(long, min_shared, min_overlap, stand_ins, preference)
-        counts = materialize(_add_up(counts.unionByName(proposed)))
-        counts = counts.unionByName(_long_session_counts(counts, long, min_shared))
-
     shared = F.col("shared_sessions")
+    # Pairs far outnumber the views and most occur once, so a task has to hold nearly all it meets.
+    with partitions_for(spark, pair_ends // 2):
+        counts = _short_session_counts(sized.where(~is_long))
+        if not sized.where(is_long).isEmpty():
+            long = materialize(sized.where(is_long).join(products, "product_id"))
+            proposed = _proposals(long, min_shared, min_overlap, stand_ins, preference)
+            counts = materialize(_add_up(counts.unionByName(proposed)))
+            counts = counts.unionByName(_long_session_counts(counts, long, min_shared))
+        pairs = materialize(_add_up(counts).where(shared >= min_shared))
+
     either = F.col("sessions") + F.col("other_sessions") - shared
     return (
-        _add_up(counts)
-        .where(shared >= min_shared)
-        .join(products, "product_id")
+        pairs.join(products, "product_id")
         .join(products.toDF("other_product_id", "other_sessions"), "other_product_id")
         .select(*_PAIR, shared, (shared / either).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
     )
 
 
+def _materialize_and_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """The rows written down, and the sum of a value that is taken while they are written."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, or_zero(F.sum(value)).alias("total")))
+    return written, seen.get["total"]
+
+
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(_PAIR).agg(F.sum("shared_sessions").alias("shared_sessions"))
 

@@ -7,9 +7,18 @@ import pytest
 from shelfpulse.operators import browsing
 from shelfpulse.operators.co_views import co_view_pairs
 from shelfpulse.operators.graphs import component_roots
+from shelfpulse.partitions import ROWS_PER_TASK
 from shelfpulse.plans import discovery_sql, inputs
 from shelfpulse.schemas import LONG, schema
-from tests.support import assert_matches_sql, event, frame, rows, views_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    event,
+    frame,
+    rows,
+    session_settings,
+    views_of,
+    write_tables,
+)
 
 
 def events_of(sessions) -> list[dict]:
@@ -63,6 +72,32 @@ def test_crawlers_of_the_whole_catalog_do_not_square_it(spark, crawls):
     assert len(catalog) < pairs.count() <= len(catalog) * stand_ins
 
 
+def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, shuffles):
+    aisles = [range(start, start + 200) for start in range(0, 12_000, 200)]
+    views = views_of(spark, events_of([*aisles, [0, 1]]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert rows(browsing.top_partners(views)) == [(0, 1, 1, 2, 1.0), (1, 1, 0, 2, 1.0)]
+    pairs_per_task = max(shuffles(), key=sum)
+    assert sum(pairs_per_task) > 2 * ROWS_PER_TASK
+    assert max(pairs_per_task) <= ROWS_PER_TASK
+
+
+def test_a_pair_in_every_session_is_combined_before_the_shuffle(spark, like_a_cluster, shuffles):
+    views = views_of(spark, events_of([[1, 2]] * 3000))
+    assert rows(browsing.top_partners(views)) == [(1, 1, 2, 3000, 1.0), (2, 1, 1, 3000, 1.0)]
+    assert max(map(max, shuffles())) < 3000
+
+
+def test_nulls_and_repeats_make_no_partners(spark):
+    events = events_of([[1, 2, 2, None], [2, 1, None], [1, 3, 3, 1], [4]]) * 2
+    events += [event("08:00", product) for product in (1, 3, 1, 3)]
+    events += [event("08:00", product, user_session="") for product in (1, 2)]
+    partners = browsing.top_partners(views_of(spark, events))
+    assert rows(partners) == [(1, 1, 2, 3, 0.75), (2, 1, 1, 3, 0.75)]
+    for without_sessions in ([], [event("08:00", 1)]):
+        assert rows(browsing.top_partners(views_of(spark, without_sessions))) == []
+
+
 def test_components_of_long_chains_and_hubs(spark):
     dice = random.Random(6)
     chain, spokes = dice.sample(range(100, 160), 60), range(-40, 0)

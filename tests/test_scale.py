@@ -12,6 +12,7 @@ import pytest
 from shelfpulse.operators.messages import message_views
 from shelfpulse.operators.scope import NEWEST_WINDOW
 from shelfpulse.operators.views import logged_between, logged_views, window_counts
+from shelfpulse.partitions import ROWS_PER_TASK, partitions_for
 from shelfpulse.plans import discovery_sql, inputs, reports_sql
 from shelfpulse.plans.directory import all_queries
 from shelfpulse.scratch import materialize, scratch_path
@@ -103,6 +104,16 @@ def test_intermediate_results_go_to_the_clusters_checkpoint_folder(spark, tmp_pa
     assert files and all(path.startswith(tmp_path.as_uri()) for path in files)
 
 
+def test_partitions_are_only_ever_raised_and_go_back_after_a_failure(spark):
+    before = spark.conf.getAll
+    with partitions_for(spark, ROWS_PER_TASK):
+        assert spark.conf.getAll == before
+    with pytest.raises(ConnectionError), partitions_for(spark, 20 * ROWS_PER_TASK):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        raise ConnectionError("made-up crash")
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock(sparkContext=Mock(master="yarn"))
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
