product_price_history: merge repeats of a price before ordering

Symptom: product_price_history spills to disk on large logs, in the windows that find and number the price changes.
Evidence: On 0.05 GB, all 2.8 million product-seconds are shuffled, sorted and buffered slice by slice to find 123,458 versions; the largest task holds 117 MB.
Fix: Within each product's day, keep only the first second and those that bring a new price or category, and add the other views to them. Such a group has at most 86,400 rows, even for a bestseller. The later steps are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 713 -> 586 s, shuffle 2.13 -> 1.70 GB, spill 0.22 -> 0.00 GB, read 2.08 -> 0.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 2803 -> 1862 s, shuffle 13.28 -> 10.48 GB, spill 8.50 -> 0.00 GB, read 13.33 -> 4.33 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1342 -> 738 MB; with hot keys, at 1 GB of input CPU 835 -> 777 s, shuffle 3.23 -> 3.09 GB, spill 0.01 -> 0.00 GB, read 2.40 -> 1.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -2,12 +2,13 @@
 
 A bestseller's or a crawler's events are too many for one task, so nothing here is a window over a
 product or a user. The events are ordered as a whole, in even slices (see ``operators.ordered``).
+Only where the calendar bounds a group, as with a product's seconds in a day, is it a plain window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import ratio
+from shelfpulse.functions.columns import or_zero, ratio
 from shelfpulse.functions.times import from_hour_number, hour_number, seconds_between
 from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ordered import with_previous, with_running
@@ -58,7 +59,7 @@ def price_versions(log: DataFrame) -> DataFrame:
     """
     moment, offer = ["product_id", "event_time"], F.col("offer")
     is_observed = _is_price() & F.col("category_id").isNotNull()
-    moments = materialize(
+    seconds = (
         product_events(log)
         .groupBy(moment)
         .agg(
@@ -66,6 +67,7 @@ def price_versions(log: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == VIEW).alias("views"),
         )
     )
+    moments = materialize(_daily_runs(seconds))
     continues = F.expr("previous.product_id <=> product_id AND previous.offer <=> offer")
     observations = with_previous(moments.where(offer.isNotNull()), [*moment, "offer"])
     # From here on only a moment that begins a version has an offer.
@@ -125,6 +127,31 @@ def cohort_retention(views: DataFrame) -> DataFrame:
     )
 
 
+def _daily_runs(seconds: DataFrame) -> DataFrame:
+    """The seconds that open a product's day or bring a new offer, with the views until the next.
+
+    All others repeat the offer or have none, so they cannot begin a version. A day has 86,400
+    seconds, which bounds these windows even for a bestseller.
+    """
+    day = Window.partitionBy("product_id", "view_date").orderBy("event_time")
+    earlier = day.rowsBetween(Window.unboundedPreceding, -1)
+    whole = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = {
+        "offer_before": F.last("offer", ignorenulls=True).over(earlier),
+        "views_before": F.sum("views").over(earlier),
+        "day_views": F.sum("views").over(whole),
+    }
+    opens_day = F.col("views_before").isNull()
+    is_new = F.expr("offer IS NOT NULL AND NOT offer <=> offer_before")
+    views = F.coalesce(F.lead("views_before").over(day), "day_views") - or_zero("views_before")
+    return (
+        with_view_date(seconds)
+        .withColumns(context)
+        .where(opens_day | is_new)
+        .select("product_id", "event_time", "offer", views.alias("views"))
+    )
+
+
 def _is_price() -> Column:
     # Spark orders NaN above infinity, so the upper bound excludes both.
     return (F.col("price") >= 0) & (F.col("price") < float("inf"))
