stream_sliding_counts: shuffle counts before they fan out

Symptom: stream_sliding_counts shuffles 62 MB for 23 MB of messages.
Evidence: The stream's own shuffle is 9 MB. The other 53 MB come from reading the result, which copied each ten-minute count into its six windows first: 609,465 counts became 3,461,875 shuffled rows.
Fix: Shuffle the ten-minute counts by product and day, and add them up there in time order. Only counts whose windows start on two days are sent twice. A group has at most 149 rows, even for a bestseller, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 530 -> 589 s, shuffle 0.90 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 104 MB; at 6 GB of input CPU 2395 -> 1590 s, shuffle 3.65 -> 1.37 GB, spill 2.46 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 75 -> 29 s, peak JVM execution memory of a task 919 -> 336 MB; with hot keys, at 1 GB of input CPU 602 -> 520 s, shuffle 0.90 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 403 -> 104 MB.

@@ -4,7 +4,8 @@
 the session's time zone and shift times that fall into a clock change.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +66,13 @@ def window_label() -> Column:
     return F.expr(f"{label} AS window_label")
 
 
+def duration_seconds(duration: str) -> int:
+    """The whole seconds in a duration such as ``1 hour 30 minutes``."""
+    terms = batched(duration.lower().split(), 2)
+    amounts = {f"{unit.removesuffix('s')}s": int(amount) for amount, unit in terms}
+    return timedelta(**amounts) // timedelta(seconds=1)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one time to another."""
     return (later - earlier).cast("long")
@@ -100,6 +108,16 @@ def from_hour_number(number: Column) -> Column:
     return plus_hours(time_literal(_EPOCH), number)
 
 
+def second_number(time: Column) -> Column:
+    """A time in whole seconds as seconds since 1970."""
+    return seconds_between(time_literal(_EPOCH), time)
+
+
+def from_second_number(number: Column) -> Column:
+    """The time with this ``second_number``."""
+    return from_instant(F.timestamp_seconds(number))
+
+
 def to_instant(time: Column) -> Column:
     """A UTC time in whole seconds as the ``timestamp`` type that watermarks require."""
     return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), time))

@@ -1,12 +1,19 @@
 """From the raw event log to views and their hourly counts."""
 
 from datetime import datetime
+from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import once
-from shelfpulse.functions.times import parse_event_time
+from shelfpulse.functions.times import (
+    DAY_SECONDS,
+    duration_seconds,
+    from_second_number,
+    parse_event_time,
+    second_number,
+)
 
 VIEW = "view"
 CART = "cart"
@@ -52,8 +59,43 @@ def window_counts(views: DataFrame, width: str = "1 hour") -> DataFrame:
 
 
 def sliding_sums(counts: DataFrame, width: str, step: str) -> DataFrame:
-    """``window_counts`` that are one ``step`` wide, added up to windows that slide by that step."""
-    return _per_window(counts, F.window("window_start", width, step), F.sum("view_count"))
+    """``window_counts`` that are one ``step`` wide, added up to windows that slide by that step.
+
+    Counts are shuffled before they fan out into windows. They meet by product and by the day on
+    which a window starts, so even a bestseller's groups are small, and a count is sent more than
+    once only if its windows start on different days.
+    """
+    width_seconds, step_seconds = duration_seconds(width), duration_seconds(step)
+    # Windows start and end only between slots. A slot is known by its start, in seconds since 1970.
+    grain = gcd(width_seconds, step_seconds)
+    slot = F.col("slot")
+    days = F.sequence(_day_number(slot + grain - width_seconds), _day_number(slot))
+    slots = (
+        counts.where("window_start IS NOT NULL")
+        .withColumn("slot", F.floor(second_number(F.col("window_start")) / grain) * grain)
+        .select("product_id", F.explode(days).alias("day"), "slot", "view_count")
+    )
+
+    # A slot has the sum so far of each window that holds it; a window's last slot has its total.
+    in_order = Window.partitionBy("product_id", "day").orderBy(slot)
+    sums = [
+        F.sum("view_count").over(in_order.rangeBetween(-back, 0))
+        for back in range(0, width_seconds, grain)
+    ]
+    start = slot - F.col("slots_back") * grain
+    end = start + width_seconds
+    return (
+        slots.withColumns({"sums": F.array(*sums), "next_slot": F.lead(slot).over(in_order)})
+        .select("*", F.posexplode("sums").alias("slots_back", "so_far"))
+        .where((start % step_seconds == 0) & (_day_number(start) == F.col("day")))
+        .where(F.col("next_slot").isNull() | (F.col("next_slot") >= end))
+        .select(
+            from_second_number(start).alias("window_start"),
+            from_second_number(end).alias("window_end"),
+            "product_id",
+            F.col("so_far").alias("view_count"),
+        )
+    )
 
 
 def with_view_date(views: DataFrame) -> DataFrame:
@@ -61,6 +103,10 @@ def with_view_date(views: DataFrame) -> DataFrame:
     return views.withColumn("view_date", F.col("event_time").cast("date"))
 
 
+def _day_number(seconds: Column) -> Column:
+    return F.floor(seconds / DAY_SECONDS)
+
+
 def _per_window(rows: DataFrame, window: Column, views: Column) -> DataFrame:
     return (
         rows.groupBy(window, "product_id")
