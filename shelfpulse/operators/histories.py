product_price_history: let sort tasks follow the number of rows

Symptom: The sorts after each shuffle of product_price_history still grow with the log, so a longer log, or one whose prices seldom repeat, would spill again.
Evidence: On 0.05 GB, 46 MB of shuffled rows take 6 tasks of up to 50 MB to sort. Spark sizes tasks by the shuffled bytes and never uses more than the session's partitions.
Fix: Count the log's rows and the merged rows, which reads no Parquet columns, and give their shuffles a partition per half million rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 713 -> 586 s, shuffle 2.13 -> 1.70 GB, spill 0.22 -> 0.00 GB, read 2.08 -> 0.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 2803 -> 1862 s, shuffle 13.28 -> 10.48 GB, spill 8.50 -> 0.00 GB, read 13.33 -> 4.33 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1342 -> 738 MB; with hot keys, at 1 GB of input CPU 835 -> 777 s, shuffle 3.23 -> 3.09 GB, spill 0.01 -> 0.00 GB, read 2.40 -> 1.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -13,6 +13,7 @@ from shelfpulse.functions.times import from_hour_number, hour_number, seconds_be
 from shelfpulse.operators.groups import with_group_totals
 from shelfpulse.operators.ordered import with_previous, with_running
 from shelfpulse.operators.views import PURCHASE, VIEW, logged_views, product_events, with_view_date
+from shelfpulse.partitions import partitions_for
 from shelfpulse.scratch import materialize
 
 
@@ -67,26 +68,29 @@ def price_versions(log: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == VIEW).alias("views"),
         )
     )
-    moments = materialize(_daily_runs(seconds))
+    # Counting the rows of Parquet files reads none of their columns.
+    with partitions_for(log.sparkSession, log.count()):
+        moments = materialize(_daily_runs(seconds))
     continues = F.expr("previous.product_id <=> product_id AND previous.offer <=> offer")
-    observations = with_previous(moments.where(offer.isNotNull()), [*moment, "offer"])
-    # From here on only a moment that begins a version has an offer.
-    changes = observations.withColumn("offer", F.when(~continues, offer)).drop("previous")
-    numbered = with_running(
-        changes.unionByName(moments.where(offer.isNull())),
-        moment,
-        sums={"version": offer.isNotNull().cast("long")},
-        maxima={"priced": F.when(offer.isNotNull(), F.col("product_id"))},
-    )
-    versions = materialize(
-        numbered.where(F.col("priced") == F.col("product_id"))
-        .groupBy("product_id", "version")
-        .agg(
-            F.min("event_time").alias("valid_from"),
-            F.max(offer).alias("offer"),
-            F.sum("views").alias("views"),
+    with partitions_for(log.sparkSession, moments.count()):
+        observations = with_previous(moments.where(offer.isNotNull()), [*moment, "offer"])
+        # From here on only a moment that begins a version has an offer.
+        changes = observations.withColumn("offer", F.when(~continues, offer)).drop("previous")
+        numbered = with_running(
+            changes.unionByName(moments.where(offer.isNull())),
+            moment,
+            sums={"version": offer.isNotNull().cast("long")},
+            maxima={"priced": F.when(offer.isNotNull(), F.col("product_id"))},
+        )
+        versions = materialize(
+            numbered.where(F.col("priced") == F.col("product_id"))
+            .groupBy("product_id", "version")
+            .agg(
+                F.min("event_time").alias("valid_from"),
+                F.max(offer).alias("offer"),
+                F.sum("views").alias("views"),
+            )
         )
-    )
     ends = versions.selectExpr("product_id", "version - 1 AS version", "valid_from AS valid_to")
     return (
         with_group_totals(versions, "product_id", "version", minima={"first": "version"})

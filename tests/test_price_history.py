@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from shelfpulse import partitions
 from shelfpulse.operators.histories import price_versions
 from shelfpulse.plans import traffic, traffic_sql
 from tests.support import assert_matches_sql, at, event, log_of, rows, write_tables
@@ -19,6 +20,15 @@ def test_repeats_of_a_price_are_merged_before_the_log_is_put_in_order(spark, shu
     assert sum(map(sum, shuffles())) < 3 * len(events)
 
 
+def test_a_longer_log_makes_more_tasks_even_if_no_price_repeats(spark, shuffles, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    times = [at("00:00") + timedelta(hours=6 * n) for n in range(2400)]
+    events = [event(time, 1, price=float(n), category_id=7) for n, time in enumerate(times)]
+    versions = price_versions(log_of(spark, events))
+    assert max(map(max, shuffles())) < 2 * partitions.ROWS_PER_TASK
+    assert versions.count() == len(events)
+
+
 def test_views_without_a_price_stay_with_the_version_of_an_earlier_day(spark):
     prices = {
         "2024-09-30 23:59:59": None,
